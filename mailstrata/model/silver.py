@@ -185,3 +185,4 @@ EMAIL_ACTIVITY = TableSpec(
 CAMPAIGN_MODEL = Model("campaigns", CAMPAIGN, _CREATE_TIME)
 ACTIVITY_MODEL = Model("email_activity", EMAIL_ACTIVITY, _EMAIL_TIMESTAMP)
 MODELS = (CAMPAIGN_MODEL, ACTIVITY_MODEL)
+TABLES = tuple(table for model in MODELS for table in model.tables)

@@ -57,11 +57,12 @@ def extract_months(
 
     due = manifest.where(_is_due())
     with scratch_scope(spark):
-        # A document counts as present once its first page is, so first pages go last.
-        further_pages = _pages(due.where("n_pages > 1"), records, F.col("page") > 1)
-        write_files(further_pages.unionByName(_emptied_pages(due, existing)), landing_root)
-        write_files(_pages(due, records, F.col("page") == 1), landing_root)
-        append_to_log(log_entries(_as_actions(due)), f"{landing_root}/{landing.RUN_LOG_FOLDER}")
+        if not due.isEmpty():
+            # A document counts as present once its first page is, so first pages go last.
+            further_pages = _pages(due.where("n_pages > 1"), records, F.col("page") > 1)
+            write_files(further_pages.unionByName(_emptied_pages(due, existing)), landing_root)
+            write_files(_pages(due, records, F.col("page") == 1), landing_root)
+            append_to_log(log_entries(_as_actions(due)).hint("rebalance"), f"{landing_root}/{landing.RUN_LOG_FOLDER}")
         publish_folder(spark, landing_root, store)
     return manifest.select("file_path", "window_id", "campaign_id", "n_records", "action")
 

@@ -19,3 +19,8 @@ def with_shared_views(query: str) -> str:
 def expected_sql(job: str) -> str:
     """The statement for the job of that name."""
     return with_shared_views((_SQL / f"{job}.sql").read_text("utf-8"))
+
+
+def has_expected_sql(job: str) -> bool:
+    """False for jobs whose result SQL cannot state: estimates, trained models and tables of nothing but keys."""
+    return (_SQL / f"{job}.sql").is_file()

@@ -72,8 +72,7 @@ def silver_email_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_full_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build all eight silver tables and check that every link resolves."""
-    silver = _build(Export(spark, folder), *specs.MODELS)
-    return integrity_report(silver, [table for model in specs.MODELS for table in model.tables])
+    return integrity_report(_build(Export(spark, folder), *specs.MODELS), specs.TABLES)
 
 
 def normalize_unmodelled_entities(spark: SparkSession, folder: str) -> DataFrame:

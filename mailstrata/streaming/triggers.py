@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_POLL_SECONDS = 1
+
 
 def start(writer: DataStreamWriter, position: str, every: str | None = None) -> StreamingQuery:
     """Work off what has arrived and stop, or, given an interval such as ``"5 minutes"``, keep running."""
@@ -26,10 +28,12 @@ def wait_for(queries: Iterable[StreamingQuery]) -> int:
 
     If one fails the others are stopped.
     """
-    started = list(queries)
+    started: list[StreamingQuery] = []
     try:
-        for query in started:
-            query.awaitTermination()
+        started.extend(queries)
+        running = started
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in started:
             query.stop()
