@@ -57,8 +57,9 @@ def monthly_rollup(campaigns: DataFrame) -> DataFrame:
 def top_links(campaigns: DataFrame, activity: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` links that the most recipients of each audience clicked."""
     clicks = events(activity, "click").select("campaign_id", "email_id", link_of("email_url").alias("link")).dropna()
+    audiences = campaigns.select("campaign_id", "list_id").dropna()
     links = (
-        lookup(clicks, campaigns.select("campaign_id", "list_id").dropna(), ["campaign_id"], spread_by="email_id")
+        lookup(clicks, audiences, ["campaign_id"], spread_by=["email_id", "link"])
         .groupBy("list_id", "link")
         .agg(F.count_distinct("email_id").alias("n_clickers"), F.count("*").alias("n_clicks"))
     )
@@ -70,7 +71,7 @@ def daily_reach(campaigns: DataFrame, activity: DataFrame) -> DataFrame:
     """Opens and clicks, and the recipients and campaigns behind them, per campaign audience and day."""
     engagements = events(activity, *ENGAGEMENTS)
     return (
-        lookup(engagements, campaigns.select("campaign_id", "list_id"), ["campaign_id"], "email_id", how="left")
+        lookup(engagements, campaigns.select("campaign_id", "list_id"), ["campaign_id"], spread_by=EVENT, how="left")
         .groupBy("list_id", F.to_date("email_timestamp").alias("event_date"))
         .agg(
             F.count("*").alias("n_events"),

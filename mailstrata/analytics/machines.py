@@ -45,7 +45,7 @@ def click_bursts(activity: DataFrame, seconds: int = 10, min_urls: int = 3) -> D
 
     is_burst = _n_urls(F.filter("near", lambda click: click["at"].between(time - reach, time + reach))) >= min_urls
     return (
-        lookup(clicks, neighbourhoods, [*EMAIL, "slot"], spread_by="email_url", how="left")
+        lookup(clicks, neighbourhoods, [*EMAIL, "slot"], spread_by=["email_timestamp", "email_url"], how="left")
         .withColumn("burst_at", F.when(is_burst, time))
         .groupBy(*EMAIL)
         .agg(

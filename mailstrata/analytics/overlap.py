@@ -57,7 +57,7 @@ def candidate_pairs(members: DataFrame, threshold: float) -> DataFrame:
         .groupBy("list_id")
         .agg(F.max(F.when(F.col("is_needed"), F.col("spread"))).alias("max_spread"), F.sum("count").alias("size"))
     )
-    telling = lookup(spread, limits, ["list_id"], spread_by="email_id").where(F.col("spread") <= F.col("max_spread"))
+    telling = lookup(spread, limits, ["list_id"], spread_by=["email_id"]).where(F.col("spread") <= F.col("max_spread"))
     probes = top_per_group(telling, ["list_id"], [F.xxhash64("email_id")], n_probes, "probe_no")
 
     left = probes.select("email_id", F.col("list_id").alias("list_a"), F.col("size").alias("size_a"))

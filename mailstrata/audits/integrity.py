@@ -52,7 +52,7 @@ def _unresolved(silver: SilverStore, parents: Sequence[TableSpec]) -> DataFrame:
     )
     # Copies of a row share its key, and a row with several bad links counts once.
     return (
-        lookup(used, bad_keys, ["dimension", "key"], spread_by="row_key")
+        lookup(used, bad_keys, ["dimension", "key"], spread_by=["row_key"])
         .groupBy("table_name", "row_key", "dimension")
         .count()
         .groupBy("table_name", "row_key")

@@ -56,3 +56,20 @@ def daily_health(log: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in counted), F.min_by(description, commonest_first).alias("top_error"))
         .select("log_date", *counted, share("n_errors", "n_api_calls").alias("errors_per_call"), "top_error")
     )
+
+
+def logged_writes_against_files(log: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Every path that the log says was written, how often and when last, and the ``file_state`` it is in now.
+
+    ``inventory`` has the ``file_path`` and ``n_bytes`` of the files that exist.
+    """
+    is_write = F.col("log_description").isin(FILE_ACTIONS["create"], FILE_ACTIONS["overwrite"])
+    writes = (
+        log.where(is_write & F.col("log_item").isNotNull())
+        .select(*COLUMNS)
+        .distinct()
+        .groupBy(F.col("log_item").alias("file_path"))
+        .agg(F.count("*").alias("n_writes"), F.max("log_time").alias("last_written"))
+    )
+    state = F.when(F.col("n_bytes").isNull(), "missing").when(F.col("n_bytes") == 0, "empty").otherwise("present")
+    return writes.join(inventory, "file_path", "left").select(*writes.columns, state.alias("file_state"))

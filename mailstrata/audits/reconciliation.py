@@ -48,7 +48,7 @@ def reports_against_activity(raw_campaigns: DataFrame, activity: DataFrame) -> D
     reported_at = from_epoch_millis(EXTRACTED_AT.integer()).alias("reported_at")
     reports = materialize(sent_campaigns(raw_campaigns, *counters, reported_at), "reports")
     seen = (
-        lookup(events(activity, *ENGAGEMENTS), reports, ["campaign_id"], spread_by="email_id")
+        lookup(events(activity, *ENGAGEMENTS), reports, ["campaign_id"], spread_by=EVENT)
         .where(F.col("reported_at").isNull() | (F.col("email_timestamp") <= F.col("reported_at")))
         .groupBy("campaign_id")
         .agg(

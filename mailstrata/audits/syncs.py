@@ -1,4 +1,4 @@
-"""What the syncs brought: repeats, new fields, unreadable values and the records that a high-water refresh loses."""
+"""What the syncs brought: repeats, delays, new fields, unreadable values and what a high-water refresh loses."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import getitem
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailstrata.functions.variant import Json
@@ -53,6 +53,19 @@ def sync_quality(raw: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(raw: DataFrame) -> DataFrame:
+    """Per entity, how many dated records arrived ``days_late`` after their own date, and the share by then.
+
+    This shows how far back a refresh must look to be complete. Records dated in the future have negative days.
+    """
+    days_late = F.date_diff(F.to_date("arrived_at"), F.to_date("record_time")).alias("days_late")
+    delays = raw.groupBy("entity", days_late).agg(F.count("*").alias("n_records")).dropna()
+    # The calendar bounds the rows of this window.
+    entity = Window.partitionBy("entity")
+    so_far = F.sum("n_records").over(entity.orderBy("days_late"))
+    return delays.withColumn("share_arrived", so_far / F.sum("n_records").over(entity))
+
+
 def payload_paths(raw: DataFrame) -> DataFrame:
     """Every path and type in each entity's payloads and when it first and last arrived, which shows schema drift."""
     return path_counts(raw, "entity", PAYLOAD.text(), "arrived_at").withColumnsRenamed(
@@ -137,6 +150,6 @@ def high_water_losses(raw: DataFrame, is_stored: Column) -> DataFrame:
             .agg((F.bool_or(stored) & F.bool_or(~stored)).alias(f"has_{digest}"))
             .where(f"has_{digest}")
         )
-        losses = lookup(losses, on_both_sides, ["entity", digest], spread_by="line_id", how="left")
+        losses = lookup(losses, on_both_sides, ["entity", digest], spread_by=["line_id"], how="left")
     already_stored = F.when(F.col("has_envelope"), "envelope").when(F.col("has_payload"), "payload").otherwise("no")
     return losses.select("entity", "line_id", "record_time", "reason", already_stored.alias("already_stored"))

@@ -37,10 +37,10 @@ def click_propensity(campaigns: DataFrame, activity: DataFrame, cutoff: date) ->
         )
     )
     audiences = campaigns.select("campaign_id", "list_id")
-    examples = materialize(lookup(opened, audiences, ["campaign_id"], "email_id", how="left"), "opened-emails")
+    examples = materialize(lookup(opened, audiences, ["campaign_id"], ["email_id"], "left"), "opened-emails")
     labels = Labels.of(examples)
-    examples = with_track_record(examples, "email_id", labels, prior_weight=3, spread_by="campaign_id")
-    examples = with_track_record(examples, "list_id", labels, prior_weight=200, spread_by="email_id")
+    examples = with_track_record(examples, "email_id", labels, prior_weight=3, spread_by=["campaign_id"])
+    examples = with_track_record(examples, "list_id", labels, prior_weight=200, spread_by=["email_id"])
     features = {"recipient_odds": _log_odds("email_id_rate"), "audience_odds": _log_odds("list_id_rate")}
     scored = predict_probabilities(examples.withColumns(features), labels, list(features))
     return scored.select(*EMAIL, "clicked", F.col("prediction").alias("score"))
@@ -64,7 +64,7 @@ def open_rates(campaigns: DataFrame, cutoff: date) -> DataFrame:
         "sent-campaigns",
     )
     labels = Labels.of(examples)
-    examples = with_track_record(examples, "list_id", labels, prior_weight=1, spread_by="campaign_id")
+    examples = with_track_record(examples, "list_id", labels, prior_weight=1, spread_by=["campaign_id"])
     scored = predict_rates(examples, labels, ["list_id_rate"], "tokens")
     return scored.select("campaign_id", F.col("label").alias("open_rate"), F.col("prediction").alias("predicted_rate"))
 

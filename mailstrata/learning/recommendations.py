@@ -1,4 +1,8 @@
-"""Offer each recipient the links that people like them clicked and that they have not."""
+"""Offer each recipient the links that people like them clicked and that they have not.
+
+A recipient belongs to a few *peer groups*: those who share one of their favourite links, those of the same
+audience, and everyone. A link's score is the largest share of any of these groups that clicked it.
+"""
 
 from __future__ import annotations
 
@@ -15,59 +19,84 @@ from mailstrata.operators.ordered import SortedGroups
 from mailstrata.operators.ranking import top_per_group
 from mailstrata.scratch import materialize
 
-_EVERYONE = "everyone"
+_FAVOURITES = 3
 _LINKS_PER_PAGE = 16
 
-
-def _charts_of(list_id: Column | str) -> Column:
-    return F.explode(F.array(F.concat_ws(" ", F.lit("audience"), list_id), F.lit(_EVERYONE)))
+# Added to a group's size, so that the shares of a tiny group count for less.
+_SILENT_PEERS = 5
 
 
 def recommend_links(activity: DataFrame, cutoff: date, n: int = 5) -> DataFrame:
-    """``n`` links, ranked, for each recipient with a click before ``cutoff``; fewer only if none are left.
+    """The ``n`` best new links for each recipient with a click before ``cutoff``; fewer only if none are left.
 
-    Links are charted by their distinct clickers, per audience and over everyone. Recipients get the best
-    links they have not clicked from the audience they click most in, then from the chart of everyone.
-    Someone who clicked ``m`` links finds all of them among a chart's first ``m + n``, so reading just those
-    is exact and the work grows with the clicks, not with recipients times links.
+    For someone who clicked ``m`` links, a group's best ``n`` new ones are among its first ``m + n``. Reading
+    just those is exact, and the work grows with the clicks rather than with recipients times links.
     """
-    clicked = materialize(
-        sightings(activity, "click")
-        .where((F.col("email_timestamp") < clock_time(cutoff)) & F.col("email_url").isNotNull())
-        .select("email_id", "list_id", link_of("email_url").alias("link"))
-        .distinct(),
-        "clicked-links",
-    )
-    pages_needed = (
-        clicked.groupBy("email_id", "list_id")
-        .count()
-        .groupBy("email_id")
-        .agg(F.max_by("list_id", F.struct("count", "list_id")).alias("home"), F.sum("count").alias("n_clicked"))
-        .withColumn("chart", _charts_of("home"))
-        .select("email_id", "chart", F.explode(F.sequence(F.lit(0), _page_of(F.col("n_clicked") + n))).alias("page"))
+    clicked = materialize(_clicked_links(activity, cutoff), "clicked-links")
+    recipients = materialize(_peer_groups(clicked), "peer-groups")
+    pages_needed = recipients.withColumn("group", F.explode("groups")).select(
+        "email_id", "group", F.explode(F.sequence(F.lit(0), _page_of(F.col("n_clicked") + n))).alias("page")
     )
     candidates = (
-        lookup(pages_needed, _chart_pages(clicked), ["chart", "page"], spread_by="email_id")
-        .select("email_id", "chart", F.inline("entries"))
+        lookup(pages_needed, _chart_pages(clicked, recipients), ["group", "page"], spread_by=["email_id"])
+        .select("email_id", F.inline("entries"))
         .groupBy("email_id", "link")
-        .agg(F.min(F.struct((F.col("chart") == _EVERYONE).alias("is_fallback"), "place")).alias("merit"))
+        .agg(F.max("score").alias("score"))
         .join(clicked, ["email_id", "link"], "left_anti")
     )
-    return top_per_group(candidates, ["email_id"], ["merit"], n, "link_rank").select("email_id", "link_rank", "link")
+    best = top_per_group(candidates, ["email_id"], [F.desc("score"), "link"], n, "link_rank")
+    return best.select("email_id", "link_rank", "link")
 
 
-def _page_of(place: Column) -> Column:
-    return F.floor((place - 1) / _LINKS_PER_PAGE)
+def _clicked_links(activity: DataFrame, cutoff: date) -> DataFrame:
+    """Per recipient and link: in how many campaigns they clicked it, and the time and audience of the last click."""
+    return (
+        sightings(activity, "click")
+        .where((F.col("email_timestamp") < clock_time(cutoff)) & F.col("email_url").isNotNull())
+        .groupBy("email_id", link_of("email_url").alias("link"))
+        .agg(
+            F.count_distinct("campaign_id").alias("n_campaigns"),
+            F.max(F.struct("email_timestamp", "list_id")).alias("last_click"),
+        )
+    )
 
 
-def _chart_pages(clicked: DataFrame) -> DataFrame:
-    """Every chart in full, as pages of ``entries`` with each link's ``place``."""
-    popularity = (
-        clicked.withColumn("chart", _charts_of("list_id"))
-        .groupBy("chart", "link")
-        .agg((-F.count_distinct("email_id")).alias("most_clickers_first"))
+def _peer_groups(clicked: DataFrame) -> DataFrame:
+    """Per recipient, ``n_clicked`` links and the ids of their ``groups``."""
+    fondness = [F.desc("n_campaigns"), F.desc("last_click"), "link"]
+    by_link = F.collect_list(F.xxhash64(F.lit("link"), "link"))
+    by_audience = F.xxhash64(F.lit("audience"), F.min_by("last_click.list_id", "favourite_no"))
+    groups = (
+        top_per_group(clicked, ["email_id"], fondness, _FAVOURITES, "favourite_no")
+        .groupBy("email_id")
+        .agg(F.concat(by_link, F.array(by_audience, F.xxhash64(F.lit("everyone")))).alias("groups"))
+    )
+    return groups.join(clicked.groupBy("email_id").agg(F.count("*").alias("n_clicked")), "email_id")
+
+
+def _chart_pages(clicked: DataFrame, recipients: DataFrame) -> DataFrame:
+    """Every group's links in full, most clickers first, as pages of ``entries`` with each link's ``score``."""
+    votes = (
+        lookup(clicked, recipients, ["email_id"], spread_by=["link"])
+        .select(F.explode("groups").alias("group"), "link")
+        .groupBy("group", "link")
+        .agg(F.count("*").alias("n_clickers"), (-F.count("*")).alias("most_first"))
+    )
+    pages = (
+        SortedGroups.of(votes, ["group"], ["most_first", "link"])
+        .with_running_total("place", F.lit(1))
+        .rows.groupBy("group", _page_of(F.col("place")).alias("page"))
+        .agg(F.collect_list(F.struct("link", "n_clickers")).alias("entries"))
     )
-    charts = SortedGroups.of(popularity, ["chart"], ["most_clickers_first", "link"])
-    placed = charts.with_running_total("place", F.lit(1)).rows
-    by_page = placed.groupBy("chart", _page_of(F.col("place")).alias("page"))
-    return by_page.agg(F.collect_list(F.struct("link", "place")).alias("entries"))
+    sizes = recipients.select(F.explode("groups").alias("group")).groupBy("group").agg(F.count("*").alias("n_peers"))
+
+    def scored(entry: Column) -> Column:
+        score = entry["n_clickers"] / (F.col("n_peers") + _SILENT_PEERS)
+        return F.struct(entry["link"].alias("link"), score.alias("score"))
+
+    sized = lookup(pages, sizes, ["group"], spread_by=["page"])
+    return sized.select("group", "page", F.transform("entries", scored).alias("entries"))
+
+
+def _page_of(place: Column) -> Column:
+    return F.floor((place - 1) / _LINKS_PER_PAGE)

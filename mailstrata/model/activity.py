@@ -57,7 +57,7 @@ def open_delays(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
     """
     opens = sightings(activity, "open").select(*EMAIL, "email_timestamp")
     return (
-        lookup(opens, campaigns, ["campaign_id"], spread_by="email_id")
+        lookup(opens, campaigns, ["campaign_id"], spread_by=["email_id", "email_timestamp"])
         .where(F.col("email_timestamp") >= F.col("send_time"))
         .groupBy("email_id", *campaigns.columns)
         .agg(F.min(whole_seconds(F.col("send_time"), F.col("email_timestamp"))).alias("delay"))

@@ -96,7 +96,7 @@ def with_campaign_state(activity: DataFrame, raw: DataFrame) -> DataFrame:
     states = latest_per_key(syncs, ["campaign_id", "extracted_at"], ["line_id"]).withColumnsRenamed(
         {"line_id": "campaign_line_id", "opens": "reported_opens"}
     )
-    joined = as_of_join(activity, states, ["campaign_id"], "email_timestamp", "extracted_at", spread_by="line_id")
+    joined = as_of_join(activity, states, ["campaign_id"], "email_timestamp", "extracted_at", spread_by=["line_id"])
     return joined.drop("extracted_at")
 
 

@@ -16,12 +16,17 @@ MAX_PACKED_VERSIONS = 128
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, keys: Sequence[str], row_time: str, version_time: str, spread_by: str
+    rows: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    row_time: str,
+    version_time: str,
+    spread_by: Sequence[str],
 ) -> DataFrame:
     """Add to every row the other columns of its version, or nulls if it has none.
 
-    ``versions`` holds one row per key and ``version_time``. Null keys and times match nothing. Column
-    ``spread_by`` tells apart the rows of one key and time, so that they can go to different tasks.
+    ``versions`` holds one row per key and ``version_time``. Null keys and times match nothing. The
+    ``spread_by`` columns tell apart the rows of one key and time, so that they can go to different tasks.
 
     While every key has few versions, they travel as one short array and the rows are read once and not
     sorted. Beyond that, both sides are sorted together, at a cost that does not depend on the keys' sizes.
@@ -29,27 +34,14 @@ def as_of_join(
     values = [column for column in versions.columns if column not in (*keys, version_time)]
     dated = versions.dropna(subset=[*keys, version_time])
     packed = materialize(dated.select(*keys, F.struct(version_time, *values).alias("_version")), "versions")
-    few_versions = packed.groupBy(*keys).count().where(F.col("count") > MAX_PACKED_VERSIONS).isEmpty()
-    match = _search_short_histories if few_versions else _sort_together
-    return match(rows, packed, keys, row_time, version_time, spread_by).select(*rows.columns, "_version.*")
 
-
-def _search_short_histories(
-    rows: DataFrame, versions: DataFrame, keys: Sequence[str], row_time: str, version_time: str, spread_by: str
-) -> DataFrame:
-    histories = versions.groupBy(*keys).agg(F.sort_array(F.collect_list("_version"), asc=False).alias("_history"))
-    in_force = F.get(F.filter("_history", lambda version: version[version_time] <= F.col(row_time)), 0)
-    return lookup(rows, histories, keys, spread_by, "left").withColumn("_version", in_force)
-
-
-def _sort_together(
-    rows: DataFrame, versions: DataFrame, keys: Sequence[str], row_time: str, version_time: str, spread_by: str
-) -> DataFrame:
-    timeline = union_all(
-        [
-            versions.withColumns({"_time": F.col("_version")[version_time], "_is_row": F.lit(False)}),
-            materialize(rows, "as-of-rows").withColumns({"_time": F.col(row_time), "_is_row": F.lit(True)}),
-        ]
-    )
-    groups = SortedGroups.of(timeline, keys, ["_time", "_is_row", spread_by])
-    return groups.with_previous("_version", F.col("_version")).rows.where("_is_row")
+    if packed.groupBy(*keys).count().where(F.col("count") > MAX_PACKED_VERSIONS).isEmpty():
+        histories = packed.groupBy(*keys).agg(F.sort_array(F.collect_list("_version"), asc=False).alias("_history"))
+        in_force = F.get(F.filter("_history", lambda version: version[version_time] <= F.col(row_time)), 0)
+        matched = lookup(rows, histories, keys, [row_time, *spread_by], "left").withColumn("_version", in_force)
+    else:
+        changes = packed.withColumns({"_time": F.col("_version")[version_time], "_is_row": F.lit(False)})
+        probes = materialize(rows, "as-of-rows").withColumns({"_time": F.col(row_time), "_is_row": F.lit(True)})
+        timeline = SortedGroups.of(union_all([changes, probes]), keys, ["_time", "_is_row", *spread_by])
+        matched = timeline.with_previous("_version", F.col("_version")).rows.where("_is_row")
+    return matched.select(*rows.columns, "_version.*")

@@ -58,10 +58,7 @@ def extract_months(
     due = manifest.where(_is_due())
     with scratch_scope(spark):
         if not due.isEmpty():
-            # A document counts as present once its first page is, so first pages go last.
-            further_pages = _pages(due.where("n_pages > 1"), records, F.col("page") > 1)
-            write_files(further_pages.unionByName(_emptied_pages(due, existing)), landing_root)
-            write_files(_pages(due, records, F.col("page") == 1), landing_root)
+            _land(due, records, existing, landing_root)
             append_to_log(log_entries(_as_actions(due)).hint("rebalance"), f"{landing_root}/{landing.RUN_LOG_FOLDER}")
         publish_folder(spark, landing_root, store)
     return manifest.select("file_path", "window_id", "campaign_id", "n_records", "action")
@@ -120,7 +117,7 @@ def _records_to_write(documents: DataFrame, raw_activity: DataFrame) -> DataFram
         ),
         documents.where(is_campaign & _is_due()).select("campaign_id", "file_path"),
         ["campaign_id"],
-        spread_by="record_no",
+        spread_by=["record_no"],
     )
     return campaigns.unionByName(activity.select("file_path", "record_no", F.to_json(entry).alias("record")))
 
@@ -132,6 +129,19 @@ def _with_sizes(documents: DataFrame, records: DataFrame, page_bytes: int) -> Da
     return documents.join(sizes, "file_path", "left").fillna({"n_records": 0, "n_pages": 1})
 
 
+def _land(documents: DataFrame, records: DataFrame, existing: DataFrame, landing_root: str) -> None:
+    """Write the documents. One counts as present once its first page is, so first pages go last."""
+    long_documents = materialize(documents.where(F.col("n_pages") > 1).select("file_path", "n_pages"), "long-documents")
+    page = F.pmod(F.xxhash64("record_no"), F.coalesce("n_pages", F.lit(1))) + 1
+
+    def pages(wanted: Column, how: str) -> DataFrame:
+        dealt = lookup(records, long_documents, ["file_path"], ["record_no"], how).withColumn("page", page)
+        return _page_texts(_page_plan(documents).where(wanted), dealt.where(wanted))
+
+    write_files(pages(F.col("page") > 1, "inner").unionByName(_emptied_pages(documents, existing)), landing_root)
+    write_files(pages(F.col("page") == 1, "left"), landing_root)
+
+
 def _page_plan(documents: DataFrame) -> DataFrame:
     page = F.col("page")
     numbered = F.regexp_replace("file_path", r"\.json\z", F.format_string("_%d.json", page))
@@ -139,21 +149,18 @@ def _page_plan(documents: DataFrame) -> DataFrame:
     return pages.withColumn("page_path", F.when(page == 1, F.col("file_path")).otherwise(numbered))
 
 
-def _pages(documents: DataFrame, records: DataFrame, wanted: Column) -> DataFrame:
-    """``file_path`` and ``file_text`` of the wanted pages. Each group gathered here is about one page long."""
-    gathered = F.sort_array(F.collect_list(F.struct("record_no", "record")))
-    bodies = (
-        lookup(records, documents.select("file_path", "n_pages"), ["file_path"], spread_by="record_no")
-        .withColumn("page", F.pmod(F.xxhash64("record_no"), F.col("n_pages")) + 1)
-        .where(wanted)
+def _page_texts(pages: DataFrame, records: DataFrame) -> DataFrame:
+    """``file_path`` and ``file_text`` of each page, even an empty one. A group gathered here is one page long."""
+    head = F.regexp_replace(F.to_json(F.struct("campaign_id", F.col("n_records").alias("total_items"))), r"\}\z", "")
+    opening = F.concat(head, F.when(F.col("campaign_id").isNull(), ',"campaigns":[\n').otherwise(',"emails":[\n'))
+    frames = pages.select("file_path", "page", "page_path", opening.alias("opening"))
+    body = F.array_join(F.sort_array(F.collect_list(F.struct("record_no", "record")))["record"], ",\n")
+    return (
+        union_all([frames, records])
         .groupBy("file_path", "page")
-        .agg(F.array_join(gathered["record"], ",\n").alias("body"))
+        .agg(F.max("page_path").alias("page_path"), F.concat(F.max("opening"), body, F.lit("\n]}\n")).alias("file_text"))
+        .select(F.col("page_path").alias("file_path"), "file_text")
     )
-    head = F.regexp_replace(F.to_json(F.struct("campaign_id", F.col("n_records").alias("total_items"))), r"\}\z", "")
-    opening = F.when(F.col("campaign_id").isNull(), ',"campaigns":[\n').otherwise(',"emails":[\n')
-    text = F.concat(head, opening, F.coalesce("body", F.lit("")), F.lit("\n]}\n"))
-    pages = _page_plan(documents).where(wanted).join(bodies.hint("merge"), ["file_path", "page"], "left")
-    return pages.select(F.col("page_path").alias("file_path"), text.alias("file_text"))
 
 
 def _emptied_pages(documents: DataFrame, existing: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ class SilverStore:
         else:
             self.merge(model, raw)
 
-    def append_above_mark(self, model: Model, raw: DataFrame, on_written: Progress | None = None) -> DataFrame:
+    def append_above_mark(self, model: Model, raw: DataFrame) -> DataFrame:
         """Append the records dated strictly after the mark, and return the stored table of their keys.
 
         This reads nothing of silver but the mark, and the raw layer skips files that lie below it. In
@@ -85,7 +85,8 @@ class SilverStore:
             batch = _normalize(model, raw.where(is_new))
             keys = batch.select([F.col(spec.name)[spec.key].alias(spec.key) for spec in model.tables])
             stored_keys = replace_table(keys, f"{self.root}/new_{model.fact.name}_keys")
-            self._write_in_order(model, lambda spec: self.table(spec).append(_rows(model, spec, batch)), on_written)
+            if not batch.isEmpty():
+                self._write_in_order(model, lambda spec: self.table(spec).append(_rows(model, spec, batch)))
         return stored_keys
 
     def merge(self, model: Model, raw: DataFrame, on_written: Progress | None = None) -> None:

@@ -55,4 +55,4 @@ def in_windows(campaigns: DataFrame, as_of: date, months_back: Iterable[int] = M
 
 def activity_of(activity: DataFrame, selected: DataFrame) -> DataFrame:
     """All activity of the selected campaigns, whatever its own time, with the campaign's ``window_id``."""
-    return lookup(activity, selected.select("campaign_id", "window_id"), ["campaign_id"], spread_by="line_id")
+    return lookup(activity, selected.select("campaign_id", "window_id"), ["campaign_id"], spread_by=["line_id"])

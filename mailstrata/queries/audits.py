@@ -20,6 +20,11 @@ def sync_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     return syncs.sync_quality(Export(spark, folder).raw(*MODELLED_ENTITIES))
 
 
+def sync_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after their own date campaigns and activity reach the stage."""
+    return syncs.arrival_delays(Export(spark, folder).raw(*MODELLED_ENTITIES))
+
+
 def cast_failure_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Check every typed field of the raw records, and store the values that cannot be read."""
     export, findings = Export(spark, folder), scratch_folder(spark, "unreadable-values")
@@ -66,3 +71,10 @@ def landing_sync_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def run_log_daily_health(spark: SparkSession, folder: str) -> DataFrame:
     """The extraction's calls, writes, errors and timeouts per day."""
     return operations.daily_health(Export(spark, folder).table("run_log"))
+
+
+def run_log_landing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each file that the run log says was written is present, empty or missing in the landing folder."""
+    export = Export(spark, folder)
+    inventory = operations.landing_inventory(export.table("landing_files"))
+    return operations.logged_writes_against_files(export.table("run_log"), inventory)

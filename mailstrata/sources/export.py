@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from mailstrata.model.activity import typed_activity
 from mailstrata.model.records import MODELLED_ENTITIES, raw_records
-from mailstrata.sources.tables import union_all
+from mailstrata.sources.tables import hadoop_path, union_all
+
+# Spark cuts no split below 4 MB, while 128 kB of compressed JSON already keeps a core busy parsing.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_WORTH_A_TASK_BYTES = 128 << 10
 
 STAGE_TABLES = ("stage_campaigns", "stage_email_activity", "stage_others")
 _STAGE_COLUMNS = "line_id bigint, file_path string, arrived_at timestamp_ntz, json_data string"
@@ -47,7 +51,7 @@ class Export:
     def table(self, name: str) -> DataFrame:
         """One table as stored."""
         if not self.streaming:
-            return self._snapshot(name)
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         # A stream needs a folder or a pattern. This pattern matches the table, be it a folder or a single file.
         pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path(name)).removesuffix("parquet") + "{parquet}"
         return self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
@@ -80,11 +84,11 @@ class Export:
         """The landed files: ``file_path``, ``modified_at`` and ``file_text``."""
         return self._spread("landing_files", "file_path")
 
-    def _snapshot(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-
     def _spread(self, name: str, unique_column: str) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        if self.spread and self._snapshot(name).rdd.getNumPartitions() < cores:
-            return self.table(name).repartition(cores, unique_column)
-        return self.table(name)
+        filesystem, path = hadoop_path(self.spark, self.path(name))
+        if not self.spread or not filesystem.exists(path):
+            return self.table(name)
+        stored = filesystem.getContentSummary(path)
+        n_splits = stored.getFileCount() + stored.getLength() // _SMALLEST_SPLIT_BYTES
+        n_tasks = min(self.spark.sparkContext.defaultParallelism, stored.getLength() // _WORTH_A_TASK_BYTES)
+        return self.table(name).repartition(n_tasks, unique_column) if n_tasks > n_splits else self.table(name)

@@ -78,11 +78,16 @@ def listed_campaigns(files: DataFrame) -> DataFrame:
 
 def landed_activity(files: DataFrame) -> DataFrame:
     """One typed activity row per action of every recipient in every landed email response."""
-    recipient, action = Json("recipient"), Json("entry")
+    return activity_in(responses(files.where(directly_in(EMAIL_FOLDER, DOCUMENT_ENDING))))
+
+
+def activity_in(email_responses: DataFrame) -> DataFrame:
+    """The same from rows of ``file_path`` and ``raw``, such as an ingested raw table."""
+    recipient, entry = Json("recipient"), Json("entry")
+    recipients = email_responses.select("file_path", F.explode(RESPONSE["emails"].elements()).alias("recipient"))
     return (
-        responses(files.where(directly_in(EMAIL_FOLDER, DOCUMENT_ENDING)))
-        .select("file_path", F.explode(RESPONSE["emails"].elements()).alias("recipient"))
-        .select("file_path", *(field.read(recipient) for field in RECIPIENT_FIELDS), "recipient")
+        recipients.withColumns({field.name: field.read(recipient) for field in RECIPIENT_FIELDS})
         .withColumn("entry", F.explode(recipient["activity"].elements()))
-        .select("file_path", *(field.name for field in RECIPIENT_FIELDS), *(f.read(action) for f in _ACTION_FIELDS))
+        .withColumns({field.name: field.read(entry) for field in _ACTION_FIELDS})
+        .drop("recipient", "entry")
     )

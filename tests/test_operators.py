@@ -28,7 +28,7 @@ def skewed_keys(generator: random.Random, n: int) -> list[str | None]:
 def test_lookup_equals_a_plain_join(spark, how):
     rows = frame(spark, enumerate(skewed_keys(random.Random(1), 200)), "n int, key string")
     table = frame(spark, [("hot", 1), ("a", 2), (None, 3), ("unused", 4)], "key string, value int")
-    assert bag(lookup(rows, table, ["key"], "n", how)) == bag(rows.join(table, "key", how))
+    assert bag(lookup(rows, table, ["key"], ["n"], how)) == bag(rows.join(table, "key", how))
 
 
 def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, configure):
@@ -43,7 +43,7 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, confi
     )
     rows = spark.range(150_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id % 5000) AS key")
     table = spark.range(10_000).groupBy((F.col("id") % 5000).alias("key")).agg(F.max("id").alias("value"))
-    assert "skew=true" in final_plan(lookup(rows, table, ["key"], "id").groupBy("key").agg(F.sum("id"), F.max("value")))
+    assert "skew=true" in final_plan(lookup(rows, table, ["key"], ["id"]).groupBy("key").agg(F.sum("id"), F.max("value")))
 
 
 def test_latest_per_key_ranks_nulls_lowest_and_keeps_the_row_whole(spark):
@@ -107,7 +107,7 @@ def test_as_of_join_with_short_and_long_histories(spark, many_partitions, n_vers
         ["key"],
         "time",
         "since",
-        spread_by="n",
+        spread_by=["n"],
     )
     assert bag(joined) == bag((*row, *in_force(*row[1:])) for row in rows)
 
