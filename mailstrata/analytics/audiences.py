@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailstrata.functions.clock import month_of
 from mailstrata.functions.values import link_of, share
-from mailstrata.model.activity import ENGAGEMENTS, events, is_action, open_delays
+from mailstrata.model.activity import ENGAGEMENTS, EVENT, events, is_action, open_delays
 from mailstrata.operators.joins import lookup
 from mailstrata.operators.ranking import top_per_group
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailstrata.functions.clock import SECONDS_PER_DAY
@@ -53,12 +53,12 @@ def response_curves(campaigns: DataFrame, activity: DataFrame, days: int = 14) -
     """For each campaign with a ``send_time``, its new and total openers on each of the first ``days`` days."""
     dated = campaigns.select("campaign_id", "send_time").dropna()
     day_no = F.floor(F.col("delay") / SECONDS_PER_DAY)
-    curve = [
-        F.struct(F.count_if(day_no == day).alias("new"), F.count_if(day_no <= day).alias("total")) for day in range(days)
-    ]
-    openers = (
-        open_delays(activity, dated).groupBy("campaign_id").agg(F.array(curve).alias("curve"), F.count("*").alias("final"))
-    )
+
+    def openers_by(day: int) -> Column:
+        return F.struct(F.count_if(day_no == day).alias("new"), F.count_if(day_no <= day).alias("total"))
+
+    curve = F.array(*map(openers_by, range(days)))
+    openers = open_delays(activity, dated).groupBy("campaign_id").agg(curve.alias("curve"), F.count("*").alias("final"))
     that_day = F.get("curve", "day_no")
     return (
         dated.join(openers, "campaign_id", "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailstrata.operators.joins import lookup
@@ -32,17 +32,15 @@ def integrity_report(silver: SilverStore, specs: Sequence[TableSpec]) -> DataFra
 def _unresolved(silver: SilverStore, parents: Sequence[TableSpec]) -> DataFrame:
     """Find the bad keys by aggregation alone; in a sound store there are none, and the join back is skipped."""
 
-    def uses(spec: TableSpec) -> DataFrame:
-        targets = [F.struct(F.lit(to.dimension.name).alias("dimension"), F.col(to.name).alias("key")) for to in spec.links]
-        return silver.read(spec).select(
-            F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_key"), F.inline(F.array(targets))
-        )
+    def address(dimension: TableSpec) -> list[Column]:
+        return [F.lit(dimension.name).alias("dimension"), F.col(dimension.key).alias("key")]
 
-    def offers(spec: TableSpec) -> DataFrame:
-        return silver.read(spec).select(F.lit(spec.name).alias("dimension"), F.col(spec.key).alias("key"))
+    def uses(spec: TableSpec) -> DataFrame:
+        targets = F.inline(F.array(*(F.struct(address(link.dimension)) for link in spec.links)))
+        return silver.read(spec).select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_key"), targets)
 
     used = union_all(map(uses, parents))
-    offered = [offers(link.dimension) for spec in parents for link in spec.links]
+    offered = [silver.read(link.dimension).select(address(link.dimension)) for spec in parents for link in spec.links]
     is_use = F.col("table_name").isNotNull()
     bad_keys = (
         union_all([used, *offered])

@@ -11,8 +11,8 @@ from mailstrata.sources.run_log import COLUMNS, FILE_ACTIONS
 
 
 def _inventory(files: DataFrame) -> DataFrame:
-    path = "file_path"
-    return files.select(path, folder_of(path).alias("folder"), file_name(path).alias("file_name"), "n_bytes", "modified_at")
+    parts = [folder_of("file_path").alias("folder"), file_name("file_path").alias("file_name")]
+    return files.select("file_path", *parts, "n_bytes", "modified_at")
 
 
 def stage_inventory(stage_table: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ def daily_health(log: DataFrame) -> DataFrame:
         .groupBy(F.to_date("log_time").alias("log_date"), description)
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
     )
-    commonest_first = F.when((F.col("n_errors") > 0) & description.isNotNull(), F.struct(-F.col("n_errors"), description))
+    n_errors = F.col("n_errors")
+    commonest_first = F.when((n_errors > 0) & description.isNotNull(), F.struct(-n_errors, description))
     return (
         messages.groupBy("log_date")
         .agg(*(F.sum(name).alias(name) for name in counted), F.min_by(description, commonest_first).alias("top_error"))

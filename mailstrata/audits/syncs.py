@@ -46,7 +46,8 @@ def sync_quality(raw: DataFrame) -> DataFrame:
         F.sum("n_with_changes").alias("n_with_changes"),
         F.max("last_arrived").alias("last_arrived"),
     )
-    first_syncs = payloads.dropna(subset=["payload"]).groupBy("entity", "payload").agg(F.min("sync_id").alias("sync_id"))
+    by_payload = payloads.where(F.col("payload").isNotNull()).groupBy("entity", "payload")
+    first_syncs = by_payload.agg(F.min("sync_id").alias("sync_id"))
     n_new = F.when(F.col("sync_id").isNotNull(), F.coalesce("count", F.lit(0))).alias("n_new_payloads")
     return totals.join(first_syncs.groupBy(*sync).count(), sync, "left").select(
         *sync, "n_records", "n_envelopes", "n_payloads", n_new, "n_with_changes", "last_arrived"
@@ -140,7 +141,12 @@ def high_water_losses(raw: DataFrame, is_stored: Column) -> DataFrame:
     )
     stored, time, mark = F.col("is_stored"), F.col("record_time"), F.col("mark")
     one_per_entity = records.where(stored).groupBy("entity").agg(F.max(time).alias("mark"))
-    reason = F.when(time.isNull(), "no_time").when(mark.isNull(), "no_mark").when(time == mark, "tie").when(time < mark, "late")
+    reason = (
+        F.when(time.isNull(), "no_time")
+        .when(mark.isNull(), "no_mark")
+        .when(time == mark, "tie")
+        .when(time < mark, "late")
+    )
     losses = records.where(~stored).join(F.broadcast(one_per_entity), "entity", "left").withColumn("reason", reason)
     losses = losses.where(F.col("reason").isNotNull())
 

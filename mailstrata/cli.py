@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = command("job", _job, "export")
     job.add_argument("name", choices=JOBS, metavar="name")
-    job.add_argument("--output", metavar="PATH", help="a new folder for the result as Parquet; else show its first rows")
+    job.add_argument("--output", metavar="PATH", help="a new folder for the result; else its first rows are shown")
     job.epilog = "jobs:\n" + "\n".join(f"  {name}\n      {inspect.getdoc(run)}" for name, run in JOBS.items())
     return parser
 

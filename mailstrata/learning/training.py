@@ -39,7 +39,9 @@ class Labels:
         return cls(count, mean, bool(vary))
 
 
-def with_track_record(examples: DataFrame, key: str, labels: Labels, prior_weight: float, spread_by: Sequence[str]) -> DataFrame:
+def with_track_record(
+    examples: DataFrame, key: str, labels: Labels, prior_weight: float, spread_by: Sequence[str]
+) -> DataFrame:
     """Add ``<key>_rate``: the mean label of the key's other training examples, shrunk towards the overall mean.
 
     Leaving an example's own label out makes the feature as uncertain in training as it is in use.

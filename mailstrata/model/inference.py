@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mailstrata.functions.variant import Json
@@ -34,11 +34,12 @@ def infer_models(raw: DataFrame, entities: Sequence[str], max_columns: int = MAX
 def _observed_fields(raw: DataFrame, max_columns: int) -> DataFrame:
     """``entity``, ``parent`` (null at the top), ``name`` and the ``types`` seen, at most ``max_columns`` each."""
     value = Json("value")
-    itself = F.struct(F.lit(None).cast("string").alias("parent"), "name", "value")
-    children = F.transform(
-        F.map_entries(value.fields()),
-        lambda child: F.struct(F.col("name").alias("parent"), child["key"].alias("name"), child["value"].alias("value")),
-    )
+
+    def entry(parent: Column, name: Column, content: Column) -> Column:
+        return F.struct(parent.alias("parent"), name.alias("name"), content.alias("value"))
+
+    itself = entry(F.lit(None).cast("string"), F.col("name"), F.col("value"))
+    children = F.transform(F.map_entries(value.fields()), lambda child: entry(F.col("name"), child.key, child.value))
     variant_type = F.col("variant_type")
     value_type = (
         F.when(variant_type == "VOID", None)

@@ -1,15 +1,19 @@
 """Stage lines and the raw records made from them.
 
 A *line* has ``entity``, ``line_id``, ``file_path``, ``arrived_at`` and its ``text``. A *raw record* is a
-line that is valid JSON: in place of the text it has the variant ``json_data``, and ``record_time``, the
-payload's own time.
+line that is valid JSON: in place of the text it has the variant ``json_data``, and the payload's own time
+as ``record_time`` and ``record_date``. The date is there because Spark skips Parquet row groups by a date
+column but not by a clock time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailstrata.functions.clock import clock_time
 from mailstrata.functions.values import is_blank
 from mailstrata.functions.variant import with_parsed_json
 from mailstrata.model.envelope import PAYLOAD
@@ -21,13 +25,21 @@ ENTITIES = MODELLED_ENTITIES + UNMODELLED_ENTITIES
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``json_data``, ``record_time`` and ``is_broken``, which marks lines that are neither JSON nor blank."""
+    """Add the columns of a raw record, and ``is_broken``, which marks lines that are neither JSON nor blank."""
     times = [F.when(F.col("entity") == model.entity, model.time.read(PAYLOAD)) for model in MODELS]
-    return with_parsed_json(lines, "text", "json_data").withColumns(
-        {"record_time": F.coalesce(*times), "is_broken": F.col("json_data").isNull() & ~is_blank("text")}
+    return (
+        with_parsed_json(lines, "text", "json_data")
+        .withColumn("record_time", F.coalesce(*times))
+        .withColumn("record_date", F.to_date("record_time"))
+        .withColumn("is_broken", F.col("json_data").isNull() & ~is_blank("text"))
     )
 
 
 def raw_records(lines: DataFrame) -> DataFrame:
     """One raw record per line that is valid JSON. Repeats stay and an outer array stays one record."""
     return parse_lines(lines).where(F.col("json_data").isNotNull()).drop("text", "is_broken")
+
+
+def dated_after(mark: datetime | None) -> Column:
+    """True for raw records whose own time is strictly after ``mark``; never true without a time or a mark."""
+    return (F.col("record_date") >= F.to_date(clock_time(mark))) & (F.col("record_time") > clock_time(mark))

@@ -37,8 +37,9 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def priority(vertex: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), vertex).alias("hash"), F.col(vertex).alias("vertex"))
 
-    offers = edges.select(F.explode(F.array("a", "b")).alias("vertex"), F.least(priority("a"), priority("b")).alias("to"))
-    return offers.groupBy("vertex").agg(F.min("to")["vertex"].alias("component"))
+    lower_end = F.least(priority("a"), priority("b")).alias("lower_end")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("vertex"), lower_end)
+    return ends.groupBy("vertex").agg(F.min("lower_end")["vertex"].alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:

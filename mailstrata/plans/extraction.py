@@ -47,7 +47,8 @@ def extract_months(
     A missing or empty document is created. Any other is replaced if ``overwrite`` is set and skipped if not,
     which is how a stopped run is resumed. Documents of other windows are not touched.
 
-    Returns per document ``file_path``, ``window_id``, ``campaign_id``, ``n_records`` written and ``action``.
+    Returns a row per ``document`` with its ``window_id``, ``campaign_id``, ``n_records`` written, ``action`` and
+    ``file_path``. That is the document's own name unless the campaign's id is unfit for a file name.
     """
     spark = raw_campaigns.sparkSession
     existing = list_files(spark, landing_root, [landing.CAMPAIGN_FOLDER, landing.EMAIL_FOLDER]).where("n_bytes > 0")
@@ -61,7 +62,7 @@ def extract_months(
             _land(due, records, existing, landing_root)
             append_to_log(log_entries(_as_actions(due)).hint("rebalance"), f"{landing_root}/{landing.RUN_LOG_FOLDER}")
         publish_folder(spark, landing_root, store)
-    return manifest.select("file_path", "window_id", "campaign_id", "n_records", "action")
+    return manifest.select("document", "window_id", "campaign_id", "n_records", "action", "file_path")
 
 
 def _is_due() -> Column:
@@ -80,7 +81,8 @@ def _needed_documents(raw_campaigns: DataFrame, as_of: date, months_back: Sequen
     of_windows = windows_as_of(raw_campaigns.sparkSession, as_of, months_back).select(
         landing.campaign_document_path("window_id").alias("file_path"), "window_id"
     )
-    return union_all([of_campaigns, of_windows])
+    name = F.coalesce(landing.email_document_path("campaign_id", "window_id"), "file_path")
+    return union_all([of_campaigns, of_windows]).withColumn("document", name)
 
 
 def _id_in_file_name() -> Column:
@@ -155,12 +157,9 @@ def _page_texts(pages: DataFrame, records: DataFrame) -> DataFrame:
     opening = F.concat(head, F.when(F.col("campaign_id").isNull(), ',"campaigns":[\n').otherwise(',"emails":[\n'))
     frames = pages.select("file_path", "page", "page_path", opening.alias("opening"))
     body = F.array_join(F.sort_array(F.collect_list(F.struct("record_no", "record")))["record"], ",\n")
-    return (
-        union_all([frames, records])
-        .groupBy("file_path", "page")
-        .agg(F.max("page_path").alias("page_path"), F.concat(F.max("opening"), body, F.lit("\n]}\n")).alias("file_text"))
-        .select(F.col("page_path").alias("file_path"), "file_text")
-    )
+    text = F.concat(F.max("opening"), body, F.lit("\n]}\n"))
+    by_page = union_all([frames, records]).groupBy(F.col("file_path").alias("first_page"), "page")
+    return by_page.agg(F.max("page_path").alias("file_path"), text.alias("file_text")).drop("first_page", "page")
 
 
 def _emptied_pages(documents: DataFrame, existing: DataFrame) -> DataFrame:

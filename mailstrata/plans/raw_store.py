@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from mailstrata.model.envelope import ENVELOPE
 from mailstrata.model.records import ENTITIES, MODELLED_ENTITIES, parse_lines
@@ -18,17 +18,9 @@ _BLANK_LINES = "blank_lines"
 _BULK_LOAD = 0
 MANUAL_LOAD = -1
 
-_SCHEMA = (
-    T.StructType()
-    .add("entity", T.StringType())
-    .add("line_id", T.LongType())
-    .add("file_path", T.StringType())
-    .add("arrived_at", T.TimestampNTZType())
-    .add("record_time", T.TimestampNTZType())
-    .add("json_data", T.VariantType())
-    .add("text", T.StringType())
-    .add("table", T.StringType())
-    .add("load", T.LongType())
+_COLUMNS = (
+    "entity string, line_id bigint, file_path string, arrived_at timestamp_ntz, "
+    "record_time timestamp_ntz, record_date date, json_data variant, text string, table string, load bigint"
 )
 
 
@@ -41,7 +33,7 @@ class RawStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self._all = Table(spark, root, _SCHEMA, ("table", "load"))
+        self._all = Table(spark, root, StructType.fromDDL(_COLUMNS), ("table", "load"))
 
     def table(self, name: str) -> Table:
         """The raw table of an entity, or ``QUARANTINE``, whose rows keep their original ``text``."""
@@ -77,8 +69,10 @@ class RawStore:
         n_bad = broken.agg(*(F.count_if(F.col("entity") == entity).alias(entity) for entity in ENTITIES)).first()
         self.replace(lines.where(F.col("entity").isin([entity for entity in ENTITIES if not n_bad[entity]])))
 
-        loaded = self.row_counts()
-        report = [(entity, "failed" if n_bad[entity] else "loaded", n_bad[entity], loaded[entity]) for entity in ENTITIES]
+        report = [
+            (entity, "failed" if n_bad[entity] else "loaded", n_bad[entity], n_rows)
+            for entity, n_rows in self.row_counts().items()
+        ]
         return summary_table(self.spark, report, "entity string, status string, n_bad_lines bigint, rows_loaded bigint")
 
     def put_load(self, unnumbered_lines: DataFrame, load: int) -> None:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from datetime import date, datetime
+from datetime import datetime
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailstrata.functions.clock import clock_time, month_of
+from mailstrata.functions.clock import month_of
+from mailstrata.model.records import dated_after
 from mailstrata.model.silver import Model
+from mailstrata.operators.merge import missing_rows
 from mailstrata.operators.normalize import TableSpec
 from mailstrata.scratch import materialize, scratch_scope
 from mailstrata.session import run_each
@@ -30,7 +32,7 @@ class SilverStore:
     """Silver tables stored as ``<root>/<table name>/``.
 
     Parquet cannot commit several tables at once. Every job therefore writes a table only after the tables
-    it links to: a reader never meets a key that does not resolve, and a stopped job can be run again.
+    it links to: a refresh never shows a key that does not resolve, and a stopped job can be run again.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -76,13 +78,12 @@ class SilverStore:
     def append_above_mark(self, model: Model, raw: DataFrame) -> DataFrame:
         """Append the records dated strictly after the mark, and return the stored table of their keys.
 
-        This reads nothing of silver but the mark, and the raw layer skips files that lie below it. In
+        This reads nothing of silver but the mark, and skips the raw files that lie wholly below it. In
         exchange it leaves out late, tied and undated records, adds nothing to an empty fact, and appends a
-        dimension row even if the dimension holds it already.
+        dimension row even if the dimension holds it already, as it may after a stopped run.
         """
-        is_new = F.col("record_time") > clock_time(self.mark(model))
         with scratch_scope(self.spark):
-            batch = _normalize(model, raw.where(is_new))
+            batch = _normalize(model, raw.where(dated_after(self.mark(model))))
             keys = batch.select([F.col(spec.name)[spec.key].alias(spec.key) for spec in model.tables])
             stored_keys = replace_table(keys, f"{self.root}/new_{model.fact.name}_keys")
             if not batch.isEmpty():
@@ -96,15 +97,13 @@ class SilverStore:
         """
 
         def add_missing(spec: TableSpec) -> None:
-            incoming, stored = batch.select(f"{spec.name}.*"), self.read(spec)
-            if spec == model.fact and model.time:
-                missing = _missing_dated_rows(incoming, stored, spec.key, model.time.name)
-            else:
-                missing = _missing_rows(incoming, stored, [spec.key])
-            self.table(spec).append(missing)
+            time = model.time.name if model.time and spec == model.fact else None
+            incoming = batch.select(f"{spec.name}.*")
+            self.table(spec).append(missing_rows(incoming, n_rows, self.read(spec), spec.key, time))
 
         with scratch_scope(self.spark):
             batch = _normalize(model, raw)
+            n_rows = batch.count()
             self._write_in_order(model, add_missing, on_written)
 
     def replay_months(self, model: Model, raw: DataFrame) -> DataFrame:
@@ -135,7 +134,9 @@ class SilverStore:
             F.max("mark_after").alias("mark_after"),
         )
 
-    def _write_in_order(self, model: Model, write: Callable[[TableSpec], None], on_written: Progress | None = None):
+    def _write_in_order(
+        self, model: Model, write: Callable[[TableSpec], None], on_written: Progress | None = None
+    ) -> None:
         for group in model.write_order:
             run_each(self.spark, write, group)
             if on_written:
@@ -150,23 +151,3 @@ def _normalize(model: Model, raw: DataFrame) -> DataFrame:
 def _rows(model: Model, spec: TableSpec, batch: DataFrame) -> DataFrame:
     rows = batch.select(f"{spec.name}.*")
     return rows if spec == model.fact else rows.distinct()
-
-
-def _missing_rows(incoming: DataFrame, stored: DataFrame, identity: list[str]) -> DataFrame:
-    """Both sides shed their copies before the shuffle, and the join reuses that shuffle."""
-    return incoming.dropDuplicates(identity).join(stored.select(identity).distinct(), identity, "left_anti")
-
-
-def _missing_dated_rows(incoming: DataFrame, stored: DataFrame, key: str, time: str) -> DataFrame:
-    """Match on the key and the record's time.
-
-    Equal records have equal times, so stored rows older than the whole batch stay out of the shuffle. It
-    also keeps two different records apart if their 64-bit keys collide, as some will among billions.
-    """
-
-    def timed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_time", F.coalesce(time, clock_time(date.min)))
-
-    oldest: Column = incoming.agg(F.min(time)).scalar()
-    recent = stored.where(F.col(time).isNull() | (F.col(time) >= oldest))
-    return _missing_rows(timed(incoming), timed(recent), [key, "_time"])

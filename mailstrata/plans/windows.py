@@ -50,7 +50,8 @@ def in_windows(campaigns: DataFrame, as_of: date, months_back: Iterable[int] = M
     """
     windows = windows_as_of(campaigns.sparkSession, as_of, months_back)
     one_per_offset = windows.select(F.to_date("window_start").alias("_month"), "month_diff", "window_id")
-    return campaigns.withColumn("_month", month_of("send_time")).join(F.broadcast(one_per_offset), "_month").drop("_month")
+    by_month = campaigns.withColumn("_month", month_of("send_time"))
+    return by_month.join(F.broadcast(one_per_offset), "_month").drop("_month")
 
 
 def activity_of(activity: DataFrame, selected: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ lines AS (
     FROM (
         SELECT 'campaigns' AS entity, * FROM stage_campaigns
         UNION ALL BY NAME SELECT 'email_activity' AS entity, * FROM stage_email_activity
-        UNION ALL BY NAME SELECT * FROM stage_others WHERE entity IN ('list_members', 'lists', 'reports', 'unsubscribes')
+        UNION ALL BY NAME SELECT * FROM stage_others
+        WHERE entity IN ('list_members', 'lists', 'reports', 'unsubscribes')
     )
 ),
 raw AS (

@@ -5,7 +5,8 @@ WITH gaps AS (
 ),
 numbered AS (
     SELECT *,
-           count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY email_id ORDER BY email_timestamp) AS session_no
+           count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY email_id ORDER BY email_timestamp)
+               AS session_no
     FROM gaps
 )
 SELECT email_id,

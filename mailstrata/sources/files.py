@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from mailstrata.functions.clock import utc_clock_time
 from mailstrata.scratch import materialize
 from mailstrata.sources import folder as folder_module
-from mailstrata.sources.folder import LISTING, RECEIPT, Folder
+from mailstrata.sources.folder import RECEIPT, Folder
 from mailstrata.sources.tables import hadoop_path, one_row
 
 # The helper travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(folder_module)
 
+# Options to read a whole tree. By default a stream ignores a file dated a week before the newest it has seen.
+EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_COLUMNS = "file_path string, n_bytes bigint, modified_at timestamp_ntz"
 _RECEIPT_COLUMNS = "file_path string, n_bytes bigint, sha256 string"
@@ -39,8 +42,8 @@ def _arrow_uri(spark: SparkSession, root: str) -> str:
 def scanned_file_path(spark: SparkSession, root: str) -> Column:
     """The path below ``root`` of the file that a scanned row comes from."""
     filesystem, path = hadoop_path(spark, root)
-    root_pattern = f"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{filesystem.makeQualified(path).depth()}}}/"
-    encoded = F.regexp_replace("_metadata.file_path", root_pattern, "")
+    root_uri = hadoop_path(spark, filesystem.makeQualified(path).toString())[1].toUri().toString()
+    encoded = F.substr("_metadata.file_path", F.lit(len(root_uri.rstrip("/")) + 2))
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
@@ -64,7 +67,7 @@ def read_files(spark: SparkSession, root: str, ending: str = "", streaming: bool
     As a stream it delivers each path once, when it first has content; a later overwrite is not seen.
     """
     reader = spark.readStream.schema(_BINARY_FILE_COLUMNS) if streaming else spark.read
-    scan = reader.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{ending}").load(root)
+    scan = reader.format("binaryFile").options(**EVERY_FILE, pathGlobFilter=f"*{ending}").load(root)
     return scan.select(
         scanned_file_path(spark, root).alias("file_path"),
         utc_clock_time(F.col("modificationTime")).alias("modified_at"),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from mailstrata.functions.clock import utc_clock_time
 from mailstrata.model.records import ENTITIES
-from mailstrata.sources.files import scanned_file_path
+from mailstrata.sources.files import EVERY_FILE, scanned_file_path
 
-_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
+_OPTIONS = {**EVERY_FILE, "lineSep": "\n"}
 
 
 def _describe(scan: DataFrame, stage: str) -> DataFrame:
@@ -34,4 +34,4 @@ def read_stage(spark: SparkSession, stage: str) -> DataFrame:
 
 def stream_stage(spark: SparkSession, stage: str) -> DataFrame:
     """The lines of each stage file once, as it arrives. Number each batch with :func:`number_lines`."""
-    return _describe(spark.readStream.options(**_OPTIONS, maxFileAge="36500d").text(stage), stage)
+    return _describe(spark.readStream.options(**_OPTIONS).text(stage), stage)

@@ -73,7 +73,16 @@ class Table:
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*map(unquote, added))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They must not be read from the table itself."""
+        """Make ``rows`` the whole table. They must not be read from the table itself.
+
+        A folder that holds anything but the files of such a table is refused, so a wrong path costs no data.
+        """
+        filesystem, path = hadoop_path(self.spark, self.path)
+        if filesystem.exists(path):
+            own = f"{self.partition_by[0]}=*" if self.partition_by else "part-*.parquet"
+            own_or_hidden = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{{{own},_*,.*}}")
+            if len(filesystem.listStatus(path, own_or_hidden)) < len(filesystem.listStatus(path)):
+                raise FileExistsError(f"{self.path} holds files that are not part of this table.")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:

@@ -29,9 +29,11 @@ def refresh_on_change(
 class DocumentIngest:
     """A raw table under ``<root>/documents`` that gains the values of each landed document exactly once."""
 
+    _COLUMNS = "file_path string, position int, raw variant"
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._position = f"{root}/position"
-        self._table = Table(spark, f"{root}/documents", StructType.fromDDL("file_path string, position int, raw variant"))
+        self._table = Table(spark, f"{root}/documents", StructType.fromDDL(self._COLUMNS))
 
     def follow(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start ingesting a stream of files. Outer arrays are stripped; empty and broken files give nothing."""
@@ -46,14 +48,14 @@ class DocumentIngest:
 class ChangeFeed:
     """A record under ``<root>`` of what each raw table's change stream has delivered."""
 
-    _DELIVERY = (
+    _COLUMNS = (
         "arrival_date date, file_path string, n_rows bigint, oldest_time timestamp_ntz, newest_time timestamp_ntz, "
         "entity string, batch bigint"
     )
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root
-        self._deliveries = Table(spark, f"{root}/deliveries", StructType.fromDDL(self._DELIVERY), ("entity", "batch"))
+        self._deliveries = Table(spark, f"{root}/deliveries", StructType.fromDDL(self._COLUMNS), ("entity", "batch"))
 
     def follow(self, entity: str, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start consuming an entity's stream of raw records from where its last run ended."""

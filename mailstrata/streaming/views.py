@@ -81,7 +81,9 @@ SESSIONS = View(
 EVENTS = View(
     input_columns=f"{_EVENT}, email_ip string, line_id bigint, arrived_at timestamp_ntz",
     input_time=_TIME,
-    result_columns=f"{_EVENT}, n_copies bigint, first_arrived timestamp_ntz, last_arrived timestamp_ntz, email_ip string",
+    result_columns=(
+        f"{_EVENT}, n_copies bigint, first_arrived timestamp_ntz, last_arrived timestamp_ntz, email_ip string"
+    ),
     result_time=_TIME,
     compute=timelines.events_with_copies,
 )

@@ -111,11 +111,13 @@ class _Maker:
             if text is None and rows and self.random.random() < 0.2:
                 earlier = self.pick(rows)
                 arrival = max(arrival, earlier["arrived_at"])
-                again = json.loads(earlier["json_data"]) | self.pick([{}, {"_airbyte_meta": {"sync_id": 9, "changes": [1]}}])
+                resync = self.pick([{}, {"_airbyte_meta": {"sync_id": 9, "changes": [1]}}])
+                again = json.loads(earlier["json_data"]) | resync
                 text = json.dumps(again, sort_keys=True, separators=(" , ", " : "))
             elif text is None:
                 millis = (self.pick(_MOMENTS) - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
-                text = envelope(payload(arrival), self.pick([millis] * 5 + [None]), sync_id=self.pick([1, 2, "3", None]))
+                record, extracted_at = payload(arrival), self.pick([millis] * 5 + [None])
+                text = envelope(record, extracted_at, sync_id=self.pick([1, 2, "3", None]))
             row = {"file_path": self.pick(["sync/a.jsonl", "b.jsonl"]), "arrived_at": arrival, "json_data": text}
             rows.append(row | self.fields(**extra_columns))
         line_ids = self.random.sample(range(-50, 10 * n), len(rows))
@@ -124,7 +126,7 @@ class _Maker:
     def landing(self, synced: list[dict]) -> list[dict]:
         payloads = [json.loads(row["json_data"])["_airbyte_data"] for row in synced[:30]]
         emails = [payload | {"activity": [payload, self.activity(), None]} for payload in payloads]
-        listed = {"campaigns": [{"id": "c1"}, {"id": "c1"}, {"id": "c2"}, {"id": "c3"}, {"id": 5}, {"id": None}, None, 3]}
+        listed = {"campaigns": [*({"id": name} for name in ("c1", "c1", "c2", "c3", 5, None)), None, 3]}
         files = {
             f"data/campaign/campaigns{_JUNE}.json": json.dumps(listed | {"total_items": "8"}, indent=2),
             f"data/campaign/campaigns{_JUNE}_2.json": json.dumps([listed, [listed], None, {"campaigns": {}}]),
@@ -154,24 +156,24 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
     times = [*_MOMENTS[:4], _MOMENTS[6], None]
     texts = ["", " ", "a", "é", 'say "a,b"\r\nback\\', "\r", "File created", "File overwritten", None]
     activity = make.stage(make.activity, 900, fetched_for=["c1", "c2", "gone", None])
-    manual_texts = [envelope(make.campaign(datetime.max) | make.activity()) for _ in range(10)] + [None, "", "{", "null"]
-    codes = ["get", "create", "overwrite", "error", "error", "wait", "timeout", "copy", "delete", "extract", "Get", None]
+    entered = [envelope(make.campaign(datetime.max) | make.activity()) for _ in range(10)] + [None, "", "{", "null"]
+    codes = [*"get create overwrite error error wait timeout copy delete extract Get".split(), None]
+    items = ["Error", "Error", "API call", "Wait", "", None]
+    of_two_lines = {"line_id": 999, "file_path": "u", "arrived_at": _ARRIVALS[0], "json_data": "[\n]"}
     return {
         "stage_campaigns": make.stage(make.campaign, 120),
         "stage_email_activity": activity,
         "stage_others": make.stage(make.other, 30, entity=["lists", "reports", "campaigns", "Lists"])
-        + [{"line_id": 999, "file_path": "u", "arrived_at": _ARRIVALS[0], "entity": "unsubscribes", "json_data": "[\n]"}],
+        + [of_two_lines | {"entity": "unsubscribes"}],
         "landing_files": make.landing(activity),
-        "run_log": [
-            make.fields(log_time=times, log_item=["Error", "Error", "API call", "Wait", "", None], log_description=texts)
-            for _ in range(150)
-        ],
+        "run_log": [make.fields(log_time=times, log_item=items, log_description=texts) for _ in range(150)],
         "extract_actions": [
-            make.fields(action_time=times, action_code=codes, target_path=texts, error_text=texts, waited_seconds=[5, None])
+            make.fields(action_time=times, action_code=codes, target_path=texts, error_text=texts)
+            | make.fields(waited_seconds=[5, None])
             for _ in range(80)
         ],
         "manual_records": [
-            make.fields(entity=["campaigns", "email_activity", "lists", None], json_text=manual_texts) | {"record_id": n}
+            make.fields(entity=["campaigns", "email_activity", "lists", None], json_text=entered) | {"record_id": n}
             for n in range(60)
         ],
     }

@@ -93,6 +93,10 @@ def sql_rows(folder: str, query: str) -> list[tuple]:
     return run_statement(folder, with_shared_views(query))[1]
 
 
+def _respelled(json_text: str) -> str:
+    return json.dumps(json.loads(json_text, parse_int=float), sort_keys=True)
+
+
 def assert_matches_statement(result: DataFrame, folder: str, statement: str, unstated: Iterable[str] = ()) -> None:
     """Compare all columns but the ``unstated`` ones exactly, and JSON text as JSON."""
     columns, expected = run_statement(folder, statement)
@@ -100,7 +104,7 @@ def assert_matches_statement(result: DataFrame, folder: str, statement: str, uns
 
     def canonical(row: Sequence[object]) -> tuple:
         return tuple(
-            json.dumps(json.loads(value, parse_int=float), sort_keys=True) if name in _JSON_TEXT_COLUMNS and value else value
+            _respelled(value) if name in _JSON_TEXT_COLUMNS and value else value
             for name, value in zip(columns, row)
         )
 

@@ -28,7 +28,8 @@ def test_commands_work_on_each_others_output(spark, tmp_path, run):
     assert "email_activity 1 1 0" in run("check", paths=("warehouse",))
     assert "campaign_tracking 1 1 0" in run("repair", paths=("warehouse",))
 
-    assert "create 2" in run("extract", "--as-of=2025-07-15", "--months-back=1", paths=("warehouse", "landing", "store"))
+    summary = run("extract", "--as-of=2025-07-15", "--months-back=1", paths=("warehouse", "landing", "store"))
+    assert "create 2" in summary
     assert len(contents(tmp_path / "store")) == 3
     assert run("publish", paths=("landing", "store")) == "0 files published"
     assert run("ingest", paths=("landing", "target")) == "1 batches"

@@ -70,7 +70,7 @@ def test_overlap_finds_every_close_pair_and_no_distant_one(spark, exports, expor
 
 def test_overlap_of_audiences_far_larger_than_their_sketches(spark):
     def audience(name: str, first: int, last: int):
-        return spark.range(first, last).select(F.lit(name).alias("list_id"), F.col("id").cast("string").alias("email_id"))
+        return spark.range(first, last).selectExpr(f"'{name}' AS list_id", "string(id) AS email_id")
 
     activity = audience("a", 0, 60_000).union(audience("b", 40_000, 100_000)).union(audience("c", 99_000, 150_000))
     (pair,) = overlapping_audiences(activity).collect()

@@ -29,7 +29,7 @@ CAMPAIGNS = [
 
 
 def clicks(n: int) -> list[dict]:
-    return [{"campaign_id": "big", "email_id": f"e{number // 2}", "action": "click", "extra": [1]} for number in range(n)]
+    return [{"campaign_id": "big", "email_id": f"e{i // 2}", "action": "click", "extra": [1]} for i in range(n)]
 
 
 @pytest.fixture
@@ -59,7 +59,8 @@ def logged(spark, tmp_path):
 
 def test_windows_follow_the_calendar(spark):
     windows = windows_as_of(spark, date(2024, 3, 31), [3, 1]).select("window_start", "window_end")
-    february, december = (datetime(2024, 2, 1), datetime(2024, 2, 29, 23, 59, 59)), (datetime(2023, 12, 1), datetime(2023, 12, 31, 23, 59, 59))
+    february = datetime(2024, 2, 1), datetime(2024, 2, 29, 23, 59, 59)
+    december = datetime(2023, 12, 1), datetime(2023, 12, 31, 23, 59, 59)
     assert bag(windows) == bag([february, december])
 
 
@@ -77,7 +78,8 @@ def test_a_run_lands_logs_and_publishes_whole_payloads(spark, tmp_path, extract)
 
     created = [(path, "File created") for path in (MAY_LIST, JUNE_LIST, QUIET)]
     assert logged(spark, tmp_path) == bag([(BIG, "File overwritten"), *created])
-    published = {path.replace(RUN_LOG_FOLDER, "data/log").replace("data/", "python-import/"): text for path, text in files.items()}
+    targets = [path.replace(RUN_LOG_FOLDER, "data/log").replace("data/", "python-import/") for path in files]
+    published = dict(zip(targets, files.values()))
     assert contents(tmp_path / "store") == published
 
     readable = read_files(spark, landing)
@@ -119,8 +121,9 @@ def test_a_campaign_id_cannot_steer_where_its_document_lands(tmp_path, extract):
 def test_publishing_replaces_by_name_and_keeps_the_sources(spark, tmp_path):
     files = {"data/email/a b.json": "new", "data/campaign/empty.json": "", "data/x_logs.csv": "log"}
     passed_over = {"data/email/old/a.json": "1", "data/email/a.JSON": "2", "data/x_logs.csv.bak": "3"}
-    published = {"python-import/email/a b.json": "new", "python-import/campaign/empty.json": "", "python-import/log/x_logs.csv": "log"}
-    from_rows, from_folder = (put(tmp_path / name, {"python-import/email/a b.json": "old"}) for name in ("rows", "folder"))
+    targets = ["python-import/email/a b.json", "python-import/campaign/empty.json", "python-import/log/x_logs.csv"]
+    published = dict(zip(targets, files.values()))
+    from_rows, from_folder = (put(tmp_path / name, {targets[0]: "old"}) for name in ("rows", "folder"))
     landing = put(tmp_path / "landing", files | passed_over)
 
     rows = frame(spark, (files | passed_over).items(), "file_path string, file_text string")

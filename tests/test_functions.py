@@ -113,7 +113,7 @@ def test_clock_arithmetic_ignores_daylight_saving_time(spark):
     row = one_row(spark).select(
         clock.hour_of(time),
         clock.month_of(time),
-        clock.whole_seconds(clock.clock_time(datetime(2025, 3, 9, 1, 0, 0, 1)), clock.clock_time(datetime(2025, 3, 9, 4))),
+        clock.whole_seconds(*map(clock.clock_time, [datetime(2025, 3, 9, 1, 0, 0, 1), datetime(2025, 3, 9, 4)])),
         clock.from_epoch_millis(F.lit(1_741_487_400_000)),
         clock.from_epoch_millis(F.lit(2**62)),
     )

@@ -43,12 +43,14 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, confi
     )
     rows = spark.range(150_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id % 5000) AS key")
     table = spark.range(10_000).groupBy((F.col("id") % 5000).alias("key")).agg(F.max("id").alias("value"))
-    assert "skew=true" in final_plan(lookup(rows, table, ["key"], ["id"]).groupBy("key").agg(F.sum("id"), F.max("value")))
+    totals = lookup(rows, table, ["key"], ["id"]).groupBy("key").agg(F.sum("id"), F.max("value"))
+    assert "skew=true" in final_plan(totals)
 
 
 def test_latest_per_key_ranks_nulls_lowest_and_keeps_the_row_whole(spark):
-    rows = [("a", None, 9, "undated"), ("a", 1, 2, "older line"), ("a", 1, 3, None), ("b", None, 1, "x"), ("b", None, 2, "y")]
-    latest = latest_per_key(frame(spark, rows, "key string, time int, line int, value string"), ["key"], ["time", "line"])
+    rows = [("a", None, 9, "undated"), ("a", 1, 2, "older"), ("a", 1, 3, None)]
+    rows += [("b", None, 1, "x"), ("b", None, 2, "y")]
+    latest = latest_per_key(frame(spark, rows, "key string, time int, n int, value string"), ["key"], ["time", "n"])
     assert bag(latest) == bag([("a", 1, 3, None), ("b", None, 2, "y")])
 
 
@@ -95,7 +97,8 @@ def test_as_of_join_with_short_and_long_histories(spark, many_partitions, n_vers
     times = [None, *range(1000)]
     stamps = {(key, generator.choice(times)) for key in skewed_keys(generator, n_versions)} | {("a", None)}
     versions = [(key, time, generator.choice([None, time])) for key, time in stamps]
-    rows = [(n, key, generator.choice([500, None, generator.choice(times)])) for n, key in enumerate(skewed_keys(generator, 500))]
+    keys = skewed_keys(generator, 500)
+    rows = [(n, key, generator.choice([500, None, generator.choice(times)])) for n, key in enumerate(keys)]
 
     def in_force(key, time):
         known = [v for v in versions if None not in (key, time, v[1]) and v[0] == key and v[1] <= time]
@@ -126,7 +129,8 @@ def test_path_counts_reach_any_depth(spark):
     early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
     deep = "[" * 300 + "]" * 300
     twice = json.dumps({"a.b": 1, "a": {"b": 2.5}})
-    rows = frame(spark, [("g", twice, late), ("g", twice, early), ("g", None, early), ("h", deep, late)], "g string, text string, at timestamp_ntz")
+    documents = [("g", twice, late), ("g", twice, early), ("g", None, early), ("h", deep, late)]
+    rows = frame(spark, documents, "g string, text string, at timestamp_ntz")
     counts = bag(path_counts(rows, "g", F.col("text"), "at"))
     assert counts[("g", "$.a.b", "number", 4, 2, early, late)] == 1
     assert counts[("h", "$" + "[]" * 299, "array", 1, 1, late, late)] == 1

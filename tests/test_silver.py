@@ -13,6 +13,7 @@ from mailstrata.audits.syncs import cast_failures
 from mailstrata.functions.clock import month_of
 from mailstrata.model.inference import infer_models
 from mailstrata.model.silver import ACTIVITY_MODEL, CAMPAIGN, CAMPAIGN_MODEL, EMAIL_ACTIVITY, SETTINGS, TRACKING
+from mailstrata.operators import merge
 from mailstrata.plans.repair import repair_dimensions
 from mailstrata.plans.silver_store import SilverStore
 from mailstrata.queries import refreshes
@@ -86,7 +87,11 @@ def test_high_water_adds_nothing_without_a_mark_but_a_merge_does(spark, tmp_path
     assert stored(empty) == full_build
 
 
-def test_merging_once_or_twice_equals_a_full_build_and_keeps_stored_files(silver, everything, full_build, tmp_path):
+@pytest.mark.parametrize("max_broadcast_keys", [merge.MAX_BROADCAST_KEYS, 0])
+def test_merging_once_or_twice_equals_a_full_build_and_keeps_stored_files(
+    silver, everything, full_build, tmp_path, monkeypatch, max_broadcast_keys
+):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", max_broadcast_keys)
     files = set(tmp_path.rglob("*.parquet"))
     for _ in range(2):
         silver.merge(CAMPAIGN_MODEL, everything)
@@ -95,7 +100,7 @@ def test_merging_once_or_twice_equals_a_full_build_and_keeps_stored_files(silver
 
 
 @pytest.mark.parametrize("last_group", CAMPAIGN_MODEL.write_order[:-1], ids=lambda group: group[0].name)
-def test_a_stopped_merge_shows_no_broken_link_and_a_rerun_completes_it(spark, silver, everything, full_build, last_group):
+def test_a_stopped_merge_breaks_no_link_and_a_rerun_completes_it(spark, silver, everything, full_build, last_group):
     def stop(written):
         if written == last_group:
             raise InterruptedError
@@ -112,7 +117,8 @@ def test_a_merge_keeps_a_record_whose_key_collides_with_another(spark, tmp_path)
     store = SilverStore(spark, str(tmp_path))
     record = raw(spark, "email_activity", [envelope({"timestamp": "2025-01-01"})])
     other_time = F.lit("2025-02-02").cast("timestamp_ntz")
-    store.table(EMAIL_ACTIVITY).replace(ACTIVITY_MODEL.rows(EMAIL_ACTIVITY, record).withColumn("email_timestamp", other_time))
+    same_key = ACTIVITY_MODEL.rows(EMAIL_ACTIVITY, record).withColumn("email_timestamp", other_time)
+    store.table(EMAIL_ACTIVITY).replace(same_key)
     store.merge(ACTIVITY_MODEL, record)
     assert store.read(EMAIL_ACTIVITY).count() == 2
 
@@ -151,7 +157,9 @@ def test_replaying_months_at_once_equals_refreshing_month_by_month(spark, tmp_pa
     assert [row.n_appended for row in report] == ([2, 2, 0, 2, 0] if first_time else [2, 0, 0, 0, 0])
 
 
-@pytest.mark.parametrize(("job", "entity"), [(refreshes.new_campaign_keys, "campaigns"), (refreshes.new_activity_keys, "email_activity")])
+@pytest.mark.parametrize(
+    ("job", "entity"), [(refreshes.new_campaign_keys, "campaigns"), (refreshes.new_activity_keys, "email_activity")]
+)
 def test_new_keys_are_those_of_the_records_above_the_mark(spark, exports, job, entity):
     keys = job(spark, exports["odd"])
     expected = f"SELECT count(*), count(DISTINCT envelope) FROM marked WHERE is_above_mark AND entity = '{entity}'"
@@ -167,12 +175,13 @@ def test_a_fact_is_built_without_a_shuffle_and_with_one_parse(spark, exports):
 def test_unreadable_values_are_stored_with_their_line_and_field(spark, tmp_path):
     payloads = [{"timestamp": "2025-02-30", "list_is_active": "true"}, {"timestamp": None, "list_is_active": ""}]
     cast_failures(ACTIVITY_MODEL, raw(spark, "email_activity", list(map(envelope, payloads))), str(tmp_path))
-    assert bag(spark.read.parquet(str(tmp_path))) == bag([(0, "timestamp", '"2025-02-30"'), (1, "list_is_active", '""')])
+    findings = spark.read.parquet(str(tmp_path))
+    assert bag(findings) == bag([(0, "timestamp", '"2025-02-30"'), (1, "list_is_active", '""')])
 
 
 def test_a_model_is_inferred_from_the_types_of_all_values(spark, tmp_path):
     payloads = [
-        {"id": "007", "ID": 1, "Open Rate?": 1, "since": "2025-01-01T10:00:00Z", "mixed": 1, "stats": {"n": 2, "ok": True}},
+        {"id": "007", "ID": 1, "Open Rate?": 1, "since": "2025-01-01T10:00", "mixed": 1, "stats": {"n": 2, "ok": True}},
         {"id": "008", "ID": None, "Open Rate?": 0.5, "mixed": "x", "stats": {"ok": True, "n": 2}, "tags": ["a"]},
     ]
     records = raw(spark, "lists", [*map(envelope, payloads), "[]"])

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from mailstrata.scratch import materialize, scratch_folder, scratch_scope
 from mailstrata.session import run_each
 from mailstrata.sources import run_log
+from mailstrata.sources.export import SCHEMAS
 from mailstrata.sources.files import list_files, read_files, write_files
 from mailstrata.sources.landing import responses
 from mailstrata.sources.stage import read_stage
@@ -47,6 +48,13 @@ def test_the_leftovers_of_a_failed_write_are_no_table(spark, tmp_path):
     assert not Table(spark, str(tmp_path), StructType.fromDDL("n int")).exists()
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    table = Table(spark, put(tmp_path, {"notes/keep.txt": "mine"}), StructType.fromDDL("n int"))
+    with pytest.raises(FileExistsError):
+        table.clear()
+    assert contents(tmp_path) == {"notes/keep.txt": "mine"}
+
+
 def test_a_scratch_scope_removes_only_what_it_made(spark):
     def folder_of(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path).parent
@@ -60,9 +68,10 @@ def test_a_scratch_scope_removes_only_what_it_made(spark):
 
 def test_a_cluster_gets_scratch_space_only_from_its_own_setting():
     def cluster(settings: dict[str, str]):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/mailstrata/x-")
+    assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///all/"}), "x").startswith("hdfs:///all/mailstrata/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster({}), "x")
 
@@ -76,8 +85,9 @@ def test_files_are_written_listed_and_read_byte_for_byte(spark, tmp_path):
     assert contents(root) == files
     assert bag(receipts) == bag((p, sizes[p], hashlib.sha256(text.encode()).hexdigest()) for p, text in files.items())
     assert dict(list_files(spark, str(root), recursive=True).drop("modified_at").collect()) == sizes
-    assert {row.file_path for row in list_files(spark, str(root), ["a", "gone"]).collect()} == {"a/empty.json", "a/plain.gz"}
-    assert dict(read_files(spark, str(root), ".json").drop("modified_at").collect()) == {"a/b/c (copy)+%41 😀.json": "é\r\n"}
+    directly_in_a = list_files(spark, str(root), ["a", "gone"]).collect()
+    assert {row.file_path for row in directly_in_a} == {"a/empty.json", "a/plain.gz"}
+    assert bag(read_files(spark, str(root), ".json").drop("modified_at")) == bag(list(files.items())[:1])
 
 
 def test_a_file_path_cannot_lead_out_of_its_root(spark, tmp_path):
@@ -87,7 +97,7 @@ def test_a_file_path_cannot_lead_out_of_its_root(spark, tmp_path):
 
 
 def test_whole_file_documents_lose_only_their_outer_array(spark, tmp_path):
-    root = put(tmp_path, {"a.json": '[\n {"a": 1},\n [2]\n]', "b.json": '{\n "b": 1\n}', "c.json": "[]", "d.json": "[1, 2"})
+    root = put(tmp_path, {"a.json": '[\n {"a": 1},\n [2]\n]', "b.json": '{\n "b": 1\n}', "c.json": "[]", "d": "[1, 2"})
     values = responses(read_files(spark, root)).selectExpr("file_path", "position", "to_json(raw)")
     assert bag(values) == bag([("a.json", 0, '{"a":1}'), ("a.json", 1, "[2]"), ("b.json", 0, '{"b":1}')])
 
@@ -97,14 +107,16 @@ def test_stage_lines_know_their_entity_file_and_arrival(spark, tmp_path):
     os.utime(tmp_path / "lists/b.jsonl", (1_741_487_400, 1_741_487_400))
     lines = read_stage(spark, str(tmp_path)).orderBy("entity", "line_id").collect()
 
-    assert [(line.entity, line.text) for line in lines] == [("campaigns", "1"), ("campaigns", ""), ("campaigns", "2\r3"), ("lists", "4")]
+    assert [line.entity for line in lines] == ["campaigns", "campaigns", "campaigns", "lists"]
+    assert [line.text for line in lines] == ["1", "", "2\r3", "4"]
     assert lines[0].file_path == "campaigns/2025/a b.jsonl"
     assert lines[-1].arrived_at == datetime(2025, 3, 9, 2, 30)
     assert len({line.line_id for line in lines}) == len(lines)
 
 
 def test_the_log_keeps_every_text_and_time_and_is_standard_csv(spark, tmp_path):
-    texts = [" padded ", 'a,"b"', "line\nbreak", "crlf\r\nhere", "end\r", "back\\", '\\"', "⏱", "null", "#", "x" * 100_000]
+    texts = [" padded ", 'a,"b"', "line\nbreak", "crlf\r\nhere", "end\r", "back\\", '\\"', "⏱", "null", "#"]
+    texts.append("x" * 100_000)
     rows = [(datetime(2025, 3, 9, 2, 30, 0, n), text, text) for n, text in enumerate(texts)]
     rows += [(None, None, None), (None, "log_item", "log_description")]
     log = str(tmp_path / "log")
@@ -115,13 +127,15 @@ def test_the_log_keeps_every_text_and_time_and_is_standard_csv(spark, tmp_path):
     expected = [*rows, rows[0], (None, None, None)]
     assert bag(run_log.read_log(spark, log)) == bag(expected)
 
-    records = [record for text in contents(tmp_path).values() for record in csv.DictReader(io.StringIO(text, newline=""))]
+    files = [io.StringIO(text, newline="") for text in contents(tmp_path).values()]
+    records = [record for file in files for record in csv.DictReader(file)]
     assert sorted(record["log_item"] for record in records) == sorted(item or "" for _, item, _ in expected)
 
 
 def test_archived_logs_in_every_dialect(spark, tmp_path):
     time = "2024-05-02 08:00:01"
-    records = [f'{time},"a,""b""","two\r\nlines"', "", f"{time}.5, c ,d\\", "unknown,short", ",,", f"{time},,,extra", time]
+    records = [f'{time},"a,""b""","two\r\nlines"', "", f"{time}.5, c ,d\\", "unknown,short"]
+    records += [",,", f"{time},,,extra", time]
     landing = put(
         tmp_path,
         {
@@ -135,15 +149,16 @@ def test_archived_logs_in_every_dialect(spark, tmp_path):
         },
     )
     second = datetime(2024, 5, 2, 8, 0, 1)
-    rows = [(second, 'a,"b"', "two\r\nlines"), (second.replace(microsecond=500_000), " c ", "d\\"), (None, "short", None)]
+    and_a_half = second.replace(microsecond=500_000)
+    rows = [(second, 'a,"b"', "two\r\nlines"), (and_a_half, " c ", "d\\"), (None, "short", None)]
     rows += [(None, None, None), (second, None, None), (second, None, None)]
     expected = [(f"data/{name}_logs.csv", *row) for name in ("unix", "windows", "mixed") for row in rows]
     assert bag(run_log.read_archived_logs(spark, landing)) == bag(expected)
 
 
 def test_actions_are_worded_for_the_log(spark):
-    actions = [("create", "p", None, None), ("skip", "p", None, None), ("error", None, "", None), ("wait", None, None, 10)]
-    columns = "action_time timestamp_ntz, action_code string, target_path string, error_text string, waited_seconds bigint"
+    actions = [("create", "p", None, 0), ("skip", "p", None, 0), ("error", None, "", None), ("wait", None, None, 10)]
+    columns = SCHEMAS["extract_actions"]
     entries = run_log.log_entries(frame(spark, [(None, *action) for action in actions], columns)).drop("log_time")
     waiting = "Waiting before trying again in 5s (10s out of 5s)"
     assert bag(entries) == bag([("p", "File created"), ("Error", "No error message"), ("Wait", waiting)])

@@ -106,7 +106,8 @@ def test_landed_files_are_ingested_once_across_restarts(spark, tmp_path):
     assert ingest({"data/campaign/a.json": "[1, [2]]"}) == 1
     assert ingest({}) == 0
     stored = DocumentIngest(spark, str(tmp_path / "raw")).read().selectExpr("file_path", "position", "to_json(raw)")
-    assert bag(stored) == bag((f"data/{folder}/a.json", *row) for folder in ("email", "campaign") for row in enumerate(["1", "[2]"]))
+    paths = ["data/email/a.json", "data/campaign/a.json"]
+    assert bag(stored) == bag((path, *value) for path in paths for value in enumerate(["1", "[2]"]))
 
 
 def test_a_late_event_joins_two_sessions_across_a_month_end_and_old_months_stay_put(spark, tmp_path):
@@ -121,7 +122,8 @@ def test_a_late_event_joins_two_sessions_across_a_month_end_and_old_months_stay_
 
     merge(midnight)
     merge()
-    assert bag(sessions.read()) == bag([("e", long_ago, long_ago, 1, 0, 1), ("e", midnight - gap, midnight + gap, 3, 0, 1)])
+    joined = ("e", midnight - gap, midnight + gap, 3, 0, 1)
+    assert bag(sessions.read()) == bag([("e", long_ago, long_ago, 1, 0, 1), joined])
     assert set((tmp_path / "result/month=202406").iterdir()) == settled
 
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from mailstrata.model.envelope import ENVELOPE
+from mailstrata.model.records import dated_after
 from mailstrata.model.silver import EMAIL_ACTIVITY
 from mailstrata.plans.file_loads import load_documents, load_parquet
 from mailstrata.plans.raw_store import QUARANTINE, RawStore
@@ -75,7 +76,19 @@ def test_a_load_that_comes_again_after_a_stop_replaces_itself(spark, tmp_path):
     store = RawStore(spark, str(tmp_path / "raw"))
     for load in (0, 1, 1):
         store.put_load(read_stage(spark, stage).drop("line_id"), load)
-    assert store.records("email_activity").select("line_id").distinct().count() == store.row_counts()["email_activity"] == 4
+    assert store.row_counts()["email_activity"] == 4
+    assert store.records("email_activity").select("line_id").distinct().count() == 4
+
+
+def test_raw_files_below_a_mark_are_not_read(spark, tmp_path):
+    store = RawStore(spark, str(tmp_path / "raw"))
+    for load, days in enumerate([("01-10", "01-11"), ("01-05", "02-01")]):
+        stage = put(tmp_path / f"stage{load}", {"email_activity/a.jsonl": activity_file(*days)})
+        store.put_load(read_stage(spark, stage).drop("line_id"), load)
+    newer = store.records("email_activity").where(dated_after(datetime(2025, 1, 20)))
+    assert len(newer.collect()) == 1
+    scan = newer._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2
 
 
 def test_following_raw_refreshes_only_the_model_whose_table_changed(spark, tmp_path):
