@@ -100,7 +100,7 @@ def households(activity: DataFrame, max_sharers: int = 20) -> DataFrame:
         .agg(F.count("*").alias("n_sharers"), F.min("email_id").alias("first_sharer"))
         .where(F.col("n_sharers").between(2, max_sharers))
     )
-    links = lookup(uses, private, ["email_ip"], spread_by=["email_id"])
+    links = lookup(uses, private, ["email_ip"], spread_by=["email_id"], salts=2)
     components = connected_components(links.select(F.col("email_id").alias("a"), F.col("first_sharer").alias("b")))
     members = materialize(components.withColumnRenamed("vertex", "email_id"), "components")
 
@@ -108,7 +108,7 @@ def households(activity: DataFrame, max_sharers: int = 20) -> DataFrame:
     return (
         uses.select("email_id")
         .distinct()
-        .join(lookup(members, clusters, ["component"], spread_by=["email_id"]), "email_id", "left")
+        .join(lookup(members, clusters, ["component"], spread_by=["email_id"], salts=2), "email_id", "left")
         .select(
             "email_id",
             F.coalesce("cluster_id", "email_id").alias("cluster_id"),

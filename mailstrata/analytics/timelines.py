@@ -28,7 +28,7 @@ def attributed_clicks(activity: DataFrame, window: timedelta = ATTRIBUTION_WINDO
     opens = sightings(activity, "open").select(*EMAIL, F.col("email_timestamp").alias("open_time")).distinct()
     click_time, open_time = F.col("click_time"), F.col("open_time")
     return (
-        as_of_join(clicks, opens, EMAIL, "click_time", "open_time", spread_by=["email_url"])
+        as_of_join(clicks, opens, EMAIL, "click_time", "open_time", spread_by=["email_url"], salts=1)
         .withColumn("open_time", F.when(open_time >= click_time - F.lit(window), open_time))
         .withColumn("seconds_to_click", whole_seconds(open_time, click_time))
     )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from mailstrata.functions.clock import from_epoch_millis
 from mailstrata.functions.paths import file_name
-from mailstrata.functions.variant import with_parsed_json
+from mailstrata.functions.variant import parse_in_place
 from mailstrata.model.activity import ENGAGEMENTS, EVENT, events, is_action, sightings
 from mailstrata.model.campaigns import current_campaigns, sent_campaigns
-from mailstrata.model.envelope import EXTRACTED_AT, PAYLOAD
-from mailstrata.model.records import parse_lines
+from mailstrata.model.envelope import EXTRACTED_AT
+from mailstrata.model.records import LINE_PAYLOAD, check_lines
 from mailstrata.operators.joins import lookup
 from mailstrata.scratch import materialize
 from mailstrata.sources import landing
@@ -23,9 +23,9 @@ def refetch_list(raw_campaigns: DataFrame, activity_lines: DataFrame) -> DataFra
     ``activity_lines`` are stage lines with ``fetched_for``, the campaign that each was requested for.
     """
     is_broken = F.col("is_broken")
-    about = F.when(is_broken, F.col("fetched_for")).otherwise(PAYLOAD["campaign_id"].string())
+    about = F.when(is_broken, F.col("fetched_for")).otherwise(LINE_PAYLOAD["campaign_id"].string())
     seen = (
-        parse_lines(activity_lines)
+        check_lines(activity_lines)
         .groupBy(about.alias("campaign_id"))
         .agg(F.count_if(is_broken).alias("n_broken"), F.count_if(~is_broken).alias("n_named"))
     )
@@ -79,8 +79,8 @@ def landing_completeness(files: DataFrame) -> DataFrame:
         .withColumn("expected_path", landing.email_document_path("campaign_id", "window_id"))
     )
     email_files = files.where(F.col("file_path").startswith(f"{landing.EMAIL_FOLDER}/"))
-    state = F.when(F.col("file_text") == "", "empty").when(F.col("document").isNull(), "invalid").otherwise("ok")
-    found = with_parsed_json(email_files, "file_text", "document").select(
+    state = F.when(F.col("file_text") == "", "empty").when(F.col("is_json"), "ok").otherwise("invalid")
+    found = parse_in_place(email_files, "file_text").select(
         F.col("file_path").alias("expected_path"), state.alias("file_state")
     )
     return expected.join(found, "expected_path", "left").select(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailstrata.functions.variant import Json
-from mailstrata.model.envelope import CHANGES, ENVELOPE, PAYLOAD, SYNC_ID
+from mailstrata.model.envelope import CHANGES, PAYLOAD, SYNC_ID
 from mailstrata.model.silver import Model
 from mailstrata.operators.joins import lookup
 from mailstrata.operators.json_walk import path_counts
@@ -33,7 +33,7 @@ def sync_quality(raw: DataFrame) -> DataFrame:
     payloads = materialize(
         raw.groupBy("entity", SYNC_ID.integer().alias("sync_id"), PAYLOAD.digest().alias("payload")).agg(
             F.count("*").alias("n_records"),
-            F.count_distinct(ENVELOPE.digest()).alias("n_envelopes"),
+            F.count_distinct("content_key").alias("n_envelopes"),
             F.count_if(F.array_size(CHANGES.elements()) > 0).alias("n_with_changes"),
             F.max("arrived_at").alias("last_arrived"),
         ),
@@ -128,17 +128,9 @@ def high_water_losses(raw: DataFrame, is_stored: Column) -> DataFrame:
     ``reason`` says why. ``already_stored`` is ``envelope`` or ``payload`` if silver has an equal one, and ``no``
     for a real loss.
     """
-    records = materialize(
-        raw.select(
-            "entity",
-            "line_id",
-            "record_time",
-            is_stored.alias("is_stored"),
-            ENVELOPE.digest().alias("envelope"),
-            PAYLOAD.digest().alias("payload"),
-        ),
-        "digests",
-    )
+    columns = ["entity", "line_id", "record_time", "content_key", is_stored.alias("is_stored")]
+    records = materialize(raw.select(*columns, PAYLOAD.digest().alias("payload")), "digests")
+    records = records.withColumn("envelope", F.struct("content_key", "payload"))
     stored, time, mark = F.col("is_stored"), F.col("record_time"), F.col("mark")
     one_per_entity = records.where(stored).groupBy("entity").agg(F.max(time).alias("mark"))
     reason = (

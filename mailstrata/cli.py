@@ -23,18 +23,34 @@ from mailstrata.scratch import scratch_scope
 from mailstrata.session import get_session
 from mailstrata.sources.files import read_files
 from mailstrata.sources.landing import DOCUMENT_ENDING
+from mailstrata.sources.stage import read_stage
 from mailstrata.streaming.changes import DocumentIngest
 from mailstrata.streaming.triggers import wait_for
 
 _ROWS_SHOWN = 20
 
 
+def _print_sizes(warehouse: Warehouse) -> None:
+    for table, n_rows in warehouse.row_counts().items():
+        print(f"{table:<30}{n_rows:>15,}")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load new stage files into raw, then build silver or refresh it."""
     warehouse = Warehouse(spark, options.warehouse)
     warehouse.run(options.stage, RefreshMode(options.mode))
-    for table, n_rows in warehouse.row_counts().items():
-        print(f"{table:<30}{n_rows:>15,}")
+    _print_sizes(warehouse)
+
+
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace raw with the whole stage, and silver with all of raw."""
+    warehouse, lines = Warehouse(spark, options.warehouse), read_stage(spark, options.stage)
+    if options.strict:
+        warehouse.raw.replace_strictly(lines).show()
+    else:
+        warehouse.raw.replace(lines)
+    warehouse.build()
+    _print_sizes(warehouse)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,6 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     every = {"metavar": "INTERVAL", "help": "keep running and look for new files this often, e.g. '5 minutes'"}
 
     command("run", _run, "stage", "warehouse").add_argument("--mode", choices=modes, default="high_water")
+    rebuild = command("rebuild", _rebuild, "stage", "warehouse")
+    rebuild.add_argument("--strict", action="store_true", help="leave an entity empty if any of its lines is broken")
     follow = command("follow", _follow, "stage", "warehouse")
     follow.add_argument("--mode", choices=modes, default="by_key")
     follow.add_argument("--every", **every)

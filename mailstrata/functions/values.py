@@ -1,11 +1,23 @@
-"""Small expressions on text and numbers that several jobs share."""
+"""Small helpers on columns, text and numbers that several jobs share."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def with_fixed_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but each value is computed once however many later filters use it.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, which would repeat
+    a JSON parse for every condition. It cannot do that to the output of a generator.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+
+
 def is_blank(text: Column | str) -> Column:
     """True for text that is empty or only white space."""
     return ~F.regexp_like(text, F.lit(r"\S"))

@@ -3,32 +3,22 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailstrata.functions.values import with_fixed_columns
+
 _PLAIN_NAME = re.compile(r"\w+", re.ASCII)
 _NUMBER = r"^\s*+([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d{1,3})?+)\s*+$"
+_CANONICAL_LEAF = r'(?:"[ !#-\[\]-~]*+"|true|false|null|0|[1-9]\d{0,17}+|\[\])'
 _ISO_CLOCK_TIME = (
     r"^\s*+((?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?+)?+)?+)(?:Z|[+-]\d\d(?::?\d\d)?+)?+\s*+$"
 )
 
 
-def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant column ``name``: column ``text`` parsed, or null unless it is exactly one JSON value.
-
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as
-    ``[<text>,<hash of text>]`` and accepted only if the hash comes out as the second element. Emitting the
-    result through a generator keeps later filters from being pushed down and repeating the parse.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]")))
-    value = F.when(F.try_variant_get("_sealed", "$[1]", "bigint") == seal, F.variant_get("_sealed", "$[0]", "variant"))
-    kept = [column for column in rows.columns if column != name]
-    return rows.withColumn("_sealed", sealed).select(*kept, F.explode(F.array(value)).alias(name))
-
-
 @dataclass(frozen=True, eq=False)
 class Json:
     """A place inside a variant column: ``Json("json_data")["settings"]["title"].string()``.
@@ -95,10 +85,49 @@ class Json:
         """Canonical JSON text, the same whatever the field order, spacing and escapes of the source."""
         return F.to_json(self.root if self.path == "$" else self.value())
 
-    def content_key(self) -> Column:
-        """A non-null 64-bit hash of the value. A missing field, ``null`` and ``{}`` get three different keys."""
-        return F.xxhash64(F.coalesce(self.text(), F.lit("")))
+    def content_key(self, known_text: Column | None = None) -> Column:
+        """A non-null 64-bit hash of the value. A missing field, ``null`` and ``{}`` get three different keys.
+
+        Writing out canonical text is the costly part. Pass it as ``known_text`` for the rows that have it.
+        """
+        return F.xxhash64(F.coalesce(F.lit(known_text), self.text(), F.lit("")))
 
     def digest(self) -> Column:
         """A 128-bit hash, null for a missing field, for comparing more values than 64 bits can tell apart."""
         return F.unhex(F.md5(self.text()))
+
+
+PARSED = Json("_parsed", "$[0]")
+
+
+def parse_in_place(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``is_json``, whether column ``text`` is exactly one JSON value, and make that value readable as ``PARSED``.
+
+    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as
+    ``[<text>,<hash of text>]`` and accepted only if the hash comes out as the second element.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]")))
+    accepted = F.when(F.try_variant_get("_parsed", "$[1]", "bigint") == seal, F.col("_parsed"))
+    parsed = with_fixed_columns(rows.withColumn("_parsed", sealed), {"_parsed": accepted})
+    return parsed.withColumn("is_json", F.col("_parsed").isNotNull())
+
+
+def detach_parsed(rows: DataFrame, name: str) -> DataFrame:
+    """Turn ``PARSED`` into the variant column ``name``, null for invalid text. This costs about a second parse."""
+    return with_fixed_columns(rows, {name: PARSED.value()}).drop("_parsed")
+
+
+def canonical_pattern(leaves: Iterable[Json]) -> str:
+    """A pattern that valid JSON text matches only if it already is what :meth:`Json.text` would make of it.
+
+    It accepts compact objects whose fields are among ``leaves``, in sorted order, and hold plain values.
+    """
+
+    def pattern(paths: list[list[str]]) -> str:
+        names = sorted({path[0] for path in paths if path})
+        below = {name: pattern([path[1:] for path in paths if path[:1] == [name]]) for name in names}
+        fields = "".join(f'(?:"{name}":{value},?+)?+' for name, value in below.items())
+        return rf"\{{{fields}\}}" if names else _CANONICAL_LEAF
+
+    return rf"\A{pattern([leaf.path.split('.')[1:] for leaf in leaves])}\z"

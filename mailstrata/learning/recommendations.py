@@ -77,7 +77,7 @@ def _peer_groups(clicked: DataFrame) -> DataFrame:
 def _chart_pages(clicked: DataFrame, recipients: DataFrame) -> DataFrame:
     """Every group's links in full, most clickers first, as pages of ``entries`` with each link's ``score``."""
     votes = (
-        lookup(clicked, recipients, ["email_id"], spread_by=["link"])
+        lookup(clicked, recipients, ["email_id"], spread_by=["link"], salts=2)
         .select(F.explode("groups").alias("group"), "link")
         .groupBy("group", "link")
         .agg(F.count("*").alias("n_clickers"), (-F.count("*")).alias("most_first"))
@@ -94,7 +94,7 @@ def _chart_pages(clicked: DataFrame, recipients: DataFrame) -> DataFrame:
         score = entry["n_clickers"] / (F.col("n_peers") + _SILENT_PEERS)
         return F.struct(entry["link"].alias("link"), score.alias("score"))
 
-    sized = lookup(pages, sizes, ["group"], spread_by=["page"])
+    sized = lookup(pages, sizes, ["group"], spread_by=["page"], salts=2)
     return sized.select("group", "page", F.transform("entries", scored).alias("entries"))
 
 

@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailstrata.functions.clock import whole_seconds
+from mailstrata.functions.values import with_fixed_columns
+from mailstrata.functions.variant import Json
 from mailstrata.model.envelope import PAYLOAD
+from mailstrata.model.records import LINE_PAYLOAD, check_lines
 from mailstrata.model.silver import EMAIL_ACTIVITY
 from mailstrata.operators.joins import lookup
 
@@ -21,9 +24,14 @@ ENGAGEMENTS = ("open", "click")
 ACTIONS = (*ENGAGEMENTS, "bounce")
 
 
-def typed_activity(raw: DataFrame) -> DataFrame:
+def typed_activity(raw: DataFrame, payload: Json = PAYLOAD) -> DataFrame:
     """The fields of the activity fact for each raw record, beside its ``line_id`` and ``arrived_at``."""
-    return raw.select("line_id", "arrived_at", *(field.read(PAYLOAD) for field in EMAIL_ACTIVITY.fields))
+    return raw.select("line_id", "arrived_at", *(field.read(payload) for field in EMAIL_ACTIVITY.fields))
+
+
+def activity_in_lines(lines: DataFrame) -> DataFrame:
+    """The same straight from stage lines, which is cheaper than making raw records of them first."""
+    return typed_activity(check_lines(lines).where("is_json"), LINE_PAYLOAD)
 
 
 def is_action(*actions: str) -> Column:
@@ -42,7 +50,7 @@ def sightings(activity: DataFrame, *actions: str) -> DataFrame:
     A minimum, a maximum or a distinct count can start here and spare the shuffle that removes repeats.
     """
     rows = activity.where(is_action(*actions)) if actions else activity
-    return rows.dropna(subset=_REQUIRED)
+    return with_fixed_columns(rows, {name: F.col(name) for name in _REQUIRED}).dropna(subset=_REQUIRED)
 
 
 def events(activity: DataFrame, *actions: str) -> DataFrame:

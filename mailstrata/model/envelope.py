@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailstrata.functions.clock import from_epoch_millis
 from mailstrata.functions.variant import Json
@@ -10,12 +11,14 @@ from mailstrata.functions.variant import Json
 ENVELOPE = Json("json_data")
 
 # The envelope's fields, as the sync tool names them.
-PAYLOAD = ENVELOPE["_airbyte_data"]
+PAYLOAD_FIELD = "_airbyte_data"
+PAYLOAD = ENVELOPE[PAYLOAD_FIELD]
 RAW_ID = ENVELOPE["_airbyte_raw_id"]
 EXTRACTED_AT = ENVELOPE["_airbyte_extracted_at"]
 GENERATION_ID = ENVELOPE["_airbyte_generation_id"]
 SYNC_ID = ENVELOPE["_airbyte_meta"]["sync_id"]
 CHANGES = ENVELOPE["_airbyte_meta"]["changes"]
+METADATA = (RAW_ID, EXTRACTED_AT, GENERATION_ID, SYNC_ID, CHANGES)
 
 
 def unwrap(raw: DataFrame) -> DataFrame:
@@ -23,7 +26,7 @@ def unwrap(raw: DataFrame) -> DataFrame:
     return raw.select(
         "entity",
         "line_id",
-        ENVELOPE.content_key().alias("created_id"),
+        F.col("content_key").alias("created_id"),
         PAYLOAD.text().alias("payload"),
         PAYLOAD.n_fields().alias("n_fields"),
         RAW_ID.string().alias("raw_id"),

@@ -1,9 +1,9 @@
 """Stage lines and the raw records made from them.
 
 A *line* has ``entity``, ``line_id``, ``file_path``, ``arrived_at`` and its ``text``. A *raw record* is a
-line that is valid JSON: in place of the text it has the variant ``json_data``, and the payload's own time
-as ``record_time`` and ``record_date``. The date is there because Spark skips Parquet row groups by a date
-column but not by a clock time.
+line that is valid JSON: in place of the text it has the variant ``json_data``, its ``content_key``, and the
+payload's own time as ``record_time`` and ``record_date``. The date is there because Spark skips Parquet row
+groups by a date column but not by a clock time.
 """
 
 from __future__ import annotations
@@ -15,29 +15,39 @@ from pyspark.sql import functions as F
 
 from mailstrata.functions.clock import clock_time
 from mailstrata.functions.values import is_blank
-from mailstrata.functions.variant import with_parsed_json
-from mailstrata.model.envelope import PAYLOAD
-from mailstrata.model.silver import MODELS
+from mailstrata.functions.variant import PARSED, canonical_pattern, detach_parsed, parse_in_place
+from mailstrata.model.envelope import ENVELOPE, METADATA, PAYLOAD, PAYLOAD_FIELD
+from mailstrata.model.silver import EMAIL_ACTIVITY, MODELS
 
 MODELLED_ENTITIES = tuple(model.entity for model in MODELS)
 UNMODELLED_ENTITIES = ("list_members", "lists", "reports", "unsubscribes")
 ENTITIES = MODELLED_ENTITIES + UNMODELLED_ENTITIES
 
+LINE_PAYLOAD = PARSED[PAYLOAD_FIELD]
+
+# The sync tool writes compact JSON with sorted fields, so most activity lines can be hashed as they stand.
+_CANONICAL_LINE = canonical_pattern([*METADATA, *(PAYLOAD[field.json_name] for field in EMAIL_ACTIVITY.fields)])
+
+
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Add ``is_json`` and ``is_broken``, neither JSON nor blank, and make payloads readable as ``LINE_PAYLOAD``."""
+    return parse_in_place(lines, "text").withColumn("is_broken", ~F.col("is_json") & ~is_blank("text"))
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the columns of a raw record, and ``is_broken``, which marks lines that are neither JSON nor blank."""
+    """Add ``is_json``, ``is_broken`` and the columns of a raw record."""
     times = [F.when(F.col("entity") == model.entity, model.time.read(PAYLOAD)) for model in MODELS]
+    canonical_text = F.when(F.col("text").rlike(_CANONICAL_LINE), F.col("text"))
     return (
-        with_parsed_json(lines, "text", "json_data")
-        .withColumn("record_time", F.coalesce(*times))
+        detach_parsed(check_lines(lines), "json_data")
+        .withColumns({"content_key": ENVELOPE.content_key(canonical_text), "record_time": F.coalesce(*times)})
         .withColumn("record_date", F.to_date("record_time"))
-        .withColumn("is_broken", F.col("json_data").isNull() & ~is_blank("text"))
     )
 
 
 def raw_records(lines: DataFrame) -> DataFrame:
     """One raw record per line that is valid JSON. Repeats stay and an outer array stays one record."""
-    return parse_lines(lines).where(F.col("json_data").isNotNull()).drop("text", "is_broken")
+    return parse_lines(lines).where("is_json").drop("text", "is_json", "is_broken")
 
 
 def dated_after(mark: datetime | None) -> Column:

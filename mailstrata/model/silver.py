@@ -16,12 +16,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
-from operator import attrgetter, getitem
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from mailstrata.model.envelope import ENVELOPE, PAYLOAD
+from mailstrata.model.envelope import PAYLOAD
 from mailstrata.operators.normalize import Field, Kind, Link, TableSpec
 
 
@@ -41,16 +41,10 @@ class Model:
     def dimensions(self) -> list[TableSpec]:
         return self.tables[1:]
 
-    @property
-    def write_order(self) -> list[list[TableSpec]]:
-        """Groups of tables, each linking only to earlier groups; the fact is last."""
-        height = attrgetter("height")
-        return [list(group) for _, group in groupby(sorted(self.tables, key=height), key=height)]
-
     def columns(self, table: TableSpec) -> list[Column]:
         """The columns of one of the model's tables, as expressions on a raw record."""
         source = reduce(getitem, dict(self.fact.walk())[table], PAYLOAD)
-        return table.read(source, keyed_by=ENVELOPE if table == self.fact else source)
+        return table.read(source, F.col("content_key") if table == self.fact else source.content_key())
 
     def rows(self, table: TableSpec, raw: DataFrame) -> DataFrame:
         """One table's content: a row per raw record for the fact, a row per distinct object for a dimension."""

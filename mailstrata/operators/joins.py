@@ -11,17 +11,24 @@ SALTS = 8
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    salts: int = SALTS,
 ) -> DataFrame:
-    """Join ``rows`` to a much smaller ``table`` that has one row per key; ``how`` is ``inner`` or ``left``.
+    """Join ``rows`` to a ``table`` that has one row per key; ``how`` is ``inner`` or ``left``.
 
-    The rows of each key are dealt over ``SALTS`` join keys by a hash of ``spread_by``. The salt also
-    gives the join a shuffle that no neighbouring aggregation shares, which is the condition under which
-    adaptive execution splits a partition that is still too large. Nothing is hinted: Spark broadcasts
-    ``table`` only while its size allows.
+    The rows of each key are dealt over ``salts`` join keys by a hash of ``spread_by``, and ``table`` is copied
+    as often. The salt also gives the join a shuffle that no neighbouring aggregation shares, which is the
+    condition under which adaptive execution splits a partition that is still too large. If ``table`` is not
+    much smaller than ``rows``, pass one salt and leave all the splitting to that.
+
+    Nothing is hinted: Spark broadcasts ``table`` only while its size allows.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}.")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -82,11 +82,6 @@ class TableSpec:
     def links(self) -> list[Link]:
         return [column for column in self.columns if isinstance(column, Link)]
 
-    @property
-    def height(self) -> int:
-        """The length of the longest chain of links from this table."""
-        return max((link.dimension.height + 1 for link in self.links), default=0)
-
     @property
     def schema(self) -> T.StructType:
         columns = [T.StructField(column.name, column.kind.data_type) for column in self.columns]
@@ -98,6 +93,6 @@ class TableSpec:
         for link in self.links:
             yield from link.dimension.walk((*path, link.json_name))
 
-    def read(self, source: Json, keyed_by: Json) -> list[Column]:
-        """The table's columns for the object ``source``, with the content of ``keyed_by`` as the key."""
-        return [keyed_by.content_key().alias(self.key), *(column.read(source) for column in self.columns)]
+    def read(self, source: Json, key: Column) -> list[Column]:
+        """The table's columns for the object ``source``."""
+        return [key.alias(self.key), *(column.read(source) for column in self.columns)]

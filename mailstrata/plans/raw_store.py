@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mailstrata.functions.clock import clock_time, utc_now
 from mailstrata.model.envelope import ENVELOPE
-from mailstrata.model.records import ENTITIES, MODELLED_ENTITIES, parse_lines
+from mailstrata.model.records import ENTITIES, MODELLED_ENTITIES, check_lines, parse_lines
+from mailstrata.operators.joins import lookup
 from mailstrata.session import run_each
 from mailstrata.sources.stage import number_lines
 from mailstrata.sources.tables import Table, row_counts, summary_table
@@ -15,11 +17,12 @@ from mailstrata.sources.tables import Table, row_counts, summary_table
 QUARANTINE = "quarantine"
 _BLANK_LINES = "blank_lines"
 
-_BULK_LOAD = 0
-MANUAL_LOAD = -1
+# Loads of arriving files are numbered from 0.
+_BULK_LOAD = -1
+MANUAL_LOAD = -2
 
 _COLUMNS = (
-    "entity string, line_id bigint, file_path string, arrived_at timestamp_ntz, "
+    "entity string, line_id bigint, file_path string, arrived_at timestamp_ntz, content_key bigint, "
     "record_time timestamp_ntz, record_date date, json_data variant, text string, table string, load bigint"
 )
 
@@ -65,7 +68,7 @@ class RawStore:
         Every line is checked before anything is written, so no reader ever sees a row of a failed entity.
         Returns each entity's ``status``, ``n_bad_lines`` and ``rows_loaded``.
         """
-        broken = parse_lines(lines).where("is_broken")
+        broken = check_lines(lines).where("is_broken")
         n_bad = broken.agg(*(F.count_if(F.col("entity") == entity).alias(entity) for entity in ENTITIES)).first()
         self.replace(lines.where(F.col("entity").isin([entity for entity in ENTITIES if not n_bad[entity]])))
 
@@ -76,8 +79,15 @@ class RawStore:
         return summary_table(self.spark, report, "entity string, status string, n_bad_lines bigint, rows_loaded bigint")
 
     def put_load(self, unnumbered_lines: DataFrame, load: int) -> None:
-        """Store a batch of newly arrived lines as load number ``load``; repeating the call replaces that load."""
-        self._all.replace_partitions(_route(number_lines(unnumbered_lines, self._next_line_id(load)), load))
+        """Store a batch of newly arrived lines as load number ``load``; repeating the call replaces that load.
+
+        Files that a bulk load has already stored are passed over.
+        """
+        lines = number_lines(unnumbered_lines, self._next_line_id(load))
+        if any(self.table(entity).partition(_BULK_LOAD).exists() for entity in ENTITIES):
+            bulk_loaded = self._all.read().where(F.col("load") == _BULK_LOAD).select("file_path", "load").distinct()
+            lines = lookup(lines, bulk_loaded, ["file_path"], ["line_id"], "left").where(F.col("load").isNull())
+        self._all.replace_partitions(_route(lines, load))
 
     def append_records(self, records: DataFrame) -> None:
         """Add hand-entered ``record_id``, ``entity`` and ``json_text`` rows to the two modelled entities.
@@ -88,7 +98,7 @@ class RawStore:
             "entity",
             F.bitwise_not("record_id").alias("line_id"),
             F.lit("manual").alias("file_path"),
-            F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("arrived_at"),
+            clock_time(utc_now()).alias("arrived_at"),
             F.col("json_text").alias("text"),
         )
         self._all.append(_route(lines, MANUAL_LOAD, blank_lines_to=QUARANTINE))
@@ -113,7 +123,7 @@ class RawStore:
     def _next_line_id(self, load: int) -> int:
         """Line ids rise from load to load, so only the latest earlier load with rows is read."""
         stored = self._all.read()
-        for earlier in reversed(range(load)):
+        for earlier in reversed(range(_BULK_LOAD, load)):
             last = stored.where(F.col("load") == earlier).agg(F.max("line_id")).first()[0]
             if last is not None:
                 return last + 1
@@ -121,7 +131,7 @@ class RawStore:
 
 
 def _route(lines: DataFrame, load: int, blank_lines_to: str = _BLANK_LINES) -> DataFrame:
-    is_json = F.col("json_data").isNotNull()
+    is_json = F.col("is_json")
     return parse_lines(lines).withColumns(
         {
             "table": F.when(is_json, F.col("entity")).when(F.col("is_broken"), QUARANTINE).otherwise(blank_lines_to),

@@ -18,8 +18,6 @@ from mailstrata.scratch import materialize, scratch_scope
 from mailstrata.session import run_each
 from mailstrata.sources.tables import Table, replace_table, row_counts
 
-Progress = Callable[[list[TableSpec]], None]
-
 
 class RefreshMode(Enum):
     """How a refresh decides which raw records are new."""
@@ -31,8 +29,8 @@ class RefreshMode(Enum):
 class SilverStore:
     """Silver tables stored as ``<root>/<table name>/``.
 
-    Parquet cannot commit several tables at once. Every job therefore writes a table only after the tables
-    it links to: a refresh never shows a key that does not resolve, and a stopped job can be run again.
+    Parquet cannot commit several tables at once. Every job therefore writes the dimensions first and the fact
+    last: a refresh never shows a fact row whose dimension rows are missing, and a stopped job can be run again.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -90,13 +88,15 @@ class SilverStore:
                 self._write_in_order(model, lambda spec: self.table(spec).append(_rows(model, spec, batch)))
         return stored_keys
 
-    def merge(self, model: Model, raw: DataFrame, on_written: Progress | None = None) -> None:
+    def merge(self, model: Model, raw: DataFrame, before_write: Callable[[TableSpec], None] | None = None) -> None:
         """Add to every table the rows it lacks, whatever their time. Repeating a merge adds nothing.
 
-        ``on_written`` is told of each group of tables as it is finished.
+        ``before_write`` is told of each table in turn, to report progress or to stop the merge by raising.
         """
 
         def add_missing(spec: TableSpec) -> None:
+            if before_write:
+                before_write(spec)
             time = model.time.name if model.time and spec == model.fact else None
             incoming = batch.select(f"{spec.name}.*")
             self.table(spec).append(missing_rows(incoming, n_rows, self.read(spec), spec.key, time))
@@ -104,7 +104,7 @@ class SilverStore:
         with scratch_scope(self.spark):
             batch = _normalize(model, raw)
             n_rows = batch.count()
-            self._write_in_order(model, add_missing, on_written)
+            self._write_in_order(model, add_missing)
 
     def replay_months(self, model: Model, raw: DataFrame) -> DataFrame:
         """Replace the fact with what a build in the first month and a high-water refresh in each later one give.
@@ -134,13 +134,9 @@ class SilverStore:
             F.max("mark_after").alias("mark_after"),
         )
 
-    def _write_in_order(
-        self, model: Model, write: Callable[[TableSpec], None], on_written: Progress | None = None
-    ) -> None:
-        for group in model.write_order:
-            run_each(self.spark, write, group)
-            if on_written:
-                on_written(group)
+    def _write_in_order(self, model: Model, write: Callable[[TableSpec], None]) -> None:
+        run_each(self.spark, write, model.dimensions)
+        write(model.fact)
 
 
 def _normalize(model: Model, raw: DataFrame) -> DataFrame:

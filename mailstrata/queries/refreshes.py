@@ -10,10 +10,20 @@ from pyspark.sql import functions as F
 from mailstrata.analytics.flat_campaigns import flat_campaigns
 from mailstrata.audits.integrity import key_counts
 from mailstrata.functions.clock import clock_time
-from mailstrata.model.activity import sightings, typed_activity
+from mailstrata.model.activity import activity_in_lines, sightings
 from mailstrata.model.campaigns import SYNC_ORDER, campaign_syncs
 from mailstrata.model.records import MODELLED_ENTITIES
-from mailstrata.model.silver import ACTIVITY_MODEL, CAMPAIGN, CAMPAIGN_MODEL, EMAIL_ACTIVITY, MODELS, Model
+from mailstrata.model.silver import (
+    ACTIVITY_MODEL,
+    CAMPAIGN,
+    CAMPAIGN_MODEL,
+    ECOMMERCE,
+    EMAIL_ACTIVITY,
+    MODELS,
+    SETTINGS,
+    TRACKING,
+    Model,
+)
 from mailstrata.operators.monthly_view import MonthlyView
 from mailstrata.operators.normalize import TableSpec
 from mailstrata.operators.upsert import LatestTable
@@ -91,11 +101,12 @@ def refresh_campaigns_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     silver, raw = _initial_silver(spark, folder, CAMPAIGN_MODEL)
     before = silver.read(CAMPAIGN)
 
-    def interrupt(written: list[TableSpec]) -> None:
-        raise InterruptedError(f"Stopped after writing {len(written)} tables.")
+    def interrupt(table: TableSpec) -> None:
+        if table in (ECOMMERCE, SETTINGS, TRACKING):
+            raise InterruptedError(f"Stopped before writing {table.name}.")
 
     with suppress(InterruptedError):
-        silver.merge(CAMPAIGN_MODEL, raw, on_written=interrupt)
+        silver.merge(CAMPAIGN_MODEL, raw, before_write=interrupt)
     reopened = SilverStore(spark, silver.root)
     reopened.merge(CAMPAIGN_MODEL, raw)
 
@@ -163,5 +174,5 @@ def activity_merge_resyncs(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the later syncs into a table with one row per real event, and return that table."""
     export, events = Export(spark, folder), MonthlyView(spark, scratch_folder(spark, "events"), EVENTS)
     for arrived in (in_initial_load(), ~in_initial_load()):
-        events.merge(sightings(typed_activity(export.raw("email_activity", arrived=arrived))))
+        events.merge(sightings(activity_in_lines(export.lines("email_activity").where(arrived))))
     return events.read()

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailstrata.model.activity import typed_activity
+from mailstrata.model.activity import activity_in_lines
 from mailstrata.model.records import MODELLED_ENTITIES, raw_records
 from mailstrata.sources.tables import hadoop_path, union_all
 
@@ -78,7 +78,7 @@ class Export:
 
     def activity(self) -> DataFrame:
         """The typed activity."""
-        return typed_activity(self.raw("email_activity"))
+        return activity_in_lines(self.lines("email_activity"))
 
     def landing_files(self) -> DataFrame:
         """The landed files: ``file_path``, ``modified_at`` and ``file_text``."""

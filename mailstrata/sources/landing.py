@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailstrata.functions.paths import directly_in
-from mailstrata.functions.variant import Json, with_parsed_json
+from mailstrata.functions.values import with_fixed_columns
+from mailstrata.functions.variant import PARSED, Json, parse_in_place
 from mailstrata.model.silver import EMAIL_ACTIVITY
 
 DATA_FOLDER = "data"
@@ -46,16 +47,11 @@ def is_document() -> Column:
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """Add ``outer_array`` and ``values``: an outer array's elements, any other value alone, null if invalid."""
-    document, elements = F.col("_document"), F.col("_elements")
-    return (
-        with_parsed_json(files, "file_text", "_document")
-        .withColumn("_elements", Json(document).elements())
-        .select(
-            *files.columns,
-            elements.isNotNull().alias("outer_array"),
-            F.coalesce(elements, F.when(document.isNotNull(), F.array(document))).alias("values"),
-        )
-    )
+    elements = F.col("_elements")
+    values = F.coalesce(elements, F.when(F.col("is_json"), F.array(PARSED.value())))
+    parsed = parse_in_place(files, "file_text").withColumn("_elements", PARSED.elements())
+    added = {"outer_array": elements.isNotNull(), "values": values}
+    return with_fixed_columns(parsed, added).select(*files.columns, *added)
 
 
 def responses(files: DataFrame) -> DataFrame:

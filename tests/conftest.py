@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
             # Small inputs never repay the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
-            "spark.default.parallelism": "2",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },

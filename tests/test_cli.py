@@ -36,6 +36,13 @@ def test_commands_work_on_each_others_output(spark, tmp_path, run):
     assert DocumentIngest(spark, str(tmp_path / "target")).read().count() == 2
 
 
+def test_a_strict_rebuild_reports_the_failed_entity(tmp_path, run):
+    # The cut-off line is made up for this test.
+    put(tmp_path / "stage", {"campaigns/a.jsonl": "{}\n{", "email_activity/a.jsonl": "{}"})
+    summary = run("rebuild", "--strict", paths=("stage", "warehouse"))
+    assert "campaigns failed 1 0" in summary and summary.endswith("campaign_tracking 0 email_activity 1")
+
+
 def test_a_job_writes_its_result(spark, exports, tmp_path, run):
     run("job", "run_log_daily_health", "--export", exports["odd"], paths=("output",))
     assert spark.read.parquet(str(tmp_path / "output")).count() == 5

@@ -26,7 +26,7 @@ def outcomes(request, spark, exports):
             result.collect()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
     yield {(case["job"], case["export"]): pool.submit(check, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

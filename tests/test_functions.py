@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from mailstrata.functions import clock, paths, values
-from mailstrata.functions.variant import Json, with_parsed_json
+from mailstrata.functions.variant import Json, canonical_pattern, detach_parsed, parse_in_place
 from mailstrata.sources.tables import one_row, replace_table
 from tests.support import frame
 
@@ -26,7 +26,7 @@ json_values = st.recursive(
 
 
 def parsed(spark, texts):
-    return with_parsed_json(frame(spark, enumerate(texts), "n int, text string"), "text", "value")
+    return detach_parsed(parse_in_place(frame(spark, enumerate(texts), "n int, text string"), "text"), "value")
 
 
 def evaluate(spark, texts, expression) -> list:
@@ -97,6 +97,18 @@ def test_keys_are_equal_exactly_for_equal_json(spark, documents):
     assert len(set(keys)) == len(set(canonical))
 
 
+def test_only_canonical_text_matches_the_canonical_pattern(spark):
+    printable = "".join(map(chr, range(32, 127))).replace('"', "").replace("\\", "")
+    plain = ["{}", f'{{"a":"{printable}","b":{{"c":[],"d":null}}}}', '{"b":{"d":0}}', '{"a":999999999999999999}']
+    numbers = ["-0", "1.0", "0.50", "1e2", "9" * 40]
+    other = ['{"b":{},"a":1}', '{"b":{"d":1,"c":2}}', '{"a": 1}', '{"a":1}\n', r'{"a":"\u0041"}', r'{"a":"\/"}']
+    other += [f'{{"a":{number}}}' for number in numbers]
+
+    matches = F.col("text").rlike(canonical_pattern([VALUE["b"]["d"], VALUE["b"]["c"], VALUE["a"]]))
+    assert evaluate(spark, plain + other, matches) == [True] * len(plain) + [False] * len(other)
+    assert evaluate(spark, plain, VALUE.text()) == plain
+
+
 def test_keys_survive_storage_as_parquet(spark, tmp_path):
     numbers = ["1", "1.50", "0.35294117647058826", "12345678901234567890.5", "1e2", "null", '"1"', "{}"]
     texts = [f'{{"a":{{"n":{number}}}}}' for number in numbers * 5] + ["{}", '{"a":null}', "null"]

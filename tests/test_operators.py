@@ -31,7 +31,8 @@ def test_lookup_equals_a_plain_join(spark, how):
     assert bag(lookup(rows, table, ["key"], ["n"], how)) == bag(rows.join(table, "key", how))
 
 
-def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, configure):
+@pytest.mark.parametrize("salts", [1, 8])
+def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, configure, salts):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -43,7 +44,7 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, confi
     )
     rows = spark.range(150_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id % 5000) AS key")
     table = spark.range(10_000).groupBy((F.col("id") % 5000).alias("key")).agg(F.max("id").alias("value"))
-    totals = lookup(rows, table, ["key"], ["id"]).groupBy("key").agg(F.sum("id"), F.max("value"))
+    totals = lookup(rows, table, ["key"], ["id"], salts=salts).groupBy("key").agg(F.sum("id"), F.max("value"))
     assert "skew=true" in final_plan(totals)
 
 

@@ -11,8 +11,18 @@ from mailstrata.analytics.flat_campaigns import flat_campaigns
 from mailstrata.audits.integrity import integrity_report
 from mailstrata.audits.syncs import cast_failures
 from mailstrata.functions.clock import month_of
+from mailstrata.model.envelope import ENVELOPE
 from mailstrata.model.inference import infer_models
-from mailstrata.model.silver import ACTIVITY_MODEL, CAMPAIGN, CAMPAIGN_MODEL, EMAIL_ACTIVITY, SETTINGS, TRACKING
+from mailstrata.model.records import ENTITIES
+from mailstrata.model.silver import (
+    ACTIVITY_MODEL,
+    CAMPAIGN,
+    CAMPAIGN_MODEL,
+    ECOMMERCE,
+    EMAIL_ACTIVITY,
+    SETTINGS,
+    TRACKING,
+)
 from mailstrata.operators import merge
 from mailstrata.plans.repair import repair_dimensions
 from mailstrata.plans.silver_store import SilverStore
@@ -99,14 +109,14 @@ def test_merging_once_or_twice_equals_a_full_build_and_keeps_stored_files(
     assert files <= set(tmp_path.rglob("*.parquet"))
 
 
-@pytest.mark.parametrize("last_group", CAMPAIGN_MODEL.write_order[:-1], ids=lambda group: group[0].name)
-def test_a_stopped_merge_breaks_no_link_and_a_rerun_completes_it(spark, silver, everything, full_build, last_group):
-    def stop(written):
-        if written == last_group:
+@pytest.mark.parametrize("unwritten", [ECOMMERCE, TRACKING, CAMPAIGN], ids=lambda table: table.name)
+def test_a_stopped_merge_breaks_no_link_and_a_rerun_completes_it(spark, silver, everything, full_build, unwritten):
+    def stop(table):
+        if table == unwritten:
             raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        silver.merge(CAMPAIGN_MODEL, everything, on_written=stop)
+        silver.merge(CAMPAIGN_MODEL, everything, before_write=stop)
     assert silver.read(CAMPAIGN).count() == len(INITIAL) and not unresolved(silver)
 
     SilverStore(spark, silver.root).merge(CAMPAIGN_MODEL, everything)
@@ -172,6 +182,12 @@ def test_a_fact_is_built_without_a_shuffle_and_with_one_parse(spark, exports):
     assert "Exchange" not in plan and "Python" not in plan and plan.count("parseJson") == 1
 
 
+@pytest.mark.parametrize("export", ["large", "odd"])
+def test_lines_hashed_as_they_stand_get_the_key_of_their_value(spark, exports, export):
+    records = Export(spark, exports[export]).raw(*ENTITIES)
+    assert records.where(F.col("content_key") != ENVELOPE.content_key()).count() == 0
+
+
 def test_unreadable_values_are_stored_with_their_line_and_field(spark, tmp_path):
     payloads = [{"timestamp": "2025-02-30", "list_is_active": "true"}, {"timestamp": None, "list_is_active": ""}]
     cast_failures(ACTIVITY_MODEL, raw(spark, "email_activity", list(map(envelope, payloads))), str(tmp_path))

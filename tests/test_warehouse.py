@@ -71,6 +71,15 @@ def test_later_runs_load_each_file_once_and_refresh(spark, tmp_path, mode, expec
     assert [time.day for _, time in by_line] == [10, 10, 5, 20] and len(dict(by_line)) == 4
 
 
+def test_a_run_after_a_bulk_load_adds_only_the_newer_files(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    stage = put(tmp_path / "stage", {"email_activity/a.jsonl": activity_file("01-10")})
+    warehouse.raw.replace(read_stage(spark, stage))
+    wait_for([warehouse.load(put(tmp_path / "stage", {"email_activity/b.jsonl": activity_file("01-11")}))])
+    by_line = warehouse.raw.records("email_activity").orderBy("line_id").select("line_id", "record_time").collect()
+    assert [time.day for _, time in by_line] == [10, 11] and len(dict(by_line)) == 2
+
+
 def test_a_load_that_comes_again_after_a_stop_replaces_itself(spark, tmp_path):
     stage = put(tmp_path / "stage", {"email_activity/a.jsonl": activity_file("01-10", "01-11")})
     store = RawStore(spark, str(tmp_path / "raw"))
