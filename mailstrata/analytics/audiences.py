@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailstrata.functions.clock import month_of
 from mailstrata.functions.values import link_of, share
-from mailstrata.model.activity import ENGAGEMENTS, EVENT, events, is_action, open_delays
+from mailstrata.model.activity import ENGAGEMENTS, EVENT, events, is_action, open_delays, sightings
 from mailstrata.operators.joins import lookup
 from mailstrata.operators.ranking import top_per_group
 
@@ -67,11 +67,18 @@ def top_links(campaigns: DataFrame, activity: DataFrame, n: int = 10) -> DataFra
     return best.select("list_id", "link_rank", "link", "n_clickers", "n_clicks")
 
 
-def daily_reach(campaigns: DataFrame, activity: DataFrame) -> DataFrame:
-    """Opens and clicks, and the recipients and campaigns behind them, per campaign audience and day."""
-    engagements = events(activity, *ENGAGEMENTS)
+def with_campaign_audience(campaigns: DataFrame, activity: DataFrame) -> DataFrame:
+    """The activity with its campaign's ``list_id`` in place of its own, or null if the campaign is unknown."""
+    audiences = campaigns.select("campaign_id", "list_id")
+    return lookup(activity.drop("list_id"), audiences, ["campaign_id"], spread_by=EVENT, how="left")
+
+
+def daily_reach(activity: DataFrame) -> DataFrame:
+    """Opens and clicks, and the recipients and campaigns behind them, per ``list_id`` and day."""
     return (
-        lookup(engagements, campaigns.select("campaign_id", "list_id"), ["campaign_id"], spread_by=EVENT, how="left")
+        sightings(activity, *ENGAGEMENTS)
+        .select("list_id", *EVENT)
+        .distinct()
         .groupBy("list_id", F.to_date("email_timestamp").alias("event_date"))
         .agg(
             F.count("*").alias("n_events"),

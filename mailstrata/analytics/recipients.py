@@ -102,7 +102,7 @@ def households(activity: DataFrame, max_sharers: int = 20) -> DataFrame:
     )
     links = lookup(uses, private, ["email_ip"], spread_by=["email_id"], salts=2)
     components = connected_components(links.select(F.col("email_id").alias("a"), F.col("first_sharer").alias("b")))
-    members = materialize(components.withColumnRenamed("vertex", "email_id"), "components")
+    members = components.withColumnRenamed("vertex", "email_id")
 
     clusters = members.groupBy("component").agg(F.min("email_id").alias("cluster_id"), F.count("*").alias("size"))
     return (

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailstrata.functions.variant import Json
-from mailstrata.model.envelope import CHANGES, PAYLOAD, SYNC_ID
+from mailstrata.model.envelope import CHANGES, PAYLOAD, PAYLOAD_FIELD, SYNC_ID
+from mailstrata.model.records import check_lines
 from mailstrata.model.silver import Model
 from mailstrata.operators.joins import lookup
 from mailstrata.operators.json_walk import path_counts
@@ -67,9 +68,10 @@ def arrival_delays(raw: DataFrame) -> DataFrame:
     return delays.withColumn("share_arrived", so_far / F.sum("n_records").over(entity))
 
 
-def payload_paths(raw: DataFrame) -> DataFrame:
+def payload_paths(lines: DataFrame) -> DataFrame:
     """Every path and type in each entity's payloads and when it first and last arrived, which shows schema drift."""
-    return path_counts(raw, "entity", PAYLOAD.text(), "arrived_at").withColumnsRenamed(
+    valid = check_lines(lines).where("is_json")
+    return path_counts(valid, "entity", "text", "arrived_at", PAYLOAD_FIELD).withColumnsRenamed(
         {"n_documents": "n_lines", "first_seen": "first_arrived", "last_seen": "last_arrived"}
     )
 

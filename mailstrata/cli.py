@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import textwrap
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -143,7 +144,8 @@ def _parser() -> argparse.ArgumentParser:
     job = command("job", _job, "export")
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("--output", metavar="PATH", help="a new folder for the result; else its first rows are shown")
-    job.epilog = "jobs:\n" + "\n".join(f"  {name}\n      {inspect.getdoc(run)}" for name, run in JOBS.items())
+    descriptions = (f"{name}\n{textwrap.indent(inspect.getdoc(run), '    ')}" for name, run in JOBS.items())
+    job.epilog = "\n\n".join(description.replace("\n\n", "\n") for description in descriptions)
     return parser
 
 

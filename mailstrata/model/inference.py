@@ -62,16 +62,17 @@ def _observed_fields(raw: DataFrame, max_columns: int) -> DataFrame:
 
 def _model(entity: str, fields: list[Row]) -> Model:
     key = "created_id"
-    taken = {key}
+    taken, table_names = {key}, set()
     columns: list[Field | Link] = []
     for field in (field for field in fields if field.parent is None):
         if field.types != [_OBJECT]:
             columns.append(_field(field, taken))
         if _OBJECT in field.types:
-            link = _column_name(f"{field.name}_id", taken)
+            link = _identifier(f"{field.name}_id", taken)
             nested_names = {link}
             nested = tuple(_field(child, nested_names) for child in fields if child.parent == field.name)
-            columns.append(Link(field.name, TableSpec(f"{entity}_by_{link}", link, nested)))
+            table_name = f"{entity}__{_identifier(field.name, table_names)}"
+            columns.append(Link(field.name, TableSpec(table_name, link, nested)))
     return Model(entity, TableSpec(entity, key, tuple(columns)))
 
 
@@ -79,10 +80,10 @@ def _field(observed: Row, taken: set[str]) -> Field:
     kinds = {Kind.__members__.get(name, Kind.STRING) for name in observed.types}
     if kinds == {Kind.INTEGER, Kind.DOUBLE}:
         kinds = {Kind.DOUBLE}
-    return Field(_column_name(observed.name, taken), kinds.pop() if len(kinds) == 1 else Kind.STRING, observed.name)
+    return Field(_identifier(observed.name, taken), kinds.pop() if len(kinds) == 1 else Kind.STRING, observed.name)
 
 
-def _column_name(json_name: str, taken: set[str]) -> str:
+def _identifier(json_name: str, taken: set[str]) -> str:
     """A lower-case identifier for ``json_name`` that is not in ``taken``, to which it is added."""
     base = re.sub(r"[^a-z0-9]+", "_", json_name.lower()).strip("_") or "field"
     name = next(name for name in (base, *(f"{base}_{n}" for n in range(2, len(taken) + 2))) if name not in taken)

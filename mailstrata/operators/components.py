@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailstrata.scratch import materialize
+from mailstrata.scratch import materialize, scratch_scope
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,17 +15,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph shrinks by a constant factor per pass whatever its shape, so the passes are logarithmic in the
     largest component and the total work is linear. No step gathers a vertex's neighbours or a component.
     """
-    merges: list[DataFrame] = []
-    remaining = materialize(_simplified(edges), "edges")
-    while not remaining.isEmpty():
-        merge = materialize(_lowest_neighbours(remaining, seed=len(merges)), "merges")
-        merges.append(merge)
-        remaining = materialize(_simplified(_renamed(_renamed(remaining, "a", merge), "b", merge)), "edges")
-
-    labels = remaining.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
-    for merge in reversed(merges):
-        labels = _renamed(merge, "component", labels)
-    return labels
+    with scratch_scope(edges.sparkSession):
+        merges: list[DataFrame] = []
+        remaining = materialize(_simplified(edges), "edges")
+        while not remaining.isEmpty():
+            merge = materialize(_lowest_neighbours(remaining, seed=len(merges)), "merges")
+            merges.append(merge)
+            remaining = materialize(_simplified(_renamed(_renamed(remaining, "a", merge), "b", merge)), "edges")
+
+        labels = remaining.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
+        for merge in reversed(merges):
+            labels = _renamed(merge, "component", labels)
+        return materialize(labels, "components", keep=True)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -1,68 +1,47 @@
 """Count every path and type, at any depth, in JSON documents whose shape is unknown.
 
 Spark expressions cannot recurse, and unnesting one level per pass would shuffle every value to count its
-lines. Each task instead walks its own documents once and sends on one tally per path.
+documents. Each task instead walks its own documents once and sends on one tally per path.
 """
 
 from __future__ import annotations
 
 import json
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-_TYPE_NAMES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-_TALLY_COLUMNS = (
-    "group string, path string, json_type string, n_values bigint, n_documents bigint, "
-    "first_seen timestamp_ntz, last_seen timestamp_ntz"
-)
 
+# The helpers travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def path_counts(rows: DataFrame, group: str, json_text: Column, time: str) -> DataFrame:
-    """Per ``group``, ``path`` and ``json_type``: ``n_values``, ``n_documents``, ``first_seen`` and ``last_seen``.
+_TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
-    A document's own path is ``$``; a field adds ``.name`` and an array element ``[]``. Null text is skipped.
-    """
-    schema = StructType.fromDDL(_TALLY_COLUMNS)
-    arrow_schema = to_arrow_schema(schema)
+_TALLY_COLUMNS = {
+    "group": "string",
+    "path": "string",
+    "json_type": "string",
+    "n_values": "bigint",
+    "n_documents": "bigint",
+    "first_seen": "timestamp_ntz",
+    "last_seen": "timestamp_ntz",
+}
 
-    def walk(document: object) -> Iterator[tuple[str, str]]:
-        pending = [("$", document)]
-        while pending:
-            path, value = pending.pop()
-            yield path, _TYPE_NAMES[type(value)]
-            if isinstance(value, dict):
-                pending += [(f"{path}.{name}", child) for name, child in value.items()]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", child) for child in value]
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = json.JSONDecoder(parse_int=float).decode
-        for batch in batches:
-            tallies: dict[tuple, tuple] = {}
-            for key, text, seen in zip(*(column.to_pylist() for column in batch.columns)):
-                for place, n in Counter(walk(decode(text)) if text else ()).items():
-                    values, documents, first, last = tallies.get((key, place), (0, 0, seen, seen))
-                    tallies[key, place] = (values + n, documents + 1, min(first, seen), max(last, seen))
-            if tallies:
-                columns = zip(*((key, *place, *counts) for (key, place), counts in tallies.items()))
-                yield pa.record_batch([list(column) for column in columns], arrow_schema)
+def path_counts(rows: DataFrame, group: str, text: str, time: str, field: str) -> DataFrame:
+    """Profile the value of ``field`` in the valid JSON of column ``text``; documents without it are skipped.
 
+    That value's path is ``$``; a field adds ``.name`` and an array element ``[]``. Returns, per ``group``,
+    ``path`` and ``json_type``: ``n_values``, ``n_documents`` and their ``first_seen`` and ``last_seen`` time.
+    """
+    schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in _TALLY_COLUMNS.items())
     return (
-        rows.select(group, json_text.alias("json_text"), time)
-        .mapInArrow(tally, schema)
+        rows.select(group, text, time)
+        .mapInArrow(lambda batches: _tally(batches, field), schema)
         .groupBy(F.col("group").alias(group), "path", "json_type")
         .agg(
             F.sum("n_values").alias("n_values"),
@@ -71,3 +50,31 @@ def path_counts(rows: DataFrame, group: str, json_text: Column, time: str) -> Da
             F.max("last_seen").alias("last_seen"),
         )
     )
+
+
+def _walk(document: object, field: str) -> Iterator[tuple[str, str]]:
+    pending = [("$", document[field])] if isinstance(document, dict) and field in document else []
+    while pending:
+        path, value = pending.pop()
+        yield path, _TYPE_NAMES[type(value)]
+        if isinstance(value, dict):
+            pending += [(f"{path}.{name}", child) for name, child in value.items()]
+        elif isinstance(value, list):
+            pending += [(f"{path}[]", child) for child in value]
+
+
+def _tally(batches: Iterator[pa.RecordBatch], field: str) -> Iterator[pa.RecordBatch]:
+    decode = json.JSONDecoder(parse_int=float).decode
+    for batch in batches:
+        tallies: dict[tuple, tuple] = {}
+        for group, text, seen in zip(*(column.to_pylist() for column in batch.columns)):
+            for place, n in Counter(_walk(decode(text), field)).items():
+                values, documents, first, last = tallies.get((group, place), (0, 0, seen, seen))
+                tallies[group, place] = (values + n, documents + 1, min(first, seen), max(last, seen))
+        # Half a surrogate pair is valid JSON but not UTF-8; like Spark, write it as a question mark.
+        rows = [
+            (group, path.encode(errors="replace").decode(), json_type, *counts)
+            for (group, (path, json_type)), counts in tallies.items()
+        ]
+        if rows:
+            yield pa.record_batch([pa.array(column) for column in zip(*rows)], names=list(_TALLY_COLUMNS))

@@ -1,19 +1,21 @@
-"""A stored result that is kept equal to a query over all rows merged so far, one calendar month at a time.
+"""A stored result that is kept equal to a query over all rows merged so far.
 
 Rows may be months late and must still count, so no watermark can bound a state store. The rows are kept
-in a table partitioned by month instead, and a merge recomputes only the months that its rows can change.
+in a table partitioned by month instead. A merge reads and rewrites only the months that its rows can
+change, and for a small batch it recomputes only the batch's own keys within them.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mailstrata.operators.merge import MAX_BROADCAST_KEYS
 from mailstrata.scratch import scratch_scope
 from mailstrata.sources.tables import Table
 
@@ -23,6 +25,12 @@ def month_number(time: Column | str) -> Column:
     return F.year(time) * 100 + F.month(time)
 
 
+def month_before(month: int) -> int:
+    """The partition before ``month``."""
+    year, month_of_year = divmod(month, 100)
+    return month - 1 if month_of_year > 1 else (year - 1) * 100 + 12
+
+
 def months_of(rows: DataFrame, *times: Column | str) -> set[int]:
     """The months in which any of ``times`` falls for any row. The calendar bounds their number."""
     months = rows.select(F.explode(F.array(*map(month_number, times))).alias("month")).distinct()
@@ -41,16 +49,19 @@ class Stale:
 class View:
     """What a :class:`MonthlyView` stores.
 
-    ``compute`` must give the same result when input rows are repeated. Each result row is filed under the
-    month of ``result_time``. By default it depends only on input rows whose ``input_time`` is in that same
-    month; otherwise ``find_stale(new rows, all rows, stored result)`` says what a batch affects.
+    ``enrich`` completes arriving rows before they are stored as input. ``compute`` makes the result from the
+    input, and must not be affected by repeated rows. A result row depends only on the input rows with its
+    ``keys``, and is filed under the month of its ``result_time``. By default those rows have their
+    ``input_time`` in that same month; if not, ``find_stale(new input, all input, result)`` says what a batch affects.
     """
 
     input_columns: str
     input_time: str
     result_columns: str
     result_time: str
+    keys: Sequence[str]
     compute: Callable[[DataFrame], DataFrame]
+    enrich: Callable[[DataFrame], DataFrame] | None = None
     find_stale: Callable[[DataFrame, DataFrame, DataFrame], Stale] | None = None
 
 
@@ -78,20 +89,34 @@ class MonthlyView:
         ``batch`` lets the repeat replace the first attempt's input instead of storing it twice.
         """
         arrival = self._input.partition(uuid.uuid4().hex if batch is None else batch)
-        arrival.replace(_by_month(rows.select(self.input_names), self.view.input_time))
-        if not arrival.exists():
-            return
-        stale = self._stale(arrival.read())
+        # A stopped merge may have left months half written, so what could be a repeat trusts none of their rows.
+        result_is_sound = batch is not None and not arrival.exists() and self._result.exists()
+        complete = self.view.enrich(rows) if self.view.enrich else rows
+        arrival.replace(_by_month(complete.select(self.input_names), self.view.input_time))
+        if arrival.exists():
+            arrived = arrival.read()
+            self._recompute(arrived, own_keys_only=result_is_sound and arrived.count() <= MAX_BROADCAST_KEYS)
+
+    def _recompute(self, arrived: DataFrame, own_keys_only: bool) -> None:
+        inputs, results = self._input.read(), self._result.read()
+        unaffected = results.limit(0)
+        if own_keys_only:
+            key = F.xxhash64(*self.view.keys)
+            keys, is_affected = F.broadcast(arrived.select(key.alias("_key"))), key == F.col("_key")
+            unaffected = results.join(keys, is_affected, "left_anti")
+            inputs, results = inputs.join(keys, is_affected, "left_semi"), results.join(keys, is_affected, "left_semi")
+
+        stale = (self.view.find_stale or self._same_months)(arrived, inputs, results)
         with scratch_scope(self.spark):
-            result = self.view.compute(stale.rows.select(self.input_names))
-            fresh = result.where(month_number(self.view.result_time).isin(*stale.months))
-            self._result.replace_listed_partitions(_by_month(fresh, self.view.result_time), stale.months)
+            computed = self.view.compute(stale.rows.select(self.input_names))
+            fresh = computed.where(month_number(self.view.result_time).isin(*stale.months))
+            kept = unaffected.where(F.col("month").isin(*stale.months)).drop("month")
+            rewritten = _by_month(fresh.unionByName(kept), self.view.result_time)
+            self._result.replace_listed_partitions(rewritten, stale.months)
 
-    def _stale(self, arrived: DataFrame) -> Stale:
-        if self.view.find_stale:
-            return self.view.find_stale(arrived, self._input.read(), self.read())
+    def _same_months(self, arrived: DataFrame, inputs: DataFrame, results: DataFrame) -> Stale:
         months = months_of(arrived, self.view.input_time)
-        return Stale(months, self._input.read().where(F.col("month").isin(*months)))
+        return Stale(months, inputs.where(F.col("month").isin(*months)))
 
 
 def _by_month(rows: DataFrame, time: str) -> DataFrame:

@@ -1,8 +1,4 @@
-"""The monthly extraction: land each window's campaigns and each campaign's activity, log it and publish it.
-
-A document larger than a page is stored as ``<name>.json``, ``<name>_2.json`` and so on, each page a complete
-response built by a task of its own. One huge campaign therefore costs no more than many small ones.
-"""
+"""The monthly extraction: land each window's campaigns and each campaign's activity, log it and publish it."""
 
 from __future__ import annotations
 
@@ -17,17 +13,15 @@ from mailstrata.functions.variant import Json
 from mailstrata.model.campaigns import current_campaigns
 from mailstrata.model.envelope import PAYLOAD
 from mailstrata.operators.joins import lookup
+from mailstrata.plans.pages import PAGE_BYTES, with_page_counts, write_documents
 from mailstrata.plans.publishing import publish_folder
 from mailstrata.plans.windows import MONTHS_BACK, in_windows, windows_as_of
 from mailstrata.scratch import materialize, scratch_scope
 from mailstrata.sources import landing
-from mailstrata.sources.files import list_files, write_files
+from mailstrata.sources.files import list_files
 from mailstrata.sources.run_log import append_to_log, log_entries
 from mailstrata.sources.tables import union_all
 
-PAGE_BYTES = 4 << 20
-
-_FURTHER_PAGE = rf"(?s)\A(.*{landing.WINDOW_ID_PATTERN})_[1-9]\d*\.json\z"
 _USABLE_IN_FILE_NAME = r"\A[^/:\p{Cntrl}]*\z"
 _MAX_ID_BYTES = 160
 
@@ -51,15 +45,17 @@ def extract_months(
     ``file_path``. That is the document's own name unless the campaign's id is unfit for a file name.
     """
     spark = raw_campaigns.sparkSession
-    existing = list_files(spark, landing_root, [landing.CAMPAIGN_FOLDER, landing.EMAIL_FOLDER]).where("n_bytes > 0")
-    documents = materialize(_decide(_needed_documents(raw_campaigns, as_of, months_back), existing, overwrite), "plan")
-    records = materialize(_records_to_write(documents, raw_activity), "records")
-    manifest = materialize(_with_sizes(documents.drop("campaign"), records, page_bytes), "manifest")
-
-    due = manifest.where(_is_due())
     with scratch_scope(spark):
+        listing = list_files(spark, landing_root, [landing.CAMPAIGN_FOLDER, landing.EMAIL_FOLDER])
+        existing = listing.where(F.col("n_bytes") > 0)
+        needed = _needed_documents(raw_campaigns, as_of, months_back)
+        documents = materialize(_decide(needed, existing, overwrite), "documents")
+        records = materialize(_records_to_write(documents, raw_activity), "records")
+        manifest = materialize(with_page_counts(documents.drop("campaign"), records, page_bytes), "manifest", keep=True)
+
+        due = manifest.where(_is_due())
         if not due.isEmpty():
-            _land(due, records, existing, landing_root)
+            write_documents(due, records, existing, landing_root)
             append_to_log(log_entries(_as_actions(due)).hint("rebalance"), f"{landing_root}/{landing.RUN_LOG_FOLDER}")
         publish_folder(spark, landing_root, store)
     return manifest.select("document", "window_id", "campaign_id", "n_records", "action", "file_path")
@@ -124,54 +120,6 @@ def _records_to_write(documents: DataFrame, raw_activity: DataFrame) -> DataFram
     return campaigns.unionByName(activity.select("file_path", "record_no", F.to_json(entry).alias("record")))
 
 
-def _with_sizes(documents: DataFrame, records: DataFrame, page_bytes: int) -> DataFrame:
-    sizes = records.groupBy("file_path").agg(
-        F.count("*").alias("n_records"), F.ceil(F.sum(F.octet_length("record")) / page_bytes).alias("n_pages")
-    )
-    return documents.join(sizes, "file_path", "left").fillna({"n_records": 0, "n_pages": 1})
-
-
-def _land(documents: DataFrame, records: DataFrame, existing: DataFrame, landing_root: str) -> None:
-    """Write the documents. One counts as present once its first page is, so first pages go last."""
-    long_documents = materialize(documents.where(F.col("n_pages") > 1).select("file_path", "n_pages"), "long-documents")
-    page = F.pmod(F.xxhash64("record_no"), F.coalesce("n_pages", F.lit(1))) + 1
-
-    def pages(wanted: Column, how: str) -> DataFrame:
-        dealt = lookup(records, long_documents, ["file_path"], ["record_no"], how).withColumn("page", page)
-        return _page_texts(_page_plan(documents).where(wanted), dealt.where(wanted))
-
-    write_files(pages(F.col("page") > 1, "inner").unionByName(_emptied_pages(documents, existing)), landing_root)
-    write_files(pages(F.col("page") == 1, "left"), landing_root)
-
-
-def _page_plan(documents: DataFrame) -> DataFrame:
-    page = F.col("page")
-    numbered = F.regexp_replace("file_path", r"\.json\z", F.format_string("_%d.json", page))
-    pages = documents.withColumn("page", F.explode(F.sequence(F.lit(1), "n_pages")))
-    return pages.withColumn("page_path", F.when(page == 1, F.col("file_path")).otherwise(numbered))
-
-
-def _page_texts(pages: DataFrame, records: DataFrame) -> DataFrame:
-    """``file_path`` and ``file_text`` of each page, even an empty one. A group gathered here is one page long."""
-    head = F.regexp_replace(F.to_json(F.struct("campaign_id", F.col("n_records").alias("total_items"))), r"\}\z", "")
-    opening = F.concat(head, F.when(F.col("campaign_id").isNull(), ',"campaigns":[\n').otherwise(',"emails":[\n'))
-    frames = pages.select("file_path", "page", "page_path", opening.alias("opening"))
-    body = F.array_join(F.sort_array(F.collect_list(F.struct("record_no", "record")))["record"], ",\n")
-    text = F.concat(F.max("opening"), body, F.lit("\n]}\n"))
-    by_page = union_all([frames, records]).groupBy(F.col("file_path").alias("first_page"), "page")
-    return by_page.agg(F.max("page_path").alias("file_path"), text.alias("file_text")).drop("first_page", "page")
-
-
-def _emptied_pages(documents: DataFrame, existing: DataFrame) -> DataFrame:
-    """Empty text for the pages that a longer, earlier version of a document had, lest their records count twice."""
-    old_pages = existing.where(F.col("file_path").rlike(_FURTHER_PAGE)).select(
-        F.regexp_replace("file_path", _FURTHER_PAGE, "$1.json").alias("file_path"),
-        F.col("file_path").alias("page_path"),
-    )
-    surplus = old_pages.join(documents, "file_path", "left_semi").join(_page_plan(documents), "page_path", "left_anti")
-    return surplus.select(F.col("page_path").alias("file_path"), F.lit("").alias("file_text"))
-
-
 def _as_actions(written: DataFrame) -> DataFrame:
     return written.select(
         clock_time(utc_now()).alias("action_time"),

@@ -16,17 +16,28 @@ from mailstrata.sources.tables import union_all
 
 
 def sync_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """For each sync, how many records it brought, how many were repeats and how many were new."""
+    """For each sync, how many records it brought, how many were repeats and how many were new.
+
+    One row per entity and sync id. A payload is new if no sync with a lower id held it.
+    """
     return syncs.sync_quality(Export(spark, folder).raw(*MODELLED_ENTITIES))
 
 
 def sync_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
-    """How many days after their own date campaigns and activity reach the stage."""
+    """How many days after their own date campaigns and activity reach the stage.
+
+    One row per entity and delay, with the share of records that had arrived by then: the look-back that a refresh
+    needs.
+    """
     return syncs.arrival_delays(Export(spark, folder).raw(*MODELLED_ENTITIES))
 
 
 def cast_failure_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Check every typed field of the raw records, and store the values that cannot be read."""
+    """Check every typed field of the raw records, and store the values that cannot be read.
+
+    One row per field, counting the records in which it is missing, null, readable and unreadable. Silver shows all
+    but the readable as null.
+    """
     export, findings = Export(spark, folder), scratch_folder(spark, "unreadable-values")
 
     def audit(model: Model) -> DataFrame:
@@ -36,40 +47,63 @@ def cast_failure_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_path_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Every JSON path and type in the six entities' payloads, and when it first and last arrived."""
-    return syncs.payload_paths(Export(spark, folder).raw(*ENTITIES))
+    """Every JSON path and type in the six entities' payloads, and when it first and last arrived.
+
+    One row per entity, path and type, at any depth. A late first arrival is a new field; a second type is a changed
+    one.
+    """
+    return syncs.payload_paths(Export(spark, folder).lines(*ENTITIES))
 
 
 def high_water_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw records that a high-water refresh after the initial load leaves out, and why."""
+    """The raw records that a high-water refresh after the initial load leaves out, and why.
+
+    One row per record, with its ``reason`` and whether silver already has an equal envelope or payload. The rest
+    are real losses.
+    """
     return syncs.high_water_losses(Export(spark, folder).raw(*MODELLED_ENTITIES), in_initial_load())
 
 
 def campaigns_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
-    """The campaigns with broken activity lines, with no campaign record, or sent but without activity."""
+    """The campaigns with broken activity lines, with no campaign record, or sent but without activity.
+
+    One row per campaign and reason, as a work list for the sync tool.
+    """
     export = Export(spark, folder)
     return reconciliation.refetch_list(export.campaigns(), export.lines("email_activity"))
 
 
 def report_activity_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each sent campaign's reported opens and clicks against the activity that was synced."""
+    """Each sent campaign's reported opens and clicks against the activity that was synced.
+
+    Only events up to the report's extraction count. The verdict is ``match``, ``differs`` or ``no_report``.
+    """
     export = Export(spark, folder)
     return reconciliation.reports_against_activity(export.campaigns(), export.activity())
 
 
 def landing_completeness_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether every campaign in a landed response has a usable activity document."""
+    """Whether every campaign in a landed response has a usable activity document.
+
+    One row per window and campaign, whose document is ``ok``, ``missing``, ``empty`` or ``invalid``.
+    """
     return reconciliation.landing_completeness(Export(spark, folder).landing_files())
 
 
 def landing_sync_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per campaign, the activity that came by monthly extraction against the activity that came by sync."""
+    """Per campaign, the activity that came by monthly extraction against the activity that came by sync.
+
+    Counts distinct events found by both routes and by only one, which shows cut-off responses and gaps in the sync.
+    """
     export = Export(spark, folder)
     return reconciliation.landed_against_synced(landed_activity(export.landing_files()), export.activity())
 
 
 def run_log_daily_health(spark: SparkSession, folder: str) -> DataFrame:
-    """The extraction's calls, writes, errors and timeouts per day."""
+    """The extraction's calls, writes, errors and timeouts per day.
+
+    One row per day, with errors per call and the commonest error. Rows logged twice count once.
+    """
     return operations.daily_health(Export(spark, folder).table("run_log"))
 
 

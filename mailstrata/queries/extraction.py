@@ -22,38 +22,62 @@ from mailstrata.streaming.triggers import wait_for
 
 
 def month_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """The two extraction windows of every day on which the run log shows a run."""
+    """The two extraction windows of every day on which the run log shows a run.
+
+    One row per day and offset, with the month's first and last second, the same as request texts, its id and the
+    name of its campaign document.
+    """
     days = Export(spark, folder).table("run_log").select(F.to_date("log_time").alias("as_of")).dropna().distinct()
     return windows_for(days)
 
 
 def campaigns_in_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """The campaigns sent in each of the last two calendar months."""
+    """The campaigns sent in each of the last two calendar months.
+
+    One row per current campaign whose send time lies in a window, whatever its status. These are the campaigns that
+    an extraction lands.
+    """
     attributes = ("send_time", "campaign_status", "emails_sent")
     selected = in_windows(current_campaigns(Export(spark, folder).campaigns(), *attributes), AS_OF)
     return selected.select("campaign_id", "month_diff", "window_id", *attributes)
 
 
 def activity_for_campaigns(spark: SparkSession, folder: str) -> DataFrame:
-    """All activity of the campaigns sent in the last two calendar months, tagged with the campaign's window."""
+    """All activity of the campaigns sent in the last two calendar months, tagged with the campaign's window.
+
+    One row per activity record, repeats included and whatever its own time. These are the records that an
+    extraction lands.
+    """
     export = Export(spark, folder)
     selected = in_windows(current_campaigns(export.campaigns(), "send_time"), AS_OF)
     return activity_of(export.activity(), selected).select("window_id", "line_id", *EVENT)
 
 
 def explode_campaign_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The campaign ids in every landed campaign response."""
+    """The campaign ids in every landed campaign response.
+
+    One row per entry, with its position and its response's position in the file. Repeated and null ids stay; empty
+    and broken files give nothing.
+    """
     return landing.listed_campaigns(Export(spark, folder).landing_files())
 
 
 def landing_activity_flatten(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the landed activity documents as a table of typed activity rows."""
+    """Store the landed activity documents as a table of typed activity rows.
+
+    One row per action of each recipient in each document, so that extracted activity can be queried like synced
+    activity.
+    """
     activity = landing.landed_activity(Export(spark, folder).landing_files())
     return replace_table(activity, scratch_folder(spark, "landed-activity"))
 
 
 def publish_landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the landed documents and run logs to their prefixes in a store, and verify every copy."""
+    """Write the landed documents and run logs to their prefixes in a store, and verify every copy.
+
+    One row per file, with the size and SHA-256 of its copy as read back. Content is not parsed and sub-folders are
+    not entered.
+    """
     return publish_files(Export(spark, folder).landing_files(), scratch_folder(spark, "store"))
 
 

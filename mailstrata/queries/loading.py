@@ -17,25 +17,39 @@ from mailstrata.sources.tables import union_all
 
 
 def bulk_load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the six raw tables, setting broken lines aside, and report on every stage file."""
+    """Replace the six raw tables, setting broken lines aside, and report on every stage file.
+
+    A file is ``loaded`` if no line was rejected, ``failed`` if some were and none loaded, and otherwise
+    ``partial``. Blank lines are only counted.
+    """
     raw = RawStore(spark, scratch_folder(spark, "raw"))
     raw.replace(Export(spark, folder).lines(*ENTITIES))
     return raw.load_report()
 
 
 def load_json_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every whole-file JSON document of the landing folder into a raw table, and report on every file."""
+    """Load every whole-file JSON document of the landing folder into a raw table, and report on every file.
+
+    An outer array gives a row per element. A file is ``loaded`` whole, or gives nothing because it is ``empty`` or
+    ``invalid``.
+    """
     return load_documents(Export(spark, folder).landing_files(), scratch_folder(spark, "raw-documents"))
 
 
 def load_parquet_to_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the run log's Parquet files as semi-structured rows and read them back typed."""
+    """Load the run log's Parquet files as semi-structured rows and read them back typed.
+
+    One row per source row, unchanged, with ``n_fields``: the non-null columns that its stored object has.
+    """
     stored = load_parquet(spark, Export(spark, folder).path("run_log"), scratch_folder(spark, "raw-parquet"))
     return stored.withColumn("n_fields", Json("json_data").n_fields()).drop("json_data")
 
 
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of the stage and the landing folder, with its size and time."""
+    """Every file of the stage and the landing folder, with its size and time.
+
+    One row per source table and path, empty files included, to see what a load would pick up.
+    """
     export = Export(spark, folder)
     files = {name: stage_inventory(export.table(name)) for name in STAGE_TABLES}
     files["landing_files"] = landing_inventory(export.table("landing_files"))
@@ -43,11 +57,17 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Any 100 raw records of each entity."""
+    """Any 100 raw records of each entity.
+
+    A quick look at the JSON. Lines that are not JSON never appear.
+    """
     export = Export(spark, folder, spread=False)
     return union_all(preview(export.raw(entity)) for entity in ENTITIES)
 
 
 def unwrap_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw record split into its payload, its typed sync metadata and a content key."""
+    """Every raw record split into its payload, its typed sync metadata and a content key.
+
+    One row per JSON line of the six entities. The payload is JSON text, null if the envelope has none.
+    """
     return unwrap(Export(spark, folder).raw(*ENTITIES))

@@ -11,27 +11,43 @@ from mailstrata.sources.export import Export
 
 
 def click_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each opened email is to be clicked."""
+    """How likely each opened email is to be clicked.
+
+    One row per email first opened from ``CUTOFF`` on, with what really happened beside the score.
+    """
     export = Export(spark, folder)
     return predictions.click_propensity(current_campaigns(export.campaigns(), "list_id"), export.activity(), CUTOFF)
 
 
 def open_rate_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Each campaign's open rate as predicted from its audience, subject and send time."""
+    """Each campaign's open rate as predicted from its audience, subject and send time.
+
+    One row per campaign sent from ``CUTOFF`` on, with the reported rate beside the prediction.
+    """
     sent = sent_campaigns(Export(spark, folder).campaigns(), "list_id", "subject_line", "send_time", "open_rate")
     return predictions.open_rates(sent, CUTOFF)
 
 
 def recipient_lapse_model(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each recently engaged recipient is to stay silent for the next 90 days."""
+    """How likely each recently engaged recipient is to stay silent for the next 90 days.
+
+    One row per recipient engaged in the 180 days before ``CUTOFF``, with what really happened beside the score.
+    """
     return predictions.lapse_risk(Export(spark, folder).activity(), CUTOFF)
 
 
 def recipient_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Recipients clustered into four engagement segments."""
+    """Recipients clustered into four engagement segments.
+
+    One row per recipient who opened or clicked. The segments are a k-means grouping, and their numbers carry no
+    order.
+    """
     return segments.engagement_segments(Export(spark, folder).activity())
 
 
 def link_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Five links to offer next to each recipient who has clicked."""
+    """Five links to offer next to each recipient who has clicked.
+
+    Learned from the clicks before ``CUTOFF``: links that similar recipients clicked and this one has not.
+    """
     return recommendations.recommend_links(Export(spark, folder).activity(), CUTOFF)

@@ -49,7 +49,10 @@ def _initial_silver(spark: SparkSession, folder: str, model: Model) -> tuple[Sil
 
 
 def refresh_campaigns_high_water(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the campaigns created after the newest stored one, and their dimension rows; report per table."""
+    """Append the campaigns created after the newest stored one, and their dimension rows; report per table.
+
+    Dimension rows are appended even if already stored, so ``n_keys_after`` can fall short of a table's rows.
+    """
     silver, raw = _initial_silver(spark, folder, CAMPAIGN_MODEL)
     before = silver.row_counts(CAMPAIGN_MODEL.tables)
     silver.append_above_mark(CAMPAIGN_MODEL, raw)
@@ -59,7 +62,10 @@ def refresh_campaigns_high_water(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_activity_high_water(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the activity timed after the newest stored record, and return the appended rows."""
+    """Append the activity timed after the newest stored record, and return the appended rows.
+
+    Late, tied and undated records are left out; ``high_water_loss_audit`` lists them.
+    """
     silver, raw = _initial_silver(spark, folder, ACTIVITY_MODEL)
     old_mark = silver.mark(ACTIVITY_MODEL)
     silver.append_above_mark(ACTIVITY_MODEL, raw)
@@ -79,7 +85,10 @@ def new_activity_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_campaigns_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all campaigns into silver by content key; report per table."""
+    """Merge all campaigns into silver by content key; report per table.
+
+    Late and undated records are accepted, and afterwards every dimension equals that of a full build.
+    """
     silver, raw = _initial_silver(spark, folder, CAMPAIGN_MODEL)
     before = silver.row_counts(CAMPAIGN_MODEL.tables)
     silver.merge(CAMPAIGN_MODEL, raw)
@@ -89,7 +98,10 @@ def refresh_campaigns_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_activity_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all activity into silver by content key, and return the appended rows."""
+    """Merge all activity into silver by content key, and return the appended rows.
+
+    One row per envelope that was not stored yet, whatever its time. The same event in a new envelope is a new row.
+    """
     silver, raw = _initial_silver(spark, folder, ACTIVITY_MODEL)
     before = silver.read(EMAIL_ACTIVITY)
     silver.merge(ACTIVITY_MODEL, raw)
@@ -97,7 +109,11 @@ def refresh_activity_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_campaigns_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: interrupt a merge between table writes, run it again and return the campaigns it added."""
+    """A recovery drill: interrupt a merge between table writes, run it again and return the campaigns it added.
+
+    The rows are read through all six dimensions, so a lost dimension row would drop one and a doubled row would
+    repeat one.
+    """
     silver, raw = _initial_silver(spark, folder, CAMPAIGN_MODEL)
     before = silver.read(CAMPAIGN)
 
@@ -118,7 +134,11 @@ def refresh_campaigns_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_water_monthly_refreshes(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh both facts by high-water mark month after month; report what each month appended and left out."""
+    """Refresh both facts by high-water mark month after month; report what each month appended and left out.
+
+    One row per entity and month of arrival. It shows how one future-dated record raises the mark and blocks the
+    months after it.
+    """
     export, silver = Export(spark, folder), SilverStore(spark, scratch_folder(spark, "silver"))
 
     def replay(model: Model) -> DataFrame:
@@ -128,7 +148,10 @@ def high_water_monthly_refreshes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dimension_duplicate_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove the doubled dimension rows that a high-water refresh leaves; report per dimension."""
+    """Remove the doubled dimension rows that a high-water refresh leaves; report per dimension.
+
+    ``n_campaign_rows_affected`` counts the campaign rows that a join to the dimension was multiplying.
+    """
     silver, raw = _initial_silver(spark, folder, CAMPAIGN_MODEL)
     silver.append_above_mark(CAMPAIGN_MODEL, raw)
     report = repair_dimensions(silver, CAMPAIGN_MODEL)
@@ -136,7 +159,10 @@ def dimension_duplicate_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_records_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the hand-entered records to the raw tables, refresh, and compare the facts before and after."""
+    """Append the hand-entered records to the raw tables, refresh, and compare the facts before and after.
+
+    One row per entity. Records that are not JSON are rejected, and only those dated after the mark reach the fact.
+    """
     export, warehouse = Export(spark, folder), Warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.raw.replace(export.lines(*MODELLED_ENTITIES).where(in_initial_load()))
     warehouse.build()
@@ -157,7 +183,10 @@ def append_records_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the later syncs into a table of each campaign's latest state, and say what happened to each row."""
+    """Upsert the later syncs into a table of each campaign's latest state, and say what happened to each row.
+
+    One row per campaign: ``inserted``, ``updated`` if another line now wins, or ``unchanged``.
+    """
     export = Export(spark, folder)
     attributes = ("campaign_status", "send_time", "emails_sent", "opens", "clicks")
     initial = campaign_syncs(export.raw("campaigns", arrived=in_initial_load()), *attributes)
@@ -171,7 +200,11 @@ def campaign_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_merge_resyncs(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the later syncs into a table with one row per real event, and return that table."""
+    """Merge the later syncs into a table with one row per real event, and return that table.
+
+    Each event has the number of lines that carried it, when the first and last arrived, and the IP address on the
+    last.
+    """
     export, events = Export(spark, folder), MonthlyView(spark, scratch_folder(spark, "events"), EVENTS)
     for arrived in (in_initial_load(), ~in_initial_load()):
         events.merge(sightings(activity_in_lines(export.lines("email_activity").where(arrived))))

@@ -12,7 +12,11 @@ from mailstrata.sources.export import Export
 
 
 def audience_action_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each audience's opens, clicks and bounces, from the normalized activity, campaign and recipients tables."""
+    """Each audience's opens, clicks and bounces, from the normalized activity, campaign and recipients tables.
+
+    One row per audience, name and action. An event belongs to the audience of its current campaign, and is left out
+    if that is unknown.
+    """
     export = Export(spark, folder)
     return audiences.action_summary(
         ACTIVITY_MODEL.rows(EMAIL_ACTIVITY, export.raw("email_activity")),
@@ -22,78 +26,129 @@ def audience_action_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_engagement(spark: SparkSession, folder: str) -> DataFrame:
-    """Each sent campaign's funnel: sent, bounced, opened and clicked."""
+    """Each sent campaign's funnel: sent, bounced, opened and clicked.
+
+    Counted from distinct events, not from the campaign's own report. ``click_to_open`` is the share of openers who
+    clicked at or after their first open.
+    """
     export = Export(spark, folder)
     return campaigns.funnel(sent_campaigns(export.campaigns(), "emails_sent"), export.activity())
 
 
 def campaign_response_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """How each sent campaign's openers build up over its first two weeks."""
+    """How each sent campaign's openers build up over its first two weeks.
+
+    Fourteen rows per campaign, one per 24 hours since sending, to tell when a campaign's results can be called
+    final.
+    """
     export = Export(spark, folder)
     return campaigns.response_curves(sent_campaigns(export.campaigns(), "send_time"), export.activity())
 
 
 def send_time_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """First-day open rates by the weekday and hour of sending."""
+    """First-day open rates by the weekday and hour of sending.
+
+    One row per weekday (Monday is 1) and hour, with its ``lift`` over the rate of all campaigns.
+    """
     export = Export(spark, folder)
     sent = sent_campaigns(export.campaigns(), "send_time", "emails_sent")
     return campaigns.open_rates_by_send_time(sent, export.activity())
 
 
 def audience_monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Reported sends, opens, orders and revenue by audience and month, with subtotals."""
+    """Reported sends, opens, orders and revenue by audience and month, with subtotals.
+
+    Sums the latest report of each sent campaign. ``level`` says whether a row is for an audience and month, one of
+    the two, or everything.
+    """
     sent = sent_campaigns(Export(spark, folder).campaigns(), "list_id", "send_time", *audiences.ROLLUP_MEASURES)
     return audiences.monthly_rollup(sent)
 
 
 def top_links_per_audience(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten links that the most recipients of each audience clicked."""
+    """The ten links that the most recipients of each audience clicked.
+
+    URLs are compared without query string and fragment. Ties go to the link with more clicks, then to the first in
+    byte order.
+    """
     export = Export(spark, folder)
     return audiences.top_links(current_campaigns(export.campaigns(), "list_id"), export.activity())
 
 
 def recipient_engagement_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """One engagement profile per recipient, for list cleaning and targeting."""
+    """One engagement profile per recipient, for list cleaning and targeting.
+
+    Counts of each action, first and last engagement, idle days and the best hour to send, from the events before
+    ``AS_OF``.
+    """
     return recipients.engagement_profiles(Export(spark, folder).activity(), AS_OF)
 
 
 def recipient_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """How many recipients keep engaging in each month after their first open or click."""
+    """How many recipients keep engaging in each month after their first open or click.
+
+    One row per cohort and month up to that of ``AS_OF``, even if nobody was active.
+    """
     return recipients.cohort_retention(Export(spark, folder).activity(), AS_OF)
 
 
 def domain_bounce_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Bounces and opens by the recipients' mail domain."""
+    """Bounces and opens by the recipients' mail domain.
+
+    One row per domain, counting each campaign and recipient once. A high share of bounces points to a delivery
+    problem.
+    """
     return recipients.bounces_by_domain(Export(spark, folder).activity())
 
 
 def shared_ip_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Recipients grouped into households and offices by chains of shared IP addresses."""
+    """Recipients grouped into households and offices by chains of shared IP addresses.
+
+    One row per recipient. An address used by more than 20 recipients is taken for a proxy and links nobody.
+    """
     return recipients.households(Export(spark, folder).activity())
 
 
 def scanner_click_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """The emails whose links were clicked in machine-like bursts."""
+    """The emails whose links were clicked in machine-like bursts.
+
+    A burst click has three distinct URLs clicked within ten seconds of it. Link scanners do this, and inflate click
+    counts.
+    """
     return machines.click_bursts(Export(spark, folder).activity())
 
 
 def approx_heavy_ips(spark: SparkSession, folder: str) -> DataFrame:
-    """The IP addresses behind at least half a percent of all activity."""
+    """The IP addresses behind at least half a percent of all activity.
+
+    These are mail proxies and link scanners. The counts are exact, and take one scan.
+    """
     return machines.heavy_addresses(Export(spark, folder).activity())
 
 
 def approx_audience_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct engaged recipients by audience and month, with subtotals."""
+    """Estimated distinct engaged recipients by audience and month, with subtotals.
+
+    ``level`` says whether a row is for an audience and month, one of the two, or everything. The error is about 1%.
+    """
     return audiences.estimated_reach(Export(spark, folder).activity())
 
 
 def approx_open_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of how long each audience takes to open."""
+    """Estimated median, 90th and 99th percentile of how long each audience takes to open.
+
+    In seconds from sending to a recipient's first open. ``n_delays`` is exact and each quantile is within 0.1% of
+    its rank.
+    """
     export = Export(spark, folder)
     current = current_campaigns(export.campaigns(), "send_time", "list_id")
     return audiences.estimated_open_delays(current, export.activity())
 
 
 def approx_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs of audiences that share many of their recipients."""
+    """The pairs of audiences that share many of their recipients.
+
+    ``overlap`` estimates shared recipients over recipients in either. Pairs from 0.2 up are found, and some from
+    0.15.
+    """
     return overlap.overlapping_audiences(Export(spark, folder).activity())

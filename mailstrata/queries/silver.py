@@ -31,52 +31,83 @@ def _build(export: Export, *models: specs.Model) -> SilverStore:
 
 
 def silver_campaign(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the campaign fact: one typed row per raw record, with content keys into five dimensions."""
+    """Build the campaign fact: one typed row per raw record, with content keys into five dimensions.
+
+    Every sync of a campaign is a row of its own, so ``campaign_id`` is not unique.
+    """
     return _build_table(spark, folder, specs.CAMPAIGN_MODEL, specs.CAMPAIGN)
 
 
 def silver_delivery_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the dimension of distinct delivery states."""
+    """Build the dimension of distinct delivery states.
+
+    One row per distinct ``delivery_status`` object. A missing one has a row too, so joins lose no campaign.
+    """
     return _build_table(spark, folder, specs.CAMPAIGN_MODEL, specs.DELIVERY_STATUS)
 
 
 def silver_recipients(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the dimension of distinct campaign audiences."""
+    """Build the dimension of distinct campaign audiences.
+
+    One row per distinct ``recipients`` object. An audience has a row for each name and size that it has had.
+    """
     return _build_table(spark, folder, specs.CAMPAIGN_MODEL, specs.RECIPIENTS)
 
 
 def silver_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the dimension of distinct report summaries."""
+    """Build the dimension of distinct report summaries.
+
+    One row per distinct ``report_summary`` object, linked to its order totals. Rates are as reported.
+    """
     return _build_table(spark, folder, specs.CAMPAIGN_MODEL, specs.REPORTS)
 
 
 def silver_ecommerce(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the dimension of distinct order totals."""
+    """Build the dimension of distinct order totals.
+
+    One row per distinct ``report_summary.ecommerce`` object. Money is stored in whole units;
+    ``audience_monthly_rollup`` keeps the cents.
+    """
     return _build_table(spark, folder, specs.CAMPAIGN_MODEL, specs.ECOMMERCE)
 
 
 def silver_settings(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the dimension of distinct campaign settings."""
+    """Build the dimension of distinct campaign settings.
+
+    One row per distinct ``settings`` object: sender, subject, template and flags.
+    """
     return _build_table(spark, folder, specs.CAMPAIGN_MODEL, specs.SETTINGS)
 
 
 def silver_tracking(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the dimension of distinct tracking options."""
+    """Build the dimension of distinct tracking options.
+
+    One row per distinct ``tracking`` object: which opens, clicks and purchases a campaign records.
+    """
     return _build_table(spark, folder, specs.CAMPAIGN_MODEL, specs.TRACKING)
 
 
 def silver_email_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the activity fact: one typed row per raw record."""
+    """Build the activity fact: one typed row per raw record.
+
+    Repeated lines and re-synced events stay; ``activity_merge_resyncs`` gives each event once.
+    """
     return _build_table(spark, folder, specs.ACTIVITY_MODEL, specs.EMAIL_ACTIVITY)
 
 
 def silver_full_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Build all eight silver tables and check that every link resolves."""
+    """Build all eight silver tables and check that every link resolves.
+
+    One row per table, counted from what was stored: its rows, its distinct keys and its rows with a broken link.
+    """
     return integrity_report(_build(Export(spark, folder), *specs.MODELS), specs.TABLES)
 
 
 def normalize_unmodelled_entities(spark: SparkSession, folder: str) -> DataFrame:
-    """Infer, build and check typed fact and dimension tables for list members, lists, reports and unsubscribes."""
+    """Infer, build and check typed fact and dimension tables for list members, lists, reports and unsubscribes.
+
+    One row per table made, with its rows, distinct keys, broken links and inferred columns.
+    """
     export = Export(spark, folder)
     models = infer_models(export.raw(*UNMODELLED_ENTITIES), UNMODELLED_ENTITIES)
     tables = [table for model in models for table in model.tables]
@@ -85,25 +116,38 @@ def normalize_unmodelled_entities(spark: SparkSession, folder: str) -> DataFrame
 
 
 def campaign_wide(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the campaign fact and its dimensions, and store them joined as one flat reporting table."""
+    """Build the campaign fact and its dimensions, and store them joined as one flat reporting table.
+
+    One row per raw campaign record, with nulls where an object was missing.
+    """
     silver = _build(Export(spark, folder), specs.CAMPAIGN_MODEL)
     return replace_table(flat_campaigns(silver), f"{silver.root}/campaign_wide")
 
 
 def campaign_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Store each campaign's status and counters over time, with validity periods."""
+    """Store each campaign's status and counters over time, with validity periods.
+
+    One row per campaign and version. A version starts whenever a sync differs from the one before; the last has no
+    ``valid_to``.
+    """
     versions = campaigns.campaign_versions(Export(spark, folder).campaigns())
     return replace_table(versions, scratch_folder(spark, "campaign-history"))
 
 
 def variate_combinations(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the A/B test combinations of the current campaigns as a child table."""
+    """Store the A/B test combinations of the current campaigns as a child table.
+
+    One row per combination, with the subject, content and sender that it stands for and whether it won.
+    """
     combinations = campaigns.tested_combinations(Export(spark, folder).campaigns())
     return replace_table(combinations, scratch_folder(spark, "variate-combinations"))
 
 
 def activity_with_campaign_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Each activity record with the state of its campaign as last synced at that moment."""
+    """Each activity record with the state of its campaign as last synced at that moment.
+
+    One row per record. The state is null if the campaign had not been extracted by the record's time.
+    """
     export = Export(spark, folder)
     activity = export.activity().select("line_id", "campaign_id", "action", "email_timestamp")
     return campaigns.with_campaign_state(activity, export.campaigns())

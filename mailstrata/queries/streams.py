@@ -32,7 +32,11 @@ def _follow_into_view(spark: SparkSession, folder: str, view: View) -> DataFrame
 
 
 def auto_ingest_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Append each landed JSON document to a raw table exactly once, and return that table."""
+    """Append each landed JSON document to a raw table exactly once, and return that table.
+
+    One row per document, or per element of an outer array. Empty and broken files give nothing and do not stop the
+    stream.
+    """
     ingest = DocumentIngest(spark, scratch_folder(spark, "ingest"))
     wait_for([ingest.follow(Export(spark, folder, streaming=True).landing_files())])
     total_items = RESPONSE["total_items"].integer().alias("total_items")
@@ -40,38 +44,60 @@ def auto_ingest_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow raw campaigns and raw activity as two change streams; report what they delivered per day."""
+    """Follow raw campaigns and raw activity as two change streams; report what they delivered per day.
+
+    One row per entity and day of arrival, with its rows, its files and the span of its records' own times.
+    """
     export, feed = Export(spark, folder, streaming=True), ChangeFeed(spark, scratch_folder(spark, "change-feed"))
     wait_for(feed.follow(entity, export.raw(entity)) for entity in MODELLED_ENTITIES)
     return feed.daily()
 
 
 def refresh_campaigns_on_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge arriving campaigns into the fact and its six dimensions; report each table's rows and keys."""
+    """Merge arriving campaigns into the fact and its six dimensions; report each table's rows and keys.
+
+    Rows and keys are always equal, since a merge by content key stores nothing twice.
+    """
     return key_counts(_follow_into_silver(spark, folder, CAMPAIGN_MODEL), CAMPAIGN_MODEL.tables)
 
 
 def refresh_activity_on_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge arriving activity into the activity fact, and return that table."""
+    """Merge arriving activity into the activity fact, and return that table.
+
+    One row per distinct envelope, however far apart its copies arrive.
+    """
     return _follow_into_silver(spark, folder, ACTIVITY_MODEL).read(EMAIL_ACTIVITY)
 
 
 def stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep hourly counts of opens, clicks and bounces per campaign."""
+    """Keep hourly counts of opens, clicks and bounces per campaign.
+
+    One row per campaign and clock hour. An event counts once, however late or often it arrives.
+    """
     return _follow_into_view(spark, folder, views.HOURLY_COUNTS)
 
 
 def stream_audience_daily_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the daily reach of each audience."""
+    """Keep the daily reach of each audience.
+
+    One row per audience and day, with its opens and clicks and their distinct recipients and campaigns. Unknown
+    campaigns fall under a null audience.
+    """
     audiences = materialize(current_campaigns(Export(spark, folder).campaigns(), "list_id"), "audiences")
     return _follow_into_view(spark, folder, views.daily_reach_view(audiences))
 
 
 def stream_click_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep each click matched to the open that led to it, even if the open arrives later."""
+    """Keep each click matched to the open that led to it, even if the open arrives later.
+
+    One row per click, with the latest open of the same email in the 24 hours up to it, or nulls.
+    """
     return _follow_into_view(spark, folder, views.ATTRIBUTED_CLICKS)
 
 
 def stream_recipient_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep each recipient's reading sessions, joining two when a late event falls between them."""
+    """Keep each recipient's reading sessions, joining two when a late event falls between them.
+
+    One row per session: opens and clicks, across campaigns, with no gap of more than 30 minutes.
+    """
     return _follow_into_view(spark, folder, views.SESSIONS)

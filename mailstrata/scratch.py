@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailstrata.sources.tables import hadoop_path
 
-_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+# For each open scope, outermost first, the folders written in it.
+_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -32,28 +33,32 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/mailstrata/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage, and later steps read only the columns they need from a table of known size.
+    With ``keep`` the table outlives the innermost :func:`scratch_scope`, so that it can be returned from it.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.mode("errorifexists").parquet(folder)
-    if (made_here := _scope_folders.get()) is not None:
-        made_here.append(folder)
+    if scopes := _scopes.get()[: -1 if keep else None]:
+        scopes[-1].append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving the block, the tables that :func:`materialize` wrote inside it, and nothing else."""
+    """Remove, on leaving the block, the tables that :func:`materialize` wrote inside it, and nothing else.
+
+    If the block fails they stay, since one of them may be the only copy of a table that was being rewritten.
+    """
     made_here: list[str] = []
-    token = _scope_folders.set(made_here)
+    token = _scopes.set((*_scopes.get(), made_here))
     try:
         yield
     finally:
-        _scope_folders.reset(token)
-        for folder in made_here:
-            filesystem, path = hadoop_path(spark, folder)
-            filesystem.delete(path, True)
+        _scopes.reset(token)
+    for folder in made_here:
+        filesystem, path = hadoop_path(spark, folder)
+        filesystem.delete(path, True)

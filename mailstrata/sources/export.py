@@ -36,8 +36,8 @@ SCHEMAS = {
 class Export:
     """Reads the tables of ``SCHEMAS`` from ``<folder>/<name>.parquet``, as batches or as streams.
 
-    Parsing costs far more than scanning. With ``spread``, JSON text that comes in fewer splits than there
-    are cores is dealt out to all of them first; a large table is never shuffled for this.
+    Parsing costs far more than scanning. With ``spread``, JSON text that would leave half the cores
+    idle is dealt out to all of them first; a large table is never shuffled for this.
     """
 
     spark: SparkSession
@@ -91,4 +91,4 @@ class Export:
         stored = filesystem.getContentSummary(path)
         n_splits = stored.getFileCount() + stored.getLength() // _SMALLEST_SPLIT_BYTES
         n_tasks = min(self.spark.sparkContext.defaultParallelism, stored.getLength() // _WORTH_A_TASK_BYTES)
-        return self.table(name).repartition(n_tasks, unique_column) if n_tasks > n_splits else self.table(name)
+        return self.table(name).repartition(n_tasks, unique_column) if n_tasks >= 2 * n_splits else self.table(name)

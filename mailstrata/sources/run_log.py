@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from mailstrata.sources.files import scanned_file_path
 from mailstrata.sources.landing import ARCHIVED_LOG_ENDING, DATA_FOLDER
-from mailstrata.sources.tables import hadoop_path, no_rows
+from mailstrata.sources.tables import appending, hadoop_path, no_rows
 
 COLUMNS = ("log_time", "log_item", "log_description")
 
@@ -63,7 +63,7 @@ def log_entries(actions: DataFrame, wait_seconds: int = RETRY_WAIT_SECONDS) -> D
 
 def append_to_log(entries: DataFrame, folder: str) -> None:
     """Add rows to the log in ``folder``, starting it if there is none."""
-    entries.select(*COLUMNS).write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).mode("append").csv(folder)
+    appending(entries.select(*COLUMNS).write).options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(folder)
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -43,6 +44,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Set a writer to append, and to commit only its own files.
+
+    Hadoop's committer would otherwise also commit the finished tasks that a killed job left in the same
+    folder, and running that job again would double their rows.
+    """
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files with a declared schema. A table that was never written reads as empty."""
@@ -103,7 +113,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without looking at, or changing, the stored ones."""
-        self._writer(rows).mode("append").parquet(self.path)
+        appending(self._writer(rows)).parquet(self.path)
 
     def clear(self) -> None:
         """Make the table exist with no rows."""

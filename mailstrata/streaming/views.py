@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailstrata.analytics import audiences, timelines
 from mailstrata.functions.clock import clock_time
-from mailstrata.model.activity import sightings
-from mailstrata.operators.monthly_view import MonthlyView, Stale, View, month_number, months_of
+from mailstrata.model.activity import EMAIL, sightings
+from mailstrata.operators.monthly_view import MonthlyView, Stale, View, month_before, month_number, months_of
 from mailstrata.streaming.triggers import for_each_batch
 
 _TIME = "email_timestamp"
@@ -20,15 +20,15 @@ _EVENT = "campaign_id string, email_id string, action string, email_timestamp ti
 
 def keep_current(view: MonthlyView, activity: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start merging a stream of typed activity into a stored view, from where its last run ended."""
-    return for_each_batch(sightings(activity).select(view.input_names), view.merge, f"{view.root}/position", every)
+    needed = sightings(activity).select([name for name in view.input_names if name in activity.columns])
+    return for_each_batch(needed, view.merge, f"{view.root}/position", every)
 
 
 def _stale_clicks(arrived: DataFrame, stored: DataFrame, result: DataFrame) -> Stale:
     """A late open can change clicks in the next month, and a month's first clicks need the opens just before it."""
     reach = F.col(_TIME) + F.lit(timelines.ATTRIBUTION_WINDOW)
     months = months_of(arrived, _TIME, reach)
-    with_previous = months | {month - 89 if month % 100 == 1 else month - 1 for month in months}
-    nearby = stored.where(F.col("month").isin(*with_previous))
+    nearby = stored.where(F.col("month").isin(*months, *map(month_before, months)))
     return Stale(months, nearby.where(F.col("month").isin(*months) | month_number(reach).isin(*months)))
 
 
@@ -51,6 +51,7 @@ HOURLY_COUNTS = View(
     input_time=_TIME,
     result_columns="campaign_id string, hour_start timestamp_ntz, opens bigint, clicks bigint, bounces bigint",
     result_time="hour_start",
+    keys=["campaign_id"],
     compute=timelines.hourly_counts,
 )
 
@@ -62,6 +63,7 @@ ATTRIBUTED_CLICKS = View(
         "open_time timestamp_ntz, seconds_to_click bigint"
     ),
     result_time="click_time",
+    keys=EMAIL,
     compute=timelines.attributed_clicks,
     find_stale=_stale_clicks,
 )
@@ -74,6 +76,7 @@ SESSIONS = View(
         "opens bigint, clicks bigint, n_campaigns bigint"
     ),
     result_time="session_start",
+    keys=["email_id"],
     compute=timelines.sessions,
     find_stale=_stale_sessions,
 )
@@ -85,6 +88,7 @@ EVENTS = View(
         f"{_EVENT}, n_copies bigint, first_arrived timestamp_ntz, last_arrived timestamp_ntz, email_ip string"
     ),
     result_time=_TIME,
+    keys=EMAIL,
     compute=timelines.events_with_copies,
 )
 
@@ -92,9 +96,11 @@ EVENTS = View(
 def daily_reach_view(campaigns: DataFrame) -> View:
     """Daily reach per audience, for ``campaign_id`` and ``list_id`` rows that are known beforehand."""
     return View(
-        input_columns=_EVENT,
+        input_columns=f"{_EVENT}, list_id string",
         input_time=_TIME,
         result_columns="list_id string, event_date date, n_events bigint, n_recipients bigint, n_campaigns bigint",
         result_time="event_date",
-        compute=partial(audiences.daily_reach, campaigns),
+        keys=["list_id"],
+        compute=audiences.daily_reach,
+        enrich=partial(audiences.with_campaign_audience, campaigns),
     )

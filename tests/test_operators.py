@@ -128,11 +128,11 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
 
 def test_path_counts_reach_any_depth(spark):
     early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
-    deep = "[" * 300 + "]" * 300
-    twice = json.dumps({"a.b": 1, "a": {"b": 2.5}})
-    documents = [("g", twice, late), ("g", twice, early), ("g", None, early), ("h", deep, late)]
+    deep = '{"data":' + "[" * 300 + "]" * 300 + "}"
+    twice = json.dumps({"data": {"a.b": 1, "a": {"b": 2.5}}})
+    documents = [("g", twice, late), ("g", twice, early), ("g", '["data"]', early), ("h", deep, late)]
     rows = frame(spark, documents, "g string, text string, at timestamp_ntz")
-    counts = bag(path_counts(rows, "g", F.col("text"), "at"))
+    counts = bag(path_counts(rows, "g", "text", "at", "data"))
     assert counts[("g", "$.a.b", "number", 4, 2, early, late)] == 1
     assert counts[("h", "$" + "[]" * 299, "array", 1, 1, late, late)] == 1
     assert len(counts) == 303

@@ -48,6 +48,17 @@ def test_the_leftovers_of_a_failed_write_are_no_table(spark, tmp_path):
     assert not Table(spark, str(tmp_path), StructType.fromDDL("n int")).exists()
 
 
+def test_an_append_does_not_commit_the_tasks_of_a_killed_job(spark, tmp_path):
+    table, log = Table(spark, str(tmp_path / "table"), StructType.fromDDL("id bigint")), str(tmp_path / "log")
+    finished_task = "_temporary/0/task_202501010000_0001_m_000000"
+    spark.range(5).coalesce(1).write.parquet(f"{table.path}/{finished_task}")
+    put(tmp_path / "log", {f"{finished_task}/part-00000.csv": f"{HEADER}\n,left,over\n"})
+
+    table.append(spark.range(5))
+    run_log.append_to_log(frame(spark, [(None, "a", "b")], LOG_COLUMNS), log)
+    assert table.read().count() == 5 and run_log.read_log(spark, log).count() == 1
+
+
 def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     table = Table(spark, put(tmp_path, {"notes/keep.txt": "mine"}), StructType.fromDDL("n int"))
     with pytest.raises(FileExistsError):
@@ -62,8 +73,9 @@ def test_a_scratch_scope_removes_only_what_it_made(spark):
     outside = folder_of(materialize(spark.range(3), "kept"))
     with scratch_scope(spark):
         inside = run_each(spark, lambda n: folder_of(materialize(spark.range(n), "dropped")), [1, 2])
+        result = folder_of(materialize(spark.range(3), "result", keep=True))
         assert all(folder.exists() for folder in inside)
-    assert outside.exists() and not any(folder.exists() for folder in inside)
+    assert outside.exists() and result.exists() and not any(folder.exists() for folder in inside)
 
 
 def test_a_cluster_gets_scratch_space_only_from_its_own_setting():

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -112,9 +114,9 @@ def test_landed_files_are_ingested_once_across_restarts(spark, tmp_path):
 
 def test_a_late_event_joins_two_sessions_across_a_month_end_and_old_months_stay_put(spark, tmp_path):
     def merge(*times: datetime) -> None:
-        sessions.merge(frame(spark, [("c", "e", "open", time, None) for time in times], EVENT_COLUMNS))
+        sessions.merge(frame(spark, [("c", "e", "open", time, None) for time in times], EVENT_COLUMNS), next(batches))
 
-    sessions = MonthlyView(spark, str(tmp_path), views.SESSIONS)
+    sessions, batches = MonthlyView(spark, str(tmp_path), views.SESSIONS), count()
     long_ago, midnight, gap = datetime(2024, 6, 1), datetime(2025, 1, 1), timedelta(minutes=30)
     merge(long_ago, midnight - gap, midnight + gap)
     settled = set((tmp_path / "result/month=202406").iterdir())
@@ -127,6 +129,22 @@ def test_a_late_event_joins_two_sessions_across_a_month_end_and_old_months_stay_
     assert set((tmp_path / "result/month=202406").iterdir()) == settled
 
 
+def test_a_small_batch_recomputes_only_its_own_keys_but_a_repeat_recomputes_the_month(spark, tmp_path):
+    computed_for = []
+
+    def watched_sessions(activity):
+        computed_for.append({row.email_id for row in activity.collect()})
+        return views.SESSIONS.compute(activity)
+
+    noon, later = datetime(2025, 1, 1, 12), datetime(2025, 1, 1, 12, 10)
+    sessions = MonthlyView(spark, str(tmp_path), replace(views.SESSIONS, compute=watched_sessions))
+    sessions.merge(frame(spark, [("c", "a", "open", noon, None), ("c", "b", "open", noon, None)], EVENT_COLUMNS), 0)
+    for _ in range(2):
+        sessions.merge(frame(spark, [("d", "b", "click", later, "u")], EVENT_COLUMNS), 1)
+        assert bag(sessions.read()) == bag([("a", noon, noon, 1, 0, 1), ("b", noon, later, 1, 1, 2)])
+    assert computed_for == [{"a", "b"}, {"b"}, {"a", "b"}]
+
+
 def test_a_session_of_several_months_is_extended_from_its_start(spark, tmp_path, many_partitions):
     start, gap = datetime(2025, 1, 31), timedelta(minutes=30)
     opens = [("c", "robot", "open", start + step * gap, None) for step in range(48 * 32)]
