@@ -174,6 +174,7 @@ EMAIL_ACTIVITY = TableSpec(
         _EMAIL_TIMESTAMP,
         Field("email_url", Kind.STRING, "url"),
     ),
+    monthly_by=_EMAIL_TIMESTAMP.name,
 )
 
 CAMPAIGN_MODEL = Model("campaigns", CAMPAIGN, _CREATE_TIME)

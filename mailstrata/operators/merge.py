@@ -17,15 +17,13 @@ def missing_rows(incoming: DataFrame, n_incoming: int, stored: DataFrame, key: s
     """One copy of each of the ``n_incoming`` rows whose 64-bit ``key`` is not in ``stored``.
 
     A small batch sends its keys to the stored table, which is then scanned but not shuffled. For a large one,
-    both sides shed their copies before a single shuffle, from which stored rows older than the batch are kept.
+    both sides shed their copies before a single shuffle.
 
     Rows with a ``time`` column must match on that too. Among billions of records some keys will collide,
     and this keeps a different record from being mistaken for one already stored.
     """
     if n_incoming <= MAX_BROADCAST_KEYS:
         stored = stored.join(F.broadcast(incoming.select(key)), key, "left_semi")
-    elif time:
-        stored = stored.where(F.col(time).isNull() | (F.col(time) >= incoming.agg(F.min(time)).scalar()))
 
     columns, identity = incoming.columns, [key]
     if time:

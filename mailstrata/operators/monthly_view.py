@@ -11,32 +11,16 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailstrata.operators.merge import MAX_BROADCAST_KEYS
+from mailstrata.operators.months import month_number, months_of
 from mailstrata.scratch import scratch_scope
 from mailstrata.sources.tables import Table
 
 
-def month_number(time: Column | str) -> Column:
-    """The partition of a time, like 202503."""
-    return F.year(time) * 100 + F.month(time)
-
-
-def month_before(month: int) -> int:
-    """The partition before ``month``."""
-    year, month_of_year = divmod(month, 100)
-    return month - 1 if month_of_year > 1 else (year - 1) * 100 + 12
-
-
-def months_of(rows: DataFrame, *times: Column | str) -> set[int]:
-    """The months in which any of ``times`` falls for any row. The calendar bounds their number."""
-    months = rows.select(F.explode(F.array(*map(month_number, times))).alias("month")).distinct()
-    return {row.month for row in months.collect()}
-
-
 @dataclass(frozen=True)
 class Stale:
     """The result ``months`` to recompute, and the stored input ``rows`` that suffice to do so."""

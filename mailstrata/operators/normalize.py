@@ -68,11 +68,15 @@ class Link:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table made from one JSON object: its content key, then its fields and links in column order."""
+    """A table made from one JSON object: its content key, then its fields and links in column order.
+
+    A table that grows without end names the time column by whose month it is to be stored in ``monthly_by``.
+    """
 
     name: str
     key: str
     columns: tuple[Field | Link, ...]
+    monthly_by: str | None = None
 
     @property
     def fields(self) -> list[Field]:

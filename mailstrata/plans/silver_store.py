@@ -13,6 +13,7 @@ from mailstrata.functions.clock import month_of
 from mailstrata.model.records import dated_after
 from mailstrata.model.silver import Model
 from mailstrata.operators.merge import missing_rows
+from mailstrata.operators.months import month_number, months_of
 from mailstrata.operators.normalize import TableSpec
 from mailstrata.scratch import materialize, scratch_scope
 from mailstrata.session import run_each
@@ -38,11 +39,18 @@ class SilverStore:
         self.root = root
 
     def table(self, spec: TableSpec) -> Table:
+        """Where a table is stored. One that is stored by month has the partition column ``month``."""
+        if spec.monthly_by:
+            return Table(self.spark, f"{self.root}/{spec.name}", spec.schema.add("month", "integer"), ("month",))
         return Table(self.spark, f"{self.root}/{spec.name}", spec.schema)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A snapshot of one table."""
-        return self.table(spec).read()
+        return self.table(spec).read().select(spec.schema.names)
+
+    def added_since(self, spec: TableSpec, snapshot: DataFrame) -> DataFrame:
+        """The rows that refreshes have appended to a table since ``snapshot`` was read."""
+        return self.table(spec).added_since(snapshot).select(spec.schema.names)
 
     def row_counts(self, specs: Iterable[TableSpec]) -> dict[str, int]:
         """The number of rows that each of these tables holds now, by table name."""
@@ -50,11 +58,25 @@ class SilverStore:
 
     def mark(self, model: Model) -> datetime | None:
         """The high-water mark: the greatest record time in the stored fact."""
-        return self.read(model.fact).agg(F.max(model.time.name)).first()[0]
+        fact = self.table(model.fact)
+        if model.fact.monthly_by == model.time.name:
+            fact = fact.partition(max(fact.partition_values(), key=int, default=0))
+        return fact.read().agg(F.max(model.time.name)).first()[0]
+
+    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of one table, which exists afterwards even if there are none."""
+        table = self.table(spec)
+        table.replace(_as_stored(spec, rows))
+        if spec.monthly_by and not table.exists():
+            table.partition(0).clear()
+
+    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Add ``rows`` to one table."""
+        self.table(spec).append(_as_stored(spec, rows))
 
     def build_table(self, model: Model, spec: TableSpec, raw: DataFrame) -> DataFrame:
         """Replace one table from ``raw`` and return it as stored."""
-        self.table(spec).replace(model.rows(spec, raw))
+        self.replace(spec, model.rows(spec, raw))
         return self.read(spec)
 
     def build(self, model: Model, raw: DataFrame) -> None:
@@ -64,7 +86,7 @@ class SilverStore:
             return
         with scratch_scope(self.spark):
             batch = _normalize(model, raw)
-            self._write_in_order(model, lambda spec: self.table(spec).replace(_rows(model, spec, batch)))
+            self._write_in_order(model, lambda spec: self.replace(spec, _rows(model, spec, batch)))
 
     def refresh(self, model: Model, raw: DataFrame, mode: RefreshMode) -> None:
         """Add the new records of ``raw`` by :meth:`append_above_mark` or by :meth:`merge`."""
@@ -85,12 +107,13 @@ class SilverStore:
             keys = batch.select([F.col(spec.name)[spec.key].alias(spec.key) for spec in model.tables])
             stored_keys = replace_table(keys, f"{self.root}/new_{model.fact.name}_keys")
             if not batch.isEmpty():
-                self._write_in_order(model, lambda spec: self.table(spec).append(_rows(model, spec, batch)))
+                self._write_in_order(model, lambda spec: self.append(spec, _rows(model, spec, batch)))
         return stored_keys
 
     def merge(self, model: Model, raw: DataFrame, before_write: Callable[[TableSpec], None] | None = None) -> None:
         """Add to every table the rows it lacks, whatever their time. Repeating a merge adds nothing.
 
+        Of the stored rows only the keys are read, and in a table stored by month only those of the batch's months.
         ``before_write`` is told of each table in turn, to report progress or to stop the merge by raising.
         """
 
@@ -98,8 +121,10 @@ class SilverStore:
             if before_write:
                 before_write(spec)
             time = model.time.name if model.time and spec == model.fact else None
-            incoming = batch.select(f"{spec.name}.*")
-            self.table(spec).append(missing_rows(incoming, n_rows, self.read(spec), spec.key, time))
+            incoming, stored = batch.select(f"{spec.name}.*"), self.table(spec).read()
+            if spec.monthly_by:
+                stored = stored.where(F.col("month").isin(*months_of(incoming, spec.monthly_by)))
+            self.append(spec, missing_rows(incoming, n_rows, stored, spec.key, time))
 
         with scratch_scope(self.spark):
             batch = _normalize(model, raw)
@@ -126,7 +151,7 @@ class SilverStore:
         )
         marked = rows.join(F.broadcast(marks), "arrival_month")
         is_appended = F.col("is_build") | (time > F.col("mark"))
-        self.table(model.fact).replace(marked.where(is_appended))
+        self.replace(model.fact, marked.where(is_appended))
         return marked.groupBy("arrival_month").agg(
             F.count("*").alias("n_arrived"),
             F.count_if(is_appended).alias("n_appended"),
@@ -147,3 +172,8 @@ def _normalize(model: Model, raw: DataFrame) -> DataFrame:
 def _rows(model: Model, spec: TableSpec, batch: DataFrame) -> DataFrame:
     rows = batch.select(f"{spec.name}.*")
     return rows if spec == model.fact else rows.distinct()
+
+
+def _as_stored(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Records arrive roughly in order of time, so a task holds few months and no shuffle is needed to file them."""
+    return rows.withColumn("month", month_number(spec.monthly_by)) if spec.monthly_by else rows

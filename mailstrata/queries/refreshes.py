@@ -105,7 +105,7 @@ def refresh_activity_by_key(spark: SparkSession, folder: str) -> DataFrame:
     silver, raw = _initial_silver(spark, folder, ACTIVITY_MODEL)
     before = silver.read(EMAIL_ACTIVITY)
     silver.merge(ACTIVITY_MODEL, raw)
-    return silver.table(EMAIL_ACTIVITY).added_since(before)
+    return silver.added_since(EMAIL_ACTIVITY, before)
 
 
 def refresh_campaigns_after_stop(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +130,7 @@ def refresh_campaigns_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         *("campaign_id", "create_time", "campaign_status"),
         *("delivery_enabled", "list_name", "opens", "total_orders", "title", "html_clicks"),
     )
-    return flat_campaigns(reopened, columns, reopened.table(CAMPAIGN).added_since(before))
+    return flat_campaigns(reopened, columns, reopened.added_since(CAMPAIGN, before))
 
 
 def high_water_monthly_refreshes(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,6 +125,11 @@ class Table:
         schema = StructType([field for field in self.schema if field.name != column])
         return Table(self.spark, f"{self.path}/{column}={value}", schema, tuple(others))
 
+    def partition_values(self) -> list[str]:
+        """The stored values of the first partition column."""
+        filesystem, pattern = hadoop_path(self.spark, self.partition("*").path)
+        return [entry.getPath().getName().partition("=")[2] for entry in filesystem.globStatus(pattern)]
+
     def _first_entry(self) -> str | None:
         filesystem, path = hadoop_path(self.spark, self.path)
         if not filesystem.exists(path):

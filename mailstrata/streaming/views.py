@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from mailstrata.analytics import audiences, timelines
 from mailstrata.functions.clock import clock_time
 from mailstrata.model.activity import EMAIL, sightings
-from mailstrata.operators.monthly_view import MonthlyView, Stale, View, month_before, month_number, months_of
+from mailstrata.operators.monthly_view import MonthlyView, Stale, View
+from mailstrata.operators.months import month_before, month_number, months_of
 from mailstrata.streaming.triggers import for_each_batch
 
 _TIME = "email_timestamp"

@@ -123,12 +123,29 @@ def test_a_stopped_merge_breaks_no_link_and_a_rerun_completes_it(spark, silver,
     assert stored(silver) == full_build
 
 
+def test_activity_refreshes_do_not_open_the_months_that_cannot_matter(spark, tmp_path):
+    def activity(*times: str | None):
+        return raw(spark, "email_activity", [envelope({"timestamp": time}) for time in times])
+
+    store = SilverStore(spark, str(tmp_path))
+    store.build(ACTIVITY_MODEL, activity("2024-01-01", "2025-01-01", None))
+    # The old month's file is corrupted on purpose, so that reading it would fail.
+    (old_file,) = (tmp_path / "email_activity/month=202401").glob("*.parquet")
+    intact = old_file.read_bytes()
+    old_file.write_bytes(bytes(len(intact)))
+
+    store.merge(ACTIVITY_MODEL, activity("2025-01-01", "2024-12-31", None))
+    store.append_above_mark(ACTIVITY_MODEL, activity("2024-06-01", "2025-02-01"))
+    old_file.write_bytes(intact)
+    assert store.read(EMAIL_ACTIVITY).count() == 5 and store.mark(ACTIVITY_MODEL) == datetime(2025, 2, 1)
+
+
 def test_a_merge_keeps_a_record_whose_key_collides_with_another(spark, tmp_path):
     store = SilverStore(spark, str(tmp_path))
     record = raw(spark, "email_activity", [envelope({"timestamp": "2025-01-01"})])
     other_time = F.lit("2025-02-02").cast("timestamp_ntz")
     same_key = ACTIVITY_MODEL.rows(EMAIL_ACTIVITY, record).withColumn("email_timestamp", other_time)
-    store.table(EMAIL_ACTIVITY).replace(same_key)
+    store.replace(EMAIL_ACTIVITY, same_key)
     store.merge(ACTIVITY_MODEL, record)
     assert store.read(EMAIL_ACTIVITY).count() == 2
 
