@@ -15,42 +15,53 @@ from mailstrata.sources.tables import one_row, union_all
 
 def key_counts(silver: SilverStore, specs: Sequence[TableSpec]) -> DataFrame:
     """Per table, ``n_rows`` and ``n_keys``, its distinct content keys."""
+
+    def keys(spec: TableSpec) -> DataFrame:
+        return silver.read(spec).select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("key"))
+
     every_table = one_row(silver.spark).select(F.explode(F.lit([spec.name for spec in specs])).alias("table_name"))
-    keys = [silver.read(s).select(F.lit(s.name).alias("table_name"), F.col(s.key).alias("key")) for s in specs]
-    by_table = union_all([*keys, every_table]).groupBy("table_name")
+    by_table = union_all([*map(keys, specs), every_table]).groupBy("table_name")
     return by_table.agg(F.count("key").alias("n_rows"), F.count_distinct("key").alias("n_keys"))
 
 
 def integrity_report(silver: SilverStore, specs: Sequence[TableSpec]) -> DataFrame:
-    """:func:`key_counts` with ``n_unresolved``: the rows with a link that does not match exactly one row."""
-    parents = [spec for spec in specs if spec.links]
-    if not parents:
-        return key_counts(silver, specs).withColumn("n_unresolved", F.lit(0).cast("bigint"))
-    return key_counts(silver, specs).join(_unresolved(silver, parents), "table_name", "left").fillna(0, "n_unresolved")
+    """:func:`key_counts` with ``n_unresolved``: the rows with a link that does not match exactly one row.
+
+    Bad keys are found by aggregation alone. Only if there are any are they joined back to the rows using them.
+    """
+    counts, parents = key_counts(silver, specs), [spec for spec in specs if spec.links]
+    if parents:
+        uses = union_all(_uses(silver, spec) for spec in parents)
+        bad_keys = _bad_keys(silver, uses, [link.dimension for spec in parents for link in spec.links])
+        if not bad_keys.isEmpty():
+            return counts.join(_rows_using(bad_keys, uses), "table_name", "left").fillna(0, "n_unresolved")
+    return counts.withColumn("n_unresolved", F.lit(0).cast("bigint"))
+
 
+def _address(dimension: TableSpec) -> list[Column]:
+    return [F.lit(dimension.name).alias("dimension"), F.col(dimension.key).alias("key")]
 
-def _unresolved(silver: SilverStore, parents: Sequence[TableSpec]) -> DataFrame:
-    """Find the bad keys by aggregation alone; in a sound store there are none, and the join back is skipped."""
 
-    def address(dimension: TableSpec) -> list[Column]:
-        return [F.lit(dimension.name).alias("dimension"), F.col(dimension.key).alias("key")]
+def _uses(silver: SilverStore, spec: TableSpec) -> DataFrame:
+    """One row per link of each of a table's rows."""
+    targets = F.inline(F.array(*(F.struct(_address(link.dimension)) for link in spec.links)))
+    return silver.read(spec).select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_key"), targets)
 
-    def uses(spec: TableSpec) -> DataFrame:
-        targets = F.inline(F.array(*(F.struct(address(link.dimension)) for link in spec.links)))
-        return silver.read(spec).select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_key"), targets)
 
-    used = union_all(map(uses, parents))
-    offered = [silver.read(link.dimension).select(address(link.dimension)) for spec in parents for link in spec.links]
+def _bad_keys(silver: SilverStore, uses: DataFrame, dimensions: Sequence[TableSpec]) -> DataFrame:
     is_use = F.col("table_name").isNotNull()
-    bad_keys = (
-        union_all([used, *offered])
+    return (
+        union_all([uses, *(silver.read(spec).select(_address(spec)) for spec in dimensions)])
         .groupBy("dimension", "key")
         .agg((F.bool_or(is_use) & (F.count_if(~is_use) != 1)).alias("is_bad"))
         .where("is_bad")
     )
-    # Copies of a row share its key, and a row with several bad links counts once.
+
+
+def _rows_using(bad_keys: DataFrame, uses: DataFrame) -> DataFrame:
+    """Copies of a row share its key and all count, but a row with several bad links counts once."""
     return (
-        lookup(used, bad_keys, ["dimension", "key"], spread_by=["row_key"])
+        lookup(uses, bad_keys, ["dimension", "key"], spread_by=["row_key"])
         .groupBy("table_name", "row_key", "dimension")
         .count()
         .groupBy("table_name", "row_key")

@@ -52,6 +52,8 @@ class Model:
         return rows if table == self.fact else rows.distinct()
 
 
+# The silver tables: their columns in stored order, with the JSON field that each is read from.
+
 DELIVERY_STATUS = TableSpec(
     "campaign_delivery_status",
     "delivery_status_id",

@@ -83,8 +83,11 @@ class RawStore:
 
         Files that a bulk load has already stored are passed over.
         """
+        stored_loads = {int(number) for entity in ENTITIES for number in self.table(entity).partition_values()}
+        if any(stored > load for stored in stored_loads):
+            raise RuntimeError(f"Load {load} is older than a stored one. Was the stream's position lost? Rebuild raw.")
         lines = number_lines(unnumbered_lines, self._next_line_id(load))
-        if any(self.table(entity).partition(_BULK_LOAD).exists() for entity in ENTITIES):
+        if _BULK_LOAD in stored_loads:
             bulk_loaded = self._all.read().where(F.col("load") == _BULK_LOAD).select("file_path", "load").distinct()
             lines = lookup(lines, bulk_loaded, ["file_path"], ["line_id"], "left").where(F.col("load").isNull())
         self._all.replace_partitions(_route(lines, load))

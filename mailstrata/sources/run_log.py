@@ -44,6 +44,7 @@ def log_entries(actions: DataFrame, wait_seconds: int = RETRY_WAIT_SECONDS) -> D
     ``actions`` has ``action_time``, ``action_code``, ``target_path``, ``error_text`` and ``waited_seconds``.
     """
     waited = F.format_string(f"(%ds out of {wait_seconds}s)", F.coalesce("waited_seconds", F.lit(0)))
+    # The log item and description of each action code.
     wording = {
         **{code: (F.col("target_path"), F.lit(text)) for code, text in FILE_ACTIONS.items()},
         "get": (F.lit("API call"), F.lit("API get")),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from mailstrata.cli import main
+from mailstrata.queries.catalog import JOBS
 from mailstrata.streaming.changes import DocumentIngest
 from tests.support import contents, envelope, put
 
@@ -46,3 +49,8 @@ def test_a_strict_rebuild_reports_the_failed_entity(tmp_path, run):
 def test_a_job_writes_its_result(spark, exports, tmp_path, run):
     run("job", "run_log_daily_health", "--export", exports["odd"], paths=("output",))
     assert spark.read.parquet(str(tmp_path / "output")).count() == 5
+
+
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/jobs.md").read_text("utf-8")
+    assert [name for name, job in JOBS.items() if f"| `{name}` | {job.__doc__.splitlines()[0]} |" not in listing] == []

@@ -8,13 +8,14 @@ from decimal import Decimal
 import pytest
 
 from mailstrata.model.envelope import ENVELOPE
-from mailstrata.model.records import dated_after
-from mailstrata.model.silver import EMAIL_ACTIVITY
+from mailstrata.model.records import MODELLED_ENTITIES, dated_after
+from mailstrata.model.silver import EMAIL_ACTIVITY, MODELS
 from mailstrata.plans.file_loads import load_documents, load_parquet
 from mailstrata.plans.raw_store import QUARANTINE, RawStore
 from mailstrata.plans.silver_store import RefreshMode
 from mailstrata.plans.warehouse import Warehouse
 from mailstrata.queries.loading import preview_raw_tables
+from mailstrata.sources.export import Export
 from mailstrata.sources.files import read_files
 from mailstrata.sources.stage import read_stage
 from mailstrata.streaming.triggers import wait_for
@@ -71,6 +72,15 @@ def test_later_runs_load_each_file_once_and_refresh(spark, tmp_path, mode, expec
     assert [time.day for _, time in by_line] == [10, 10, 5, 20] and len(dict(by_line)) == 4
 
 
+@pytest.mark.parametrize("export", ["sample", "odd"])
+def test_stored_raw_records_give_the_same_silver_rows_as_their_lines(spark, exports, tmp_path, export):
+    source, store = Export(spark, exports[export]), RawStore(spark, str(tmp_path))
+    store.replace(source.lines(*MODELLED_ENTITIES))
+    for model in MODELS:
+        columns = [column for table in model.tables for column in model.columns(table)]
+        assert bag(store.records(model.entity).select(columns)) == bag(source.raw(model.entity).select(columns))
+
+
 def test_a_run_after_a_bulk_load_adds_only_the_newer_files(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     stage = put(tmp_path / "stage", {"email_activity/a.jsonl": activity_file("01-10")})
@@ -87,6 +97,8 @@ def test_a_load_that_comes_again_after_a_stop_replaces_itself(spark, tmp_path):
         store.put_load(read_stage(spark, stage).drop("line_id"), load)
     assert store.row_counts()["email_activity"] == 4
     assert store.records("email_activity").select("line_id").distinct().count() == 4
+    with pytest.raises(RuntimeError, match="position lost"):
+        store.put_load(read_stage(spark, stage).drop("line_id"), 0)
 
 
 def test_raw_files_below_a_mark_are_not_read(spark, tmp_path):
