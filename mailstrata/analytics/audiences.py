@@ -67,10 +67,10 @@ def top_links(campaigns: DataFrame, activity: DataFrame, n: int = 10) -> DataFra
     return best.select("list_id", "link_rank", "link", "n_clickers", "n_clicks")
 
 
-def with_campaign_audience(campaigns: DataFrame, activity: DataFrame) -> DataFrame:
-    """The activity with its campaign's ``list_id`` in place of its own, or null if the campaign is unknown."""
+def engagements_by_audience(campaigns: DataFrame, activity: DataFrame) -> DataFrame:
+    """Each open and click with its campaign's ``list_id``, which is null if the campaign is unknown."""
     audiences = campaigns.select("campaign_id", "list_id")
-    return lookup(activity.drop("list_id"), audiences, ["campaign_id"], spread_by=EVENT, how="left")
+    return lookup(events(activity, *ENGAGEMENTS), audiences, ["campaign_id"], spread_by=EVENT, how="left")
 
 
 def daily_reach(activity: DataFrame) -> DataFrame:

@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from mailstrata.model.silver import CAMPAIGN, CAMPAIGN_MODEL, DELIVERY_STATUS, TRACKING
+from mailstrata.operators.joins import lookup
 from mailstrata.plans.silver_store import SilverStore
 
+_MAX_SALTS = 16
+
 # Dimension columns whose own names would be ambiguous in a flat table.
 _FLAT_NAMES = {
     DELIVERY_STATUS: {"status": "delivery_state", "enabled": "delivery_enabled", "emails_sent": "emails_delivered"},
@@ -30,10 +33,13 @@ def flat_campaigns(
 ) -> DataFrame:
     """One row per row of ``fact``, by default the whole stored one, provided no dimension holds a key twice.
 
-    Some keys cover most of the fact, such as that of a missing report. Every join here has shuffles of its
-    own, so Spark broadcasts a dimension whose files are small and splits the skewed keys of any other.
+    Some keys cover most of the fact, such as that of a missing report, and any dimension may be too large to
+    broadcast. Each join is salted as far as it can be without the dimension's copies outnumbering the fact.
     """
     rows = silver.read(CAMPAIGN) if fact is None else fact
+    n_rows, sizes = rows.count(), silver.row_counts(CAMPAIGN_MODEL.dimensions)
     for spec in CAMPAIGN_MODEL.dimensions:
-        rows = rows.join(silver.read(spec).withColumnsRenamed(_FLAT_NAMES.get(spec, {})), spec.key)
+        dimension = silver.read(spec).withColumnsRenamed(_FLAT_NAMES.get(spec, {}))
+        salts = max(1, min(_MAX_SALTS, n_rows // max(sizes[spec.name], 1)))
+        rows = lookup(rows, dimension, [spec.key], spread_by=[CAMPAIGN.key], salts=salts)
     return rows.select(*columns)

@@ -61,9 +61,7 @@ def _bad_keys(silver: SilverStore, uses: DataFrame, dimensions: Sequence[TableSp
 def _rows_using(bad_keys: DataFrame, uses: DataFrame) -> DataFrame:
     """Copies of a row share its key and all count, but a row with several bad links counts once."""
     return (
-        lookup(uses, bad_keys, ["dimension", "key"], spread_by=["row_key"])
-        .groupBy("table_name", "row_key", "dimension")
-        .count()
+        lookup(uses.groupBy(uses.columns).count(), bad_keys, ["dimension", "key"], spread_by=["row_key"])
         .groupBy("table_name", "row_key")
         .agg(F.max("count").alias("copies"))
         .groupBy("table_name")

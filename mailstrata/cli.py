@@ -28,6 +28,8 @@ from mailstrata.sources.stage import read_stage
 from mailstrata.streaming.changes import DocumentIngest
 from mailstrata.streaming.triggers import wait_for
 
+_Handler = Callable[[SparkSession, argparse.Namespace], None]
+
 _ROWS_SHOWN = 20
 
 
@@ -112,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mailstrata", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, handler: Callable[[SparkSession, argparse.Namespace], None], *paths: str):
+    def command(name: str, handler: _Handler, *paths: str) -> argparse.ArgumentParser:
         summary = inspect.getdoc(handler)
         options = commands.add_parser(
             name, help=summary, description=summary, formatter_class=argparse.RawDescriptionHelpFormatter

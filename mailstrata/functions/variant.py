@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 from mailstrata.functions.values import with_fixed_columns
 
 _PLAIN_NAME = re.compile(r"\w+", re.ASCII)
+
+# A decimal numeral. Spark's casts would also take "NaN" and "1d", and stall on an exponent of many digits.
 _NUMBER = r"^\s*+([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d{1,3})?+)\s*+$"
+
+# Values that are written back unchanged: ASCII text without escapes, literals, whole numbers, the empty array.
 _CANONICAL_LEAF = r'(?:"[ !#-\[\]-~]*+"|true|false|null|0|[1-9]\d{0,17}+|\[\])'
+
+# An ISO-8601 date with an optional time, as group 1, and then an optional offset.
 _ISO_CLOCK_TIME = (
     r"^\s*+((?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?+)?+)?+)(?:Z|[+-]\d\d(?::?\d\d)?+)?+\s*+$"
 )

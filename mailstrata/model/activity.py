@@ -63,7 +63,7 @@ def open_delays(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
 
     The result keeps every column of ``campaigns``, which has one row per ``campaign_id``.
     """
-    opens = sightings(activity, "open").select(*EMAIL, "email_timestamp")
+    opens = sightings(activity, "open").select(*EMAIL, "email_timestamp").distinct()
     return (
         lookup(opens, campaigns, ["campaign_id"], spread_by=["email_id", "email_timestamp"])
         .where(F.col("email_timestamp") >= F.col("send_time"))

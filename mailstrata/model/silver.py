@@ -35,6 +35,7 @@ class Model:
 
     @property
     def tables(self) -> list[TableSpec]:
+        """The fact, then its dimensions, each after the table that links to it."""
         return [table for table, _ in self.fact.walk()]
 
     @property

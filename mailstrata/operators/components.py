@@ -44,6 +44,9 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    """``rows`` with the vertices in ``column`` replaced by their component, where ``mapping`` has one."""
+    """``rows`` with the vertices in ``column`` replaced by their component, where ``mapping`` has one.
+
+    The two sides are of like size, so salting would not pay; adaptive execution splits a hub's partition.
+    """
     names = mapping.select(F.col("vertex").alias(column), F.col("component").alias("_name"))
     return rows.join(names, column, "left").withColumn(column, F.coalesce("_name", column)).select(rows.columns)

@@ -25,6 +25,7 @@ def lookup(
     condition under which adaptive execution splits a partition that is still too large. If ``table`` is not
     much smaller than ``rows``, pass one salt and leave all the splitting to that.
 
+    Exact copies of a row share a salt, so remove or count them first unless ``spread_by`` is unique.
     Nothing is hinted: Spark broadcasts ``table`` only while its size allows.
     """
     if how not in ("inner", "left"):

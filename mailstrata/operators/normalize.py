@@ -6,7 +6,7 @@ and no shuffle, and the keys are the same in every run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import Enum
 
@@ -26,7 +26,7 @@ class Kind(Enum):
     BOOLEAN = (T.BooleanType(), Json.boolean)
     TIMESTAMP = (T.TimestampNTZType(), Json.timestamp)
 
-    def __init__(self, data_type: T.DataType, read) -> None:
+    def __init__(self, data_type: T.DataType, read: Callable[[Json], Column]) -> None:
         self.data_type = data_type
         self.read = read
 

@@ -18,7 +18,8 @@ from mailstrata.sources.tables import Table
 class LatestTable:
     """Rows partitioned by a hash of the non-null ``key``, so that an upsert rewrites only the buckets it changes.
 
-    ``n_buckets`` must stay the same for the life of the table. A large bucket is written by many tasks.
+    A batch with many more keys than buckets changes them all. ``n_buckets`` must stay the same for the life
+    of the table, and a large bucket is written by many tasks.
     """
 
     spark: SparkSession

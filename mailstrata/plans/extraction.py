@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailstrata.functions.clock import clock_time, utc_now
 from mailstrata.functions.variant import Json
 from mailstrata.model.campaigns import current_campaigns
 from mailstrata.model.envelope import PAYLOAD
@@ -19,7 +18,7 @@ from mailstrata.plans.windows import MONTHS_BACK, in_windows, windows_as_of
 from mailstrata.scratch import materialize, scratch_scope
 from mailstrata.sources import landing
 from mailstrata.sources.files import list_files
-from mailstrata.sources.run_log import append_to_log, log_entries
+from mailstrata.sources.run_log import log_actions, logging_failure
 from mailstrata.sources.tables import union_all
 
 _USABLE_IN_FILE_NAME = r"\A[^/:\p{Cntrl}]*\z"
@@ -39,13 +38,13 @@ def extract_months(
     """Land, log and publish the documents of the months that lie ``months_back`` before ``as_of``.
 
     A missing or empty document is created. Any other is replaced if ``overwrite`` is set and skipped if not,
-    which is how a stopped run is resumed. Documents of other windows are not touched.
+    which is how a stopped run is resumed. Documents of other windows are not touched. A failure is logged and raised.
 
     Returns a row per ``document`` with its ``window_id``, ``campaign_id``, ``n_records`` written, ``action`` and
     ``file_path``. That is the document's own name unless the campaign's id is unfit for a file name.
     """
-    spark = raw_campaigns.sparkSession
-    with scratch_scope(spark):
+    spark, log = raw_campaigns.sparkSession, f"{landing_root}/{landing.RUN_LOG_FOLDER}"
+    with logging_failure(spark, log), scratch_scope(spark):
         listing = list_files(spark, landing_root, [landing.CAMPAIGN_FOLDER, landing.EMAIL_FOLDER])
         existing = listing.where(F.col("n_bytes") > 0)
         needed = _needed_documents(raw_campaigns, as_of, months_back)
@@ -56,7 +55,7 @@ def extract_months(
         due = manifest.where(_is_due())
         if not due.isEmpty():
             write_documents(due, records, existing, landing_root)
-            append_to_log(log_entries(_as_actions(due)).hint("rebalance"), f"{landing_root}/{landing.RUN_LOG_FOLDER}")
+            log_actions(due, log, action_code=F.col("action"), target_path=F.col("file_path"))
         publish_folder(spark, landing_root, store)
     return manifest.select("document", "window_id", "campaign_id", "n_records", "action", "file_path")
 
@@ -118,13 +117,3 @@ def _records_to_write(documents: DataFrame, raw_activity: DataFrame) -> DataFram
         spread_by=["record_no"],
     )
     return campaigns.unionByName(activity.select("file_path", "record_no", F.to_json(entry).alias("record")))
-
-
-def _as_actions(written: DataFrame) -> DataFrame:
-    return written.select(
-        clock_time(utc_now()).alias("action_time"),
-        F.col("action").alias("action_code"),
-        F.col("file_path").alias("target_path"),
-        F.lit(None).cast("string").alias("error_text"),
-        F.lit(None).cast("bigint").alias("waited_seconds"),
-    )

@@ -34,11 +34,13 @@ class Warehouse:
         self.load(stage).awaitTermination()
 
         def update(model: Model) -> None:
-            records = self.raw.records(model.entity)
-            if self.silver.table(model.fact).exists():
-                self.silver.refresh(model, records, mode)
+            if not self.silver.table(model.fact).exists():
+                self.silver.build(model, self.raw.records(model.entity))
+            elif mode is RefreshMode.HIGH_WATER:
+                self.silver.append_above_mark(model, self.raw.records(model.entity))
             else:
-                self.silver.build(model, records)
+                # A merge has no mark to skip old raw files by, so it takes the new ones from the change stream.
+                self._follow(model, mode).awaitTermination()
 
         run_each(self.spark, update, MODELS)
 
@@ -56,12 +58,7 @@ class Warehouse:
 
     def follow(self, mode: RefreshMode = RefreshMode.BY_KEY, every: str | None = None) -> list[StreamingQuery]:
         """Start one refresh per model that reads only the rows added to its raw table since it last ran."""
-        return [
-            refresh_on_change(
-                self.raw.changes(model.entity), self.silver, model, f"{self.root}/positions/{model.entity}", mode, every
-            )
-            for model in MODELS
-        ]
+        return [self._follow(model, mode, every) for model in MODELS]
 
     def row_counts(self) -> dict[str, int]:
         """The number of rows now in each raw and each silver table, by table name."""
@@ -78,3 +75,7 @@ class Warehouse:
             for model in MODELS
         )
         return {fact.entity: fact for fact in status.collect()}
+
+    def _follow(self, model: Model, mode: RefreshMode, every: str | None = None) -> StreamingQuery:
+        position = f"{self.root}/positions/{model.entity}"
+        return refresh_on_change(self.raw.changes(model.entity), self.silver, model, position, mode, every)

@@ -5,13 +5,17 @@ The live log is a folder to which every run adds files of its own, so appending
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from mailstrata.functions.clock import clock_time, utc_now
 from mailstrata.sources.files import scanned_file_path
 from mailstrata.sources.landing import ARCHIVED_LOG_ENDING, DATA_FOLDER
-from mailstrata.sources.tables import appending, hadoop_path, no_rows
+from mailstrata.sources.tables import appending, hadoop_path, no_rows, one_row
 
 COLUMNS = ("log_time", "log_item", "log_description")
 
@@ -37,6 +41,9 @@ _DIALECT = {
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
+# A CSV file with line breaks inside fields cannot be split, so files are kept small enough for one task.
+_ROWS_PER_FILE = 1_000_000
+
 
 def log_entries(actions: DataFrame, wait_seconds: int = RETRY_WAIT_SECONDS) -> DataFrame:
     """Word a run's actions as log rows. Actions with other codes, such as skips, are not logged.
@@ -64,7 +71,26 @@ def log_entries(actions: DataFrame, wait_seconds: int = RETRY_WAIT_SECONDS) -> D
 
 def append_to_log(entries: DataFrame, folder: str) -> None:
     """Add rows to the log in ``folder``, starting it if there is none."""
-    appending(entries.select(*COLUMNS).write).options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(folder)
+    writer = appending(entries.select(*COLUMNS).write).options(**_DIALECT)
+    writer.options(timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
+
+
+def log_actions(rows: DataFrame, folder: str, **fields: Column) -> None:
+    """Log one action per row as happening now. ``fields`` give ``action_code`` and what else applies to it."""
+    no_text = F.lit(None).cast("string")
+    defaults = {"target_path": no_text, "error_text": no_text, "waited_seconds": F.lit(0)}
+    actions = rows.withColumns({"action_time": clock_time(utc_now()), **defaults, **fields})
+    append_to_log(log_entries(actions).hint("rebalance"), folder)
+
+
+@contextmanager
+def logging_failure(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Log an error that leaves the block, and let it go on to whoever schedules the retry."""
+    try:
+        yield
+    except Exception as error:
+        log_actions(one_row(spark), folder, action_code=F.lit("error"), error_text=F.lit(str(error)))
+        raise
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:

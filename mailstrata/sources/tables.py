@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    """The Hadoop file system and path of ``location``, under the session's own storage settings."""
+    """The Hadoop file system and path of ``location``, under the cluster's storage settings."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 

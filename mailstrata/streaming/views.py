@@ -103,5 +103,5 @@ def daily_reach_view(campaigns: DataFrame) -> View:
         result_time="event_date",
         keys=["list_id"],
         compute=audiences.daily_reach,
-        enrich=partial(audiences.with_campaign_audience, campaigns),
+        enrich=partial(audiences.engagements_by_audience, campaigns),
     )

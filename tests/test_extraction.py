@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from mailstrata.plans.extraction import extract_months
 from mailstrata.plans.publishing import publish_files, publish_folder
@@ -110,6 +111,17 @@ def test_a_resumed_run_writes_only_what_is_missing_and_then_nothing(spark, tmp_p
     assert contents(tmp_path) == files
 
 
+def test_a_failure_is_logged_and_the_resumed_run_publishes_what_was_landed(spark, tmp_path, extract):
+    put(tmp_path, {"store/python-import/email": "a file in the way of a folder"})
+    with pytest.raises(PythonException):
+        extract(clicks(2))
+    assert sorted(item for item, _ in logged(spark, tmp_path)) == ["Error", MAY_LIST, JUNE_LIST, QUIET, BIG]
+
+    (tmp_path / "store/python-import/email").unlink()
+    assert set(extract(clicks(2), overwrite=False).values()) == {(0, "skip")}
+    assert landed_payloads(tmp_path / "store/python-import/email") == clicks(2)
+
+
 def test_a_campaign_id_cannot_steer_where_its_document_lands(tmp_path, extract):
     hostile = [{"id": name, "send_time": "2025-06-02"} for name in ("/../../../outside", "a:b", "nul\x00", "x" * 300)]
     outcome = extract([], hostile)
