@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailstrata.model.silver import CAMPAIGN, CAMPAIGN_MODEL, DELIVERY_STATUS, TRACKING
 from mailstrata.operators.joins import lookup
@@ -31,15 +32,17 @@ REPORTING_COLUMNS = (
 def flat_campaigns(
     silver: SilverStore, columns: Sequence[str] = REPORTING_COLUMNS, fact: DataFrame | None = None
 ) -> DataFrame:
-    """One row per row of ``fact``, by default the whole stored one, provided no dimension holds a key twice.
+    """One row per stored campaign row, or per row of the scan ``fact``, provided no dimension holds a key twice.
 
     Some keys cover most of the fact, such as that of a missing report, and any dimension may be too large to
     broadcast. Each join is salted as far as it can be without the dimension's copies outnumbering the fact.
     """
     rows = silver.read(CAMPAIGN) if fact is None else fact
     n_rows, sizes = rows.count(), silver.row_counts(CAMPAIGN_MODEL.dimensions)
+    # A row's place in the scan tells even exact copies apart, and is the same if a task runs again.
+    rows = rows.withColumn("_row", F.monotonically_increasing_id())
     for spec in CAMPAIGN_MODEL.dimensions:
         dimension = silver.read(spec).withColumnsRenamed(_FLAT_NAMES.get(spec, {}))
         salts = max(1, min(_MAX_SALTS, n_rows // max(sizes[spec.name], 1)))
-        rows = lookup(rows, dimension, [spec.key], spread_by=[CAMPAIGN.key], salts=salts)
+        rows = lookup(rows, dimension, [spec.key], spread_by=["_row"], salts=salts)
     return rows.select(*columns)

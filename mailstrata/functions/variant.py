@@ -80,8 +80,7 @@ class Json:
 
     def boolean(self) -> Column:
         """``true`` or ``false``, also as text."""
-        flags = F.create_map(F.lit("true"), F.lit(True), F.lit("false"), F.lit(False))
-        return F.try_element_at(flags, F.lower(self.string()))
+        return F.try_element_at(F.expr("map('true', true, 'false', false)"), F.lower(self.string()))
 
     def timestamp(self) -> Column:
         """The clock time of ISO-8601 text; its offset is dropped, not applied."""

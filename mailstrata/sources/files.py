@@ -19,7 +19,7 @@ from mailstrata.functions.clock import utc_clock_time
 from mailstrata.scratch import materialize
 from mailstrata.sources import folder as folder_module
 from mailstrata.sources.folder import RECEIPT, Folder
-from mailstrata.sources.tables import hadoop_path, one_row
+from mailstrata.sources.tables import hadoop_path
 
 # The helper travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(folder_module)
@@ -54,11 +54,11 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",), r
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = Folder(uri)
         for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                yield tree.list(folder, recursive)
+            for number in batch["id"].to_pylist():
+                yield tree.list(folders[number], recursive)
 
-    wanted = one_row(spark).select(F.explode(F.lit(list(folders))).alias("folder")).repartition(len(folders))
-    return materialize(wanted.mapInArrow(list_folders, _LISTING_COLUMNS), "listing")
+    task_per_folder = spark.range(len(folders), numPartitions=len(folders))
+    return materialize(task_per_folder.mapInArrow(list_folders, _LISTING_COLUMNS), "listing")
 
 
 def read_files(spark: SparkSession, root: str, ending: str = "", streaming: bool = False) -> DataFrame:
