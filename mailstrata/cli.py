@@ -46,7 +46,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Replace raw with the whole stage, and silver with all of raw."""
+    """Replace raw, hand-entered records included, with what the stage holds now, and build silver from that."""
     warehouse, lines = Warehouse(spark, options.warehouse), read_stage(spark, options.stage)
     if options.strict:
         warehouse.raw.replace_strictly(lines).show()
@@ -56,6 +56,13 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_sizes(warehouse)
 
 
+def _build(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace silver from all of raw, which stays as it is."""
+    warehouse = Warehouse(spark, options.warehouse)
+    warehouse.build()
+    _print_sizes(warehouse)
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream the stage into raw and raw into silver, reading only what is new."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -130,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, "stage", "warehouse").add_argument("--mode", choices=modes, default="high_water")
     rebuild = command("rebuild", _rebuild, "stage", "warehouse")
     rebuild.add_argument("--strict", action="store_true", help="leave an entity empty if any of its lines is broken")
+    command("build", _build, "warehouse")
     follow = command("follow", _follow, "stage", "warehouse")
     follow.add_argument("--mode", choices=modes, default="by_key")
     follow.add_argument("--every", **every)

@@ -44,6 +44,7 @@ def test_a_strict_rebuild_reports_the_failed_entity(tmp_path, run):
     put(tmp_path / "stage", {"campaigns/a.jsonl": "{}\n{", "email_activity/a.jsonl": "{}"})
     summary = run("rebuild", "--strict", paths=("stage", "warehouse"))
     assert "campaigns failed 1 0" in summary and summary.endswith("campaign_tracking 0 email_activity 1")
+    assert run("build", paths=("warehouse",)).endswith("campaign_tracking 0 email_activity 1")
 
 
 def test_a_job_writes_its_result(spark, exports, tmp_path, run):
