@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 8
+HOT_KEYS = 1024
 
 
 def lookup(
@@ -28,8 +29,38 @@ def lookup(
     Exact copies of a row share a salt, so remove or count them first unless ``spread_by`` is unique.
     Nothing is hinted: Spark broadcasts ``table`` only while its size allows.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A lookup is an inner or a left join, not {how!r}.")
+    _check_kind(how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def large_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like :func:`lookup` for a ``table`` that grows with ``rows``: only the most frequent keys are salted.
+
+    Each of the ``HOT_KEYS`` most frequent keys gets salts in proportion to its rows. No join key is then left
+    with more than about one row in ``HOT_KEYS``, and ``table`` gains at most that many copies in all. The keys
+    of ``rows`` are read once more to count them; what is broadcast is two numbers for each hot key.
+    """
+    _check_kind(how)
+    key_hash = F.xxhash64(*keys)
+    counts = rows.groupBy(key_hash.alias("_key")).agg(F.count("*").alias("n"))
+    hottest = counts.orderBy(F.desc("n"), "_key").limit(HOT_KEYS)
+    shares = hottest.agg(F.collect_list(F.struct("_key", "n")).alias("hot"), F.avg("n").alias("mean"))
+    salts = shares.select(F.inline("hot"), "mean").select("_key", F.ceil(F.col("n") / F.col("mean")).alias("_salts"))
+    n_salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", key_hash).join(F.broadcast(salts), "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), n_salts))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _check_kind(how: str) -> None:
+    if how not in ("inner", "left"):
+        raise ValueError(f"A lookup is an inner or a left join, not {how!r}.")

@@ -32,7 +32,7 @@ _LISTING_COLUMNS = "file_path string, n_bytes bigint, modified_at timestamp_ntz"
 _RECEIPT_COLUMNS = "file_path string, n_bytes bigint, sha256 string"
 
 
-def _arrow_uri(spark: SparkSession, root: str) -> str:
+def arrow_uri(spark: SparkSession, root: str) -> str:
     """``root`` as Spark resolves it, spelled the way Arrow expects."""
     filesystem, path = hadoop_path(spark, root)
     uri = filesystem.makeQualified(path).toUri()
@@ -49,7 +49,7 @@ def scanned_file_path(spark: SparkSession, root: str) -> Column:
 
 def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",), recursive: bool = False) -> DataFrame:
     """``file_path``, ``n_bytes`` and ``modified_at`` of the files now in ``folders``, empty ones included."""
-    uri = _arrow_uri(spark, root)
+    uri = arrow_uri(spark, root)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = Folder(uri)
@@ -80,7 +80,7 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
 
     Returns ``file_path``, ``n_bytes`` and ``sha256`` of every file as read back.
     """
-    uri = _arrow_uri(files.sparkSession, root)
+    uri = arrow_uri(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = Folder(uri)
@@ -95,7 +95,7 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
 def copy_files(pairs: DataFrame, source_root: str, target_root: str) -> DataFrame:
     """Copy each row's ``source_path`` to its ``target_path`` now, in chunks, and return the receipts."""
     spark = pairs.sparkSession
-    source_uri, target_uri = _arrow_uri(spark, source_root), _arrow_uri(spark, target_root)
+    source_uri, target_uri = arrow_uri(spark, source_root), arrow_uri(spark, target_root)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source, target = Folder(source_uri), Folder(target_uri)
