@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
-from mailstrata.llm.arrays import bytes_of, id_lists, strings_of, values_of
+from mailstrata.llm.arrays import bytes_of, id_lists, offsets_of, strings_of
 
 _UNASKED, _LETTER, _NUMBER, _OTHER, _WHITE = range(5)
 # The endings that the format makes a word of, together with the apostrophe before them.
@@ -101,7 +101,7 @@ class ByteLevelBpe:
 
     def spell(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD."""
-        ids, offsets = values_of(lists)
+        ids, offsets = lists.flatten().fill_null(-1).to_numpy(), offsets_of(lists.value_lengths().to_numpy())
         unknown = len(self._spelling) - 1
         entries = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
         data, ends = bytes_of(self._spelling.take(entries))
