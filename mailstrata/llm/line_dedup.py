@@ -70,7 +70,7 @@ def remove_repeated_runs(
 
     A line goes if it lies in a run of at least ``min_lines`` lines, or at least ``min_words`` words, that also
     starts earlier in the corpus, by id and then line. Lines are compared without the ASCII white space around
-    them; blank ones are skipped, and go only from inside a run. Runs are ``(first, last)`` line numbers from 0.
+    them; blank ones are skipped, and go only from between two that go. Runs are ``(first, last)`` lines from 0.
 
     Null and empty texts come back empty, and texts of any length are read whole. Rows that share an id are each
     returned, and a run at the same line of both is earlier in neither. Rows without an id and other columns are
@@ -92,7 +92,7 @@ def remove_repeated_runs(
     )
     lines, removed = F.col("lines"), F.col("removed")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    return marked.select(
+    return marked.withColumn("removed", _with_blank_gaps(removed, lines)).select(
         "doc_id",
         F.concat_ws("\n", F.transform(kept, lambda number: lines[number])).alias("text"),
         F.size(lines).cast("long").alias("n_lines"),
@@ -113,6 +113,17 @@ def _later_windows(positions: DataFrame) -> DataFrame:
     return large_lookup(matches, seen, key, ["doc_id", "first"]).where(place > F.col("earliest"))
 
 
+def _with_blank_gaps(numbers: Column, lines: Column) -> Column:
+    """Ascending line numbers, and those between two of them wherever only blank lines lie there."""
+
+    def up_to_next(number: Column, place: Column) -> Column:
+        following = F.coalesce(F.get(numbers, place + 1), number + 1)
+        is_blank = F.forall(F.slice(lines, number + 2, following - number - 1), lambda line: ~line.rlike(r"\S"))
+        return F.sequence(number, F.when(is_blank, following - 1).otherwise(number))
+
+    return F.flatten(F.transform(numbers, up_to_next))
+
+
 def _runs(numbers: Column) -> Column:
     """Ascending numbers as runs of consecutive ones."""
     firsts = F.array_except(numbers, F.transform(numbers, lambda number: number + 1))

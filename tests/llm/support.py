@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from functools import cache
 
 import pyarrow as pa
@@ -81,7 +82,10 @@ def as_tuples(frame, *columns):
 
 
 def same_rows(frame, expected, *columns) -> bool:
-    return as_tuples(frame, *columns) == sorted(expected, key=repr)
+    """Whether ``frame`` has exactly these rows; if not, the failure shows a few that differ."""
+    found, wanted = Counter(map(repr, as_tuples(frame, *columns))), Counter(map(repr, expected))
+    assert found == wanted, f"missing {list(wanted - found)[:3]}, unexpected {list(found - wanted)[:3]}"
+    return True
 
 
 def least_connected(ids, pairs) -> dict[int, int]:
