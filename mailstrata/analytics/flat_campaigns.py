@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailstrata.model.silver import CAMPAIGN, CAMPAIGN_MODEL, DELIVERY_STATUS, TRACKING
-from mailstrata.operators.joins import lookup
+from mailstrata.model.silver import CAMPAIGN, DELIVERY_STATUS, TRACKING
+from mailstrata.operators.joins import large_lookup
+from mailstrata.operators.normalize import TableSpec
 from mailstrata.plans.silver_store import SilverStore
 
-_MAX_SALTS = 16
-
 # Dimension columns whose own names would be ambiguous in a flat table.
 _FLAT_NAMES = {
     DELIVERY_STATUS: {"status": "delivery_state", "enabled": "delivery_enabled", "emails_sent": "emails_delivered"},
@@ -35,14 +34,15 @@ def flat_campaigns(
     """One row per stored campaign row, or per row of the scan ``fact``, provided no dimension holds a key twice.
 
     Some keys cover most of the fact, such as that of a missing report, and any dimension may be too large to
-    broadcast. Each join is salted as far as it can be without the dimension's copies outnumbering the fact.
+    broadcast, so the frequent keys of each join are salted.
     """
-    rows = silver.read(CAMPAIGN) if fact is None else fact
-    n_rows, sizes = rows.count(), silver.row_counts(CAMPAIGN_MODEL.dimensions)
-    # A row's place in the scan tells even exact copies apart, and is the same if a task runs again.
-    rows = rows.withColumn("_row", F.monotonically_increasing_id())
-    for spec in CAMPAIGN_MODEL.dimensions:
-        dimension = silver.read(spec).withColumnsRenamed(_FLAT_NAMES.get(spec, {}))
-        salts = max(1, min(_MAX_SALTS, n_rows // max(sizes[spec.name], 1)))
-        rows = lookup(rows, dimension, [spec.key], spread_by=["_row"], salts=salts)
-    return rows.select(*columns)
+
+    def widened(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        # A row's place in the scan tells even exact copies apart, and is the same if a task runs again.
+        wide = rows.withColumnsRenamed(_FLAT_NAMES.get(spec, {})).withColumn("_row", F.monotonically_increasing_id())
+        for link in spec.links:
+            dimension = widened(link.dimension, silver.read(link.dimension))
+            wide = large_lookup(wide, dimension, [link.name], ["_row"], counted_in=rows)
+        return wide.drop("_row")
+
+    return widened(CAMPAIGN, silver.read(CAMPAIGN) if fact is None else fact).select(*columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mailstrata.functions.clock import clock_time, whole_seconds
 from mailstrata.model.activity import EMAIL, events
-from mailstrata.operators.joins import lookup
+from mailstrata.operators.joins import large_lookup
 from mailstrata.operators.ranking import top_per_group
 from mailstrata.scratch import materialize
 
@@ -45,7 +45,7 @@ def click_bursts(activity: DataFrame, seconds: int = 10, min_urls: int = 3) -> D
 
     is_burst = _n_urls(F.filter("near", lambda click: click["at"].between(time - reach, time + reach))) >= min_urls
     return (
-        lookup(clicks, neighbourhoods, [*EMAIL, "slot"], spread_by=["email_timestamp", "email_url"], how="left")
+        large_lookup(clicks, neighbourhoods, [*EMAIL, "slot"], ["email_timestamp", "email_url"], "left")
         .withColumn("burst_at", F.when(is_burst, time))
         .groupBy(*EMAIL)
         .agg(

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailstrata.operators.joins import lookup
-from mailstrata.operators.ranking import top_per_group
+from mailstrata.operators.joins import large_lookup, lookup
 from mailstrata.scratch import materialize
 
-_MISS_PROBABILITY = 1e-4
 _SKETCH_BITS = 11
+_AUDIENCES_PER_SALT = 64
+# Keeps a pair that is exactly at the threshold from falling to an error in the last digit.
+_SLACK = 1e-9
 
 
 def overlapping_audiences(activity: DataFrame, threshold: float = 0.2) -> DataFrame:
     """``list_a``, ``list_b`` and the estimated Jaccard ``overlap`` of their recipients.
 
-    A pair that truly reaches ``threshold`` is missed about once in ten thousand times. To leave room for the
-    estimate's error of about 0.01, candidates are reported down to three quarters of the threshold.
+    Every pair that truly reaches ``threshold`` is a candidate. To leave room for the estimate's error of about
+    0.01, candidates are reported down to three quarters of the threshold.
     """
     members = materialize(activity.select("list_id", "email_id").dropna().distinct(), "members")
     sketch = F.theta_sketch_agg(F.xxhash64("email_id"), _SKETCH_BITS)
@@ -27,41 +26,52 @@ def overlapping_audiences(activity: DataFrame, threshold: float = 0.2) -> DataFr
 
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS + 1))
-    return (
-        candidate_pairs(members, threshold)
-        .join(sketches.toDF("list_a", "sketch_a"), "list_a")
-        .join(sketches.toDF("list_b", "sketch_b"), "list_b")
-        .select("list_a", "list_b", F.least(shared / either, F.lit(1.0)).alias("overlap"))
-        .where(F.col("overlap") >= 0.75 * threshold)
-    )
+    pairs = candidates = materialize(candidate_pairs(members, threshold), "candidates")
+    for own, other in ("ab", "ba"):
+        own_sketches = sketches.toDF(f"list_{own}", f"sketch_{own}")
+        pairs = large_lookup(pairs, own_sketches, [f"list_{own}"], [f"list_{other}"], counted_in=candidates)
+    overlap = F.least(shared / either, F.lit(1.0)).alias("overlap")
+    return pairs.select("list_a", "list_b", overlap).where(F.col("overlap") >= 0.75 * threshold)
 
 
 def candidate_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of audiences that have one of their lowest-hashed telling members in common.
+    """The pairs of audiences that could reach the threshold, by prefix filtering (Xiao et al., WWW 2008).
 
-    A test address or a scanner that is on every list would pair everything with everything. Each audience
-    therefore sets aside its most widespread members, up to ``threshold / 2`` of it. Two audiences that reach
-    the threshold still share at least that part of their union, so a fixed number of probes finds them.
+    Two such audiences share at least ``threshold / (1 + threshold)`` of their two sizes together. Each can
+    therefore set aside its most widespread members, up to that many, and they still meet in a rarer one. Test
+    addresses and scanners that are on every list pair nothing, until they alone would make lists overlap.
     """
-    spare = threshold / 2
-    n_probes = math.ceil(math.log(_MISS_PROBABILITY) / math.log(1 - spare))
+    needed = threshold / (1 + threshold) - _SLACK
 
     # A recipient has at most one row per audience, and an audience one row per distinct spread.
-    spread = members.join(members.groupBy("email_id").agg(F.count("*").alias("spread")), "email_id")
-    audience = Window.partitionBy("list_id")
-    at_least_as_widespread = F.sum("count").over(audience.orderBy(F.desc("spread"))) / F.sum("count").over(audience)
-    limits = (
-        spread.groupBy("list_id", "spread")
+    spreads = members.groupBy("email_id").agg(F.count("*").alias("spread"))
+    spread = materialize(large_lookup(members, spreads, ["email_id"], ["list_id"]), "spread")
+    audience, level = Window.partitionBy("list_id"), F.col("spread")
+    as_widespread = F.sum("count").over(audience.orderBy(level.desc())) / F.sum("count").over(audience)
+    # How much an audience may set aside as the smaller and as the larger of a pair.
+    spare = {"small": 2 * needed, "large": threshold - _SLACK}
+    summaries = [F.sum("count").alias("size")]
+    for side, part in spare.items():
+        is_spare = F.col("as_widespread") < part
+        summaries.append(F.max(F.when(~is_spare, level)).alias(f"max_spread_{side}"))
+        summaries.append(F.sum(F.when(is_spare & (level > 1), F.col("count")).otherwise(0)).alias(f"aside_{side}"))
+    levels = spread.groupBy("list_id", "spread").count().withColumn("as_widespread", as_widespread)
+    shared = lookup(spread.where(level > 1), levels.groupBy("list_id").agg(*summaries), ["list_id"], ["email_id"])
+
+    def prefixes(side: str, salt: Column) -> DataFrame:
+        own = [F.col("list_id").alias(side), F.col("size").alias(f"size_{side}"), f"aside_{side}"]
+        return shared.where(level <= F.col(f"max_spread_{side}")).select("email_id", salt.alias("salt"), *own)
+
+    # The pairs of a member that is on many lists are made by many tasks.
+    n_salts = F.ceil(level / _AUDIENCES_PER_SALT)
+    smaller = prefixes("small", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    larger = prefixes("large", F.pmod(F.xxhash64("list_id"), n_salts))
+    in_order = F.expr("size_small < size_large OR size_small = size_large AND small < large")
+    at_most_shared = F.least(F.col("count") + F.greatest("aside_small", "aside_large"), "size_small")
+    meetings = smaller.join(larger, ["email_id", "salt"]).where(in_order).drop("email_id", "salt")
+    return (
+        meetings.groupBy(meetings.columns)
         .count()
-        .withColumn("is_needed", at_least_as_widespread > spare)
-        .groupBy("list_id")
-        .agg(F.max(F.when(F.col("is_needed"), F.col("spread"))).alias("max_spread"), F.sum("count").alias("size"))
+        .where(at_most_shared >= needed * (F.col("size_small") + F.col("size_large")))
+        .select(F.least("small", "large").alias("list_a"), F.greatest("small", "large").alias("list_b"))
     )
-    telling = lookup(spread, limits, ["list_id"], spread_by=["email_id"]).where(F.col("spread") <= F.col("max_spread"))
-    probes = top_per_group(telling, ["list_id"], [F.xxhash64("email_id")], n_probes, "probe_no")
-
-    left = probes.select("email_id", F.col("list_id").alias("list_a"), F.col("size").alias("size_a"))
-    right = probes.select("email_id", F.col("list_id").alias("list_b"), F.col("size").alias("size_b"))
-    sizes_allow_it = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    pairs = left.join(right, "email_id").where((F.col("list_a") < F.col("list_b")) & sizes_allow_it)
-    return pairs.select("list_a", "list_b").distinct()

@@ -19,6 +19,16 @@ _NUMBER = r"^\s*+([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d{1,3})?+)\s*+$"
 # Values that are written back unchanged: ASCII text without escapes, literals, whole numbers, the empty array.
 _CANONICAL_LEAF = r'(?:"[ !#-\[\]-~]*+"|true|false|null|0|[1-9]\d{0,17}+|\[\])'
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# Spark's JSON parser gives up on strings of 20 million characters, and on these: a very long field name, a number
+# of a thousand digits, and a thousand levels of nesting.
+_MAX_PARSED_BYTES = 20_000_000
+_BEYOND_PARSER = (
+    rf'\A(?:[^"\d\[{{]++|\d{{1,999}}+(?!\d)|(?!"[^"]{{50000,}}+"\s*+:){JSON_STRING}'
+    rf'|(?!(?:[\[{{]\s*+(?:{JSON_STRING}\s*+:\s*+)?+){{999}}+)[\[{{])*+(?:[\d\[{{]|{JSON_STRING})'
+)
+
 # An ISO-8601 date with an optional time, as group 1, and then an optional offset.
 _ISO_CLOCK_TIME = (
     r"^\s*+((?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?+)?+)?+)(?:Z|[+-]\d\d(?::?\d\d)?+)?+\s*+$"
@@ -118,6 +128,16 @@ def parse_in_place(rows: DataFrame, text: str) -> DataFrame:
     return parsed.withColumn("is_json", F.col("_parsed").isNotNull())
 
 
+def is_too_large(text: str) -> Column:
+    """For a text that did not parse: whether it is beyond the parser's limits, and so may well be valid JSON."""
+    return (F.octet_length(text) >= _MAX_PARSED_BYTES) | F.col(text).rlike(_BEYOND_PARSER)
+
+
+def too_large_error(origin: str) -> Column:
+    """Fails the job for a text that :func:`is_too_large`, naming where it is from."""
+    return F.raise_error(F.concat(F.lit("Too large for the JSON parser: "), origin))
+
+
 def detach_parsed(rows: DataFrame, name: str) -> DataFrame:
     """Turn ``PARSED`` into the variant column ``name``, null for invalid text. This costs about a second parse."""
     return with_fixed_columns(rows, {name: PARSED.value()}).drop("_parsed")

@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailstrata.operators.joins import lookup
+from mailstrata.operators.joins import large_lookup
 from mailstrata.scratch import materialize
 
 _TOKEN_FEATURES = 1 << 10
@@ -51,7 +51,8 @@ def with_track_record(
     own = F.col("is_training").cast("int")
     total = F.coalesce("_sum", F.lit(0.0)) - own * F.col("label") + prior_weight * labels.mean
     rate = F.when(F.col("_count").isNull(), labels.mean).otherwise(total / (F.col("_count") - own + prior_weight))
-    return lookup(examples, history, [key], spread_by, "left").withColumn(f"{key}_rate", rate).drop("_sum", "_count")
+    joined = large_lookup(examples, history, [key], spread_by, "left")
+    return joined.withColumn(f"{key}_rate", rate).drop("_sum", "_count")
 
 
 def tagged(name: str, value: Column | str) -> Column:

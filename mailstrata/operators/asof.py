@@ -7,13 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailstrata.operators.joins import SALTS, lookup
 from mailstrata.operators.ordered import SortedGroups
 from mailstrata.scratch import materialize
 from mailstrata.sources.tables import union_all
 
-MAX_PACKED_VERSIONS = 128
-
 
 def as_of_join(
     rows: DataFrame,
@@ -22,28 +19,18 @@ def as_of_join(
     row_time: str,
     version_time: str,
     spread_by: Sequence[str],
-    salts: int = SALTS,
 ) -> DataFrame:
     """Add to every row the other columns of its version, or nulls if it has none.
 
     ``versions`` holds one row per key and ``version_time``. Null keys and times match nothing. The
     ``spread_by`` columns tell apart the rows of one key and time, so that they can go to different tasks.
 
-    While every key has few versions, they travel as one short array through a :func:`lookup` with ``salts``,
-    and the rows are read once and not sorted. Beyond that, both sides are sorted together, at a cost that
-    does not depend on the keys' sizes.
+    Both sides are sorted together into ranges of equal size, so the cost does not depend on the keys' sizes.
     """
     values = [column for column in versions.columns if column not in (*keys, version_time)]
-    dated = versions.dropna(subset=[*keys, version_time])
-    packed = materialize(dated.select(*keys, F.struct(version_time, *values).alias("_version")), "versions")
-
-    if packed.groupBy(*keys).count().where(F.col("count") > MAX_PACKED_VERSIONS).isEmpty():
-        histories = packed.groupBy(*keys).agg(F.sort_array(F.collect_list("_version"), asc=False).alias("_history"))
-        in_force = F.get(F.filter("_history", lambda version: version[version_time] <= F.col(row_time)), 0)
-        matched = lookup(rows, histories, keys, spread_by, "left", salts).withColumn("_version", in_force)
-    else:
-        changes = packed.withColumns({"_time": F.col("_version")[version_time], "_is_row": F.lit(False)})
-        probes = materialize(rows, "as-of-rows").withColumns({"_time": F.col(row_time), "_is_row": F.lit(True)})
-        timeline = SortedGroups.of(union_all([changes, probes]), keys, ["_time", "_is_row", *spread_by])
-        matched = timeline.with_previous("_version", F.col("_version")).rows.where("_is_row")
+    version = F.struct(version_time, *values).alias("_version")
+    changes = versions.dropna(subset=[*keys, version_time]).select(*keys, F.col(version_time).alias("_time"), version)
+    both = union_all([changes, rows.withColumn("_time", F.col(row_time))]).withColumn("_is_row", F.isnull("_version"))
+    timeline = SortedGroups.of(materialize(both, "timeline"), keys, ["_time", "_is_row", *spread_by])
+    matched = timeline.with_previous("_version", F.col("_version")).rows.where("_is_row")
     return matched.select(*rows.columns, "_version.*")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailstrata.operators.joins import large_lookup
 from mailstrata.scratch import materialize, scratch_scope
 
 
@@ -21,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while not remaining.isEmpty():
             merge = materialize(_lowest_neighbours(remaining, seed=len(merges)), "merges")
             merges.append(merge)
-            remaining = materialize(_simplified(_renamed(_renamed(remaining, "a", merge), "b", merge)), "edges")
+            contracted = _renamed(_renamed(remaining, "a", merge), "b", merge, counted_in=remaining)
+            remaining = materialize(_simplified(contracted), "edges")
 
         labels = remaining.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
         for merge in reversed(merges):
@@ -43,10 +45,8 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("vertex").agg(F.min("lower_end")["vertex"].alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    """``rows`` with the vertices in ``column`` replaced by their component, where ``mapping`` has one.
-
-    The two sides are of like size, so salting would not pay; adaptive execution splits a hub's partition.
-    """
+def _renamed(rows: DataFrame, column: str, mapping: DataFrame, counted_in: DataFrame | None = None) -> DataFrame:
+    """``rows`` with the vertices in ``column`` replaced by their component, where ``mapping`` has one."""
     names = mapping.select(F.col("vertex").alias(column), F.col("component").alias("_name"))
-    return rows.join(names, column, "left").withColumn(column, F.coalesce("_name", column)).select(rows.columns)
+    named = large_lookup(rows, names, [column], rows.columns, "left", counted_in)
+    return named.withColumn(column, F.coalesce("_name", column)).select(rows.columns)

@@ -36,17 +36,23 @@ def lookup(
 
 
 def large_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Like :func:`lookup` for a ``table`` that grows with ``rows``: only the most frequent keys are salted.
 
     Each of the ``HOT_KEYS`` most frequent keys gets salts in proportion to its rows. No join key is then left
-    with more than about one row in ``HOT_KEYS``, and ``table`` gains at most that many copies in all. The keys
-    of ``rows`` are read once more to count them; what is broadcast is two numbers for each hot key.
+    with more than about one row in ``HOT_KEYS``, and ``table`` gains at most that many copies in all. What is
+    broadcast is two numbers for each hot key. The keys of ``rows`` are read once more to count them; pass a cheaper
+    relation with the same keys as ``counted_in`` if there is one.
     """
     _check_kind(how)
     key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("_key")).agg(F.count("*").alias("n"))
+    counts = (counted_in or rows).groupBy(key_hash.alias("_key")).agg(F.count("*").alias("n"))
     hottest = counts.orderBy(F.desc("n"), "_key").limit(HOT_KEYS)
     shares = hottest.agg(F.collect_list(F.struct("_key", "n")).alias("hot"), F.avg("n").alias("mean"))
     salts = shares.select(F.inline("hot"), "mean").select("_key", F.ceil(F.col("n") / F.col("mean")).alias("_salts"))

@@ -1,7 +1,7 @@
 """Count every path and type, at any depth, in JSON documents whose shape is unknown.
 
-Spark expressions cannot recurse, and unnesting one level per pass would shuffle every value to count its
-documents. Each task instead walks its own documents once and sends on one tally per path.
+Spark expressions cannot recurse, but documents come in few shapes. The JVM reduces each document to its shape, in
+which all values of one type are the same, and counts the shapes. Each distinct shape is then walked once.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailstrata.functions.variant import JSON_STRING
+
 # The helpers travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,7 +42,8 @@ def path_counts(rows: DataFrame, group: str, text: str, time: str, field: str) -
     """
     schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in _TALLY_COLUMNS.items())
     return (
-        rows.select(group, text, time)
+        rows.groupBy(group, shape_of(text).alias("shape"))
+        .agg(F.count("*").alias("n"), F.min(time).alias("first"), F.max(time).alias("last"))
         .mapInArrow(lambda batches: _tally(batches, field), schema)
         .groupBy(F.col("group").alias(group), "path", "json_type")
         .agg(
@@ -52,6 +55,16 @@ def path_counts(rows: DataFrame, group: str, text: str, time: str, field: str) -
     )
 
 
+def shape_of(text: Column | str) -> Column:
+    """Valid JSON with every string value emptied, every number 0 and every flag true.
+
+    Each match starts where the last one ended and skips whole strings, so nothing inside a string is mistaken.
+    """
+    blanked = F.regexp_replace(text, rf'\G((?:[^"]++|{JSON_STRING}\s*+:)*+){JSON_STRING}', '$1""')
+    zeroed = F.regexp_replace(blanked, rf'\G((?:[^"\d-]++|{JSON_STRING})*+)[\d-][\d.eE+-]*+', r"$1\0")
+    return F.regexp_replace(zeroed, rf'\G((?:[^"f]++|{JSON_STRING})*+)false', "$1true")
+
+
 def _walk(document: object, field: str) -> Iterator[tuple[str, str]]:
     pending = [("$", document[field])] if isinstance(document, dict) and field in document else []
     while pending:
@@ -67,10 +80,10 @@ def _tally(batches: Iterator[pa.RecordBatch], field: str) -> Iterator[pa.RecordB
     decode = json.JSONDecoder(parse_int=float).decode
     for batch in batches:
         tallies: dict[tuple, tuple] = {}
-        for group, text, seen in zip(*(column.to_pylist() for column in batch.columns)):
-            for place, n in Counter(_walk(decode(text), field)).items():
-                values, documents, first, last = tallies.get((group, place), (0, 0, seen, seen))
-                tallies[group, place] = (values + n, documents + 1, min(first, seen), max(last, seen))
+        for group, shape, copies, since, until in zip(*(column.to_pylist() for column in batch.columns)):
+            for place, n in Counter(_walk(decode(shape), field)).items():
+                values, documents, first, last = tallies.get((group, place), (0, 0, since, until))
+                tallies[group, place] = (values + n * copies, documents + copies, min(first, since), max(last, until))
         # Half a surrogate pair is valid JSON but not UTF-8; like Spark, write it as a question mark.
         rows = [
             (group, path.encode(errors="replace").decode(), json_type, *counts)

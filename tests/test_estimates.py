@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from mailstrata.analytics.audiences import estimated_reach
 from mailstrata.analytics.overlap import candidate_pairs, overlapping_audiences
 from mailstrata.queries import reports
-from tests.support import bag, sql_rows
+from tests.support import bag, frame, sql_rows
 
 EXACT_REACH = """
     SELECT ['list_month', 'list', 'month', 'all'][grouping(list_id, event_month) + 1], list_id, event_month,
@@ -77,8 +79,18 @@ def test_overlap_of_audiences_far_larger_than_their_sketches(spark):
     assert pair[:2] == ("a", "b") and pair.overlap == pytest.approx(0.2, abs=0.03)
 
 
-def test_a_recipient_on_every_list_pairs_nothing(spark):
-    own = spark.range(300 * 20).selectExpr("string(id % 300) AS list_id", "string(id) AS email_id")
-    everywhere = spark.range(300).selectExpr("string(id) AS list_id", "'monitor' AS email_id")
+@pytest.mark.parametrize(("n_own", "n_common"), [(20, 1), (16, 2), (13, 5)])
+def test_recipients_on_every_list_pair_nothing(spark, n_own, n_common):
+    own = spark.range(300 * n_own).selectExpr("string(id % 300) AS list_id", "string(id) AS email_id")
+    everywhere = spark.range(300 * n_common).selectExpr("string(id % 300)", "concat('monitor', id DIV 300)")
     twin = own.where("list_id = '7'").withColumn("list_id", F.lit("twin"))
     assert bag(candidate_pairs(own.union(everywhere).union(twin), 0.2)) == bag([("7", "twin")])
+
+
+def test_every_pair_that_reaches_the_threshold_is_a_candidate(spark):
+    rng = random.Random(0)
+    lists = {f"l{n:03}": {int(rng.paretovariate(0.4)) % 300 for _ in range(rng.randint(1, 30))} for n in range(150)}
+    pairs = combinations(lists, 2)
+    close = {(a, b) for a, b in pairs if 5 * len(lists[a] & lists[b]) >= len(lists[a] | lists[b])}
+    rows = [(name, str(member)) for name, members in lists.items() for member in members]
+    assert set() < close <= set(bag(candidate_pairs(frame(spark, rows, "list_id string, email_id string"), 0.2)))
