@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 from functools import reduce
 from operator import getitem
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailstrata.functions.clock import clock_time
 from mailstrata.functions.variant import Json
 from mailstrata.model.envelope import CHANGES, PAYLOAD, PAYLOAD_FIELD, SYNC_ID
-from mailstrata.model.records import check_lines
-from mailstrata.model.silver import Model
-from mailstrata.operators.joins import lookup
+from mailstrata.model.records import check_lines, is_record
+from mailstrata.model.silver import EMAIL_ACTIVITY, Model
+from mailstrata.operators.joins import large_lookup
 from mailstrata.operators.json_walk import path_counts
 from mailstrata.operators.normalize import Kind
 from mailstrata.scratch import materialize
-from mailstrata.sources.tables import replace_table
+from mailstrata.sources.tables import replace_table, union_all
 
 # Fields whose type at the source is not the integer that silver stores.
 _SOURCE_KINDS = {
@@ -70,7 +72,7 @@ def arrival_delays(raw: DataFrame) -> DataFrame:
 
 def payload_paths(lines: DataFrame) -> DataFrame:
     """Every path and type in each entity's payloads and when it first and last arrived, which shows schema drift."""
-    valid = check_lines(lines).where("is_json")
+    valid = check_lines(lines).where(is_record())
     return path_counts(valid, "entity", "text", "arrived_at", PAYLOAD_FIELD).withColumnsRenamed(
         {"n_documents": "n_lines", "first_seen": "first_arrived", "last_seen": "last_arrived"}
     )
@@ -124,6 +126,26 @@ def cast_failures(model: Model, raw: DataFrame, findings_path: str) -> DataFrame
     )
 
 
+def daily_refresh_outcome(raw: DataFrame, before: DataFrame, after: DataFrame, mark: datetime | None) -> DataFrame:
+    """Per ``activity_date``: the fact's rows around a refresh, those added up to ``mark``, and envelopes it lacks."""
+    time, side = F.col("email_timestamp"), F.col("side")
+    sides = {
+        "raw": raw.select(F.col("record_time").alias("email_timestamp"), F.col("content_key").alias("key")),
+        "before": before.select(time),
+        "after": after.select(time, F.col(EMAIL_ACTIVITY.key).alias("key")),
+    }
+    rows = union_all(part.withColumn("side", F.lit(name)) for name, part in sides.items())
+    counts = rows.groupBy(time, "key").agg(*(F.count_if(side == name).alias(name) for name in sides))
+    added = F.col("after") - F.col("before")
+    return counts.groupBy(F.to_date(time).alias("activity_date")).agg(
+        F.sum("before").alias("rows_before"),
+        F.sum("after").alias("rows_after"),
+        F.sum(added).alias("n_appended"),
+        F.sum(F.when(time <= clock_time(mark), added).otherwise(0)).alias("n_recovered"),
+        F.count_if((F.col("raw") > 0) & (F.col("after") == 0)).alias("n_left_out"),
+    )
+
+
 def high_water_losses(raw: DataFrame, is_stored: Column) -> DataFrame:
     """The records that a high-water refresh would leave out, given a condition for those already in silver.
 
@@ -150,6 +172,6 @@ def high_water_losses(raw: DataFrame, is_stored: Column) -> DataFrame:
             .agg((F.bool_or(stored) & F.bool_or(~stored)).alias(f"has_{digest}"))
             .where(f"has_{digest}")
         )
-        losses = lookup(losses, on_both_sides, ["entity", digest], spread_by=["line_id"], how="left")
+        losses = large_lookup(losses, on_both_sides, ["entity", digest], ["line_id"], "left", counted_in=records)
     already_stored = F.when(F.col("has_envelope"), "envelope").when(F.col("has_payload"), "payload").otherwise("no")
     return losses.select("entity", "line_id", "record_time", "reason", already_stored.alias("already_stored"))

@@ -9,12 +9,19 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from mailstrata.audits.integrity import integrity_report
 from mailstrata.functions.clock import utc_now
-from mailstrata.model.silver import CAMPAIGN_MODEL, TABLES
+from mailstrata.model.records import ENTITIES
+from mailstrata.model.silver import CAMPAIGN_MODEL, EMAIL_ACTIVITY, MODELS, TABLES
+from mailstrata.operators.compaction import TARGET_FILE_BYTES, compact
+from mailstrata.plans.backfill import backfill_activity, backfill_campaigns
+from mailstrata.plans.erasure import erase, unsubscribed
 from mailstrata.plans.extraction import extract_months
+from mailstrata.plans.file_loads import load_csv
 from mailstrata.plans.publishing import publish_folder
+from mailstrata.plans.raw_store import MANUAL_LOAD, preview
 from mailstrata.plans.repair import repair_dimensions
 from mailstrata.plans.silver_store import RefreshMode
 from mailstrata.plans.warehouse import Warehouse
@@ -22,15 +29,17 @@ from mailstrata.plans.windows import MONTHS_BACK
 from mailstrata.queries.catalog import JOBS
 from mailstrata.scratch import scratch_scope
 from mailstrata.session import get_session
-from mailstrata.sources.files import read_files
+from mailstrata.sources.files import read_files, stream_files
 from mailstrata.sources.landing import DOCUMENT_ENDING
 from mailstrata.sources.stage import read_stage
 from mailstrata.streaming.changes import DocumentIngest
+from mailstrata.streaming.overwrites import CurrentDocuments
 from mailstrata.streaming.triggers import wait_for
 
 _Handler = Callable[[SparkSession, argparse.Namespace], None]
 
 _ROWS_SHOWN = 20
+_CHARACTERS_SHOWN = 200
 
 
 def _print_sizes(warehouse: Warehouse) -> None:
@@ -58,11 +67,80 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace silver from all of raw, which stays as it is."""
+    warehouse, failed = Warehouse(spark, options.warehouse), {}
+    if options.strict:
+        for model in MODELS:
+            failed |= warehouse.silver.build_strictly(model, warehouse.raw.records(model.entity))
+    else:
+        warehouse.build()
+    _print_sizes(warehouse)
+    if failed:
+        raise SystemExit("\n".join(f"{table} was left as it was: {bad}" for table, bad in failed.items()))
+
+
+def _look_back(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge into silver the raw records dated from some days before the high-water mark on."""
     warehouse = Warehouse(spark, options.warehouse)
-    warehouse.build()
+    for model in MODELS:
+        warehouse.silver.merge_recent(model, warehouse.raw.records(model.entity), options.days)
     _print_sizes(warehouse)
 
 
+def _list(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count each entity's stage files, and show the first of those that await loading."""
+    files = Warehouse(spark, options.warehouse).stage_status(options.stage)
+    counts = [F.count("*").alias("n_files"), F.count_if("is_pending").alias("n_pending")]
+    files.groupBy("entity").agg(*counts).orderBy("entity").show()
+    files.where("is_pending").drop("is_pending").orderBy("modified_at", "file_path").show(_ROWS_SHOWN, truncate=False)
+
+
+def _insert(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append hand-written records, one to a .json file, to a raw table; show the totals of all entered so far."""
+    raw, files = Warehouse(spark, options.warehouse).raw, read_files(spark, options.records, DOCUMENT_ENDING)
+    record_id = F.shiftrightunsigned(F.xxhash64("file_path", F.lit(utc_now().isoformat())), 1)
+    columns = {"record_id": record_id, "entity": F.lit(options.entity), "json_text": F.col("file_text")}
+    raw.append_records(files.withColumns(columns), ENTITIES)
+    raw.load_report(MANUAL_LOAD).select("entity", "n_loaded", "n_rejected").orderBy("entity").show()
+
+
+def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show some rows of raw tables."""
+    raw = Warehouse(spark, options.warehouse).raw
+    for entity in options.entities:
+        preview(raw.records(entity), options.rows).show(options.rows, truncate=_CHARACTERS_SHOWN)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files that refreshes have left in the activity fact."""
+    table = Warehouse(spark, options.warehouse).silver.table(EMAIL_ACTIVITY)
+    print(f"{len(compact(table, target_bytes=options.file_bytes))} months rewritten")
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add to silver the landed campaigns and events that the sync never delivered."""
+    silver, files = Warehouse(spark, options.warehouse).silver, read_files(spark, options.landing, DOCUMENT_ENDING)
+    print(f"{backfill_campaigns(silver, files).count()} campaigns added")
+    print(f"{backfill_activity(silver, files).count()} events added")
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase recipients from raw, silver and the landed documents."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.recipients:
+        recipients = spark.read.parquet(options.recipients)
+    else:
+        recipients = unsubscribed(warehouse.raw.records("unsubscribes"))
+    report, unchecked = erase(recipients, warehouse, options.landing)
+    report.show(truncate=False)
+    print(f"{unchecked.count()} landed files could not be checked")
+    unchecked.show(_ROWS_SHOWN, truncate=False)
+
+
+def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace a typed table with the records of CSV files."""
+    print(f"{load_csv(spark, options.source, options.columns, options.target).count()} rows")
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream the stage into raw and raw into silver, reading only what is new."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -99,15 +177,22 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy new and changed documents and logs from a landing folder to the store."""
-    print(f"{publish_folder(spark, options.landing, options.store).count()} files published")
+    print(f"{publish_folder(spark, options.landing, options.store).where('copied').count()} files published")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append newly landed documents to a raw table, each file once."""
-    files = read_files(spark, options.landing, DOCUMENT_ENDING, streaming=True)
+    files = stream_files(spark, options.landing, DOCUMENT_ENDING)
     print(f"{wait_for([DocumentIngest(spark, options.target).follow(files, options.every)])} batches")
 
 
+def _reingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a raw table of each landed document's latest valid version up to date."""
+    documents = CurrentDocuments(spark, options.target)
+    print(f"{documents.catch_up(options.landing)} files read")
+    documents.rejected().orderBy(F.desc("write_id"), "file_path").show(_ROWS_SHOWN, truncate=False)
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job on an export folder."""
     result = JOBS[options.name](spark, options.export)
@@ -137,12 +222,27 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, "stage", "warehouse").add_argument("--mode", choices=modes, default="high_water")
     rebuild = command("rebuild", _rebuild, "stage", "warehouse")
     rebuild.add_argument("--strict", action="store_true", help="leave an entity empty if any of its lines is broken")
-    command("build", _build, "warehouse")
+    build = command("build", _build, "warehouse")
+    build.add_argument("--strict", action="store_true", help="leave a table as it is if it cannot read a value")
+    command("look-back", _look_back, "warehouse").add_argument("--days", type=int, required=True)
     follow = command("follow", _follow, "stage", "warehouse")
     follow.add_argument("--mode", choices=modes, default="by_key")
     follow.add_argument("--every", **every)
     command("check", _check, "warehouse")
     command("repair", _repair, "warehouse")
+    command("compact", _compact, "warehouse").add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+    command("backfill", _backfill, "warehouse", "landing")
+    whom = command("erase", _erase, "warehouse", "landing").add_mutually_exclusive_group(required=True)
+    whom.add_argument("--recipients", metavar="PATH", help="a Parquet table with their email_id")
+    whom.add_argument("--unsubscribed", action="store_true", help="everyone in the raw unsubscribes")
+
+    command("list", _list, "stage", "warehouse")
+    command("insert", _insert, "records", "warehouse").add_argument("entity", choices=ENTITIES)
+    previews = command("preview", _preview, "warehouse")
+    previews.add_argument("--entities", nargs="+", choices=ENTITIES, default=ENTITIES)
+    previews.add_argument("--rows", type=int, default=100)
+    csv = command("load-csv", _load_csv, "source", "target")
+    csv.add_argument("--columns", required=True, metavar="DDL", help="such as 'id bigint, name string'")
 
     extract = command("extract", _extract, "warehouse", "landing", "store")
     extract.add_argument("--as-of", type=date.fromisoformat, default=utc_now().date(), metavar="DATE")
@@ -150,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--overwrite", action=argparse.BooleanOptionalAction, default=True)
     command("publish", _publish, "landing", "store")
     command("ingest", _ingest, "landing", "target").add_argument("--every", **every)
+    command("reingest", _reingest, "landing", "target")
 
     job = command("job", _job, "export")
     job.add_argument("name", choices=JOBS, metavar="name")

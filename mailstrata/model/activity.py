@@ -12,7 +12,7 @@ from mailstrata.functions.clock import whole_seconds
 from mailstrata.functions.values import with_fixed_columns
 from mailstrata.functions.variant import Json
 from mailstrata.model.envelope import PAYLOAD
-from mailstrata.model.records import LINE_PAYLOAD, check_lines
+from mailstrata.model.records import LINE_PAYLOAD, check_lines, is_record
 from mailstrata.model.silver import EMAIL_ACTIVITY
 from mailstrata.operators.joins import lookup
 
@@ -31,7 +31,7 @@ def typed_activity(raw: DataFrame, payload: Json = PAYLOAD) -> DataFrame:
 
 def activity_in_lines(lines: DataFrame) -> DataFrame:
     """The same straight from stage lines, which is cheaper than making raw records of them first."""
-    return typed_activity(check_lines(lines).where("is_json"), LINE_PAYLOAD)
+    return typed_activity(check_lines(lines).where(is_record()), LINE_PAYLOAD)
 
 
 def is_action(*actions: str) -> Column:

@@ -1,9 +1,15 @@
-"""Derive a silver model from the data, for entities whose payloads nobody has described."""
+"""Derive a silver model from the data, for entities whose payloads nobody has described.
+
+A payload field becomes a fact column, and a field that holds objects becomes a dimension, at any depth. No value
+is lost: what its column cannot read, and what an entity too wide for columns leaves over, goes to a long table
+with one row per value.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,79 +19,104 @@ from mailstrata.model.envelope import PAYLOAD
 from mailstrata.model.silver import Model
 from mailstrata.operators.normalize import Field, Kind, Link, TableSpec
 from mailstrata.operators.ranking import top_per_group
+from mailstrata.scratch import materialize
+from mailstrata.sources.tables import summary_table, union_all
 
 MAX_COLUMNS = 500
+# A column gets a type that can read at least this share of its values.
+MIN_READABLE = 0.9
 
-_OBJECT = "OBJECT"
+_KEY = "created_id"
+_LONGEST_IDENTIFIER = 100
 
 
-def infer_models(raw: DataFrame, entities: Sequence[str], max_columns: int = MAX_COLUMNS) -> list[Model]:
-    """One model per entity, from the JSON types of every value in all of its payloads.
+class Inferred(NamedTuple):
+    """A model per entity, and the ``other_values`` that its columns do not hold.
 
-    A payload field becomes a fact column, and a field that holds objects becomes a dimension with their
-    fields. A column gets the narrowest type that fits all its values, and JSON text if there is none. An
-    entity's ``max_columns`` commonest fields are modelled; as in any model, other fields stay in raw.
+    Those have ``entity``, ``created_id``, the ``path`` of field names, the ``value`` as JSON text and a ``reason``:
+    ``unreadable`` as their column's type, or ``no_column``.
     """
-    fields = _observed_fields(raw.where(F.col("entity").isin(*entities)), max_columns).collect()
-    fields.sort(key=lambda field: field.name)
-    return [_model(entity, [field for field in fields if field.entity == entity]) for entity in entities]
-
-
-def _observed_fields(raw: DataFrame, max_columns: int) -> DataFrame:
-    """``entity``, ``parent`` (null at the top), ``name`` and the ``types`` seen, at most ``max_columns`` each."""
-    value = Json("value")
-
-    def entry(parent: Column, name: Column, content: Column) -> Column:
-        return F.struct(parent.alias("parent"), name.alias("name"), content.alias("value"))
-
-    itself = entry(F.lit(None).cast("string"), F.col("name"), F.col("value"))
-    children = F.transform(F.map_entries(value.fields()), lambda child: entry(F.col("name"), child.key, child.value))
-    variant_type = F.col("variant_type")
-    value_type = (
-        F.when(variant_type == "VOID", None)
-        .when(variant_type.startswith("OBJECT"), _OBJECT)
-        .when(variant_type == "BOOLEAN", Kind.BOOLEAN.name)
-        .when(variant_type == "BIGINT", Kind.INTEGER.name)
-        .when(variant_type.rlike("^(DECIMAL|DOUBLE)"), Kind.DOUBLE.name)
-        .when(value.timestamp().isNotNull(), Kind.TIMESTAMP.name)
+
+    models: list[Model]
+    other_values: DataFrame
+
+
+def infer_models(raw: DataFrame, entities: Sequence[str], max_columns: int = MAX_COLUMNS) -> Inferred:
+    """Model each entity from every value in all of its payloads. Its ``max_columns`` commonest fields get columns."""
+    values, value = _all_values(raw.where(F.col("entity").isin(*entities))), Json("value")
+    # An object is at least as common as any of its fields and has a shorter path, so it is never cut before them.
+    commonest_first = [F.desc("n_values"), F.size("path"), "path"]
+    observed = _observed(values.where(F.size("path") > 0))
+    fields = sorted(top_per_group(observed, ["entity"], commonest_first, max_columns, "rank").collect())
+    models = [Model(name, _table(name, _KEY, [], [f for f in fields if f.entity == name], {name})) for name in entities]
+
+    columns = "entity string, path array<string>, kind string"
+    kinds = summary_table(raw.sparkSession, [(field.entity, field.path, field.kind) for field in fields], columns)
+    is_read = F.coalesce(*(F.when(F.col("kind") == kind.name, kind.read(value).isNotNull()) for kind in Kind))
+    reason = F.when(F.col("kind").isNull(), "no_column").when(~is_read, "unreadable").alias("reason")
+    leaves = values.where(~F.col("is_object") & value.string().isNotNull())
+    judged = leaves.join(F.broadcast(kinds), ["entity", "path"], "left")
+    others = judged.select("entity", _KEY, "path", value.text().alias("value"), reason)
+    return Inferred(models, others.dropna(subset="reason"))
+
+
+def _all_values(raw: DataFrame) -> DataFrame:
+    """A row for each payload and for each field below it, at any depth. Objects are opened a level at a time."""
+    root = [F.array().cast("array<string>").alias("path"), PAYLOAD.value().alias("value")]
+    level, levels, fields = raw.select("entity", F.col("content_key").alias(_KEY), *root), [], Json("value").fields()
+    while True:
+        levels.append(materialize(level.withColumn("is_object", fields.isNotNull()), "values"))
+        objects = levels[-1].where("is_object")
+        if objects.isEmpty():
+            return union_all(levels)
+        opened = objects.select("entity", _KEY, "path", F.explode(fields).alias("name", "value"))
+        level = opened.withColumn("path", F.array_append("path", F.col("name"))).drop("name")
+
+
+def _observed(values: DataFrame) -> DataFrame:
+    """Per entity and ``path``: ``n_values``, whether it ``has_objects``, and the ``kind`` of its other values."""
+    value, is_leaf = Json("value"), ~F.col("is_object") & ~F.is_variant_null("value")
+    is_number = is_leaf & F.schema_of_variant("value").rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    n_leaves, number = F.count_if(is_leaf), value.double()
+
+    def mostly(read: Column) -> Column:
+        return F.count(read) >= MIN_READABLE * n_leaves
+
+    # Text that merely looks like numbers, as many ids do, stays text.
+    is_numeric = mostly(number) & (2 * F.count_if(is_number) > n_leaves)
+    kind = (
+        F.when(n_leaves == 0, F.when(~F.bool_or("is_object"), Kind.STRING.name))
+        .when(mostly(value.boolean()), Kind.BOOLEAN.name)
+        .when(is_numeric & (F.count_if(number != F.rint(number)) > 0), Kind.DOUBLE.name)
+        .when(is_numeric & mostly(value.integer()), Kind.INTEGER.name)
+        .when(mostly(value.timestamp()), Kind.TIMESTAMP.name)
         .otherwise(Kind.STRING.name)
     )
-    observed = (
-        raw.select("entity", F.explode(PAYLOAD.fields()).alias("name", "value"))
-        .select("entity", F.inline(F.concat(F.array(itself), F.coalesce(children, F.array()))))
-        .withColumn("variant_type", F.schema_of_variant("value"))
-        .groupBy("entity", "parent", "name")
-        .agg(F.count("*").alias("n_values"), F.collect_set(value_type).alias("types"))
-    )
-    return top_per_group(observed, ["entity"], [F.desc("n_values"), "parent", "name"], max_columns, "rank")
-
-
-def _model(entity: str, fields: list[Row]) -> Model:
-    key = "created_id"
-    taken, table_names = {key}, set()
-    columns: list[Field | Link] = []
-    for field in (field for field in fields if field.parent is None):
-        if field.types != [_OBJECT]:
-            columns.append(_field(field, taken))
-        if _OBJECT in field.types:
-            link = _identifier(f"{field.name}_id", taken)
-            nested_names = {link}
-            nested = tuple(_field(child, nested_names) for child in fields if child.parent == field.name)
-            table_name = f"{entity}__{_identifier(field.name, table_names)}"
-            columns.append(Link(field.name, TableSpec(table_name, link, nested)))
-    return Model(entity, TableSpec(entity, key, tuple(columns)))
-
-
-def _field(observed: Row, taken: set[str]) -> Field:
-    kinds = {Kind.__members__.get(name, Kind.STRING) for name in observed.types}
-    if kinds == {Kind.INTEGER, Kind.DOUBLE}:
-        kinds = {Kind.DOUBLE}
-    return Field(_identifier(observed.name, taken), kinds.pop() if len(kinds) == 1 else Kind.STRING, observed.name)
-
-
-def _identifier(json_name: str, taken: set[str]) -> str:
-    """A lower-case identifier for ``json_name`` that is not in ``taken``, to which it is added."""
-    base = re.sub(r"[^a-z0-9]+", "_", json_name.lower()).strip("_") or "field"
+    summaries = [F.count("*").alias("n_values"), F.bool_or("is_object").alias("has_objects"), kind.alias("kind")]
+    return values.groupBy("entity", "path").agg(*summaries)
+
+
+def _table(name: str, key: str, path: list[str], fields: list[Row], table_names: set[str]) -> TableSpec:
+    """The table for the objects at ``path``, with a dimension for each field that holds objects in turn."""
+    taken, columns = {key}, []
+    for field in (field for field in fields if field.path[:-1] == path):
+        json_name = field.path[-1]
+        if field.kind:
+            columns.append(Field(_unused(_identifier(json_name), taken), Kind[field.kind], json_name))
+        if field.has_objects:
+            link = _unused(f"{_identifier(json_name)}_id", taken)
+            dimension = _unused(f"{name}__{_identifier(json_name)}", table_names)
+            columns.append(Link(json_name, _table(dimension, link, field.path, fields, table_names)))
+    return TableSpec(name, key, tuple(columns))
+
+
+def _identifier(json_name: str) -> str:
+    return re.sub(r"[^a-z0-9]+", "_", json_name.lower()).strip("_") or "field"
+
+
+def _unused(wanted: str, taken: set[str]) -> str:
+    """``wanted``, short enough to name a folder and numbered if it is in ``taken``, to which it is added."""
+    base = wanted[:_LONGEST_IDENTIFIER]
     name = next(name for name in (base, *(f"{base}_{n}" for n in range(2, len(taken) + 2))) if name not in taken)
     taken.add(name)
     return name

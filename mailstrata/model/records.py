@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from mailstrata.functions.clock import clock_time
 from mailstrata.functions.values import is_blank
-from mailstrata.functions.variant import PARSED, canonical_pattern, detach_parsed, parse_in_place
+from mailstrata.functions.variant import (
+    PARSED,
+    canonical_pattern,
+    detach_parsed,
+    is_too_large,
+    parse_in_place,
+    too_large_error,
+)
 from mailstrata.model.envelope import ENVELOPE, METADATA, PAYLOAD, PAYLOAD_FIELD
 from mailstrata.model.silver import EMAIL_ACTIVITY, MODELS
 
@@ -45,9 +52,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def is_record() -> Column:
+    """True for checked lines that are JSON. A line too large to parse is not skipped but fails the job."""
+    return F.when(F.col("is_json"), True).when(is_too_large("text"), too_large_error("file_path"))
+
+
 def raw_records(lines: DataFrame) -> DataFrame:
     """One raw record per line that is valid JSON. Repeats stay and an outer array stays one record."""
-    return parse_lines(lines).where("is_json").drop("text", "is_json", "is_broken")
+    return parse_lines(lines).where(is_record()).drop("text", "is_json", "is_broken")
+
+
+def dated_from(bound: datetime) -> Column:
+    """True for raw records whose own time is at or after ``bound``."""
+    return (F.col("record_date") >= F.to_date(clock_time(bound))) & (F.col("record_time") >= clock_time(bound))
 
 
 def dated_after(mark: datetime | None) -> Column:

@@ -9,7 +9,8 @@
                                -> campaign_tracking
 
 A fact row is keyed by its whole envelope, so every sync of a campaign is a row of its own and
-``campaign_id`` is not unique. A dimension row is keyed by its whole object, unlisted fields included.
+``campaign_id`` is not unique; the side table ``campaign_sync`` orders them. A dimension row is keyed by its
+whole object, unlisted fields included.
 """
 
 from __future__ import annotations
@@ -21,17 +22,22 @@ from operator import getitem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailstrata.model.envelope import PAYLOAD
+from mailstrata.functions.variant import Json
+from mailstrata.model.envelope import EXTRACTED_AT, PAYLOAD
 from mailstrata.operators.normalize import Field, Kind, Link, TableSpec
 
 
 @dataclass(frozen=True)
 class Model:
-    """How one entity's raw records become tables. ``time`` is the fact column that dates a record."""
+    """How one entity's raw records become tables. ``time`` is the fact column that dates a record.
+
+    An entity that is synced again as it changes names a ``sync_table``, which says which fact row is the latest.
+    """
 
     entity: str
     fact: TableSpec
     time: Field | None = None
+    sync_table: str | None = None
 
     @property
     def tables(self) -> list[TableSpec]:
@@ -42,9 +48,26 @@ class Model:
     def dimensions(self) -> list[TableSpec]:
         return self.tables[1:]
 
+    @property
+    def syncs(self) -> TableSpec | None:
+        """The side table with a row per line: its fact row's key and when it was extracted."""
+        columns = (Field(self.fact.key, Kind.INTEGER), Field("extracted_millis", Kind.INTEGER))
+        return TableSpec(self.sync_table, "line_id", columns) if self.sync_table else None
+
+    @property
+    def stored_tables(self) -> list[TableSpec]:
+        return [*self.tables, self.syncs] if self.syncs else self.tables
+
+    def source(self, table: TableSpec) -> Json:
+        """The object in a raw record that the fact or a dimension is read from."""
+        return reduce(getitem, dict(self.fact.walk())[table], PAYLOAD)
+
     def columns(self, table: TableSpec) -> list[Column]:
         """The columns of one of the model's tables, as expressions on a raw record."""
-        source = reduce(getitem, dict(self.fact.walk())[table], PAYLOAD)
+        if table == self.syncs:
+            values = [F.col("line_id"), F.col("content_key"), EXTRACTED_AT.integer()]
+            return [value.alias(name) for value, name in zip(values, table.schema.names)]
+        source = self.source(table)
         return table.read(source, F.col("content_key") if table == self.fact else source.content_key())
 
     def rows(self, table: TableSpec, raw: DataFrame) -> DataFrame:
@@ -180,7 +203,7 @@ EMAIL_ACTIVITY = TableSpec(
     monthly_by=_EMAIL_TIMESTAMP.name,
 )
 
-CAMPAIGN_MODEL = Model("campaigns", CAMPAIGN, _CREATE_TIME)
+CAMPAIGN_MODEL = Model("campaigns", CAMPAIGN, _CREATE_TIME, sync_table="campaign_sync")
 ACTIVITY_MODEL = Model("email_activity", EMAIL_ACTIVITY, _EMAIL_TIMESTAMP)
 MODELS = (CAMPAIGN_MODEL, ACTIVITY_MODEL)
 TABLES = tuple(table for model in MODELS for table in model.tables)

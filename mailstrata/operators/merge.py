@@ -2,33 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailstrata.functions.clock import clock_time
+from mailstrata.operators.joins import large_lookup
+from mailstrata.scratch import materialize
 
 # Keys are 8 bytes each, so this many make a broadcast of a few tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def only_keys_of(batch: DataFrame, n_rows: int, stored: DataFrame, *key: Column) -> DataFrame:
+    """At least the ``stored`` rows whose ``key`` is among the ``n_rows`` of ``batch``.
+
+    A small batch sends the hashes of its keys to the stored table, which is then scanned but not shuffled. For a
+    large one, all stored rows are returned.
+    """
+    if n_rows > MAX_BROADCAST_KEYS:
+        return stored
+    wanted = F.broadcast(batch.select(F.xxhash64(*key).alias("_wanted")))
+    return stored.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+
+
 def missing_rows(incoming: DataFrame, n_incoming: int, stored: DataFrame, key: str, time: str | None) -> DataFrame:
     """One copy of each of the ``n_incoming`` rows whose 64-bit ``key`` is not in ``stored``.
 
-    A small batch sends its keys to the stored table, which is then scanned but not shuffled. For a large one,
-    both sides shed their copies before a single shuffle.
-
     Rows with a ``time`` column must match on that too. Among billions of records some keys will collide,
     and this keeps a different record from being mistaken for one already stored.
     """
-    if n_incoming <= MAX_BROADCAST_KEYS:
-        stored = stored.join(F.broadcast(incoming.select(key)), key, "left_semi")
-
-    columns, identity = incoming.columns, [key]
-    if time:
-        identity.append("_time")
-        never_null = F.coalesce(time, clock_time(date.min))
-        incoming, stored = incoming.withColumn("_time", never_null), stored.withColumn("_time", never_null)
-    held = stored.select(identity).distinct()
-    return incoming.dropDuplicates(identity).join(held, identity, "left_anti").select(columns)
+    identity = [key, "_time"] if time else [key]
+    held = _timed(only_keys_of(incoming, n_incoming, stored, F.col(key)), time).select(identity).distinct()
+    return _timed(incoming, time).dropDuplicates(identity).join(held, identity, "left_anti").select(incoming.columns)
+
+
+def missing_wide_rows(incoming: DataFrame, stored: Callable[[DataFrame], DataFrame], key: str, time: str) -> DataFrame:
+    """:func:`missing_rows` for rows that are costly to compute or to move.
+
+    It is first settled from ``key`` and ``time`` alone which rows are new; ``stored`` is given those two columns
+    and returns the stored rows that could match. Only the new rows are then computed in full and shuffled,
+    unless both they and the others are too many to broadcast their keys.
+    """
+    offered, identity = materialize(_timed(incoming.select(key, time), time), "offered-keys"), [key, "_time"]
+    held = _timed(only_keys_of(offered, offered.count(), stored(offered), F.col(key)), time).select(identity)
+    marked = offered.select(identity).distinct().join(held.distinct().withColumn("_held", F.lit(1)), identity, "left")
+    verdicts = materialize(marked.select(*identity, F.col("_held").isNull().alias("_new")), "key-verdicts")
+    n_new, n_held = verdicts.agg(F.count_if("_new"), F.count_if(~F.col("_new"))).first()
+
+    rows, new, old = _timed(incoming, time), verdicts.where("_new").drop("_new"), verdicts.where("NOT _new")
+    if min(n_new, n_held) > MAX_BROADCAST_KEYS:
+        placed = rows.withColumn("_row", F.monotonically_increasing_id())
+        rows = large_lookup(placed, new, identity, ["_row"], counted_in=offered)
+    elif n_new < n_held:
+        rows = rows.join(F.broadcast(new), identity, "left_semi")
+    elif n_held:
+        rows = rows.join(F.broadcast(old), identity, "left_anti")
+    return rows.dropDuplicates(identity).select(incoming.columns)
+
+
+def _timed(rows: DataFrame, time: str | None) -> DataFrame:
+    """Add ``_time``, which is never null and can therefore be joined on."""
+    return rows.withColumn("_time", F.coalesce(time, clock_time(date.min))) if time else rows

@@ -1,13 +1,13 @@
 """A stored result that is kept equal to a query over all rows merged so far.
 
-Rows may be months late and must still count, so no watermark can bound a state store. The rows are kept
-in a table partitioned by month instead. A merge reads and rewrites only the months that its rows can
-change, and for a small batch it recomputes only the batch's own keys within them.
+Rows may be months late and must still count, so no watermark can bound a state store. The rows are kept in a
+table partitioned by month instead. A merge recomputes the result only for its batch's keys and months, and
+appends just the difference: new rows with ``sign`` 1, and those they replace with ``sign`` -1. A month is
+rewritten without these pairs once it has gathered many files.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,28 +15,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailstrata.operators.merge import MAX_BROADCAST_KEYS
+from mailstrata.operators.compaction import APPENDS_BETWEEN_COMPACTIONS, compact
+from mailstrata.operators.merge import only_keys_of
 from mailstrata.operators.months import month_number, months_of
-from mailstrata.scratch import scratch_scope
+from mailstrata.scratch import materialize, scratch_scope
 from mailstrata.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Stale:
-    """The result ``months`` to recompute, and the stored input ``rows`` that suffice to do so."""
+    """The months of the result that a batch can change, and the months of input that suffice to recompute them."""
+
+    result_months: set[int]
+    input_months: set[int]
+
+
+@dataclass(frozen=True)
+class History:
+    """What is stored: the ``months`` that have input, and ``results(months)``, the batch's keys' signed rows."""
 
     months: set[int]
-    rows: DataFrame
+    results: Callable[[set[int]], DataFrame]
 
 
 @dataclass(frozen=True)
 class View:
     """What a :class:`MonthlyView` stores.
 
-    ``enrich`` completes arriving rows before they are stored as input. ``compute`` makes the result from the
-    input, and must not be affected by repeated rows. A result row depends only on the input rows with its
-    ``keys``, and is filed under the month of its ``result_time``. By default those rows have their
-    ``input_time`` in that same month; if not, ``find_stale(new input, all input, result)`` says what a batch affects.
+    ``enrich`` completes arriving rows before they are stored as input. ``compute`` makes distinct result rows from
+    the input, and must not be affected by repeated rows. A result row depends only on the input rows with its
+    ``keys``, and is filed under the month of its ``result_time``. By default those rows have their ``input_time``
+    on that same day; if not, ``find_stale(new input, history)`` says what a batch affects.
     """
 
     input_columns: str
@@ -46,63 +55,78 @@ class View:
     keys: Sequence[str]
     compute: Callable[[DataFrame], DataFrame]
     enrich: Callable[[DataFrame], DataFrame] | None = None
-    find_stale: Callable[[DataFrame, DataFrame, DataFrame], Stale] | None = None
+    find_stale: Callable[[DataFrame, History], Stale] | None = None
 
 
 class MonthlyView:
-    """A view's input under ``<root>/input`` and its result, a plain Parquet table, under ``<root>/result``."""
+    """A view's input under ``<root>/input`` and its signed result rows under ``<root>/result``."""
 
-    def __init__(self, spark: SparkSession, root: str, view: View) -> None:
+    def __init__(self, spark: SparkSession, root: str, view: View, spare_files: int = APPENDS_BETWEEN_COMPACTIONS):
         self.spark = spark
         self.root = root
         self.view = view
         self.input_names = StructType.fromDDL(view.input_columns).names
-        input_schema = StructType.fromDDL(f"{view.input_columns}, batch string, month int")
-        result_schema = StructType.fromDDL(f"{view.result_columns}, month int")
-        self._input = Table(spark, f"{root}/input", input_schema, ("batch", "month"))
+        input_schema = StructType.fromDDL(f"{view.input_columns}, month int")
+        result_schema = StructType.fromDDL(f"{view.result_columns}, sign int, month int")
+        self._input = Table(spark, f"{root}/input", input_schema, ("month",))
         self._result = Table(spark, f"{root}/result", result_schema, ("month",))
+        self._spare_files = spare_files
 
     def read(self) -> DataFrame:
-        """The result as of the last merge."""
-        return self._result.read().drop("month")
+        """The result as of the last merge. Only months with replaced rows take a shuffle."""
+        rows = self._result.read()
+        has_replaced_rows = F.col("month").isin(rows.where("sign < 0").agg(F.collect_set("month")).first()[0])
+        standing = _netted(rows.where(has_replaced_rows)).unionByName(rows.where(~has_replaced_rows))
+        return standing.drop("sign", "month")
 
-    def merge(self, rows: DataFrame, batch: int | str | None = None) -> None:
+    def merge(self, rows: DataFrame) -> None:
         """Add a batch of dated rows and bring the result up to date.
 
-        Merging the same rows again changes nothing, so a merge that stopped is simply repeated. Naming the
-        ``batch`` lets the repeat replace the first attempt's input instead of storing it twice.
+        Merging the same rows again changes nothing, so a merge that stopped is simply repeated.
         """
-        arrival = self._input.partition(uuid.uuid4().hex if batch is None else batch)
-        # A stopped merge may have left months half written, so what could be a repeat trusts none of their rows.
-        result_is_sound = batch is not None and not arrival.exists() and self._result.exists()
-        complete = self.view.enrich(rows) if self.view.enrich else rows
-        arrival.replace(_by_month(complete.select(self.input_names), self.view.input_time))
-        if arrival.exists():
-            arrived = arrival.read()
-            self._recompute(arrived, own_keys_only=result_is_sound and arrived.count() <= MAX_BROADCAST_KEYS)
-
-    def _recompute(self, arrived: DataFrame, own_keys_only: bool) -> None:
-        inputs, results = self._input.read(), self._result.read()
-        unaffected = results.limit(0)
-        if own_keys_only:
-            key = F.xxhash64(*self.view.keys)
-            keys, is_affected = F.broadcast(arrived.select(key.alias("_key"))), key == F.col("_key")
-            unaffected = results.join(keys, is_affected, "left_anti")
-            inputs, results = inputs.join(keys, is_affected, "left_semi"), results.join(keys, is_affected, "left_semi")
-
-        stale = (self.view.find_stale or self._same_months)(arrived, inputs, results)
+        view = self.view
+        self._result.finish_rewrite()
         with scratch_scope(self.spark):
-            computed = self.view.compute(stale.rows.select(self.input_names))
-            fresh = computed.where(month_number(self.view.result_time).isin(*stale.months))
-            kept = unaffected.where(F.col("month").isin(*stale.months)).drop("month")
-            rewritten = _by_month(fresh.unionByName(kept), self.view.result_time)
-            self._result.replace_listed_partitions(rewritten, stale.months)
-
-    def _same_months(self, arrived: DataFrame, inputs: DataFrame, results: DataFrame) -> Stale:
-        months = months_of(arrived, self.view.input_time)
-        return Stale(months, inputs.where(F.col("month").isin(*months)))
-
-
-def _by_month(rows: DataFrame, time: str) -> DataFrame:
+            arrived = materialize((view.enrich(rows) if view.enrich else rows).select(self.input_names), "arrived")
+            if n_arrived := arrived.count():
+                self._input.append(_rebalanced(arrived.withColumn("month", month_number(view.input_time))))
+                stale = self._append_changes(arrived, n_arrived)
+                compact(self._input, stale.input_months, spare_files=self._spare_files, settle=lambda x: x.distinct())
+                compact(self._result, stale.result_months, spare_files=self._spare_files, settle=_netted)
+
+    def _append_changes(self, arrived: DataFrame, n_arrived: int) -> Stale:
+        view = self.view
+
+        def with_day(rows: DataFrame, time: str) -> DataFrame:
+            return rows.withColumn("_day", F.lit(0) if view.find_stale else F.to_date(time))
+
+        def affected(table: Table, time: str, months: set[int]) -> DataFrame:
+            stored, key = with_day(table.read_partitions(months), time), map(F.col, [*view.keys, "_day"])
+            return only_keys_of(with_day(arrived, view.input_time), n_arrived, stored, *key).drop("_day")
+
+        def results(months: set[int]) -> DataFrame:
+            return affected(self._result, view.result_time, months)
+
+        if view.find_stale:
+            stale = view.find_stale(arrived, History(set(map(int, self._input.partition_values())), results))
+        else:
+            months = months_of(arrived, view.input_time)
+            stale = Stale(months, months)
+        computed = view.compute(affected(self._input, view.input_time, stale.input_months).select(self.input_names))
+        signed = computed.withColumns({"sign": F.lit(1), "month": month_number(view.result_time)})
+        changes = signed.where(F.col("month").isin(*stale.result_months))
+        if self._result.exists():
+            changes = _netted(changes.unionByName(results(stale.result_months).withColumn("sign", -F.col("sign"))))
+        self._result.append(_rebalanced(changes))
+        return stale
+
+
+def _netted(rows: DataFrame) -> DataFrame:
+    """Each row once with the sum of its signs, unless they cancel out."""
+    sums = rows.groupBy(rows.drop("sign").columns).agg(F.sum("sign").cast("int").alias("sign"))
+    return sums.where(F.col("sign") != 0)
+
+
+def _rebalanced(rows: DataFrame) -> DataFrame:
     """Rebalancing gives few files per month, yet splits a large month over many tasks."""
-    return rows.withColumn("month", month_number(time)).hint("rebalance", "month")
+    return rows.hint("rebalance", "month")

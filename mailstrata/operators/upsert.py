@@ -1,25 +1,28 @@
-"""A stored table of the latest row per key, updated in place."""
+"""A stored table of the latest row per key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from mailstrata.operators.compaction import APPENDS_BETWEEN_COMPACTIONS, compact
+from mailstrata.operators.merge import only_keys_of
 from mailstrata.operators.ranking import latest_per_key
-from mailstrata.scratch import materialize
+from mailstrata.scratch import materialize, scratch_scope
 from mailstrata.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class LatestTable:
-    """Rows partitioned by a hash of the non-null ``key``, so that an upsert rewrites only the buckets it changes.
+    """The row of each non-null ``key`` that is greatest by ``order``.
 
-    A batch with many more keys than buckets changes them all. ``n_buckets`` must stay the same for the life
-    of the table, and a large bucket is written by many tasks.
+    An upsert appends only the rows that win, and a read takes the latest of each key. The rows are partitioned by
+    a hash of the key, and a bucket sheds its superseded rows once it has gathered ``spare_files``. ``n_buckets``
+    must stay the same for the life of the table; a large bucket is written by many tasks.
     """
 
     spark: SparkSession
@@ -28,6 +31,7 @@ class LatestTable:
     key: str
     order: Sequence[str]
     n_buckets: int = 16
+    spare_files: int = APPENDS_BETWEEN_COMPACTIONS
 
     @property
     def _table(self) -> Table:
@@ -35,12 +39,11 @@ class LatestTable:
         return Table(self.spark, self.path, schema, ("bucket",))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return self._latest(self._table.read()).select(self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the latest of ``rows`` for each key the whole table."""
-        latest = latest_per_key(rows, [self.key], self.order)
-        self._table.replace(latest.withColumn("bucket", self._bucket()).hint("rebalance", "bucket"))
+        self._table.replace(self._in_buckets(self._latest(rows)))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert unknown keys, and replace a stored row only by one that is greater by ``order``.
@@ -48,23 +51,24 @@ class LatestTable:
         Returns the key and ``change_type`` (``inserted`` or ``updated``) of the rows that changed. Neither
         repeating an upsert nor the order of upserts makes a difference to the table.
         """
-        stored, rank = self._table.read(), F.struct(*self.order)
-        held = F.col("_held")
-        changes = materialize(
-            latest_per_key(rows, [self.key], self.order)
-            .join(stored.select(self.key, rank.alias("_held")), self.key, "left")
-            .where(held.isNull() | (rank > held))
-            .select(
-                *self.schema.names,
-                self._bucket().alias("bucket"),
-                F.when(held.isNull(), "inserted").otherwise("updated").alias("change_type"),
-            ),
-            "changes",
-        )
-        if buckets := changes.agg(F.collect_set("bucket")).first()[0]:
-            kept = stored.where(F.col("bucket").isin(buckets)).join(changes, self.key, "left_anti")
-            self._table.replace_partitions(kept.unionByName(changes.drop("change_type")).hint("rebalance", "bucket"))
+        self._table.finish_rewrite()
+        rank, held = F.struct(*self.order), F.col("_held")
+        with scratch_scope(self.spark):
+            offered = materialize(self._latest(rows.select(self.schema.names)), "offered")
+            stored = only_keys_of(offered, offered.count(), self._table.read(), F.col(self.key))
+            winners = (
+                offered.join(stored.groupBy(self.key).agg(F.max(rank).alias("_held")), self.key, "left")
+                .where(held.isNull() | (rank > held))
+                .select(*self.schema.names, F.when(held.isNull(), "inserted").otherwise("updated").alias("change_type"))
+            )
+            changes = materialize(winners, "changes", keep=True)
+        self._table.append(self._in_buckets(changes))
+        compact(self._table, spare_files=self.spare_files, settle=self._latest)
         return changes.select(self.key, "change_type")
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.n_buckets)).cast("int")
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [self.key], self.order)
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.n_buckets)).cast("int")
+        return rows.withColumn("bucket", bucket).hint("rebalance", "bucket")

@@ -12,8 +12,8 @@ from mailstrata.functions.variant import Json
 from mailstrata.model.campaigns import current_campaigns
 from mailstrata.model.envelope import PAYLOAD
 from mailstrata.operators.joins import lookup
-from mailstrata.plans.pages import PAGE_BYTES, with_page_counts, write_documents
-from mailstrata.plans.publishing import publish_folder
+from mailstrata.plans.pages import PAGE_BYTES, page_plan, stored_pages, with_page_counts, write_documents
+from mailstrata.plans.publishing import publish
 from mailstrata.plans.windows import MONTHS_BACK, in_windows, windows_as_of
 from mailstrata.scratch import materialize, scratch_scope
 from mailstrata.sources import landing
@@ -21,9 +21,6 @@ from mailstrata.sources.files import list_files
 from mailstrata.sources.run_log import log_actions, logging_failure
 from mailstrata.sources.tables import union_all
 
-_USABLE_IN_FILE_NAME = r"\A[^/:\p{Cntrl}]*\z"
-_MAX_ID_BYTES = 160
-
 
 def extract_months(
     raw_campaigns: DataFrame,
@@ -38,26 +35,27 @@ def extract_months(
     """Land, log and publish the documents of the months that lie ``months_back`` before ``as_of``.
 
     A missing or empty document is created. Any other is replaced if ``overwrite`` is set and skipped if not,
-    which is how a stopped run is resumed. Documents of other windows are not touched. A failure is logged and raised.
+    which is how a stopped run is resumed. All of them are published, and so are the logs. Documents of other
+    windows are not even listed. A failure is logged and raised.
 
-    Returns a row per ``document`` with its ``window_id``, ``campaign_id``, ``n_records`` written, ``action`` and
-    ``file_path``. That is the document's own name unless the campaign's id is unfit for a file name.
+    Returns each document's ``file_path``, ``window_id``, ``campaign_id``, ``n_records`` written and ``action``.
     """
     spark, log = raw_campaigns.sparkSession, f"{landing_root}/{landing.RUN_LOG_FOLDER}"
     with logging_failure(spark, log), scratch_scope(spark):
-        listing = list_files(spark, landing_root, [landing.CAMPAIGN_FOLDER, landing.EMAIL_FOLDER])
-        existing = listing.where(F.col("n_bytes") > 0)
-        needed = _needed_documents(raw_campaigns, as_of, months_back)
-        documents = materialize(_decide(needed, existing, overwrite), "documents")
+        needed = materialize(_needed_documents(raw_campaigns, as_of, months_back), "documents")
+        stored = stored_pages(needed, landing_root)
+        documents = _decide(needed, stored.where("page = 1 AND n_bytes > 0"), overwrite)
         records = materialize(_records_to_write(documents, raw_activity), "records")
         manifest = materialize(with_page_counts(documents.drop("campaign"), records, page_bytes), "manifest", keep=True)
 
         due = manifest.where(_is_due())
         if not due.isEmpty():
-            write_documents(due, records, existing, landing_root)
+            write_documents(due, records, stored, landing_root)
             log_actions(due, log, action_code=F.col("action"), target_path=F.col("file_path"))
-        publish_folder(spark, landing_root, store)
-    return manifest.select("document", "window_id", "campaign_id", "n_records", "action", "file_path")
+        pages = union_all(each.select(F.col("page_path").alias("file_path")) for each in (page_plan(due), stored))
+        logs = list_files(spark, landing_root, [landing.DATA_FOLDER, landing.RUN_LOG_FOLDER])
+        publish(union_all([pages.distinct(), logs]), landing_root, store)
+    return manifest.select("file_path", "window_id", "campaign_id", "n_records", "action")
 
 
 def _is_due() -> Column:
@@ -68,7 +66,7 @@ def _needed_documents(raw_campaigns: DataFrame, as_of: date, months_back: Sequen
     """One row per window, even an empty one, and one per campaign in it, carrying the ``campaign`` payload."""
     campaigns = current_campaigns(raw_campaigns, "send_time", PAYLOAD.value().alias("payload"))
     of_campaigns = in_windows(campaigns, as_of, months_back).select(
-        landing.email_document_path(_id_in_file_name(), "window_id").alias("file_path"),
+        landing.email_document_path("campaign_id", "window_id").alias("file_path"),
         "window_id",
         "campaign_id",
         Json("payload").text().alias("campaign"),
@@ -76,15 +74,7 @@ def _needed_documents(raw_campaigns: DataFrame, as_of: date, months_back: Sequen
     of_windows = windows_as_of(raw_campaigns.sparkSession, as_of, months_back).select(
         landing.campaign_document_path("window_id").alias("file_path"), "window_id"
     )
-    name = F.coalesce(landing.email_document_path("campaign_id", "window_id"), "file_path")
-    return union_all([of_campaigns, of_windows]).withColumn("document", name)
-
-
-def _id_in_file_name() -> Column:
-    """The campaign id, or its digest if it would leave the folder or break a file system's naming rules."""
-    campaign_id = F.col("campaign_id")
-    is_usable = campaign_id.rlike(_USABLE_IN_FILE_NAME) & (F.octet_length(campaign_id) <= _MAX_ID_BYTES)
-    return F.when(is_usable, campaign_id).otherwise(F.sha2(campaign_id, 256))
+    return union_all([of_campaigns, of_windows])
 
 
 def _decide(documents: DataFrame, existing: DataFrame, overwrite: bool) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Bulk loads of whole-file JSON documents and of Parquet files into semi-structured tables."""
+"""Bulk loads of whole-file JSON documents, Parquet files and CSV files."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailstrata.functions.values import is_blank
 from mailstrata.functions.variant import Json
+from mailstrata.sources.csv_files import read_csv
 from mailstrata.sources.landing import DOCUMENT_ENDING, parse_documents
 from mailstrata.sources.tables import Table, replace_table
 
@@ -18,10 +18,8 @@ def load_documents(files: DataFrame, root: str) -> DataFrame:
     A file loads whole or not at all. Files that give no row are noted in ``<root>/table=files_without_rows``
     by the same job, so each file is parsed once and the report is counted from what was stored.
     """
-    status = F.when(F.col("values").isNotNull(), "loaded").when(is_blank("file_text"), "empty").otherwise("invalid")
     rows = (
         parse_documents(files.where(F.col("file_path").endswith(DOCUMENT_ENDING)))
-        .withColumn("status", status)
         .select("file_path", "status", "outer_array", F.posexplode_outer("values").alias("position", "raw"))
         .withColumn("table", F.when(F.col("position").isNull(), "files_without_rows").otherwise("documents"))
     )
@@ -42,5 +40,13 @@ def load_parquet(spark: SparkSession, source: str, target: str) -> DataFrame:
     return replace_table(rows.select(filled.alias("json_data")), target).select(*_typed(rows.schema), "json_data")
 
 
+def load_csv(spark: SparkSession, source: str, columns: StructType | str, target: str) -> DataFrame:
+    """Replace the table ``target`` with the records of a CSV file, or of all below a folder, and return it as stored.
+
+    Fields are matched to the ``columns`` by position. See :func:`mailstrata.sources.csv_files.read_csv`.
+    """
+    return replace_table(read_csv(spark, source, columns), target)
+
+
 def _typed(schema: StructType) -> list[Column]:
     return [Json("json_data")[field.name].value().cast(field.dataType).alias(field.name) for field in schema]

@@ -9,18 +9,42 @@ response and is built on its own, so one huge campaign costs no more than many s
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailstrata.functions.paths import file_name, folder_of
 from mailstrata.operators.joins import lookup
 from mailstrata.scratch import materialize
-from mailstrata.sources.files import write_files
-from mailstrata.sources.landing import WINDOW_ID_PATTERN
+from mailstrata.sources.files import for_each_file, write_files
+from mailstrata.sources.folder import Folder
+from mailstrata.sources.landing import MAX_NAME_BYTES
 from mailstrata.sources.tables import union_all
 
 PAGE_BYTES = 4 << 20
 
-_FURTHER_PAGE = rf"(?s)\A(.*{WINDOW_ID_PATTERN})_[1-9]\d*\.json\z"
+_LONGEST_PAGE_SUFFIX = len("_999999999")
+
+
+def stored_pages(documents: DataFrame, root: str) -> DataFrame:
+    """``file_path``, ``page``, ``page_path`` and ``n_bytes`` of the pages that these documents have below ``root``.
+
+    Tasks ask for each page by name, up to the first missing further page, so no folder is ever listed.
+    """
+
+    def probe(folder: Folder, file_path: str, stem: str) -> Iterator[tuple[str, int, str, int]]:
+        for page in count(1):
+            page_path = file_path if page == 1 else f"{stem}_{page}.json"
+            if (n_bytes := folder.size(page_path)) is not None:
+                yield file_path, page, page_path, n_bytes
+            elif page > 1:
+                return
+
+    names = documents.select("file_path", _page_stem().alias("stem"))
+    found = for_each_file(names, root, probe, "file_path string, page bigint, page_path string, n_bytes bigint")
+    return materialize(found, "stored-pages")
 
 
 def with_page_counts(documents: DataFrame, records: DataFrame, page_bytes: int = PAGE_BYTES) -> DataFrame:
@@ -31,8 +55,8 @@ def with_page_counts(documents: DataFrame, records: DataFrame, page_bytes: int =
     return documents.join(sizes, "file_path", "left").fillna({"n_records": 0, "n_pages": 1})
 
 
-def write_documents(documents: DataFrame, records: DataFrame, existing: DataFrame, root: str) -> None:
-    """Write counted documents below ``root``, where ``existing`` lists the non-empty files.
+def write_documents(documents: DataFrame, records: DataFrame, stored: DataFrame, root: str) -> None:
+    """Write counted documents below ``root``, over their :func:`stored_pages`.
 
     A document counts as present once its first page is, so first pages go last.
     """
@@ -41,19 +65,27 @@ def write_documents(documents: DataFrame, records: DataFrame, existing: DataFram
 
     def pages(wanted: Column, how: str) -> DataFrame:
         dealt = lookup(records, long_documents, ["file_path"], ["record_no"], how).withColumn("page", page)
-        return _page_texts(_page_plan(documents).where(wanted), dealt.where(wanted))
+        return _page_texts(page_plan(documents).where(wanted), dealt.where(wanted))
 
-    write_files(pages(F.col("page") > 1, "inner").unionByName(_emptied_pages(documents, existing)), root)
+    write_files(pages(F.col("page") > 1, "inner").unionByName(_emptied_pages(documents, stored)), root)
     write_files(pages(F.col("page") == 1, "left"), root)
 
 
-def _page_plan(documents: DataFrame) -> DataFrame:
+def page_plan(documents: DataFrame) -> DataFrame:
+    """A row for each ``page`` of each counted document, with its ``page_path``."""
     page = F.col("page")
-    numbered = F.regexp_replace("file_path", r"\.json\z", F.format_string("_%d.json", page))
+    numbered = F.format_string("%s_%d.json", _page_stem(), page)
     pages = documents.withColumn("page", F.explode(F.sequence(F.lit(1), "n_pages")))
     return pages.withColumn("page_path", F.when(page == 1, F.col("file_path")).otherwise(numbered))
 
 
+def _page_stem() -> Column:
+    """What precedes a further page's number: the document's name, or its digest if that leaves no room."""
+    has_room = F.octet_length(file_name("file_path")) + _LONGEST_PAGE_SUFFIX <= MAX_NAME_BYTES
+    digest = F.concat_ws("/", folder_of("file_path"), F.sha2("file_path", 256))
+    return F.when(has_room, F.regexp_replace("file_path", r"\.json\z", "")).otherwise(digest)
+
+
 def _page_texts(pages: DataFrame, records: DataFrame) -> DataFrame:
     """``file_path`` and ``file_text`` of each page, even an empty one. A group gathered here is one page long."""
     head = F.regexp_replace(F.to_json(F.struct("campaign_id", F.col("n_records").alias("total_items"))), r"\}\z", "")
@@ -65,11 +97,7 @@ def _page_texts(pages: DataFrame, records: DataFrame) -> DataFrame:
     return by_page.agg(F.max("page_path").alias("file_path"), text.alias("file_text")).drop("first_page", "page")
 
 
-def _emptied_pages(documents: DataFrame, existing: DataFrame) -> DataFrame:
+def _emptied_pages(documents: DataFrame, stored: DataFrame) -> DataFrame:
     """Empty text for the pages that a longer, earlier version of a document had, lest their records count twice."""
-    old_pages = existing.where(F.col("file_path").rlike(_FURTHER_PAGE)).select(
-        F.regexp_replace("file_path", _FURTHER_PAGE, "$1.json").alias("file_path"),
-        F.col("file_path").alias("page_path"),
-    )
-    surplus = old_pages.join(documents, "file_path", "left_semi").join(_page_plan(documents), "page_path", "left_anti")
+    surplus = stored.where("page > 1 AND n_bytes > 0").join(documents, "file_path").where("page > n_pages")
     return surplus.select(F.col("page_path").alias("file_path"), F.lit("").alias("file_text"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailstrata.functions.paths import directly_in, file_name
 from mailstrata.sources import landing
-from mailstrata.sources.files import copy_files, list_files, write_files
+from mailstrata.sources.files import copy_files, list_files
 
 
 @dataclass(frozen=True)
@@ -22,47 +22,26 @@ class Route:
     target_folder: str
 
 
-LANDED_FILE_ROUTES = (
+ROUTES = (
     Route(landing.CAMPAIGN_FOLDER, landing.DOCUMENT_ENDING, "python-import/campaign"),
     Route(landing.EMAIL_FOLDER, landing.DOCUMENT_ENDING, "python-import/email"),
     Route(landing.DATA_FOLDER, landing.ARCHIVED_LOG_ENDING, "python-import/log"),
+    Route(landing.RUN_LOG_FOLDER, ".csv", "python-import/log"),
 )
-ALL_ROUTES = (*LANDED_FILE_ROUTES, Route(landing.RUN_LOG_FOLDER, ".csv", "python-import/log"))
 
 
-def _routed(files: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    target_folder: Column = F.coalesce(*(F.when(directly_in(r.folder, r.ending), r.target_folder) for r in routes))
-    routed = files.withColumn("target_path", F.concat(target_folder, F.lit("/"), file_name("file_path")))
-    return routed.where(F.col("target_path").isNotNull()).withColumnRenamed("file_path", "source_path")
+def publish(files: DataFrame, source: str, store: str, routes: Sequence[Route] = ROUTES) -> DataFrame:
+    """Copy those of the listed files that have a route to the store, unparsed, replacing files of the same name.
 
-
-def _manifest(routed: DataFrame, receipts: DataFrame) -> DataFrame:
-    published = routed.join(receipts.withColumnRenamed("file_path", "target_path"), "target_path")
-    return published.select("source_path", "target_path", "n_bytes", "sha256")
-
-
-def publish_files(files: DataFrame, store: str, routes: Sequence[Route] = LANDED_FILE_ROUTES) -> DataFrame:
-    """Write rows of ``file_path`` and ``file_text`` to the store, unparsed, replacing files of the same name.
-
-    Returns ``source_path``, ``target_path``, ``n_bytes`` and ``sha256``. A file is listed only after its copy
-    was read back and found equal, so the list tells an owner which sources are safe to retire.
+    Returns ``source_path``, ``target_path``, ``n_bytes``, ``sha256`` and ``copied``, which is false where the
+    store had that content already. A file is listed only after its copy was read back and found equal, so the
+    list tells an owner which sources are safe to retire.
     """
-    routed = _routed(files, routes)
-    receipts = write_files(routed.select(F.col("target_path").alias("file_path"), "file_text"), store)
-    return _manifest(routed.select("source_path", "target_path"), receipts)
-
+    target_folder = F.coalesce(*(F.when(directly_in(r.folder, r.ending), r.target_folder) for r in routes))
+    target_path = F.concat(target_folder, F.lit("/"), file_name("file_path")).alias("target_path")
+    return copy_files(files.select(F.col("file_path").alias("source_path"), target_path).dropna(), source, store)
 
-def publish_folder(spark: SparkSession, source: str, store: str, routes: Sequence[Route] = ALL_ROUTES) -> DataFrame:
-    """Copy the files of a landing folder whose copy in the store is missing, older or of another size.
 
-    Returns the same list as :func:`publish_files`, for the files copied by this call.
-    """
-    landed = _routed(list_files(spark, source, sorted({route.folder for route in routes})), routes)
-    copies = list_files(spark, store, sorted({route.target_folder for route in routes}))
-    is_current = (
-        (landed.target_path == copies.file_path)
-        & (landed.n_bytes == copies.n_bytes)
-        & (landed.modified_at < copies.modified_at)
-    )
-    due = landed.join(copies, is_current, "left_anti").select("source_path", "target_path")
-    return _manifest(due, copy_files(due, source, store))
+def publish_folder(spark: SparkSession, source: str, store: str, routes: Sequence[Route] = ROUTES) -> DataFrame:
+    """:func:`publish` everything in a landing folder."""
+    return publish(list_files(spark, source, sorted({route.folder for route in routes})), source, store, routes)

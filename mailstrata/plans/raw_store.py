@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailstrata.functions.clock import clock_time, utc_now
+from mailstrata.functions.variant import is_too_large
 from mailstrata.model.envelope import ENVELOPE
 from mailstrata.model.records import ENTITIES, MODELLED_ENTITIES, check_lines, parse_lines
 from mailstrata.operators.joins import lookup
 from mailstrata.session import run_each
+from mailstrata.sources.files import file_stream
 from mailstrata.sources.stage import number_lines
-from mailstrata.sources.tables import Table, row_counts, summary_table
+from mailstrata.sources.tables import Table, hadoop_path, read_note, row_counts, summary_table, write_note
 
 QUARANTINE = "quarantine"
 _BLANK_LINES = "blank_lines"
@@ -25,18 +30,24 @@ _COLUMNS = (
     "entity string, line_id bigint, file_path string, arrived_at timestamp_ntz, content_key bigint, "
     "record_time timestamp_ntz, record_date date, json_data variant, text string, table string, load bigint"
 )
+_FILE_COLUMNS = (
+    "entity string, file_path string, n_lines bigint, n_loaded bigint, n_blank bigint, n_rejected bigint, "
+    "last_line_id bigint, load bigint"
+)
 
 
 class RawStore:
     """Raw tables stored as ``<root>/table=<name>/load=<number>/``.
 
     Because the tables are partitions of one dataset, a load parses each line once and routes it to its
-    entity's table or to the quarantine in a single job with no shuffle.
+    entity's table or to the quarantine in a single job with no shuffle. ``<root>/_loads`` records which files
+    each load took and how far it has come.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._all = Table(spark, root, StructType.fromDDL(_COLUMNS), ("table", "load"))
+        self._files = Table(spark, f"{root}/_loads/files", StructType.fromDDL(_FILE_COLUMNS), ("load",))
 
     def table(self, name: str) -> Table:
         """The raw table of an entity, or ``QUARANTINE``, whose rows keep their original ``text``."""
@@ -46,21 +57,31 @@ class RawStore:
         """The entity's raw records."""
         return self.table(entity).read().drop("text")
 
+    def quarantined(self) -> DataFrame:
+        """The rejected lines with their origin, and the ``reason``: ``invalid``, or ``too_large`` for the parser."""
+        reason = F.when(is_too_large("text"), "too_large").otherwise("invalid").alias("reason")
+        return self.table(QUARANTINE).read().select("entity", "file_path", "line_id", "text", reason)
+
+    def loaded_files(self) -> DataFrame:
+        """The ``file_path`` of every stage file that has been loaded."""
+        return self._files.read().where(F.col("load") != MANUAL_LOAD).select("file_path").distinct()
+
     def row_counts(self) -> dict[str, int]:
         """The number of raw records that each entity has now."""
         return row_counts({entity: self.table(entity) for entity in ENTITIES})
 
     def changes(self, entity: str) -> DataFrame:
-        """The entity's raw records as a stream that delivers every added row once."""
+        """The entity's raw records as a stream that delivers every added row once, even if its load is repeated."""
         table = self.table(entity)
-        reader = self.spark.readStream.schema(table.partition(_BULK_LOAD).schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{table.path}/load=*").drop("text")
+        reader = file_stream(self.spark).schema(table.partition(_BULK_LOAD).schema)
+        return reader.parquet(f"{table.path}/load=*", recursiveFileLookup=True).drop("text")
 
     def replace(self, lines: DataFrame) -> None:
         """Replace all raw tables and the quarantine with what ``lines`` hold."""
         self._all.replace(_route(lines, _BULK_LOAD))
         unfilled = [table for table in map(self.table, ENTITIES) if not table.exists()]
         run_each(self.spark, lambda table: table.partition(_BULK_LOAD).clear(), unfilled)
+        self._record_files(self._all, _BULK_LOAD)
 
     def replace_strictly(self, lines: DataFrame) -> DataFrame:
         """Replace all raw tables, leaving empty the table of any entity that has a broken line.
@@ -79,25 +100,34 @@ class RawStore:
         return summary_table(self.spark, report, "entity string, status string, n_bad_lines bigint, rows_loaded bigint")
 
     def put_load(self, unnumbered_lines: DataFrame, load: int) -> None:
-        """Store a batch of newly arrived lines as load number ``load``; repeating the call replaces that load.
+        """Store a batch of newly arrived lines as load number ``load``; repeating the call adds nothing.
 
-        Files that a bulk load has already stored are passed over.
+        The load is written out of sight, marked as complete and only then moved into the tables. No file that a
+        change stream has seen is ever written again. Files that a bulk load has stored are passed over.
         """
         stored_loads = {int(number) for entity in ENTITIES for number in self.table(entity).partition_values()}
         if any(stored > load for stored in stored_loads):
             raise RuntimeError(f"Load {load} is older than a stored one. Was the stream's position lost? Rebuild raw.")
-        lines = number_lines(unnumbered_lines, self._next_line_id(load))
-        if _BULK_LOAD in stored_loads:
-            bulk_loaded = self._all.read().where(F.col("load") == _BULK_LOAD).select("file_path", "load").distinct()
-            lines = lookup(lines, bulk_loaded, ["file_path"], ["line_id"], "left").where(F.col("load").isNull())
-        self._all.replace_partitions(_route(lines, load))
-
-    def append_records(self, records: DataFrame) -> None:
-        """Add hand-entered ``record_id``, ``entity`` and ``json_text`` rows to the two modelled entities.
+        draft = replace(self._all, path=f"{self._all.path}/_loads/draft")
+        completed = f"{self._all.path}/_loads/completed"
+        if read_note(self.spark, completed) != str(load):
+            if _BULK_LOAD in stored_loads and not self._files.partition(_BULK_LOAD).exists():
+                self._record_files(self._all, _BULK_LOAD)
+            lines = number_lines(unnumbered_lines, self._next_line_id(load))
+            draft.replace(_route(self._not_in(lines, _BULK_LOAD) if _BULK_LOAD in stored_loads else lines, load))
+            self._record_files(draft, load)
+            write_note(self.spark, completed, str(load))
+        elif not self._not_in(number_lines(unnumbered_lines), _BULK_LOAD, load).isEmpty():
+            raise RuntimeError(f"Load {load} was stored from other files. Was the stream's position lost? Rebuild raw.")
+        for name in draft.partition_values():
+            _move_in(draft.partition(name).partition(load), self.table(name).partition(load))
+
+    def append_records(self, records: DataFrame, entities: Sequence[str] = MODELLED_ENTITIES) -> None:
+        """Add the hand-entered ``record_id``, ``entity`` and ``json_text`` rows of these ``entities``.
 
         They get negative line ids, which no stage line has. A text that is not JSON is quarantined.
         """
-        lines = records.where(F.col("entity").isin(*MODELLED_ENTITIES)).select(
+        lines = records.where(F.col("entity").isin(*entities)).select(
             "entity",
             F.bitwise_not("record_id").alias("line_id"),
             F.lit("manual").alias("file_path"),
@@ -105,34 +135,55 @@ class RawStore:
             F.col("json_text").alias("text"),
         )
         self._all.append(_route(lines, MANUAL_LOAD, blank_lines_to=QUARANTINE))
+        self._record_files(self._all, MANUAL_LOAD)
 
     def load_report(self, load: int | None = None) -> DataFrame:
-        """What became of the lines of each file, over all loads or one, counted from the stored tables."""
-        stored = self._all.read()
-        if load is not None:
-            stored = stored.where(F.col("load") == load)
+        """What became of the lines of each file, over all loads or one, as counted from the stored tables."""
+        files = self._files.read() if load is None else self._files.read_partitions([load])
+        counts = [F.sum(name).alias(name) for name in ("n_lines", "n_loaded", "n_blank", "n_rejected")]
         status = F.when(F.col("n_rejected") == 0, "loaded").when(F.col("n_loaded") == 0, "failed").otherwise("partial")
-        return (
-            stored.groupBy("entity", "file_path")
-            .agg(
-                F.count("*").alias("n_lines"),
-                F.count_if(F.col("table") == F.col("entity")).alias("n_loaded"),
-                F.count_if(F.col("table") == _BLANK_LINES).alias("n_blank"),
-                F.count_if(F.col("table") == QUARANTINE).alias("n_rejected"),
+        return files.groupBy("entity", "file_path").agg(*counts).withColumn("status", status)
+
+    def _not_in(self, lines: DataFrame, *loads: int) -> DataFrame:
+        """The lines of the files that none of these loads took."""
+        taken = self._files.read_partitions(loads).select("file_path", "load").distinct()
+        return lookup(lines, taken, ["file_path"], ["line_id"], "left").where(F.col("load").isNull())
+
+    def _record_files(self, tables: Table, load: int) -> None:
+        """Count one load's rows by file, so that nothing has to read them again to learn what was loaded."""
+        parts = [tables.partition(name).partition(load) for name in tables.partition_values()]
+        if paths := [part.path for part in parts if part.exists()]:
+            stored = self.spark.read.schema(tables.schema).option("basePath", tables.path).parquet(*paths)
+            self._files.partition(load).replace(
+                stored.groupBy("entity", "file_path").agg(
+                    F.count("*").alias("n_lines"),
+                    F.count_if(F.col("table") == F.col("entity")).alias("n_loaded"),
+                    F.count_if(F.col("table") == _BLANK_LINES).alias("n_blank"),
+                    F.count_if(F.col("table") == QUARANTINE).alias("n_rejected"),
+                    F.max("line_id").alias("last_line_id"),
+                )
             )
-            .withColumn("status", status)
-        )
 
     def _next_line_id(self, load: int) -> int:
-        """Line ids rise from load to load, so only the latest earlier load with rows is read."""
-        stored = self._all.read()
-        for earlier in reversed(range(_BULK_LOAD, load)):
-            last = stored.where(F.col("load") == earlier).agg(F.max("line_id")).first()[0]
-            if last is not None:
+        """Line ids rise from load to load, so only the files of the latest earlier load with rows are looked at."""
+        earlier = sorted(number for number in map(int, self._files.partition_values()) if _BULK_LOAD <= number < load)
+        for number in reversed(earlier):
+            if (last := self._files.partition(number).read().agg(F.max("last_line_id")).first()[0]) is not None:
                 return last + 1
         return 0
 
 
+def _move_in(draft: Table, target: Table) -> None:
+    """Give a draft's files their place. Where a folder is not renamed in one step, a rest moves file by file."""
+    filesystem, source = hadoop_path(draft.spark, draft.path)
+    _, place = hadoop_path(draft.spark, target.path)
+    if draft.exists():
+        filesystem.mkdirs(place.getParent())
+        moving = [file.getPath() for file in filesystem.listStatus(source)] if filesystem.exists(place) else [source]
+        if not all(filesystem.rename(each, place) for each in moving):
+            raise OSError(f"{draft.path} could not be moved to {target.path}.")
+
+
 def _route(lines: DataFrame, load: int, blank_lines_to: str = _BLANK_LINES) -> DataFrame:
     is_json = F.col("is_json")
     return parse_lines(lines).withColumns(

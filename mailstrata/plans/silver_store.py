@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from datetime import datetime
+from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime, timedelta
 from enum import Enum
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailstrata.functions.clock import month_of
-from mailstrata.model.records import dated_after
+from mailstrata.model.campaigns import SYNC_ORDER
+from mailstrata.model.records import dated_after, dated_from
 from mailstrata.model.silver import Model
-from mailstrata.operators.merge import missing_rows
+from mailstrata.operators.merge import missing_rows, missing_wide_rows
 from mailstrata.operators.months import month_number, months_of
-from mailstrata.operators.normalize import TableSpec
+from mailstrata.operators.normalize import Kind, TableSpec
+from mailstrata.operators.ranking import latest_per_key
 from mailstrata.scratch import materialize, scratch_scope
 from mailstrata.session import run_each
 from mailstrata.sources.tables import Table, replace_table, row_counts
@@ -27,6 +30,15 @@ class RefreshMode(Enum):
     BY_KEY = "by_key"
 
 
+class BadValues(NamedTuple):
+    """Why a strict build left a table alone: how many lines it could not read, and the first such value."""
+
+    n_lines: int
+    line_id: int
+    field: str
+    value: str
+
+
 class SilverStore:
     """Silver tables stored as ``<root>/<table name>/``.
 
@@ -48,6 +60,13 @@ class SilverStore:
         """A snapshot of one table."""
         return self.table(spec).read().select(spec.schema.names)
 
+    def current(self, model: Model, identifier: str, *columns: str) -> DataFrame:
+        """For each ``identifier``, these ``columns`` of the fact row that was extracted last, or on the later line."""
+        key = model.fact.key
+        last_syncs = latest_per_key(self.read(model.syncs), [key], SYNC_ORDER)
+        rows = self.read(model.fact).select(key, identifier, *columns).dropna(subset=identifier).distinct()
+        return latest_per_key(rows.join(last_syncs, key, "left"), [identifier], SYNC_ORDER).select(identifier, *columns)
+
     def added_since(self, spec: TableSpec, snapshot: DataFrame) -> DataFrame:
         """The rows that refreshes have appended to a table since ``snapshot`` was read."""
         return self.table(spec).added_since(snapshot).select(spec.schema.names)
@@ -79,14 +98,33 @@ class SilverStore:
         self.replace(spec, model.rows(spec, raw))
         return self.read(spec)
 
-    def build(self, model: Model, raw: DataFrame) -> None:
-        """Replace all of a model's tables from one scan of ``raw``."""
-        if not model.dimensions:
-            self.build_table(model, model.fact, raw)
-            return
-        with scratch_scope(self.spark):
-            batch = _normalize(model, raw)
-            self._write_in_order(model, lambda spec: self.replace(spec, _rows(model, spec, batch)))
+    def build(self, model: Model, raw: DataFrame, tables: Sequence[TableSpec] | None = None) -> None:
+        """Replace all of a model's tables, or just these, from one scan of ``raw``. Unreadable values become null."""
+        tables = model.stored_tables if tables is None else tables
+        if len(tables) == 1:
+            self.build_table(model, tables[0], raw)
+        elif tables:
+            with scratch_scope(self.spark):
+                batch = _normalize(model, raw, tables)
+                self._write_in_order(model, lambda spec: self.replace(spec, _rows(model, spec, batch)), tables)
+
+    def build_strictly(self, model: Model, raw: DataFrame) -> dict[str, BadValues]:
+        """Like :meth:`build`, but a table with an unreadable number, flag or time is left exactly as it was.
+
+        Every value is checked before anything is written. Returns what is wrong with each such table, by name.
+        """
+        findings = raw.select("line_id", *(_first_bad_value(model, spec).alias(spec.name) for spec in model.tables))
+
+        def summary(name: str) -> Column:
+            first = F.min(F.when(F.col(name).isNotNull(), F.struct("line_id", f"{name}.field", f"{name}.value")))
+            return F.struct(F.count(name), first).alias(name)
+
+        found = findings.agg(*(summary(spec.name) for spec in model.tables)).first().asDict()
+        failed = {name: BadValues(n_lines, *first) for name, (n_lines, first) in found.items() if n_lines}
+        # The side table describes the fact, so it is replaced only with it.
+        candidates = model.tables if model.fact.name in failed else model.stored_tables
+        self.build(model, raw, [spec for spec in candidates if spec.name not in failed])
+        return failed
 
     def refresh(self, model: Model, raw: DataFrame, mode: RefreshMode) -> None:
         """Add the new records of ``raw`` by :meth:`append_above_mark` or by :meth:`merge`."""
@@ -114,23 +152,45 @@ class SilverStore:
         """Add to every table the rows it lacks, whatever their time. Repeating a merge adds nothing.
 
         Of the stored rows only the keys are read, and in a table stored by month only those of the batch's months.
+        A fact without dimensions types only the records that turn out to be new.
         ``before_write`` is told of each table in turn, to report progress or to stop the merge by raising.
         """
 
+        def stored_beside(spec: TableSpec, incoming: DataFrame) -> DataFrame:
+            table = self.table(spec)
+            table.finish_rewrite()
+            return table.read_partitions(months_of(incoming, spec.monthly_by)) if spec.monthly_by else table.read()
+
         def add_missing(spec: TableSpec) -> None:
             if before_write:
                 before_write(spec)
             time = model.time.name if model.time and spec == model.fact else None
-            incoming, stored = batch.select(f"{spec.name}.*"), self.table(spec).read()
-            if spec.monthly_by:
-                stored = stored.where(F.col("month").isin(*months_of(incoming, spec.monthly_by)))
-            self.append(spec, missing_rows(incoming, n_rows, stored, spec.key, time))
+            if batch is None:
+                # The stored key and time of a raw record stand in for the typed ones, so its JSON need not be read.
+                own = {spec.key: F.col("content_key"), time: F.col("record_time")}
+                named = zip(spec.schema.names, model.columns(spec))
+                incoming = raw.select([own.get(name, column).alias(name) for name, column in named])
+                rows = missing_wide_rows(incoming, lambda keys: stored_beside(spec, keys), spec.key, time)
+            else:
+                incoming = batch.select(f"{spec.name}.*")
+                rows = missing_rows(incoming, n_rows, stored_beside(spec, incoming), spec.key, time)
+            # The rows have just been dealt by key, so every task would otherwise add a file to every month.
+            self.table(spec).append(_as_stored(spec, rows).hint("rebalance", "month") if spec.monthly_by else rows)
 
         with scratch_scope(self.spark):
-            batch = _normalize(model, raw)
-            n_rows = batch.count()
+            batch = None if model.time and model.stored_tables == [model.fact] else _normalize(model, raw)
+            n_rows = batch and batch.count()
             self._write_in_order(model, add_missing)
 
+    def merge_recent(self, model: Model, raw: DataFrame, days: int) -> None:
+        """:meth:`merge` the records dated at most ``days`` before the mark, or all dated ones without a mark.
+
+        This takes in most late records, yet skips the raw files that lie wholly before that bound.
+        """
+        mark, reach = self.mark(model), timedelta(days=days)
+        is_bounded = mark is not None and mark - datetime.min > reach
+        self.merge(model, raw.where(dated_from(mark - reach) if is_bounded else F.col("record_time").isNotNull()))
+
     def replay_months(self, model: Model, raw: DataFrame) -> DataFrame:
         """Replace the fact with what a build in the first month and a high-water refresh in each later one give.
 
@@ -159,19 +219,34 @@ class SilverStore:
             F.max("mark_after").alias("mark_after"),
         )
 
-    def _write_in_order(self, model: Model, write: Callable[[TableSpec], None]) -> None:
-        run_each(self.spark, write, model.dimensions)
-        write(model.fact)
+    def _write_in_order(
+        self, model: Model, write: Callable[[TableSpec], None], tables: Sequence[TableSpec] | None = None
+    ) -> None:
+        tables = tables or model.stored_tables
+        run_each(self.spark, write, [spec for spec in tables if spec != model.fact])
+        if model.fact in tables:
+            write(model.fact)
 
 
-def _normalize(model: Model, raw: DataFrame) -> DataFrame:
+def _normalize(model: Model, raw: DataFrame, tables: Sequence[TableSpec] | None = None) -> DataFrame:
     """Type and hash every record once, into one struct column per table, for all the table writes to share."""
-    return materialize(raw.select([F.struct(model.columns(spec)).alias(spec.name) for spec in model.tables]), "batch")
+    structs = [F.struct(model.columns(spec)).alias(spec.name) for spec in tables or model.stored_tables]
+    return materialize(raw.select(structs), "batch")
 
 
 def _rows(model: Model, spec: TableSpec, batch: DataFrame) -> DataFrame:
     rows = batch.select(f"{spec.name}.*")
-    return rows if spec == model.fact else rows.distinct()
+    return rows.distinct() if spec in model.dimensions else rows
+
+
+def _first_bad_value(model: Model, spec: TableSpec) -> Column:
+    """The first ``field`` of a table that a raw record fills with something unreadable, and that ``value``."""
+    findings = []
+    for field in (field for field in spec.fields if field.kind is not Kind.STRING):
+        value = model.source(spec)[field.json_name]
+        finding = F.struct(F.lit(field.name).alias("field"), value.text().alias("value"))
+        findings.append(F.when(field.kind.read(value).isNull() & value.string().isNotNull(), finding))
+    return F.coalesce(*findings, F.lit(None).cast("struct<field: string, value: string>"))
 
 
 def _as_stored(spec: TableSpec, rows: DataFrame) -> DataFrame:

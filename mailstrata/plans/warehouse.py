@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from mailstrata.model.silver import MODELS, Model
 from mailstrata.plans.raw_store import RawStore
 from mailstrata.plans.silver_store import RefreshMode, SilverStore
 from mailstrata.session import run_each
-from mailstrata.sources.stage import stream_stage
+from mailstrata.sources.stage import check_stage, list_stage, stream_stage
 from mailstrata.sources.tables import row_counts, union_all
 from mailstrata.streaming.changes import refresh_on_change
 from mailstrata.streaming.triggers import for_each_batch
@@ -46,7 +46,20 @@ class Warehouse:
 
     def load(self, stage: str, every: str | None = None) -> StreamingQuery:
         """Start loading each stage file exactly once: those waiting now, or new ones at the interval ``every``."""
-        return for_each_batch(stream_stage(self.spark, stage), self.raw.put_load, f"{self.root}/positions/stage", every)
+
+        def put(lines: DataFrame, load: int) -> None:
+            if every:
+                check_stage(self.spark, stage)
+            self.raw.put_load(lines, load)
+
+        return for_each_batch(stream_stage(self.spark, stage), put, f"{self.root}/positions/stage", every)
+
+    def stage_status(self, stage: str) -> DataFrame:
+        """The files of the stage, each with ``is_pending``: whether it has lines that were not loaded yet."""
+        files = list_stage(self.spark, stage)
+        loaded = self.raw.loaded_files().withColumn("is_loaded", F.lit(True))
+        is_pending = (F.col("is_loaded").isNull() & (F.col("n_bytes") > 0)).alias("is_pending")
+        return files.join(loaded, "file_path", "left").select(*files.columns, is_pending)
 
     def build(self) -> None:
         """Replace all silver tables from the raw layer."""

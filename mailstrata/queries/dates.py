@@ -15,6 +15,9 @@ AS_OF = date(2025, 7, 15)
 # What arrived before this day is the initial load, and what happened before it is the training period.
 CUTOFF = date(2025, 4, 1)
 
+# How far before the high-water mark a refresh with a look-back starts.
+LOOKBACK_DAYS = 14
+
 
 def in_initial_load() -> Column:
     """True for lines that arrived before ``CUTOFF``."""

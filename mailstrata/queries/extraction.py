@@ -9,13 +9,12 @@ from mailstrata.audits.reconciliation import landed_against_synced
 from mailstrata.model.activity import EVENT
 from mailstrata.model.campaigns import current_campaigns
 from mailstrata.plans.extraction import extract_months
-from mailstrata.plans.publishing import publish_files
 from mailstrata.plans.windows import activity_of, in_windows, windows_for
 from mailstrata.queries.dates import AS_OF
 from mailstrata.scratch import scratch_folder
 from mailstrata.sources import landing
 from mailstrata.sources.export import Export
-from mailstrata.sources.files import read_files
+from mailstrata.sources.files import stream_files
 from mailstrata.sources.tables import replace_table
 from mailstrata.streaming.changes import DocumentIngest
 from mailstrata.streaming.triggers import wait_for
@@ -72,15 +71,6 @@ def landing_activity_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return replace_table(activity, scratch_folder(spark, "landed-activity"))
 
 
-def publish_landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the landed documents and run logs to their prefixes in a store, and verify every copy.
-
-    One row per file, with the size and SHA-256 of its copy as read back. Content is not parsed and sub-folders are
-    not entered.
-    """
-    return publish_files(Export(spark, folder).landing_files(), scratch_folder(spark, "store"))
-
-
 def extract_and_reingest(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the last two months, ingest the landed files, and compare each campaign's events with the synced ones.
 
@@ -89,5 +79,5 @@ def extract_and_reingest(spark: SparkSession, folder: str) -> DataFrame:
     export, landed = Export(spark, folder), scratch_folder(spark, "landing")
     store, ingest = scratch_folder(spark, "store"), DocumentIngest(spark, scratch_folder(spark, "ingest"))
     documents = extract_months(export.campaigns(), export.raw("email_activity"), landed, store, AS_OF)
-    wait_for([ingest.follow(read_files(spark, landed, landing.DOCUMENT_ENDING, streaming=True))])
+    wait_for([ingest.follow(stream_files(spark, landed, landing.DOCUMENT_ENDING))])
     return landed_against_synced(landing.activity_in(ingest.read()), activity_of(export.activity(), documents))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from mailstrata.analytics.flat_campaigns import flat_campaigns
 from mailstrata.audits.integrity import key_counts
-from mailstrata.functions.clock import clock_time
+from mailstrata.audits.syncs import daily_refresh_outcome
+from mailstrata.functions.clock import clock_time, month_of
 from mailstrata.model.activity import activity_in_lines, sightings
 from mailstrata.model.campaigns import SYNC_ORDER, campaign_syncs
 from mailstrata.model.records import MODELLED_ENTITIES
@@ -24,15 +25,17 @@ from mailstrata.model.silver import (
     TRACKING,
     Model,
 )
+from mailstrata.operators.compaction import compact
 from mailstrata.operators.monthly_view import MonthlyView
+from mailstrata.operators.months import month_number, months_of
 from mailstrata.operators.normalize import TableSpec
 from mailstrata.operators.upsert import LatestTable
 from mailstrata.plans.raw_store import MANUAL_LOAD
 from mailstrata.plans.repair import repair_dimensions
 from mailstrata.plans.silver_store import RefreshMode, SilverStore
 from mailstrata.plans.warehouse import Warehouse
-from mailstrata.queries.dates import in_initial_load
-from mailstrata.scratch import scratch_folder
+from mailstrata.queries.dates import LOOKBACK_DAYS, in_initial_load
+from mailstrata.scratch import materialize, scratch_folder
 from mailstrata.session import run_each
 from mailstrata.sources.export import Export
 from mailstrata.sources.tables import summary_table, union_all
@@ -108,6 +111,47 @@ def refresh_activity_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return silver.added_since(EMAIL_ACTIVITY, before)
 
 
+def refresh_activity_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the activity from 14 days before the mark on; report per day what was added and what is still left out.
+
+    One row per date of the records' own times. ``n_recovered`` counts the added rows that a high-water refresh
+    would have lost.
+    """
+    silver, raw = _initial_silver(spark, folder, ACTIVITY_MODEL)
+    raw, mark = materialize(raw, "raw"), silver.mark(ACTIVITY_MODEL)
+    times_before = materialize(silver.read(EMAIL_ACTIVITY).select("email_timestamp"), "times")
+    silver.merge_recent(ACTIVITY_MODEL, raw, LOOKBACK_DAYS)
+    return daily_refresh_outcome(raw, times_before, silver.read(EMAIL_ACTIVITY), mark)
+
+
+def compact_activity_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the activity fact by one append per month of arrival, then merge its small files; report per month.
+
+    One row per stored month, read afterwards, with its rows, keys, span of times and files before and after.
+    """
+    silver, raw = SilverStore(spark, scratch_folder(spark, "silver")), Export(spark, folder).raw("email_activity")
+    typed = materialize(raw.select(*ACTIVITY_MODEL.columns(EMAIL_ACTIVITY), "arrived_at"), "typed")
+    for month in sorted(months_of(typed, "arrived_at")):
+        silver.append(EMAIL_ACTIVITY, typed.where(month_number("arrived_at") == month))
+
+    table, time = silver.table(EMAIL_ACTIVITY), "email_timestamp"
+    before = {month: table.partition(month).size()[0] for month in table.partition_values()}
+    compact(table)
+    files = [(int(month), n_files, table.partition(month).size()[0]) for month, n_files in before.items()]
+    return (
+        table.read()
+        .groupBy("month", month_of(time).alias("activity_month"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct(EMAIL_ACTIVITY.key).alias("n_keys"),
+            F.min(time).alias("first_time"),
+            F.max(time).alias("last_time"),
+        )
+        .join(summary_table(spark, files, "month int, files_before bigint, files_after bigint"), "month")
+        .drop("month")
+    )
+
+
 def refresh_campaigns_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: interrupt a merge between table writes, run it again and return the campaigns it added.
 

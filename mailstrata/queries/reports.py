@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailstrata.analytics import audiences, campaigns, machines, overlap, recipients
+from mailstrata.analytics import audiences, campaigns, machines, overlap, recipients, unsubscribes
 from mailstrata.model.campaigns import current_campaigns, sent_campaigns
-from mailstrata.model.silver import ACTIVITY_MODEL, CAMPAIGN_MODEL, EMAIL_ACTIVITY, RECIPIENTS
+from mailstrata.model.silver import ACTIVITY_MODEL, CAMPAIGN, CAMPAIGN_MODEL, EMAIL_ACTIVITY, RECIPIENTS
+from mailstrata.plans.silver_store import SilverStore
 from mailstrata.queries.dates import AS_OF
+from mailstrata.scratch import scratch_folder
 from mailstrata.sources.export import Export
 
 
@@ -17,11 +19,12 @@ def audience_action_summary(spark: SparkSession, folder: str) -> DataFrame:
     One row per audience, name and action. An event belongs to the audience of its current campaign, and is left out
     if that is unknown.
     """
-    export = Export(spark, folder)
+    export, silver = Export(spark, folder), SilverStore(spark, scratch_folder(spark, "silver"))
+    silver.build(CAMPAIGN_MODEL, export.campaigns(), [CAMPAIGN, CAMPAIGN_MODEL.syncs, RECIPIENTS])
     return audiences.action_summary(
         ACTIVITY_MODEL.rows(EMAIL_ACTIVITY, export.raw("email_activity")),
-        current_campaigns(export.campaigns(), "recipients_id"),
-        CAMPAIGN_MODEL.rows(RECIPIENTS, export.campaigns()),
+        silver.current(CAMPAIGN_MODEL, "campaign_id", "recipients_id"),
+        silver.read(RECIPIENTS),
     )
 
 
@@ -35,6 +38,17 @@ def campaign_engagement(spark: SparkSession, folder: str) -> DataFrame:
     return campaigns.funnel(sent_campaigns(export.campaigns(), "emails_sent"), export.activity())
 
 
+def campaign_unsubscribes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's unsubscribe rate, and how many of those who left were mailed again by that audience.
+
+    One row per campaign that was sent or has unsubscribes. A recipient was mailed again if they have activity on
+    another campaign of the audience that was sent after their unsubscribe had arrived.
+    """
+    export = Export(spark, folder)
+    current = current_campaigns(export.campaigns(), "campaign_status", "list_id", "emails_sent", "send_time")
+    return unsubscribes.by_campaign(export.raw("unsubscribes"), current, export.activity())
+
+
 def campaign_response_curve(spark: SparkSession, folder: str) -> DataFrame:
     """How each sent campaign's openers build up over its first two weeks.
 

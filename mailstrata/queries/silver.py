@@ -12,11 +12,13 @@ from mailstrata.model import silver as specs
 from mailstrata.model.inference import infer_models
 from mailstrata.model.records import UNMODELLED_ENTITIES
 from mailstrata.operators.normalize import TableSpec
+from mailstrata.plans.backfill import backfill_activity, backfill_campaigns
 from mailstrata.plans.silver_store import SilverStore
-from mailstrata.scratch import scratch_folder
+from mailstrata.queries.dates import in_initial_load
+from mailstrata.scratch import materialize, scratch_folder
 from mailstrata.session import run_each
 from mailstrata.sources.export import Export
-from mailstrata.sources.tables import replace_table
+from mailstrata.sources.tables import replace_table, summary_table
 
 
 def _build_table(spark: SparkSession, folder: str, model: specs.Model, table: TableSpec) -> DataFrame:
@@ -103,16 +105,62 @@ def silver_full_build(spark: SparkSession, folder: str) -> DataFrame:
     return integrity_report(_build(Export(spark, folder), *specs.MODELS), specs.TABLES)
 
 
+def silver_strict_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the eight silver tables strictly: one unreadable value fails its table, which keeps its earlier rows.
+
+    One row per table, with the lines that it could not read, the first of them, and its rows before and after.
+    """
+    export, silver = Export(spark, folder), SilverStore(spark, scratch_folder(spark, "silver"))
+
+    def rebuild(model: specs.Model) -> list[tuple]:
+        raw = materialize(export.raw(model.entity), "raw")
+        silver.build(model, raw.where(in_initial_load()))
+        before = silver.row_counts(model.tables)
+        failed = {name: ("failed", *bad[:2]) for name, bad in silver.build_strictly(model, raw).items()}
+        after = silver.row_counts(model.tables)
+        return [(name, *failed.get(name, ("built", 0, None)), before[name], after[name]) for name in after]
+
+    columns = "status string, n_bad_lines bigint, first_bad_line_id bigint, rows_before bigint, rows_after bigint"
+    report = [row for rows in run_each(spark, rebuild, specs.MODELS) for row in rows]
+    return summary_table(spark, report, f"table_name string, {columns}")
+
+
+def backfill_silver_from_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete silver with the landed campaigns and events that were never synced; report per campaign that gained.
+
+    ``title`` and ``list_name`` are those of an added campaign, read through the stored dimensions.
+    """
+    export = Export(spark, folder)
+    silver, backfills = _build(export, *specs.MODELS), [backfill_campaigns, backfill_activity]
+    new_ids, new_events = run_each(spark, lambda backfill: backfill(silver, export.landing_files()), backfills)
+
+    new_rows = materialize(silver.read(specs.CAMPAIGN).join(new_ids, "campaign_id", "left_semi"), "added-campaigns")
+    added = flat_campaigns(silver, ["campaign_id", "title", "list_name"], new_rows)
+    gained = new_events.groupBy("campaign_id").agg(F.count("*").alias("n_events_added"))
+    stored = silver.read(specs.EMAIL_ACTIVITY).groupBy("campaign_id").agg(F.count("*").alias("activity_rows_after"))
+    return (
+        added.select("campaign_id", F.lit(True).alias("campaign_added"), "title", "list_name")
+        .join(gained, "campaign_id", "full")
+        .join(stored, "campaign_id", "left")
+        .fillna({"campaign_added": False, "n_events_added": 0, "activity_rows_after": 0})
+    )
+
+
 def normalize_unmodelled_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Infer, build and check typed fact and dimension tables for list members, lists, reports and unsubscribes.
 
-    One row per table made, with its rows, distinct keys, broken links and inferred columns.
+    One row per table made, with its rows, distinct keys, broken links and inferred columns. The table
+    ``other_values`` holds every value that got no column or that its column could not read.
     """
-    export = Export(spark, folder)
-    models = infer_models(export.raw(*UNMODELLED_ENTITIES), UNMODELLED_ENTITIES)
+    raw = materialize(Export(spark, folder).raw(*UNMODELLED_ENTITIES), "raw")
+    models, other_values = infer_models(raw, UNMODELLED_ENTITIES)
+    silver = SilverStore(spark, scratch_folder(spark, "silver"))
+    run_each(spark, lambda model: silver.build(model, raw.where(F.col("entity") == model.entity)), models)
+    summary = [F.count("*"), F.count_distinct("created_id"), F.lit(0), F.lit(other_values.schema.toDDL())]
+    others = replace_table(other_values, f"{silver.root}/other_values").agg(F.lit("other_values"), *summary)
     tables = [table for model in models for table in model.tables]
     columns = F.coalesce(*(F.when(F.col("table_name") == table.name, table.schema.toDDL()) for table in tables))
-    return integrity_report(_build(export, *models), tables).withColumn("table_columns", columns)
+    return integrity_report(silver, tables).withColumn("table_columns", columns).union(others)
 
 
 def campaign_wide(spark: SparkSession, folder: str) -> DataFrame:

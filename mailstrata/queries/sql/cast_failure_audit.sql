@@ -1,39 +1,8 @@
-WITH fields AS (
-    SELECT entity, kind, unnest(names) AS field
-    FROM (VALUES
-        ('email_activity', 'timestamp', ['timestamp']),
-        ('email_activity', 'boolean', ['list_is_active']),
-        ('campaigns', 'timestamp', ['create_time', 'send_time']),
-        ('campaigns', 'number', [
-            'emails_sent', 'web_id', 'delivery_status.emails_sent', 'delivery_status.emails_canceled',
-            'recipients.recipient_count', 'report_summary.open_rate', 'report_summary.click_rate',
-            'report_summary.opens', 'report_summary.unique_opens', 'report_summary.clicks',
-            'report_summary.subscriber_clicks', 'report_summary.ecommerce.total_orders',
-            'report_summary.ecommerce.total_revenue', 'report_summary.ecommerce.total_spent', 'settings.template_id']),
-        ('campaigns', 'boolean', [
-            'needs_block_refresh', 'resendable', 'delivery_status.enabled', 'delivery_status.can_cancel',
-            'recipients.list_is_active', 'settings.authenticate', 'settings.auto_footer', 'settings.auto_tweet',
-            'settings.drag_and_drop', 'settings.fb_comments', 'settings.inline_css', 'settings.timewarp',
-            'settings.use_conversation', 'tracking.ecomm360', 'tracking.goal_tracking', 'tracking.html_clicks',
-            'tracking.opens', 'tracking.text_clicks'])
-    ) listed(entity, kind, names)
-),
-verdicts AS (
-    SELECT entity, field, line_id,
-           payload ->> ('$.' || field) AS text,
-           CASE WHEN json_type(payload, '$.' || field) IS NULL THEN 'missing'
-                WHEN text IS NULL THEN 'null'
-                WHEN kind = 'timestamp' AND TRY_CAST(text AS TIMESTAMP) IS NOT NULL
-                  OR kind = 'number' AND TRY_CAST(text AS DOUBLE) IS NOT NULL
-                  OR kind = 'boolean' AND text IN ('true', 'false') THEN 'readable'
-                ELSE 'unreadable' END AS verdict
-    FROM fields LEFT JOIN raw USING (entity)
-)
 SELECT entity, field,
        count(line_id) FILTER (verdict = 'missing') AS n_missing,
        count(line_id) FILTER (verdict = 'null') AS n_null,
        count(line_id) FILTER (verdict = 'readable') AS n_readable,
        count(line_id) FILTER (verdict = 'unreadable') AS n_unreadable,
        min(line_id) FILTER (verdict = 'unreadable') AS first_bad_line_id
-FROM verdicts
+FROM field_verdicts
 GROUP BY entity, field

@@ -9,13 +9,15 @@ from mailstrata.model.campaigns import current_campaigns
 from mailstrata.model.records import MODELLED_ENTITIES
 from mailstrata.model.silver import ACTIVITY_MODEL, CAMPAIGN_MODEL, EMAIL_ACTIVITY, Model
 from mailstrata.operators.monthly_view import MonthlyView, View
+from mailstrata.plans.raw_store import RawStore
 from mailstrata.plans.silver_store import SilverStore
 from mailstrata.scratch import materialize, scratch_folder
 from mailstrata.sources.export import Export
 from mailstrata.sources.landing import RESPONSE
 from mailstrata.streaming import views
 from mailstrata.streaming.changes import ChangeFeed, DocumentIngest, refresh_on_change
-from mailstrata.streaming.triggers import wait_for
+from mailstrata.streaming.overwrites import CurrentDocuments
+from mailstrata.streaming.triggers import for_each_batch, wait_for
 
 
 def _follow_into_silver(spark: SparkSession, folder: str, model: Model) -> SilverStore:
@@ -43,13 +45,25 @@ def auto_ingest_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.read().select("file_path", "position", RESPONSE.text().alias("raw"), total_items)
 
 
+def reingest_overwritten_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a raw table of landed documents current as files are overwritten, and return that table.
+
+    One row per value of each path's latest valid version. An empty or broken version replaces nothing.
+    """
+    documents = CurrentDocuments(spark, scratch_folder(spark, "current-documents"))
+    wait_for([documents.follow(Export(spark, folder, streaming=True).table("landing_writes"))])
+    return documents.read().withColumns({"raw": RESPONSE.text(), "total_items": RESPONSE["total_items"].integer()})
+
+
 def raw_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Follow raw campaigns and raw activity as two change streams; report what they delivered per day.
 
     One row per entity and day of arrival, with its rows, its files and the span of its records' own times.
     """
-    export, feed = Export(spark, folder, streaming=True), ChangeFeed(spark, scratch_folder(spark, "change-feed"))
-    wait_for(feed.follow(entity, export.raw(entity)) for entity in MODELLED_ENTITIES)
+    raw, feed = RawStore(spark, scratch_folder(spark, "raw")), ChangeFeed(spark, scratch_folder(spark, "change-feed"))
+    lines = Export(spark, folder, streaming=True).lines(*MODELLED_ENTITIES)
+    wait_for([for_each_batch(lines, raw.put_load, scratch_folder(spark, "position"))])
+    wait_for(feed.follow(entity, raw.changes(entity)) for entity in MODELLED_ENTITIES)
     return feed.daily()
 
 

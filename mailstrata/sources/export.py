@@ -10,11 +10,8 @@ from pyspark.sql import functions as F
 
 from mailstrata.model.activity import activity_in_lines
 from mailstrata.model.records import MODELLED_ENTITIES, raw_records
-from mailstrata.sources.tables import hadoop_path, union_all
-
-# Spark cuts no split below 4 MB, while 128 kB of compressed JSON already keeps a core busy parsing.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTH_A_TASK_BYTES = 128 << 10
+from mailstrata.sources.files import file_stream
+from mailstrata.sources.tables import union_all
 
 STAGE_TABLES = ("stage_campaigns", "stage_email_activity", "stage_others")
 _STAGE_COLUMNS = "line_id bigint, file_path string, arrived_at timestamp_ntz, json_data string"
@@ -24,6 +21,7 @@ SCHEMAS = {
     "stage_email_activity": f"{_STAGE_COLUMNS}, fetched_for string",
     "stage_others": f"{_STAGE_COLUMNS}, entity string",
     "landing_files": "file_path string, modified_at timestamp_ntz, file_text string",
+    "landing_writes": "write_id bigint, file_path string, modified_at timestamp_ntz, file_text string",
     "run_log": "log_time timestamp_ntz, log_item string, log_description string",
     "extract_actions": (
         "action_time timestamp_ntz, action_code string, target_path string, error_text string, waited_seconds bigint"
@@ -34,16 +32,11 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Export:
-    """Reads the tables of ``SCHEMAS`` from ``<folder>/<name>.parquet``, as batches or as streams.
-
-    Parsing costs far more than scanning. With ``spread``, JSON text that would leave half the cores
-    idle is dealt out to all of them first; a large table is never shuffled for this.
-    """
+    """Reads the tables of ``SCHEMAS`` from ``<folder>/<name>.parquet``, as batches or as streams."""
 
     spark: SparkSession
     folder: str
     streaming: bool = False
-    spread: bool = True
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
@@ -54,17 +47,17 @@ class Export:
             return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         # A stream needs a folder or a pattern. This pattern matches the table, be it a folder or a single file.
         pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path(name)).removesuffix("parquet") + "{parquet}"
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+        return file_stream(self.spark).schema(SCHEMAS[name]).parquet(pattern)
 
     def lines(self, *entities: str) -> DataFrame:
         """The stage lines of these entities."""
         parts = [
-            self._spread(f"stage_{entity}", "line_id").withColumn("entity", F.lit(entity))
+            self.table(f"stage_{entity}").withColumn("entity", F.lit(entity))
             for entity in entities
             if entity in MODELLED_ENTITIES
         ]
         if others := [entity for entity in entities if entity not in MODELLED_ENTITIES]:
-            parts.append(self._spread("stage_others", "line_id").where(F.col("entity").isin(others)))
+            parts.append(self.table("stage_others").where(F.col("entity").isin(others)))
         return union_all(parts).withColumnRenamed("json_data", "text")
 
     def raw(self, *entities: str, arrived: Column | None = None) -> DataFrame:
@@ -82,13 +75,4 @@ class Export:
 
     def landing_files(self) -> DataFrame:
         """The landed files: ``file_path``, ``modified_at`` and ``file_text``."""
-        return self._spread("landing_files", "file_path")
-
-    def _spread(self, name: str, unique_column: str) -> DataFrame:
-        filesystem, path = hadoop_path(self.spark, self.path(name))
-        if not self.spread or not filesystem.exists(path):
-            return self.table(name)
-        stored = filesystem.getContentSummary(path)
-        n_splits = stored.getFileCount() + stored.getLength() // _SMALLEST_SPLIT_BYTES
-        n_tasks = min(self.spark.sparkContext.defaultParallelism, stored.getLength() // _WORTH_A_TASK_BYTES)
-        return self.table(name).repartition(n_tasks, unique_column) if n_tasks >= 2 * n_splits else self.table(name)
+        return self.table("landing_files")

@@ -1,19 +1,22 @@
 """Whole files under exact names, listed, read, written and copied by Spark tasks.
 
-Spark's own writers choose their file names, and its readers pass over empty files. Landing folders need
-both, so the tasks here go through Arrow's file systems (local, HDFS, S3, GCS and Azure). Every
-``file_path`` is relative to a root folder.
+Spark's own writers choose their file names, and its readers pass over empty files and over names that start
+with ``_`` or ``.``. Landing folders need all of these, so the tasks here go through Arrow's file systems
+(local, HDFS, S3, GCS and Azure). Every ``file_path`` is relative to a root folder.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from mailstrata.functions.clock import utc_clock_time
 from mailstrata.scratch import materialize
@@ -24,9 +27,13 @@ from mailstrata.sources.tables import hadoop_path
 # The helper travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(folder_module)
 
-# Options to read a whole tree. By default a stream ignores a file dated a week before the newest it has seen.
-EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+# Session settings for all file streams, and their defaults. A backlog is worked off in batches of bounded size.
+# A stream remembers every file younger than the age, and ignores a new one that is older, so none is by default.
+STREAM_SETTINGS = {"spark.mailstrata.maxBytesPerTrigger": str(64 << 30), "spark.mailstrata.maxFileAge": "36500d"}
 
+_ROWS_AT_ONCE = 10_000
+_TEXT_AT_ONCE = 8 << 20
+_NAMES_SHOWN = 20
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_COLUMNS = "file_path string, n_bytes bigint, modified_at timestamp_ntz"
 _RECEIPT_COLUMNS = "file_path string, n_bytes bigint, sha256 string"
@@ -47,28 +54,71 @@ def scanned_file_path(spark: SparkSession, root: str) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files under the ``STREAM_SETTINGS``."""
+    options = {name.rpartition(".")[2]: spark.conf.get(name, default) for name, default in STREAM_SETTINGS.items()}
+    return spark.readStream.options(**options)
+
+
 def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",), recursive: bool = False) -> DataFrame:
-    """``file_path``, ``n_bytes`` and ``modified_at`` of the files now in ``folders``, empty ones included."""
-    uri = arrow_uri(spark, root)
+    """``file_path``, ``n_bytes`` and ``modified_at`` of all files now in ``folders``, hidden and empty ones too."""
+    return materialize(_listing(spark, root, folders, recursive), "listing")
+
+
+def refuse_hidden_files(spark: SparkSession, root: str, folders: Sequence[str], data_names: str) -> None:
+    """Raise if Spark's own readers would pass over a file in ``folders`` whose path matches ``data_names``."""
+    path = F.col("file_path")
+    is_hidden = path.rlike("(^|/)[_.]") & ~path.rlike("(^|/)_temporary/")
+    skipped = _listing(spark, root, folders, True).where(is_hidden & path.rlike(data_names) & (F.col("n_bytes") > 0))
+    if names := [file.file_path for file in skipped.orderBy(path).limit(_NAMES_SHOWN).collect()]:
+        raise ValueError(f"Spark cannot read paths with a part that starts with _ or . Rename, in {root}: {names}")
+
+
+def for_each_file(files: DataFrame, root: str, visit: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
+    """The rows that ``visit(Folder(root), *row)`` gives for every row of ``files``, in parallel tasks."""
+    uri, schema = arrow_uri(files.sparkSession, root), to_arrow_schema(StructType.fromDDL(columns))
+
+    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder, held, n_characters = Folder(uri), [], 0
+        for row in (row for batch in batches for file in batch.to_pylist() for row in visit(folder, *file.values())):
+            held.append(row)
+            n_characters += sum(len(value) for value in row if isinstance(value, (str, bytes)))
+            if len(held) >= _ROWS_AT_ONCE or n_characters >= _TEXT_AT_ONCE:
+                yield pa.record_batch(list(zip(*held)), schema)
+                held, n_characters = [], 0
+        if held:
+            yield pa.record_batch(list(zip(*held)), schema)
+
+    # Paths are tiny beside the files they name, so their own size is no guide to the number of tasks.
+    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, files.columns[0])
+    return dealt.mapInArrow(visit_all, columns)
+
+
+def read_listed(listing: DataFrame, root: str) -> DataFrame:
+    """``file_path``, ``modified_at`` and ``file_text`` of the listed files."""
+
+    def read(folder: Folder, file_path: str, modified_at: object) -> list[tuple]:
+        return [(file_path, modified_at, b"".join(folder.read(file_path)))]
+
+    columns = "file_path string, modified_at timestamp_ntz, file_text binary"
+    files = for_each_file(listing.select("file_path", "modified_at"), root, read, columns)
+    return files.withColumn("file_text", F.col("file_text").cast("string"))
 
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = Folder(uri)
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                yield tree.list(folders[number], recursive)
 
-    task_per_folder = spark.range(len(folders), numPartitions=len(folders))
-    return materialize(task_per_folder.mapInArrow(list_folders, _LISTING_COLUMNS), "listing")
+def read_files(spark: SparkSession, root: str, ending: str = "", folder: str = "") -> DataFrame:
+    """:func:`read_listed` for every file with that ending below ``folder``, hidden and empty ones too."""
+    listing = list_files(spark, root, [folder], recursive=True)
+    return read_listed(listing.where(F.col("file_path").endswith(ending)), root)
 
 
-def read_files(spark: SparkSession, root: str, ending: str = "", streaming: bool = False) -> DataFrame:
-    """``file_path``, ``modified_at`` and ``file_text`` of the non-empty files below ``root`` with that ending.
+def stream_files(spark: SparkSession, root: str, ending: str) -> DataFrame:
+    """The rows of :func:`read_files` as a stream: each path once, when it first has content.
 
-    As a stream it delivers each path once, when it first has content; a later overwrite is not seen.
+    A later overwrite is not seen. Nor would a hidden file be, so the stream does not start beside one.
     """
-    reader = spark.readStream.schema(_BINARY_FILE_COLUMNS) if streaming else spark.read
-    scan = reader.format("binaryFile").options(**EVERY_FILE, pathGlobFilter=f"*{ending}").load(root)
-    return scan.select(
+    refuse_hidden_files(spark, root, [""], rf"{re.escape(ending)}\z")
+    reader = file_stream(spark).format("binaryFile").schema(_BINARY_FILE_COLUMNS)
+    return reader.load(root, recursiveFileLookup=True, pathGlobFilter=f"*{ending}").select(
         scanned_file_path(spark, root).alias("file_path"),
         utc_clock_time(F.col("modificationTime")).alias("modified_at"),
         F.col("content").cast("string").alias("file_text"),
@@ -93,16 +143,30 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def copy_files(pairs: DataFrame, source_root: str, target_root: str) -> DataFrame:
-    """Copy each row's ``source_path`` to its ``target_path`` now, in chunks, and return the receipts."""
-    spark = pairs.sparkSession
-    source_uri, target_uri = arrow_uri(spark, source_root), arrow_uri(spark, target_root)
+    """Make each row's ``target_path`` equal to its ``source_path`` now; a target with the same digest is left alone.
 
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, target = Folder(source_uri), Folder(target_uri)
+    Returns both paths, the target's ``n_bytes`` and ``sha256`` as read back, and whether it was ``copied``.
+    """
+    target = Folder(arrow_uri(pairs.sparkSession, target_root))
+
+    def copy(source: Folder, source_path: str, target_path: str) -> list[tuple]:
+        receipt = target.receipt(target_path) if target.size(target_path) == source.size(source_path) else None
+        if copied := not receipt or receipt["sha256"] != source.receipt(source_path)["sha256"]:
+            receipt = target.write(target_path, source.read(source_path))
+        return [(source_path, *receipt.values(), copied)]
+
+    columns = "source_path string, target_path string, n_bytes bigint, sha256 string, copied boolean"
+    copies = for_each_file(pairs.select("source_path", "target_path"), source_root, copy, columns)
+    return materialize(copies, "receipts")
+
+
+def _listing(spark: SparkSession, root: str, folders: Sequence[str], recursive: bool) -> DataFrame:
+    uri = arrow_uri(spark, root)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = Folder(uri)
         for batch in batches:
-            receipts = [target.write(row["target_path"], source.read(row["source_path"])) for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(receipts, RECEIPT)
+            for number in batch["id"].to_pylist():
+                yield from tree.list(folders[number], recursive)
 
-    # Paths are tiny beside the files they name, so their own size is no guide to the number of tasks.
-    dealt = pairs.select("source_path", "target_path").repartition(spark.sparkContext.defaultParallelism, "source_path")
-    return materialize(dealt.mapInArrow(copy, _RECEIPT_COLUMNS), "receipts")
+    return spark.range(len(folders), numPartitions=len(folders)).mapInArrow(list_folders, _LISTING_COLUMNS)

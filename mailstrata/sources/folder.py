@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,22 +17,36 @@ LISTING = pa.schema([("file_path", pa.string()), ("n_bytes", pa.int64()), ("modi
 RECEIPT = pa.schema([("file_path", pa.string()), ("n_bytes", pa.int64()), ("sha256", pa.string())])
 
 _CHUNK_BYTES = 1 << 20
+_LISTING_ROWS = 10_000
 
 
 class Folder:
-    """Lists, reads and writes files by their path relative to ``uri``."""
+    """Lists, reads and writes files by their path relative to ``uri``. It connects where it is first used."""
 
     def __init__(self, uri: str) -> None:
-        self._filesystem, base = fs.FileSystem.from_uri(uri)
-        self._base = base.rstrip("/")
+        self._uri = uri
+        self._connection: tuple[fs.FileSystem, str] | None = None
 
-    def list(self, folder: str, recursive: bool) -> pa.RecordBatch:
-        """A ``LISTING`` of the files in ``folder``; none if it is missing."""
-        selector = fs.FileSelector(self._resolve(folder), allow_not_found=True, recursive=recursive)
-        files = [entry for entry in self._filesystem.get_file_info(selector) if entry.is_file]
-        paths = [file.path.removeprefix(f"{self._base}/") for file in files]
-        sizes, micros = [file.size for file in files], [file.mtime_ns // 1000 for file in files]
-        return pa.record_batch([paths, sizes, micros], LISTING)
+    def list(self, folder: str, recursive: bool, batch_rows: int = _LISTING_ROWS) -> Iterator[pa.RecordBatch]:
+        """A ``LISTING`` of every file in ``folder``, whatever its name or size, in batches; none if it is missing."""
+        files = self._files_in(self._resolve(folder), recursive)
+        while batch := list(islice(files, batch_rows)):
+            paths, sizes, nanos = zip(*batch)
+            relative = [path.removeprefix(f"{self._base}/") for path in paths]
+            yield pa.record_batch([relative, sizes, [moment // 1000 for moment in nanos]], LISTING)
+
+    def size(self, file_path: str) -> int | None:
+        """A file's size, or None if there is no such file."""
+        info = self._filesystem.get_file_info(self._resolve(file_path))
+        return info.size if info.is_file else None
+
+    def receipt(self, file_path: str) -> dict[str, object]:
+        """The ``RECEIPT`` of a file as it is stored now."""
+        digest, n_bytes = hashlib.sha256(), 0
+        for chunk in self.read(file_path):
+            digest.update(chunk)
+            n_bytes += len(chunk)
+        return {"file_path": file_path, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
 
     def read(self, file_path: str) -> Iterator[bytes]:
         """A file's bytes, a chunk at a time."""
@@ -56,13 +73,40 @@ class Folder:
         if by_rename:
             self._filesystem.move(draft, target)
 
-        stored, n_bytes = hashlib.sha256(), 0
-        for chunk in self.read(file_path):
-            stored.update(chunk)
-            n_bytes += len(chunk)
-        if stored.digest() != sent.digest():
+        receipt = self.receipt(file_path)
+        if receipt["sha256"] != sent.hexdigest():
             raise OSError(f"{target} does not hold what was written to it.")
-        return {"file_path": file_path, "n_bytes": n_bytes, "sha256": stored.hexdigest()}
+        return receipt
+
+    @property
+    def _filesystem(self) -> fs.FileSystem:
+        return self._connect()[0]
+
+    @property
+    def _base(self) -> str:
+        return self._connect()[1].rstrip("/")
+
+    def _connect(self) -> tuple[fs.FileSystem, str]:
+        self._connection = self._connection or fs.FileSystem.from_uri(self._uri)
+        return self._connection
+
+    def _files_in(self, folder: str, recursive: bool) -> Iterator[tuple[str, int, int]]:
+        """Path, size and time of each file. Arrow lists a folder at once; a mounted one is read entry by entry."""
+        if self._filesystem.type_name != "local":
+            for info in self._filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+                if info.is_file:
+                    yield info.path, info.size, info.mtime_ns
+                elif recursive:
+                    yield from self._files_in(info.path, recursive)
+        elif os.path.isdir(folder):
+            with os.scandir(folder) as entries:
+                for entry in entries:
+                    # A writer may rename its draft while the folder is being read.
+                    with suppress(FileNotFoundError):
+                        if entry.is_file():
+                            yield entry.path, entry.stat().st_size, entry.stat().st_mtime_ns
+                        elif recursive:
+                            yield from self._files_in(entry.path, recursive)
 
     def _resolve(self, file_path: str) -> str:
         if ".." in file_path.split("/"):

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailstrata.functions.paths import directly_in
-from mailstrata.functions.values import with_fixed_columns
-from mailstrata.functions.variant import PARSED, Json, parse_in_place
+from mailstrata.functions.values import is_blank, with_fixed_columns
+from mailstrata.functions.variant import PARSED, Json, is_too_large, parse_in_place, too_large_error
 from mailstrata.model.silver import EMAIL_ACTIVITY
 
 DATA_FOLDER = "data"
@@ -22,6 +22,10 @@ DOCUMENT_ENDING = ".json"
 ARCHIVED_LOG_ENDING = "logs.csv"
 
 WINDOW_ID_PATTERN = r"\d{8}T\d{6}-\d{8}T\d{6}"
+MAX_NAME_BYTES = 255
+
+# A slash would leave the folder, and Hadoop's paths cannot hold a colon.
+_USABLE_IN_FILE_NAME = r"\A[^/:\p{Cntrl}]*\z"
 
 _FIELDS = {field.name: field for field in EMAIL_ACTIVITY.fields}
 RECIPIENT_FIELDS = [_FIELDS[name] for name in ("campaign_id", "list_id", "list_is_active", "email_id", "email_address")]
@@ -35,9 +39,15 @@ def campaign_document_path(window_id: Column | str) -> Column:
     return F.concat(F.lit(f"{CAMPAIGN_FOLDER}/campaigns"), window_id, F.lit(DOCUMENT_ENDING))
 
 
-def email_document_path(campaign_id: Column | str, window_id: Column | str) -> Column:
-    """Where the activity of a campaign lands."""
-    return F.concat(F.lit(f"{EMAIL_FOLDER}/emailcampaign"), campaign_id, F.lit("_"), window_id, F.lit(DOCUMENT_ENDING))
+def email_document_path(campaign_id: str, window_id: str) -> Column:
+    """Where the activity of a campaign lands. An id that no file name can hold is replaced by its SHA-256."""
+
+    def name_with(part: Column | str) -> Column:
+        return F.concat(F.lit("emailcampaign"), part, F.lit("_"), window_id, F.lit(DOCUMENT_ENDING))
+
+    fits = F.col(campaign_id).rlike(_USABLE_IN_FILE_NAME) & (F.octet_length(name_with(campaign_id)) <= MAX_NAME_BYTES)
+    part = F.when(fits, F.col(campaign_id)).otherwise(F.sha2(campaign_id, 256))
+    return F.concat(F.lit(f"{EMAIL_FOLDER}/"), name_with(part))
 
 
 def is_document() -> Column:
@@ -46,32 +56,49 @@ def is_document() -> Column:
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
-    """Add ``outer_array`` and ``values``: an outer array's elements, any other value alone, null if invalid."""
-    elements = F.col("_elements")
-    values = F.coalesce(elements, F.when(F.col("is_json"), F.array(PARSED.value())))
+    """Add ``status``, ``outer_array`` and ``values``: an outer array's elements, or any other value alone.
+
+    A file is ``loaded``, or has null values because it is ``empty``, ``invalid`` or ``too_large`` for the parser.
+    """
+    elements, is_json = F.col("_elements"), F.col("is_json")
+    status = F.when(is_json, "loaded").when(is_blank("file_text"), "empty").when(is_too_large("file_text"), "too_large")
+    added = {
+        "status": status.otherwise("invalid"),
+        "outer_array": elements.isNotNull(),
+        "values": F.coalesce(elements, F.when(is_json, F.array(PARSED.value()))),
+    }
     parsed = parse_in_place(files, "file_text").withColumn("_elements", PARSED.elements())
-    added = {"outer_array": elements.isNotNull(), "values": values}
     return with_fixed_columns(parsed, added).select(*files.columns, *added)
 
 
-def responses(files: DataFrame) -> DataFrame:
-    """``file_path``, ``position`` and the variant ``raw`` of each value, with outer arrays stripped."""
-    return parse_documents(files).select("file_path", F.posexplode("values").alias("position", "raw"))
+def responses(files: DataFrame, *carried: str) -> DataFrame:
+    """``file_path``, the ``carried`` columns, ``position`` and the variant ``raw`` of each value of each file.
 
+    Outer arrays are stripped, and empty and invalid files give nothing. A file too large to parse fails the job.
+    """
+    values = F.when(F.col("status") == "too_large", too_large_error("file_path")).otherwise(F.col("values"))
+    return parse_documents(files).select("file_path", *carried, F.posexplode(values).alias("position", "raw"))
 
-def listed_campaigns(files: DataFrame) -> DataFrame:
-    """One row per entry of the ``campaigns`` array of every landed campaign response."""
+
+def campaign_entries(files: DataFrame, *carried: str) -> DataFrame:
+    """One row per entry of the ``campaigns`` array of every landed campaign response, the entry as ``campaign``."""
     return (
-        responses(files.where(directly_in(CAMPAIGN_FOLDER, DOCUMENT_ENDING)))
+        responses(files.where(directly_in(CAMPAIGN_FOLDER, DOCUMENT_ENDING)), *carried)
         .select(
             "file_path",
+            *carried,
             F.col("position").alias("response_index"),
             F.posexplode(RESPONSE["campaigns"].elements()).alias("position", "campaign"),
         )
-        .select("file_path", "response_index", "position", Json("campaign")["id"].string().alias("campaign_id"))
+        .withColumn("campaign_id", Json("campaign")["id"].string())
     )
 
 
+def listed_campaigns(files: DataFrame) -> DataFrame:
+    """The place and ``campaign_id`` of each of the :func:`campaign_entries`."""
+    return campaign_entries(files).drop("campaign")
+
+
 def landed_activity(files: DataFrame) -> DataFrame:
     """One typed activity row per action of every recipient in every landed email response."""
     return activity_in(responses(files.where(directly_in(EMAIL_FOLDER, DOCUMENT_ENDING))))

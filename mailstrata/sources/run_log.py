@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from mailstrata.functions.clock import clock_time, utc_now
-from mailstrata.sources.files import scanned_file_path
+from mailstrata.sources.csv_files import csv_fields
+from mailstrata.sources.files import list_files
 from mailstrata.sources.landing import ARCHIVED_LOG_ENDING, DATA_FOLDER
 from mailstrata.sources.tables import appending, hadoop_path, no_rows, one_row
 
@@ -31,9 +32,10 @@ FILE_ACTIONS = {
 }
 
 # RFC 4180 quoting. Naming the line separator stops the parser from rewriting line breaks inside quotes.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -71,7 +73,7 @@ def log_entries(actions: DataFrame, wait_seconds: int = RETRY_WAIT_SECONDS) -> D
 
 def append_to_log(entries: DataFrame, folder: str) -> None:
     """Add rows to the log in ``folder``, starting it if there is none."""
-    writer = appending(entries.select(*COLUMNS).write).options(**_DIALECT)
+    writer = appending(entries.select(*COLUMNS).write).options(**DIALECT)
     writer.options(timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
 
 
@@ -95,7 +97,10 @@ def logging_failure(spark: SparkSession, folder: str) -> Iterator[None]:
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of the log in ``folder``, none if it is missing. Empty text reads as null."""
-    return _scan(spark, folder, folder, "*").select(_log_time(), "log_item", "log_description")
+    as_text = StructType([StructField(name, StringType()) for name in COLUMNS])
+    filesystem, path = hadoop_path(spark, folder)
+    reader = spark.read.schema(as_text).options(**DIALECT, multiLine=True)
+    return _with_log_time(reader.csv(folder) if filesystem.exists(path) else no_rows(spark, as_text))
 
 
 def read_archived_logs(spark: SparkSession, landing: str) -> DataFrame:
@@ -104,29 +109,9 @@ def read_archived_logs(spark: SparkSession, landing: str) -> DataFrame:
     These come from many machines, so records may end in LF or CRLF, even within one file. A row whose
     time cannot be read is kept with a null time.
     """
-    scan = _scan(spark, landing, f"{landing}/{DATA_FOLDER}", f"*{ARCHIVED_LOG_ENDING}")
-    is_empty_line = F.col("log_time").eqNullSafe("\r") & F.coalesce("log_item", "log_description").isNull()
-    return (
-        scan.where(~is_empty_line)
-        .withColumns({name: _without_record_end(name) for name in COLUMNS})
-        .select("file_path", _log_time(), "log_item", "log_description")
-    )
-
-
-def _scan(spark: SparkSession, root: str, folder: str, names: str) -> DataFrame:
-    as_text = StructType([StructField(name, StringType()) for name in COLUMNS])
-    filesystem, path = hadoop_path(spark, folder)
-    if not filesystem.exists(path):
-        return no_rows(spark, as_text.add("file_path", StringType()))
-    scan = spark.read.schema(as_text).options(**_DIALECT, multiLine=True, pathGlobFilter=names).csv(folder)
-    return scan.withColumn("file_path", scanned_file_path(spark, root))
-
-
-def _log_time() -> Column:
-    return F.regexp_extract("log_time", _TIME_PATTERN, 0).try_cast("timestamp_ntz").alias("log_time")
+    logs = list_files(spark, landing, [DATA_FOLDER]).where(F.col("file_path").endswith(ARCHIVED_LOG_ENDING))
+    return _with_log_time(csv_fields(logs, landing, COLUMNS))
 
 
-def _without_record_end(name: str) -> Column:
-    """A field without the CR of a CRLF, which the parser leaves on a record's last field."""
-    is_last = F.coalesce(*COLUMNS[COLUMNS.index(name) + 1 :], F.lit(None)).isNull()
-    return F.when(is_last, F.nullif(F.regexp_replace(name, r"\r\z", ""), F.lit(""))).otherwise(F.col(name))
+def _with_log_time(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("log_time", F.regexp_extract("log_time", _TIME_PATTERN, 0).try_cast("timestamp_ntz"))

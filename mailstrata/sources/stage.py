@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from mailstrata.functions.clock import utc_clock_time
 from mailstrata.model.records import ENTITIES
-from mailstrata.sources.files import EVERY_FILE, scanned_file_path
+from mailstrata.sources.files import file_stream, list_files, refuse_hidden_files, scanned_file_path
 
-_OPTIONS = {**EVERY_FILE, "lineSep": "\n"}
+_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
+
+# What tells data from markers, checksums and drafts among the names that Spark takes for hidden.
+_DATA_NAMES = r"\.(jsonl?|ndjson)(\.(gz|bz2|zst))?\z"
 
 
 def _describe(scan: DataFrame, stage: str) -> DataFrame:
@@ -27,11 +30,25 @@ def number_lines(lines: DataFrame, first_line_id: int = 0) -> DataFrame:
     return lines.withColumn("line_id", F.monotonically_increasing_id() + first_line_id)
 
 
+def check_stage(spark: SparkSession, stage: str) -> None:
+    """Raise, naming them, if a load would pass over files of JSON lines because their names look hidden."""
+    refuse_hidden_files(spark, stage, ENTITIES, _DATA_NAMES)
+
+
+def list_stage(spark: SparkSession, stage: str) -> DataFrame:
+    """``entity``, ``file_path``, ``n_bytes`` and ``modified_at`` of the known entities' data files."""
+    path = F.col("file_path")
+    files = list_files(spark, stage, ENTITIES, recursive=True).where(~path.rlike("/[_.]") | path.rlike(_DATA_NAMES))
+    return files.select(F.substring_index(path, "/", 1).alias("entity"), "*")
+
+
 def read_stage(spark: SparkSession, stage: str) -> DataFrame:
     """The lines of all known entities. Large files are split over tasks; other entities' files are not opened."""
+    check_stage(spark, stage)
     return number_lines(_describe(spark.read.options(**_OPTIONS).text(stage), stage))
 
 
 def stream_stage(spark: SparkSession, stage: str) -> DataFrame:
     """The lines of each stage file once, as it arrives. Number each batch with :func:`number_lines`."""
-    return _describe(spark.readStream.options(**_OPTIONS).text(stage), stage)
+    check_stage(spark, stage)
+    return _describe(file_stream(spark).options(**_OPTIONS).text(stage), stage)

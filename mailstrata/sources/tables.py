@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import secrets
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 from urllib.parse import unquote
@@ -22,6 +23,28 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def write_note(spark: SparkSession, location: str, text: str = "") -> None:
+    """Store a short text that records how far a job has come."""
+    filesystem, path = hadoop_path(spark, location)
+    stream = filesystem.create(path, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text of :func:`write_note`, or None if there is none."""
+    filesystem, path = hadoop_path(spark, location)
+    if not filesystem.exists(path):
+        return None
+    stream = filesystem.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """A single row to select literals from."""
     return spark.range(1, numPartitions=1)
@@ -75,6 +98,14 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """Like :meth:`read` for some values of the first partition column. Other partitions are not even listed."""
+        stored = sorted(set(map(str, values)) & set(self.partition_values()))
+        if not stored:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(self.partition(value).path for value in stored))
+
     def added_since(self, snapshot: DataFrame) -> DataFrame:
         """The rows appended after ``snapshot`` was taken with :meth:`read`. Only their files are opened."""
         added = sorted(set(self.read().inputFiles()) - set(snapshot.inputFiles()))
@@ -111,8 +142,30 @@ class Table:
             if old_file and old_file == self.partition(value)._first_entry():
                 self.partition(value).clear()
 
+    def rewrite_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
+        """Like :meth:`replace_listed_partitions`, but a job that is killed in the middle of it loses no row.
+
+        The new rows are first stored beside the table, and a note says so until they are in place. Any later
+        writer calls :meth:`finish_rewrite` first. Each file that ``rows`` make becomes at most one of the table.
+        """
+        self.finish_rewrite()
+        self._staged.replace(rows)
+        write_note(self.spark, self._rewrite_note, json.dumps(list(map(str, values))))
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Complete a :meth:`rewrite_partitions` that was cut short, if there is one."""
+        if note := read_note(self.spark, self._rewrite_note):
+            rows = self._staged.read()
+            if n_files := sum(self._staged.partition(value).size()[0] for value in json.loads(note)):
+                rows = rows.withColumn("_file", F.col("_metadata.file_path")).repartition(n_files, "_file")
+            self.replace_listed_partitions(rows, json.loads(note))
+            write_note(self.spark, self._rewrite_note)
+            self._staged.clear()
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without looking at, or changing, the stored ones."""
+        self.finish_rewrite()
         appending(self._writer(rows)).parquet(self.path)
 
     def clear(self) -> None:
@@ -130,6 +183,20 @@ class Table:
         filesystem, pattern = hadoop_path(self.spark, self.partition("*").path)
         return [entry.getPath().getName().partition("=")[2] for entry in filesystem.globStatus(pattern)]
 
+    def size(self) -> tuple[int, int]:
+        """The number of data files directly in this table's folder, and their bytes."""
+        filesystem, pattern = hadoop_path(self.spark, f"{self.path}/part-*")
+        n_files = len(filesystem.globStatus(pattern) or ())
+        return n_files, n_files and filesystem.getContentSummary(pattern.getParent()).getLength()
+
+    @property
+    def _staged(self) -> Table:
+        return replace(self, path=f"{self.path}/_rewrite/rows")
+
+    @property
+    def _rewrite_note(self) -> str:
+        return f"{self.path}/_rewrite/partitions"
+
     def _first_entry(self) -> str | None:
         filesystem, path = hadoop_path(self.spark, self.path)
         if not filesystem.exists(path):

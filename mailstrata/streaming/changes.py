@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from mailstrata.model.silver import Model
 from mailstrata.plans.silver_store import RefreshMode, SilverStore
-from mailstrata.sources.landing import is_document, responses
+from mailstrata.sources.landing import is_document, parse_documents
 from mailstrata.sources.tables import Table
 from mailstrata.streaming.triggers import for_each_batch, start
 
@@ -29,20 +29,25 @@ def refresh_on_change(
 class DocumentIngest:
     """A raw table under ``<root>/documents`` that gains the values of each landed document exactly once."""
 
-    _COLUMNS = "file_path string, position int, raw variant"
+    _COLUMNS = "file_path string, status string, position int, raw variant"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._position = f"{root}/position"
         self._table = Table(spark, f"{root}/documents", StructType.fromDDL(self._COLUMNS))
 
     def follow(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start ingesting a stream of files. Outer arrays are stripped; empty and broken files give nothing."""
-        writer = responses(files.where(is_document())).writeStream.format("parquet").option("path", self._table.path)
-        return start(writer, self._position, every)
+        """Start ingesting a stream of files. Outer arrays are stripped, and no file stops the stream."""
+        documents = parse_documents(files.where(is_document()))
+        rows = documents.select("file_path", "status", F.posexplode_outer("values").alias("position", "raw"))
+        return start(rows.writeStream.format("parquet").option("path", self._table.path), self._position, every)
 
     def read(self) -> DataFrame:
         """``file_path``, ``position`` and ``raw`` of all committed batches."""
-        return self._table.read()
+        return self._table.read().where(F.col("position").isNotNull()).drop("status")
+
+    def rejected(self) -> DataFrame:
+        """The files that gave nothing, with their ``status``: ``empty``, ``invalid`` or ``too_large``."""
+        return self._table.read().where(F.col("status") != "loaded").select("file_path", "status")
 
 
 class ChangeFeed:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailstrata.analytics import audiences, timelines
-from mailstrata.functions.clock import clock_time
 from mailstrata.model.activity import EMAIL, sightings
-from mailstrata.operators.monthly_view import MonthlyView, Stale, View
+from mailstrata.operators.monthly_view import History, MonthlyView, Stale, View
 from mailstrata.operators.months import month_before, month_number, months_of
 from mailstrata.streaming.triggers import for_each_batch
 
@@ -22,29 +21,25 @@ _EVENT = "campaign_id string, email_id string, action string, email_timestamp ti
 def keep_current(view: MonthlyView, activity: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start merging a stream of typed activity into a stored view, from where its last run ended."""
     needed = sightings(activity).select([name for name in view.input_names if name in activity.columns])
-    return for_each_batch(needed, view.merge, f"{view.root}/position", every)
+    return for_each_batch(needed, lambda rows, _: view.merge(rows), f"{view.root}/position", every)
 
 
-def _stale_clicks(arrived: DataFrame, stored: DataFrame, result: DataFrame) -> Stale:
+def _stale_clicks(arrived: DataFrame, history: History) -> Stale:
     """A late open can change clicks in the next month, and a month's first clicks need the opens just before it."""
-    reach = F.col(_TIME) + F.lit(timelines.ATTRIBUTION_WINDOW)
-    months = months_of(arrived, _TIME, reach)
-    nearby = stored.where(F.col("month").isin(*months, *map(month_before, months)))
-    return Stale(months, nearby.where(F.col("month").isin(*months) | month_number(reach).isin(*months)))
+    months = months_of(arrived, _TIME, F.col(_TIME) + F.lit(timelines.ATTRIBUTION_WINDOW))
+    return Stale(months, months | set(map(month_before, months)))
 
 
-def _stale_sessions(arrived: DataFrame, stored: DataFrame, result: DataFrame) -> Stale:
-    """Recompute from the month in which the earliest session that the batch could touch began.
+def _stale_sessions(arrived: DataFrame, history: History) -> Stale:
+    """A batch can change only sessions that end no more than one gap before its oldest event.
 
-    One gap's worth of earlier events is read too. A session that merely runs on into that month then still
-    starts before it, and is left as stored.
+    Sessions are filed by their end, so these lie in the months from there on. However long they are, the events
+    since the earliest of their starts suffice to recompute them.
     """
-    gap = F.lit(timelines.SESSION_GAP)
-    oldest = arrived.agg(F.min(_TIME)).first()[0]
-    touched = result.where(F.col("session_end") >= clock_time(oldest) - gap).agg(F.min("session_start")).first()[0]
-    since = clock_time(min(oldest, touched or oldest).date().replace(day=1))
-    rows = stored.where((F.col("month") >= month_number(since - gap)) & (F.col(_TIME) >= since - gap))
-    return Stale(months_of(rows.where(F.col(_TIME) >= since), _TIME), rows)
+    first = min(months_of(arrived, F.col(_TIME) - F.lit(timelines.SESSION_GAP)))
+    open_months = {month for month in history.months if month >= first}
+    earliest_start = history.results(open_months).agg(F.min(month_number("session_start"))).first()[0]
+    return Stale(open_months, {month for month in history.months if month >= min(first, earliest_start or first)})
 
 
 HOURLY_COUNTS = View(
@@ -76,7 +71,7 @@ SESSIONS = View(
         "email_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
         "opens bigint, clicks bigint, n_campaigns bigint"
     ),
-    result_time="session_start",
+    result_time="session_end",
     keys=["email_id"],
     compute=timelines.sessions,
     find_stale=_stale_sessions,

@@ -38,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample exports ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,12 +61,15 @@ def configure(spark):
 
     def apply(settings: dict[str, object]) -> None:
         for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name))
+            previous.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, str(value))
 
     yield apply
     for name, value in previous.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

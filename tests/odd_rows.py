@@ -160,7 +160,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
     codes = [*"get create overwrite error error wait timeout copy delete extract Get".split(), None]
     items = ["Error", "Error", "API call", "Wait", "", None]
     of_two_lines = {"line_id": 999, "file_path": "u", "arrived_at": _ARRIVALS[0], "json_data": "[\n]"}
-    return {
+    made = {
         "stage_campaigns": make.stage(make.campaign, 120),
         "stage_email_activity": activity,
         "stage_others": make.stage(make.other, 30, entity=["lists", "reports", "campaigns", "Lists"])
@@ -177,3 +177,12 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             for n in range(60)
         ],
     }
+    for line_id in range(1000, 1030):
+        leaver = envelope(make.fields(campaign_id=[*_CAMPAIGNS, "never synced", None], email_id=["e2", "", "😀", None]))
+        line = {"line_id": line_id, "file_path": "sync/a.jsonl", "json_data": leaver}
+        made["stage_others"].append(line | make.fields(entity=["unsubscribes", "list_members"], arrived_at=_ARRIVALS))
+    paths = [f"data/{name}" for name in ("email/a.json", "email/_a.json", "campaign/.a.json", "email/old/a.json")]
+    paths += [f"data/email/{n}.{ending}" for n in range(9) for ending in ("json", "JSON")]
+    versions = ["", "[", "[]", "null", '{"total_items": "3"}', '[{"total_items": 1}, [2], null]']
+    writes = [make.fields(file_path=paths, modified_at=_ARRIVALS, file_text=versions) for _ in range(90)]
+    return made | {"landing_writes": [write | {"write_id": n} for n, write in enumerate(writes)]}

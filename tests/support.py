@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -66,6 +66,13 @@ def contents(root: Path) -> dict[str, str]:
     return {str(path.relative_to(root)): path.read_bytes().decode() for path in files}
 
 
+def rows_written(root: Path, write: Callable[[], object]) -> int:
+    """The rows in the Parquet files that ``write`` adds below ``root``."""
+    before = set(root.rglob("*.parquet"))
+    write()
+    return sum(pq.read_metadata(file).num_rows for file in set(root.rglob("*.parquet")) - before)
+
+
 def write_export(folder: Path, tables: Mapping[str, Sequence[Mapping[str, object]]]) -> str:
     """An export with these rows; tables not given are empty."""
     for name, columns in SCHEMAS.items():
@@ -82,8 +89,8 @@ def bag(rows: DataFrame | Iterable[Sequence[object]]) -> Counter:
 def run_statement(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over an export."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 

@@ -38,6 +38,34 @@ def test_commands_work_on_each_others_output(spark, tmp_path, run):
     assert run("ingest", paths=("landing", "target")) == "1 batches"
     assert DocumentIngest(spark, str(tmp_path / "target")).read().count() == 2
 
+    assert run("reingest", f"--target={tmp_path / 'current'}", paths=("landing",)).startswith("2 files read")
+    assert run("backfill", paths=("warehouse", "landing")) == "0 campaigns added 0 events added"
+    assert run("compact", paths=("warehouse",)) == "1 months rewritten"
+    assert "landed_emails 1 1 0 0" in run("erase", "--unsubscribed", paths=("warehouse", "landing"))
+
+
+def test_manual_steps_on_a_stored_warehouse(tmp_path, run):
+    put(tmp_path / "stage", {"email_activity/a.jsonl": envelope({"timestamp": "2025-01-10"})})
+    run("rebuild", paths=("stage", "warehouse"))
+    put(tmp_path / "stage", {"email_activity/b.jsonl": "{}", "email_activity/_SUCCESS": ""})
+    listing = run("list", paths=("stage", "warehouse"))
+    assert "email_activity 2 1" in listing and "b.jsonl" in listing and "a.jsonl" not in listing
+
+    # The unreadable flag and the cut-off record are made up for this test.
+    late = envelope({"email_id": "by hand", "timestamp": "2025-01-09", "list_is_active": "maybe"})
+    put(tmp_path / "records", {"late.json": late, "cut.json": "{"})
+    assert "email_activity 1 1" in run("insert", "email_activity", paths=("records", "warehouse"))
+    assert "by hand" in run("preview", "--entities", "email_activity", paths=("warehouse",))
+    with pytest.raises(SystemExit, match="email_activity was left as it was.*list_is_active.*maybe"):
+        run("build", "--strict", paths=("warehouse",))
+    assert run("look-back", "--days=1", paths=("warehouse",)).endswith("email_activity 2")
+
+
+def test_csv_files_are_loaded_under_the_given_columns(spark, tmp_path, run):
+    put(tmp_path / "source", {"a.csv": "id,name\n1,one\n"})
+    assert run("load-csv", "--columns=n bigint, word string", paths=("source", "target")) == "1 rows"
+    assert spark.read.parquet(str(tmp_path / "target")).first().asDict() == {"n": 1, "word": "one"}
+
 
 def test_a_strict_rebuild_reports_the_failed_entity(tmp_path, run):
     # The cut-off line is made up for this test.

@@ -12,6 +12,7 @@ from mailstrata.queries.expected import expected_sql, has_expected_sql
 from tests.support import assert_matches_statement
 
 CONTENT_KEYS = {"created_id", *(table.key for table in TABLES)}
+FILE_COUNTS = {"files_before", "files_after"}
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,7 @@ def outcomes(request, spark, exports):
     def check(job: str, export: str) -> None:
         result = JOBS[job](spark, exports[export])
         if has_expected_sql(job):
-            assert_matches_statement(result, exports[export], expected_sql(job), CONTENT_KEYS)
+            assert_matches_statement(result, exports[export], expected_sql(job), CONTENT_KEYS | FILE_COUNTS)
         else:
             result.collect()
 

@@ -9,13 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
+from mailstrata.audits.reconciliation import landing_completeness
 from mailstrata.plans.extraction import extract_months
-from mailstrata.plans.publishing import publish_files, publish_folder
+from mailstrata.plans.publishing import publish_folder
 from mailstrata.plans.windows import windows_as_of
 from mailstrata.sources.files import read_files
 from mailstrata.sources.landing import RUN_LOG_FOLDER, landed_activity, listed_campaigns
 from mailstrata.sources.run_log import read_log
-from tests.support import bag, contents, envelope, frame, put, raw
+from tests.support import bag, contents, envelope, put, raw
 
 MAY, JUNE = "20250501T000000-20250531T235959", "20250601T000000-20250630T235959"
 MAY_LIST, JUNE_LIST = (f"data/campaign/campaigns{window}.json" for window in (MAY, JUNE))
@@ -75,7 +76,7 @@ def test_a_run_lands_logs_and_publishes_whole_payloads(spark, tmp_path, extract)
     assert sorted(json.loads(files[JUNE_LIST])["campaigns"], key=len) == CAMPAIGNS[:2]
     assert json.loads(files[QUIET]) == {"campaign_id": "0012e1", "emails": [], "total_items": 0}
     assert landed_payloads(tmp_path / "landing/data/email") == clicks(4)
-    assert files[OTHER_WINDOW] == "untouched"
+    assert files.pop(OTHER_WINDOW) == "untouched"
 
     created = [(path, "File created") for path in (MAY_LIST, JUNE_LIST, QUIET)]
     assert logged(spark, tmp_path) == bag([(BIG, "File overwritten"), *created])
@@ -135,13 +136,26 @@ def test_publishing_replaces_by_name_and_keeps_the_sources(spark, tmp_path):
     passed_over = {"data/email/old/a.json": "1", "data/email/a.JSON": "2", "data/x_logs.csv.bak": "3"}
     targets = ["python-import/email/a b.json", "python-import/campaign/empty.json", "python-import/log/x_logs.csv"]
     published = dict(zip(targets, files.values()))
-    from_rows, from_folder = (put(tmp_path / name, {targets[0]: "old"}) for name in ("rows", "folder"))
     landing = put(tmp_path / "landing", files | passed_over)
+    # The stale copy is as long as its source, and newer.
+    store = put(tmp_path / "store", {targets[0]: "old"})
 
-    rows = frame(spark, (files | passed_over).items(), "file_path string, file_text string")
-    assert bag(publish_files(rows, from_rows)) == bag(publish_folder(spark, landing, from_folder))
-    assert contents(tmp_path / "rows") == contents(tmp_path / "folder") == published
+    first = publish_folder(spark, landing, store).collect()
+    assert bag(row[:2] for row in first) == bag(zip(files, targets)) and all(row.copied for row in first)
+    assert contents(tmp_path / "store") == published
     assert contents(tmp_path / "landing") == files | passed_over
 
     put(tmp_path / "landing", {"data/x_logs.csv": "LOG"})
-    assert [row.source_path for row in publish_folder(spark, landing, from_folder).collect()] == ["data/x_logs.csv"]
+    second = {row.source_path: row.copied for row in publish_folder(spark, landing, store).collect()}
+    assert second == dict.fromkeys(files, False) | {"data/x_logs.csv": True}
+
+
+def test_an_id_lands_under_its_own_name_as_long_as_a_file_name_can_hold_it(spark, tmp_path, extract):
+    names = ["é" * 85, "x" * 205]
+    activity = [click | {"campaign_id": names[1]} for click in clicks(30)]
+    campaigns = [{"id": name, "send_time": "2025-06-02"} for name in [*names, "y" * 206]]
+    outcome = extract(activity, campaigns, page_bytes=4000)
+    assert {f"data/email/emailcampaign{name}_{JUNE}.json" for name in names} < outcome.keys()
+    assert landed_payloads(tmp_path / "landing/data/email") == activity
+    audit = landing_completeness(read_files(spark, str(tmp_path / "landing")))
+    assert [row.file_state for row in audit.collect()] == ["ok"] * 3

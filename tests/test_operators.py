@@ -12,23 +12,32 @@ from pyspark.sql import functions as F
 
 from mailstrata.operators import asof
 from mailstrata.operators.components import connected_components
-from mailstrata.operators.joins import lookup
-from mailstrata.operators.json_walk import path_counts
+from mailstrata.operators.joins import large_lookup, lookup
+from mailstrata.operators.json_walk import path_counts, shape_of
 from mailstrata.operators.ordered import SortedGroups, number_runs
 from mailstrata.operators.ranking import latest_per_key, top_per_group
 from mailstrata.operators.upsert import LatestTable
-from tests.support import bag, final_plan, frame
+from tests.support import bag, final_plan, frame, rows_written
 
 
 def skewed_keys(generator: random.Random, n: int) -> list[str | None]:
     return [generator.choice(["hot"] * 6 + ["a", "b", "z", None]) for _ in range(n)]
 
 
+@pytest.mark.parametrize("join", [lookup, large_lookup])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_equals_a_plain_join(spark, how):
+def test_lookup_equals_a_plain_join(spark, join, how):
     rows = frame(spark, enumerate(skewed_keys(random.Random(1), 200)), "n int, key string")
     table = frame(spark, [("hot", 1), ("a", 2), (None, 3), ("unused", 4)], "key string, value int")
-    assert bag(lookup(rows, table, ["key"], ["n"], how)) == bag(rows.join(table, "key", how))
+    assert bag(join(rows, table, ["key"], ["n"], how)) == bag(rows.join(table, "key", how))
+
+
+def test_a_large_lookup_spreads_a_hot_key_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    joined = large_lookup(rows, spark.range(30_000).toDF("key"), ["key"], ["id"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 1.25 * 30_000 / 8
 
 
 @pytest.mark.parametrize("salts", [1, 8])
@@ -92,7 +101,7 @@ def test_runs_are_numbered_across_ranges(spark, many_partitions):
     assert bag(runs) == bag(expected)
 
 
-@pytest.mark.parametrize("n_versions", [0, 40, 6 * asof.MAX_PACKED_VERSIONS])
+@pytest.mark.parametrize("n_versions", [0, 40, 768])
 def test_as_of_join_with_short_and_long_histories(spark, many_partitions, n_versions):
     generator = random.Random(4)
     times = [None, *range(1000)]
@@ -138,7 +147,17 @@ def test_path_counts_reach_any_depth(spark):
     assert len(counts) == 303
 
 
-def test_upsert_replaces_only_lower_ranked_rows_and_only_their_buckets(spark, tmp_path):
+def test_documents_that_differ_only_in_their_values_have_one_shape(spark):
+    values = [("x", 1, True), ('a": 5, false \\', -2.5e-7, False), ("", 10**30, False)]
+    texts = [(json.dumps({'k"1 false': [text, number], "b": flag, "": None}),) for text, number, flag in values]
+    rows = frame(spark, texts, "text string")
+    ((shape,),) = rows.select(shape_of("text")).distinct().collect()
+    assert json.loads(shape) == {'k"1 false': ["", 0], "b": True, "": None}
+    plan = final_plan(path_counts(rows.selectExpr("'g' AS g", "*", "localtimestamp() AS at"), "g", "text", "at", "b"))
+    assert "Aggregate" in plan.partition("MapInArrow")[2]
+
+
+def test_upsert_replaces_only_lower_ranked_rows_and_rewrites_no_file(spark, tmp_path):
     columns = "key string, time int, value string"
     initial = frame(spark, [(f"k{n}", 5, "old") for n in range(40)], columns)
     later = frame(spark, [("k1", 6, None), ("k2", 4, "stale"), ("k3", 5, "tied"), ("new", None, "first")], columns)
@@ -149,7 +168,25 @@ def test_upsert_replaces_only_lower_ranked_rows_and_only_their_buckets(spark, tm
     assert bag(table.upsert(later)) == bag([("k1", "updated"), ("new", "inserted")])
     expected = bag(initial) - bag([("k1", 5, "old")]) + bag([("k1", 6, None), ("new", None, "first")])
     assert bag(table.read()) == expected
-    assert len(files - set(tmp_path.rglob("*.parquet"))) <= 2
+    assert files < set(tmp_path.rglob("*.parquet"))
 
     assert table.upsert(later).isEmpty()
     assert bag(table.read()) == expected
+
+
+@pytest.mark.parametrize("n_stored", [500, 50_000])
+def test_an_upsert_writes_only_its_own_keys_however_large_the_table(spark, tmp_path, n_stored):
+    initial = spark.range(n_stored).withColumn("time", F.lit(0))
+    table = LatestTable(spark, str(tmp_path), initial.schema, "id", ["time"])
+    table.replace(initial)
+    assert rows_written(tmp_path, lambda: table.upsert(spark.range(100).withColumn("time", F.lit(1)))) == 100
+
+
+def test_superseded_rows_go_once_a_bucket_is_crowded(spark, tmp_path):
+    versions = [spark.range(10).withColumn("time", F.lit(time)) for time in range(3)]
+    table = LatestTable(spark, str(tmp_path), versions[0].schema, "id", ["time"], n_buckets=1, spare_files=1)
+    stored = []
+    for version in versions:
+        table.upsert(version)
+        stored.append(spark.read.parquet(str(tmp_path)).count())
+    assert stored == [10, 20, 10] and bag(table.read()) == bag(versions[-1])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import pytest
@@ -13,20 +14,22 @@ from mailstrata.audits.syncs import cast_failures
 from mailstrata.functions.clock import month_of
 from mailstrata.model.envelope import ENVELOPE
 from mailstrata.model.inference import infer_models
-from mailstrata.model.records import ENTITIES
+from mailstrata.model.records import ENTITIES, UNMODELLED_ENTITIES
 from mailstrata.model.silver import (
     ACTIVITY_MODEL,
     CAMPAIGN,
     CAMPAIGN_MODEL,
     ECOMMERCE,
     EMAIL_ACTIVITY,
+    MODELS,
     SETTINGS,
     TRACKING,
 )
 from mailstrata.operators import merge
 from mailstrata.plans.repair import repair_dimensions
-from mailstrata.plans.silver_store import SilverStore
+from mailstrata.plans.silver_store import BadValues, SilverStore
 from mailstrata.queries import refreshes
+from mailstrata.queries.silver import normalize_unmodelled_entities
 from mailstrata.sources.export import Export
 from tests.support import bag, envelope, raw, sql_rows
 
@@ -189,12 +192,18 @@ def test_replaying_months_at_once_equals_refreshing_month_by_month(spark, tmp_pa
 )
 def test_new_keys_are_those_of_the_records_above_the_mark(spark, exports, job, entity):
     keys = job(spark, exports["odd"])
-    expected = f"SELECT count(*), count(DISTINCT envelope) FROM marked WHERE is_above_mark AND entity = '{entity}'"
-    assert bag(keys.agg(F.count("*"), F.count_distinct(keys.columns[0]))) == bag(sql_rows(exports["odd"], expected))
+    above_mark = f"FROM marked WHERE is_above_mark AND entity = '{entity}'"
+    counts = sql_rows(exports["odd"], f"SELECT count(*), count(DISTINCT envelope) {above_mark}")
+    assert bag(keys.agg(F.count("*"), F.count_distinct(keys.columns[0]))) == bag(counts)
+
+    model = next(model for model in MODELS if model.entity == entity)
+    line_ids = [line_id for (line_id,) in sql_rows(exports["odd"], f"SELECT line_id {above_mark}")]
+    records = Export(spark, exports["odd"]).raw(entity).where(F.col("line_id").isin(line_ids))
+    assert line_ids and bag(keys) == bag(records.select([model.columns(table)[0] for table in model.tables]))
 
 
 def test_a_fact_is_built_without_a_shuffle_and_with_one_parse(spark, exports):
-    fact = ACTIVITY_MODEL.rows(EMAIL_ACTIVITY, Export(spark, exports["sample"], spread=False).raw("email_activity"))
+    fact = ACTIVITY_MODEL.rows(EMAIL_ACTIVITY, Export(spark, exports["sample"]).raw("email_activity"))
     plan = fact.where("action = 'open'")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and plan.count("parseJson") == 1
 
@@ -218,7 +227,7 @@ def test_a_model_is_inferred_from_the_types_of_all_values(spark, tmp_path):
         {"id": "008", "ID": None, "Open Rate?": 0.5, "mixed": "x", "stats": {"ok": True, "n": 2}, "tags": ["a"]},
     ]
     records = raw(spark, "lists", [*map(envelope, payloads), "[]"])
-    (model,) = infer_models(records, ["lists"])
+    (model,), _ = infer_models(records, ["lists"])
     store = SilverStore(spark, str(tmp_path))
     store.build(model, records)
 
@@ -233,3 +242,87 @@ def test_a_model_is_inferred_from_the_types_of_all_values(spark, tmp_path):
             (None,) * 8,
         ]
     )
+
+
+def test_a_wide_and_deep_payload_loses_no_value(spark, tmp_path):
+    payload = {f"f{n}": n for n in range(200)} | {"a": {"b": {f"f{n}": n for n in range(200, 600)}}}
+    records = raw(spark, "lists", [envelope(payload)])
+    (model,), other_values = infer_models(records, ["lists"], max_columns=250)
+    store = SilverStore(spark, str(tmp_path))
+    store.build(model, records)
+
+    assert [table.name for table in model.tables] == ["lists", "lists__a", "lists__a__b"]
+    rows = {table: store.read(table).first() for table in model.tables}
+    in_columns = [row[field.name] for table, row in rows.items() for field in table.fields]
+    left_over = {json.loads(row.value): (row.path, row.reason) for row in other_values.collect()}
+    assert sorted([*in_columns, *left_over]) == list(range(600))
+    assert left_over[599] == (["a", "b", "f599"], "no_column")
+
+
+def test_one_dirty_value_leaves_its_column_typed_and_is_kept_aside(spark):
+    payloads = [{"n": n, "at": "2025-01-01", "id": f"{n:04}", "ok": True} for n in range(99)]
+    records = raw(spark, "lists", list(map(envelope, [*payloads, {"n": "7", "at": "", "id": 5, "ok": "maybe"}])))
+    (model,), other_values = infer_models(records, ["lists"])
+    kinds = {field.name: field.kind.name for field in model.fact.fields}
+    assert kinds == {"n": "INTEGER", "at": "TIMESTAMP", "id": "STRING", "ok": "BOOLEAN"}
+    findings = other_values.selectExpr("path[0]", "value", "reason")
+    assert bag(findings) == bag([("at", '""', "unreadable"), ("ok", '"maybe"', "unreadable")])
+
+
+def test_inferred_facts_hold_every_record_and_field_and_all_links_resolve(spark, exports):
+    report = {row.table_name: row for row in normalize_unmodelled_entities(spark, exports["sample"]).collect()}
+    statement = """
+        SELECT entity, count(*), count(DISTINCT envelope), list_distinct(flatten(list(json_keys(payload))))
+        FROM raw GROUP BY entity"""
+    facts = [row for row in sql_rows(exports["sample"], statement) if row[0] in UNMODELLED_ENTITIES]
+    assert len(facts) == 4 and not any(row.n_unresolved for row in report.values())
+    for entity, n_rows, n_keys, names in facts:
+        assert (report[entity].n_rows, report[entity].n_keys) == (n_rows, n_keys)
+        assert all(name.strip("_").lower() in report[entity].table_columns for name in names)
+
+
+@pytest.mark.parametrize(("n_stored", "max_broadcast_keys"), [(100, 1000), (500, 1000), (300, 0)])
+def test_a_merge_types_only_new_records_and_adds_one_file_per_month(
+    spark, tmp_path, many_partitions, monkeypatch, n_stored, max_broadcast_keys
+):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    texts = [envelope({"timestamp": f"2025-0{n % 3 + 1}-01", "email_id": n}) for n in range(600)]
+    store, is_stored = SilverStore(spark, str(tmp_path / "silver")), F.col("line_id") < n_stored
+    raw(spark, "email_activity", [*texts, *texts[-50:]]).write.parquet(str(tmp_path / "raw"))
+    records = spark.read.parquet(str(tmp_path / "raw"))
+    store.build(ACTIVITY_MODEL, records.where(is_stored))
+    files = set(tmp_path.rglob("*.parquet"))
+
+    untypable = F.when(is_stored, F.raise_error("A stored record was typed.")).otherwise(F.col("json_data"))
+    store.merge(ACTIVITY_MODEL, records.withColumn("json_data", untypable) if max_broadcast_keys else records)
+    assert bag(store.read(EMAIL_ACTIVITY)) == bag(ACTIVITY_MODEL.rows(EMAIL_ACTIVITY, records).distinct())
+    assert len(set(tmp_path.rglob("*.parquet")) - files) == 3
+
+
+def test_a_look_back_takes_late_records_up_to_its_bound_once(spark, tmp_path):
+    times = ["2025-03-15T12:00", "2025-03-01T12:00", "2025-03-01T11:59:59.999999", "2025-03-10", "2025-03-10", None]
+    records = raw(spark, "email_activity", [envelope({"timestamp": time}) for time in times])
+    store = SilverStore(spark, str(tmp_path))
+    store.build(ACTIVITY_MODEL, records.where("line_id = 0"))
+    for _ in range(2):
+        store.merge_recent(ACTIVITY_MODEL, records, days=14)
+        assert sorted(row.email_timestamp.day for row in store.read(EMAIL_ACTIVITY).collect()) == [1, 10, 15]
+
+
+def test_the_current_campaign_is_found_from_silver_alone(spark, tmp_path):
+    syncs = [("a", "first", 5), ("a", "tied", 5), ("a", "older", 4), ("b", "undated", None), ("a", "first", 5)]
+    records = raw(spark, "campaigns", [envelope({"id": name, "status": status}, at) for name, status, at in syncs])
+    store = SilverStore(spark, str(tmp_path))
+    store.build(CAMPAIGN_MODEL, records.where("line_id < 4"))
+    assert bag(store.current(CAMPAIGN_MODEL, "campaign_id", "campaign_status")) == bag([syncs[1][:2], syncs[3][:2]])
+    store.merge(CAMPAIGN_MODEL, records)
+    assert bag(store.current(CAMPAIGN_MODEL, "campaign_id", "campaign_status")) == bag([syncs[4][:2], syncs[3][:2]])
+
+
+def test_a_strict_build_leaves_only_the_table_with_a_bad_value_as_it_was(spark, silver, tmp_path):
+    later = [campaign("c", None, {"opens": "true", "unlisted": "n/a"}), *[campaign("d", None, {"opens": "maybe"})] * 2]
+    tracking_files = set((tmp_path / "silver" / TRACKING.name).iterdir())
+    failed = silver.build_strictly(CAMPAIGN_MODEL, raw(spark, "campaigns", INITIAL + later))
+    assert failed == {TRACKING.name: BadValues(2, 3, "opens", '"maybe"')}
+    assert set((tmp_path / "silver" / TRACKING.name).iterdir()) == tracking_files
+    assert silver.read(CAMPAIGN).count() == 5

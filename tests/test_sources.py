@@ -6,7 +6,9 @@ import csv
 import hashlib
 import io
 import os
+import random
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -18,10 +20,12 @@ from pyspark.sql.types import StructType
 from mailstrata.scratch import materialize, scratch_folder, scratch_scope
 from mailstrata.session import run_each
 from mailstrata.sources import run_log
+from mailstrata.sources.csv_files import read_csv
 from mailstrata.sources.export import SCHEMAS
-from mailstrata.sources.files import list_files, read_files, write_files
+from mailstrata.sources.files import list_files, read_files, stream_files, write_files
+from mailstrata.sources.folder import Folder
 from mailstrata.sources.landing import responses
-from mailstrata.sources.stage import read_stage
+from mailstrata.sources.stage import read_stage, stream_stage
 from mailstrata.sources.tables import Table, row_counts
 from tests.support import bag, contents, frame, put
 
@@ -99,7 +103,7 @@ def test_files_are_written_listed_and_read_byte_for_byte(spark, tmp_path):
     assert dict(list_files(spark, str(root), recursive=True).drop("modified_at").collect()) == sizes
     directly_in_a = list_files(spark, str(root), ["a", "gone"]).collect()
     assert {row.file_path for row in directly_in_a} == {"a/empty.json", "a/plain.gz"}
-    assert bag(read_files(spark, str(root), ".json").drop("modified_at")) == bag(list(files.items())[:1])
+    assert bag(read_files(spark, str(root), ".json").drop("modified_at")) == bag(list(files.items())[:2])
 
 
 def test_a_file_path_cannot_lead_out_of_its_root(spark, tmp_path):
@@ -128,7 +132,7 @@ def test_stage_lines_know_their_entity_file_and_arrival(spark, tmp_path):
 
 def test_the_log_keeps_every_text_and_time_and_is_standard_csv(spark, tmp_path):
     texts = [" padded ", 'a,"b"', "line\nbreak", "crlf\r\nhere", "end\r", "back\\", '\\"', "⏱", "null", "#"]
-    texts.append("x" * 100_000)
+    texts += ["x" * 100_000, 'a\x00"b']
     rows = [(datetime(2025, 3, 9, 2, 30, 0, n), text, text) for n, text in enumerate(texts)]
     rows += [(None, None, None), (None, "log_item", "log_description")]
     log = str(tmp_path / "log")
@@ -168,6 +172,46 @@ def test_archived_logs_in_every_dialect(spark, tmp_path):
     assert bag(run_log.read_archived_logs(spark, landing)) == bag(expected)
 
 
+def test_archived_logs_keep_quoted_carriage_returns_whatever_their_name(spark, tmp_path):
+    files = {"data/_unix_logs.csv": f'{HEADER}\n,a,"b\r"\n', "data/.windows_logs.csv": f'{HEADER}\r\n,a,"b\r"\r\n'}
+    logs = run_log.read_archived_logs(spark, put(tmp_path, files))
+    assert bag(logs) == bag((name, None, "a", "b\r") for name in files)
+
+
+def test_a_csv_file_of_many_blocks_keeps_every_character(spark, tmp_path):
+    rng = random.Random(0)
+    rows = [(n, "".join(rng.choices('",\r\n\\\x00 aé😀', k=rng.choice([1, 5, 900])))) for n in range(6000)]
+    with (tmp_path / "big.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("n", "text"), *rows])
+    assert (tmp_path / "big.csv").stat().st_size > 2 << 20
+    assert bag(read_csv(spark, str(tmp_path / "big.csv"), "n int, text string")) == bag(rows)
+
+
+def test_csv_fields_are_typed_by_position_and_a_bad_one_keeps_its_row(spark, tmp_path):
+    files = {
+        "a.csv": "header\n007,2.5,true,1e-1,2025-03-09 02:30:00.5\n1e3,n/a,yes,NaN,2025-02-30 00:00:00\n",
+        "more/_b.csv": 'header\n"unclosed,1\nnext,2\n',
+        "_SUCCESS": "no\ndata\n",
+    }
+    rows = read_csv(spark, put(tmp_path, files), "file_path string, `a.b` int, ok boolean, x double, at timestamp_ntz")
+    expected = [("007", 3, True, 0.1, datetime(2025, 3, 9, 2, 30, 0, 500_000))]
+    expected += [(*start, None, None, None) for start in [("1e3", None), ('"unclosed', 1), ("next", 2)]]
+    assert bag(rows) == bag(expected)
+
+
+def test_a_listing_comes_in_bounded_batches(tmp_path):
+    folder = Folder(put(tmp_path, {f"a/{n % 2}/_{n}": "" for n in range(25)}))
+    assert [len(batch) for batch in folder.list("a", recursive=True, batch_rows=10)] == [10, 10, 5]
+
+
+@pytest.mark.parametrize("read", [read_stage, stream_stage, partial(stream_files, ending=".jsonl")])
+def test_a_reader_that_would_pass_over_hidden_files_names_them(spark, tmp_path, read):
+    harmless = ["lists/_SUCCESS", "lists/.a.jsonl.crc", "lists/_temporary/0/a.jsonl"]
+    root = put(tmp_path, dict.fromkeys([*harmless, "lists/_a.jsonl", "lists/.old/b.jsonl"], "{}"))
+    with pytest.raises(ValueError, match=r": \['lists/.old/b.jsonl', 'lists/_a.jsonl'\]$"):
+        read(spark, root)
+
+
 def test_actions_are_worded_for_the_log(spark):
     actions = [("create", "p", None, 0), ("skip", "p", None, 0), ("error", None, "", None), ("wait", None, None, 10)]
     columns = SCHEMAS["extract_actions"]

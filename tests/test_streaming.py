@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from dataclasses import replace
 from datetime import datetime, timedelta
-from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,11 +18,12 @@ from mailstrata.operators.monthly_view import MonthlyView
 from mailstrata.plans.silver_store import SilverStore
 from mailstrata.queries.expected import expected_sql
 from mailstrata.sources.export import Export
-from mailstrata.sources.files import read_files
+from mailstrata.sources.files import stream_files
 from mailstrata.streaming import changes, triggers, views
 from mailstrata.streaming.changes import ChangeFeed, DocumentIngest, refresh_on_change
+from mailstrata.streaming.overwrites import CurrentDocuments
 from mailstrata.streaming.triggers import wait_for
-from tests.support import EVENT_COLUMNS, assert_matches_statement, bag, frame, put
+from tests.support import EVENT_COLUMNS, assert_matches_statement, bag, frame, put, rows_written
 
 N_ARRIVALS = 3
 
@@ -100,7 +100,7 @@ def test_change_feed(spark, exports, tmp_path, deliver):
 
 def test_landed_files_are_ingested_once_across_restarts(spark, tmp_path):
     def ingest(files: dict[str, str]) -> int:
-        arriving = read_files(spark, put(tmp_path / "landing", files), ".json", streaming=True)
+        arriving = stream_files(spark, put(tmp_path / "landing", files), ".json")
         return wait_for([DocumentIngest(spark, str(tmp_path / "raw")).follow(arriving)])
 
     # The cut-off document is made up for this test.
@@ -110,13 +110,28 @@ def test_landed_files_are_ingested_once_across_restarts(spark, tmp_path):
     stored = DocumentIngest(spark, str(tmp_path / "raw")).read().selectExpr("file_path", "position", "to_json(raw)")
     paths = ["data/email/a.json", "data/campaign/a.json"]
     assert bag(stored) == bag((path, *value) for path in paths for value in enumerate(["1", "[2]"]))
+    assert bag(DocumentIngest(spark, str(tmp_path / "raw")).rejected()) == bag([("data/email/cut.json", "invalid")])
+
+
+def test_an_overwritten_document_replaces_all_its_rows_unless_it_is_broken(spark, tmp_path):
+    def catch_up(files: dict[str, str]) -> int:
+        return documents.catch_up(put(tmp_path / "landing", {f"data/email/{name}": files[name] for name in files}))
+
+    documents = CurrentDocuments(spark, str(tmp_path / "raw"))
+    assert catch_up({"a.json": "[1, 2, 3]", "_b.json": "4", "c.json": "5", "d.json": "6"}) == 4
+    # The cut-off version is made up for this test.
+    assert catch_up({"a.json": "[[7, 8] ]", "_b.json": '{"cut', "c.json": "[]"}) == 3
+    assert rows_written(tmp_path, lambda: catch_up({})) == 0
+    stored = documents.read().selectExpr("substr(file_path, 12)", "position", "write_id", "to_json(raw)")
+    assert bag(stored) == bag([("a.json", 0, 2, "[7,8]"), ("_b.json", 0, 1, "4"), ("d.json", 0, 1, "6")])
+    assert bag(documents.rejected().drop("modified_at")) == bag([("data/email/_b.json", 2, "invalid")])
 
 
 def test_a_late_event_joins_two_sessions_across_a_month_end_and_old_months_stay_put(spark, tmp_path):
     def merge(*times: datetime) -> None:
-        sessions.merge(frame(spark, [("c", "e", "open", time, None) for time in times], EVENT_COLUMNS), next(batches))
+        sessions.merge(frame(spark, [("c", "e", "open", time, None) for time in times], EVENT_COLUMNS))
 
-    sessions, batches = MonthlyView(spark, str(tmp_path), views.SESSIONS), count()
+    sessions = MonthlyView(spark, str(tmp_path), views.SESSIONS)
     long_ago, midnight, gap = datetime(2024, 6, 1), datetime(2025, 1, 1), timedelta(minutes=30)
     merge(long_ago, midnight - gap, midnight + gap)
     settled = set((tmp_path / "result/month=202406").iterdir())
@@ -129,7 +144,7 @@ def test_a_late_event_joins_two_sessions_across_a_month_end_and_old_months_stay_
     assert set((tmp_path / "result/month=202406").iterdir()) == settled
 
 
-def test_a_small_batch_recomputes_only_its_own_keys_but_a_repeat_recomputes_the_month(spark, tmp_path):
+def test_a_small_batch_recomputes_only_its_own_keys_even_when_it_is_repeated(spark, tmp_path):
     computed_for = []
 
     def watched_sessions(activity):
@@ -138,11 +153,11 @@ def test_a_small_batch_recomputes_only_its_own_keys_but_a_repeat_recomputes_the_
 
     noon, later = datetime(2025, 1, 1, 12), datetime(2025, 1, 1, 12, 10)
     sessions = MonthlyView(spark, str(tmp_path), replace(views.SESSIONS, compute=watched_sessions))
-    sessions.merge(frame(spark, [("c", "a", "open", noon, None), ("c", "b", "open", noon, None)], EVENT_COLUMNS), 0)
+    sessions.merge(frame(spark, [("c", "a", "open", noon, None), ("c", "b", "open", noon, None)], EVENT_COLUMNS))
     for _ in range(2):
-        sessions.merge(frame(spark, [("d", "b", "click", later, "u")], EVENT_COLUMNS), 1)
+        sessions.merge(frame(spark, [("d", "b", "click", later, "u")], EVENT_COLUMNS))
         assert bag(sessions.read()) == bag([("a", noon, noon, 1, 0, 1), ("b", noon, later, 1, 1, 2)])
-    assert computed_for == [{"a", "b"}, {"b"}, {"a", "b"}]
+    assert computed_for == [{"a", "b"}, {"b"}, {"b"}]
 
 
 def test_a_session_of_several_months_is_extended_from_its_start(spark, tmp_path, many_partitions):
@@ -160,3 +175,24 @@ def test_a_late_open_is_matched_to_a_click_of_the_next_year(spark, tmp_path):
     for event in [("click", clicked, "first"), ("open", opened, None), ("click", clicked, "second")]:
         clicks.merge(frame(spark, [("c", "e", *event)], EVENT_COLUMNS))
     assert bag(clicks.read()) == bag(("c", "e", clicked, url, opened, 86_400) for url in ("first", "second"))
+
+
+@pytest.mark.parametrize("n_recipients", [600, 60_000])
+@pytest.mark.parametrize("view", [views.SESSIONS, views.HOURLY_COUNTS, views.ATTRIBUTED_CLICKS])
+def test_one_late_event_writes_three_rows_however_long_the_history(spark, tmp_path, view, n_recipients):
+    stored = MonthlyView(spark, str(tmp_path), view)
+    time = "timestampadd(DAY, id % 90, TIMESTAMP_NTZ '2025-01-01 12:10')"
+    history = spark.range(n_recipients).selectExpr("string(id)", "string(id)", "'click'", time, "'u'")
+    stored.merge(history.toDF(*stored.input_names))
+    late = frame(spark, [("0", "0", "open", datetime(2025, 1, 1, 12), None)], EVENT_COLUMNS)
+    # The event itself, the result row that it changes, and the note that the old row is gone.
+    assert rows_written(tmp_path, lambda: stored.merge(late)) == 3
+    assert stored.read().count() == n_recipients
+
+
+def test_a_crowded_month_is_compacted_to_its_standing_rows(spark, tmp_path):
+    counts = MonthlyView(spark, str(tmp_path), views.HOURLY_COUNTS, spare_files=1)
+    for minute in (0, 1, 1, 2):
+        counts.merge(frame(spark, [("c", "e", "open", datetime(2025, 1, 1, 12, minute), None)], EVENT_COLUMNS))
+    assert bag(counts.read()) == bag([("c", datetime(2025, 1, 1, 12), 3, 0, 0)])
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("input", "result")] == [3, 1]

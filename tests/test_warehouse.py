@@ -6,10 +6,12 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from mailstrata.model.envelope import ENVELOPE
 from mailstrata.model.records import MODELLED_ENTITIES, dated_after
 from mailstrata.model.silver import EMAIL_ACTIVITY, MODELS
+from mailstrata.plans import raw_store
 from mailstrata.plans.file_loads import load_documents, load_parquet
 from mailstrata.plans.raw_store import QUARANTINE, RawStore
 from mailstrata.plans.silver_store import RefreshMode
@@ -17,9 +19,11 @@ from mailstrata.plans.warehouse import Warehouse
 from mailstrata.queries.loading import preview_raw_tables
 from mailstrata.sources.export import Export
 from mailstrata.sources.files import read_files
+from mailstrata.sources.landing import responses
 from mailstrata.sources.stage import read_stage
+from mailstrata.streaming.changes import ChangeFeed
 from mailstrata.streaming.triggers import wait_for
-from tests.support import bag, envelope, frame, put, sql_rows
+from tests.support import bag, envelope, frame, lines, put, raw, sql_rows
 
 
 def activity_file(*days: str) -> str:
@@ -90,7 +94,7 @@ def test_a_run_after_a_bulk_load_adds_only_the_newer_files(spark, tmp_path):
     assert [time.day for _, time in by_line] == [10, 11] and len(dict(by_line)) == 2
 
 
-def test_a_load_that_comes_again_after_a_stop_replaces_itself(spark, tmp_path):
+def test_a_load_that_comes_again_after_a_stop_adds_nothing(spark, tmp_path):
     stage = put(tmp_path / "stage", {"email_activity/a.jsonl": activity_file("01-10", "01-11")})
     store = RawStore(spark, str(tmp_path / "raw"))
     for load in (0, 1, 1):
@@ -101,6 +105,67 @@ def test_a_load_that_comes_again_after_a_stop_replaces_itself(spark, tmp_path):
         store.put_load(read_stage(spark, stage).drop("line_id"), 0)
 
 
+def test_a_load_that_is_stopped_and_repeated_is_delivered_once(spark, tmp_path, monkeypatch):
+    stage = put(tmp_path / "stage", {"email_activity/a.jsonl": activity_file("01-10", "01-11", "01-11")})
+    store, feed = RawStore(spark, str(tmp_path / "raw")), ChangeFeed(spark, str(tmp_path / "feed"))
+    batch = read_stage(spark, stage).drop("line_id")
+
+    def delivered() -> int:
+        wait_for([feed.follow("email_activity", store.changes("email_activity"))])
+        return sum(day.n_rows for day in feed.daily().collect())
+
+    with monkeypatch.context() as patch:
+        patch.setattr(raw_store, "_move_in", lambda *_: None)
+        store.put_load(batch, 0)
+    assert delivered() == 0
+    for _ in range(2):
+        store.put_load(batch, 0)
+        assert delivered() == 3
+    with pytest.raises(RuntimeError, match="position lost"):
+        store.put_load(read_stage(spark, put(tmp_path / "stage", {"lists/b.jsonl": "{}"})).drop("line_id"), 0)
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, configure):
+    configure({"spark.mailstrata.maxBytesPerTrigger": 1})
+    days = ["01-10", "01-11", "01-12"]
+    stage = put(tmp_path / "stage", {f"email_activity/{day}.jsonl": activity_file(day) for day in days})
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert wait_for([warehouse.load(stage)]) == wait_for(warehouse.follow()) == 3
+    assert activity_days(warehouse) == days
+
+
+def test_a_later_load_does_not_read_the_bulk_load_again(spark, tmp_path):
+    store = RawStore(spark, str(tmp_path / "raw"))
+    store.replace(read_stage(spark, put(tmp_path / "stage", {"lists/a.jsonl": "{}"})))
+    # The bulk load's file is corrupted on purpose, so that reading it would fail.
+    for file in (tmp_path / "raw/table=lists").rglob("*.parquet"):
+        file.write_bytes(b"damaged")
+    store.put_load(read_stage(spark, put(tmp_path / "stage", {"reports/b.jsonl": "{}"})).drop("line_id"), 0)
+    assert [file.file_path for file in store.load_report(0).collect()] == ["reports/b.jsonl"]
+
+
+def test_json_beyond_the_parser_is_never_called_invalid_or_skipped(spark, tmp_path):
+    huge = ['"' + "x" * 21_000_000 + '"', '{"a":[' * 600 + "]}" * 600, "1" * 1500, '{"' + "n" * 60_000 + '": 1}']
+    broken = ['{"a": "cut', '["' + "1" * 1500 + "[" * 1500 + '"', "[" + "[1]," * 2000]
+    files = read_files(spark, put(tmp_path / "in", {f"{n}.json": text for n, text in enumerate(huge + broken)}))
+    report = load_documents(files, str(tmp_path / "out")).orderBy("file_path").collect()
+    assert [file.status for file in report] == ["too_large"] * 4 + ["invalid"] * 3
+    for reader in (responses(files.where("file_path = '2.json'")), raw(spark, "lists", huge[2:3])):
+        with pytest.raises(SparkRuntimeException, match="Too large for the JSON parser"):
+            reader.collect()
+
+    store = RawStore(spark, str(tmp_path / "raw"))
+    store.replace(lines(spark, "lists", [huge[1], broken[0]]))
+    assert bag(store.quarantined().select("text", "reason")) == bag([(huge[1], "too_large"), (broken[0], "invalid")])
+
+
+def test_hidden_and_empty_documents_are_loaded_or_reported(spark, tmp_path):
+    files = read_files(spark, put(tmp_path / "in", {"_a.json": "1", ".b.json": "2", "_c/d.json": "3", "e.json": ""}))
+    report = load_documents(files, str(tmp_path / "out")).select("file_path", "status", "n_rows")
+    loaded = [(name, "loaded", 1) for name in ("_a.json", ".b.json", "_c/d.json")]
+    assert bag(report) == bag([*loaded, ("e.json", "empty", 0)])
+
+
 def test_raw_files_below_a_mark_are_not_read(spark, tmp_path):
     store = RawStore(spark, str(tmp_path / "raw"))
     for load, days in enumerate([("01-10", "01-11"), ("01-05", "02-01")]):
