@@ -17,6 +17,8 @@ from mailstrata.llm.tasks import Batches, map_batches, text_batches
 
 UNDETERMINED = "und"
 ROWS_PER_LANGUAGE = 5_000
+# A model takes 256 kB per language and is sent to every task.
+MAX_LANGUAGES = 400
 BATCH_BYTES = 1 << 19
 
 _BUCKET_BITS = 16
@@ -74,6 +76,8 @@ def fit_text_model(
     """
     labelled = texts(docs, id_col, text_col, language=language_code(label_col)).where(F.col("language").isNotNull())
     sizes = dict(labelled.groupBy("language").count().collect())
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"{label_col} names {len(sizes)} languages; a model holds at most {MAX_LANGUAGES}.")
     size = F.map_from_arrays(F.lit(["", *sizes]), F.lit([1, *sizes.values()]))[F.col("language")]
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), size) < rows_per_language).select("language", "text")
     counted = map_batches(sample, _count_trigrams, "language string, bucket bigint, n bigint")
