@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from mailstrata.llm.arrays import id_lists, values_of
+from mailstrata.llm.arrays import id_lists, portions, values_of
 from mailstrata.llm.byte_level import ByteLevelBpe
 from mailstrata.llm.corpus import texts
 from mailstrata.llm.tasks import Batches, map_batches, share_file, text_batches
@@ -30,6 +30,7 @@ LONGEST_LEXICON_WORD = 32
 
 _BATCH_BYTES = 2 << 20
 _COUNTS_HELD = 1 << 19
+_IDS_AT_ONCE = 1 << 20
 
 
 def count_words(
@@ -55,11 +56,13 @@ def encode(
     id_col: str = "doc_id",
     text_col: str = "text",
     lexicon: bytes | None = None,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``ids`` of every document, as ``tokenizers`` gives them with ``add_special_tokens=False``.
 
     As there, an added token that stands in a text becomes its id. Without a ``lexicon`` from :func:`build_lexicon`
-    for the same tokenizer, one is built from ``docs``.
+    for the same tokenizer, one is built from ``docs``. ``with_decoded`` adds the ids' text as ``decoded``, which
+    takes half the workers of a :func:`decode` afterwards.
 
     Null and empty texts have no ids, and texts and words of any length are encoded whole. A repeated row is
     returned each time. Rows without an id and other columns are ignored, and an empty table gives no rows.
@@ -67,8 +70,9 @@ def encode(
     spark = docs.sparkSession
     lexicon = lexicon or build_lexicon(count_words(docs, tokenizer_path, id_col, text_col), tokenizer_path)
     names = {"tokenizer": share_tokenizer(spark, tokenizer_path), "lexicon": share_file(spark, lexicon, ".fst")}
-    work = partial(_encode_batches, **names)
-    return map_batches(texts(docs, id_col, text_col), work, "doc_id bigint, ids array<int>")
+    work = partial(_encode_batches, **names, with_decoded=with_decoded)
+    columns = "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else "")
+    return map_batches(texts(docs, id_col, text_col), work, columns)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | Path, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -108,7 +112,7 @@ def _summed(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     return sums.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches()
 
 
-def _encode_batches(batches: Batches, tokenizer: str, lexicon: str) -> Batches:
+def _encode_batches(batches: Batches, tokenizer: str, lexicon: str, with_decoded: bool) -> Batches:
     rules, transducer = _shared_rules(tokenizer), Lexicon.mapped(SparkFiles.get(lexicon))
     for batch in text_batches(batches, _BATCH_BYTES):
         words, first_words = rules.split(batch["text"])
@@ -118,9 +122,12 @@ def _encode_batches(batches: Batches, tokenizer: str, lexicon: str) -> Batches:
         word_ids = pa.concat_arrays([known_ids, rules.merge(words.dictionary.take(unseen))])
         places = np.argsort(np.concatenate([known, unseen]), kind="stable")
         ids, offsets = values_of(word_ids.take(places[words.indices.to_numpy()]))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": id_lists(ids, offsets[first_words])})
+        encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": id_lists(ids, offsets[first_words])})
+        yield encoded.append_column("decoded", rules.spell(encoded["ids"])) if with_decoded else encoded
 
 
 def _decode_batches(batches: Batches, tokenizer: str, text_col: str) -> Batches:
     for batch in batches:
-        yield batch.set_column(batch.num_columns - 1, text_col, _shared_rules(tokenizer).spell(batch.columns[-1]))
+        for portion in portions(batch.columns[-1].offsets.to_numpy().astype(np.int64), _IDS_AT_ONCE):
+            decoded = _shared_rules(tokenizer).spell(batch.columns[-1][portion])
+            yield batch[portion].set_column(batch.num_columns - 1, text_col, decoded)

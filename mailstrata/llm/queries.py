@@ -53,11 +53,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again: the number of its ids, and digests of the ids and the text."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    ids_sha256 = F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256)
-    encoded = bpe.encode(read_table(spark, folder, "documents"), tokenizer)
-    digested = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": ids_sha256})
-    return bpe.decode(digested, tokenizer).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    return bpe.encode(read_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER), with_decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
