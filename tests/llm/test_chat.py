@@ -27,7 +27,7 @@ CASES = [
     ({"conversations": SPEAKERS}, "speakers", EXCHANGE),
     ({"contents": [{"role": "model", "parts": [{"text": "Hello"}]}]}, "contents", EXCHANGE[1:]),
     ({"dialogue": {"turns": [{"author": {"role": "user"}, "text": "Hi"}]}}, "dialogue", EXCHANGE[:1]),
-    ({"instruction": "Add", "input": "1, 2", "output": 3}, "instruction", [("user", "Add\n\n1, 2"), ("assistant", "3")]),
+    ({"instruction": "Add", "input": "1 2", "output": 3}, "instruction", [("user", "Add\n\n1 2"), ("assistant", "3")]),
     ({"instruction": "Hi", "context": "", "response": "Hello"}, "instruction_response", EXCHANGE),
     ({"completion": "😀" * 100_000, "prompt": None}, "prompt", [("user", ""), ("assistant", "😀" * 100_000)]),
     ({"ticket": {"q": "Hi", "a": "Hello"}}, "ticket", EXCHANGE),
@@ -44,7 +44,8 @@ def as_pairs(turns):
 def test_each_record_is_read_by_the_layout_of_its_fingerprint(spark):
     cases = [(json.dumps(record), *expected) for record, *expected in CASES] + [(None,) * 3, ("{cut", None, None)]
     rows = [(number, case[0], "extra", "extra", "stale") for number, case in enumerate(cases)]
-    records = spark.createDataFrame([*rows, rows[0]], "n int, record string, paths string, parsed string, layout string")
+    columns = "n int, record string, paths string, parsed string, layout string"
+    records = spark.createDataFrame([*rows, rows[0]], columns)
     mapped = canonical_turns(records, layouts=(*LAYOUTS, Exchange("ticket", "ticket.q", "ticket.a")))
     found = sorted(mapped.collect(), key=lambda row: row.n)
     assert [(row.layout, as_pairs(row.turns)) for row in found] == [case[1:] for case in [cases[0], *cases]]
