@@ -29,9 +29,12 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are in one of the languages that the corpus's own labels teach.
 
     Null, empty and letterless texts go, and so do rows without an id. A null label or source is just less
-    evidence, but if no document has a label, no language is known and none stays. Repeated rows share a verdict.
+    evidence, and repeated rows share a verdict. If no text has a label there is nothing to judge by, and all stay.
     """
-    return drop_rejected(docs, identify_languages(docs, fit_text_model(docs), declared="lang", address="source"))
+    model = fit_text_model(docs)
+    if not model.languages:
+        return docs
+    return drop_rejected(docs, identify_languages(docs, model, declared="lang", address="source"))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
