@@ -48,6 +48,11 @@ def test_a_cleaning_stage_on_odd_rows(spark, stage, gone, more):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_a_corpus_without_labels_loses_nothing_to_language_id(spark):
+    docs = corpus(spark, ROWS).withColumn("lang", F.lit(None).cast("string"))
+    assert STAGES["language_id"](spark, docs, "").count() == len(ROWS)
+
+
 def test_packing_on_odd_rows(spark):
     pieces = STAGES["packing"](spark, corpus(spark, ROWS), "").collect()
     assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == [0, *ALL_IDS]
