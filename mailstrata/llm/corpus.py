@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailstrata.scratch import materialize
+
+# The 64-bit words of an id filter, and so the most rows that it broadcasts.
+FILTER_WORDS = 1 << 21
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
@@ -35,13 +40,42 @@ def unused_name(docs: DataFrame, name: str) -> str:
     return name
 
 
-def filter_by_id(docs: DataFrame, id_col: str, listed: DataFrame, how: str) -> DataFrame:
-    """The documents whose id is (``semi``) or is not (``anti``) a ``doc_id`` of ``listed``."""
-    name = unused_name(docs, "listed_id")
-    ids = listed.select(F.col("doc_id").alias(name))
-    return docs.where(F.col(id_col).isNotNull()).join(ids, F.col(id_col) == F.col(name), how)
+def split_by_id(docs: DataFrame, id_col: str, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose id may be a ``doc_id`` of ``listed``, and those whose id surely is not.
 
+    The ids are hashed into a bitmap of fixed size, so only the first part has to be shuffled to meet them. The more
+    ids there are, the more other documents fall into that part; at worst all do.
+    """
+    word, bits = unused_name(docs, "filter_word"), unused_name(docs, "filter_bits")
+
+    def place(ids: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(F.col(ids).cast("long"))
+        return F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS)), hashed.bitwiseAND(63).cast("int")
+
+    listed_word, listed_bit = place("doc_id")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), listed_bit)
+    bitmap = F.broadcast(listed.groupBy(listed_word.alias(word)).agg(F.bit_or(mask).alias(bits)))
+    own_word, own_bit = place(id_col)
+    is_set = (own_word == F.col(word)) & (F.bit_get(bits, own_bit) == 1)
+    named = docs.where(F.col(id_col).isNotNull())
+    return named.join(bitmap, is_set, "semi"), named.join(bitmap, is_set, "anti")
 
-def representatives(docs: DataFrame, id_col: str, text_col: str, keepers: DataFrame) -> DataFrame:
-    """The documents listed in ``keepers``; of rows with the same id and text, one."""
-    return filter_by_id(docs, id_col, keepers, "semi").dropDuplicates([id_col, text_col])
+
+def without_ids(docs: DataFrame, id_col: str, listed: DataFrame) -> DataFrame:
+    """The documents whose id is no ``doc_id`` of ``listed``."""
+    listed = materialize(listed.select("doc_id"), "dropped")
+    suspects, others = split_by_id(docs, id_col, listed)
+    return others.union(_unlisted(suspects, id_col, listed))
+
+
+def representatives(docs: DataFrame, id_col: str, text_col: str, verdicts: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is ``kept`` by a row of ``verdicts``; of rows with the same id and text, one."""
+    by_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    affected = materialize(by_id.where("NOT kept OR n_rows > 1"), "affected")
+    suspects, others = split_by_id(docs, id_col, affected)
+    return others.union(_unlisted(suspects, id_col, affected.where("NOT kept")).dropDuplicates([id_col, text_col]))
+
+
+def _unlisted(docs: DataFrame, id_col: str, listed: DataFrame) -> DataFrame:
+    name = unused_name(docs, "listed_id")
+    return docs.join(listed.select(F.col("doc_id").alias(name)).hint("merge"), F.col(id_col) == F.col(name), "anti")

@@ -71,7 +71,7 @@ def exact_groups(
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`exact_groups` keeps, with all their columns. A repeated row stays once."""
-    return representatives(docs, id_col, text_col, exact_groups(docs, id_col, text_col).where("kept"))
+    return representatives(docs, id_col, text_col, exact_groups(docs, id_col, text_col))
 
 
 def merge_level(runs: DataFrame, fan_in: int) -> DataFrame:

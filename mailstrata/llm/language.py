@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailstrata.llm.corpus import filter_by_id, texts
+from mailstrata.llm.corpus import texts, without_ids
 from mailstrata.llm.language_model import BATCH_BYTES, UNDETERMINED, TextModel, language_code
 from mailstrata.llm.tasks import Batches, map_batches, text_batches
 from mailstrata.operators.joins import large_lookup
@@ -104,7 +104,7 @@ def drop_rejected(
 ) -> DataFrame:
     """``docs`` without the ids that ``verdicts`` do not accept, or place outside the wanted ``languages``."""
     wanted = F.col("accepted") if languages is None else F.col("accepted") & F.col("lang").isin(list(languages))
-    return filter_by_id(docs, id_col, materialize(verdicts.where(~wanted).select("doc_id"), "rejected"), "anti")
+    return without_ids(docs, id_col, verdicts.where(~wanted))
 
 
 def _host(address: Column | str) -> Column:

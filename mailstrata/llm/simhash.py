@@ -87,7 +87,7 @@ def drop_near_copies(
 ) -> DataFrame:
     """The row with the least id of each of the :func:`near_groups`, with all its columns, and only once."""
     groups = near_groups(docs, id_col, text_col, shingle_words, max_distance)
-    return representatives(docs, id_col, text_col, groups.where(F.col("doc_id") == F.col("component_id")))
+    return representatives(docs, id_col, text_col, groups.withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
 def _fingerprint_batches(batches: Batches, shingle_words: int) -> Batches:
