@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailstrata.llm.corpus import representatives, texts
+from mailstrata.llm.corpus import representatives, split_by_id, texts
 from mailstrata.operators.joins import large_lookup
 from mailstrata.scratch import materialize
 
@@ -104,6 +104,6 @@ def _merge_tree(rows: DataFrame, signer: Signer, fan_in: int) -> tuple[DataFrame
 
 def _texts_agree(rows: DataFrame, leaves: DataFrame, groups: DataFrame, signer: Signer) -> bool:
     """Whether each group's least and greatest text are the same, which tasks can settle before they shuffle."""
-    members = materialize(large_lookup(leaves, groups, _SIGNATURE, ["doc_id"]).select("doc_id"), "members")
-    copies = _signed(rows.join(members, "doc_id", "semi"), signer)
+    suspects, _ = split_by_id(rows, "doc_id", large_lookup(leaves, groups, _SIGNATURE, ["doc_id"]))
+    copies = _signed(suspects, signer)
     return copies.groupBy(*_SIGNATURE).agg((F.min("text") != F.max("text")).alias("differ")).where("differ").isEmpty()
