@@ -46,7 +46,7 @@ class CharacterClass(NamedTuple):
     min_bits: float
 
 
-# Narrower classes come first and claim their runs. Over 98% of random windows reach each threshold.
+# Narrower classes come first and claim their runs. About 98% of random windows reach each threshold.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "[0-9A-Fa-f]", 24, 3.0),
     CharacterClass("entropy_base32", "[0-9A-Z]", 24, 3.6),

@@ -14,6 +14,7 @@ from mailstrata.llm.chat_template import ChatTemplate, format_chats
 from tests.llm.support import plan_of
 
 TURNS = "turns array<struct<role: string, text: string>>"
+# These turns are made up for the test.
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 PLAIN = [{"role": role, "content": text} for role, text in EXCHANGE]
 SPEAKERS = [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]

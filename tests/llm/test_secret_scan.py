@@ -18,6 +18,7 @@ from mailstrata.llm import queries
 from mailstrata.llm.secret_scan import Scanner, find_secrets, redact_secrets, window_entropies
 from tests.llm.support import documents, named, odd_documents, plan_of, prose, same_rows
 
+# These credentials are made up for the test.
 RANDOM_KEY = "q7Zp0Kx+T2vLw9Rb/4NcYe1HsUa8MfJd"
 FRAGMENTS = [*"= :\"'\né😀ſK", "token", "API_key", "paSSwd", "secret", "AKIA", "0123abcd4567", "QZ19XW28", "x"]
 LEAKS = [(40, f'😀 PASSWORD = "hunter22" {RANDOM_KEY}'), (41, "AKIA" + "QZ19XW28" * 2), (42, "x" + "0a" * 12)]
