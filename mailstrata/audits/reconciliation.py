@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailstrata.functions.clock import from_epoch_millis
 from mailstrata.functions.paths import file_name
-from mailstrata.functions.variant import parse_in_place
+from mailstrata.functions.variant import is_too_large, parse_in_place
 from mailstrata.model.activity import ENGAGEMENTS, EVENT, events, is_action, sightings
 from mailstrata.model.campaigns import current_campaigns, sent_campaigns
 from mailstrata.model.envelope import EXTRACTED_AT
@@ -79,7 +79,8 @@ def landing_completeness(files: DataFrame) -> DataFrame:
         .withColumn("expected_path", landing.email_document_path("campaign_id", "window_id"))
     )
     email_files = files.where(F.col("file_path").startswith(f"{landing.EMAIL_FOLDER}/"))
-    state = F.when(F.col("file_text") == "", "empty").when(F.col("is_json"), "ok").otherwise("invalid")
+    unparsed = F.when(is_too_large("file_text"), "too_large").otherwise("invalid")
+    state = F.when(F.col("file_text") == "", "empty").when(F.col("is_json"), "ok").otherwise(unparsed)
     found = parse_in_place(email_files, "file_text").select(
         F.col("file_path").alias("expected_path"), state.alias("file_state")
     )

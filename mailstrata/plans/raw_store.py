@@ -134,6 +134,8 @@ class RawStore:
             clock_time(utc_now()).alias("arrived_at"),
             F.col("json_text").alias("text"),
         )
+        for entity in entities:
+            self.table(entity).finish_rewrite()
         self._all.append(_route(lines, MANUAL_LOAD, blank_lines_to=QUARANTINE))
         self._record_files(self._all, MANUAL_LOAD)
 

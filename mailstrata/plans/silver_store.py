@@ -78,6 +78,7 @@ class SilverStore:
     def mark(self, model: Model) -> datetime | None:
         """The high-water mark: the greatest record time in the stored fact."""
         fact = self.table(model.fact)
+        fact.finish_rewrite()
         if model.fact.monthly_by == model.time.name:
             fact = fact.partition(max(fact.partition_values(), key=int, default=0))
         return fact.read().agg(F.max(model.time.name)).first()[0]

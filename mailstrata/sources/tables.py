@@ -108,10 +108,13 @@ class Table:
 
     def added_since(self, snapshot: DataFrame) -> DataFrame:
         """The rows appended after ``snapshot`` was taken with :meth:`read`. Only their files are opened."""
-        added = sorted(set(self.read().inputFiles()) - set(snapshot.inputFiles()))
+        # Spark has both file lists already; only their difference leaves the JVM.
+        java = self.spark._jvm.java.util
+        added, old = (java.HashSet(java.Arrays.asList(rows._jdf.inputFiles())) for rows in (self.read(), snapshot))
+        added.removeAll(old)
         if not added:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*map(unquote, added))
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*map(unquote, sorted(added)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They must not be read from the table itself.
