@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from mailstrata.llm.corpus import texts
+from mailstrata.llm.corpus import split_by_id, texts
 from mailstrata.llm.tasks import Batches, map_batches, text_batches
 from mailstrata.operators.joins import large_lookup
 from mailstrata.scratch import materialize, scratch_scope
+from mailstrata.sources.tables import union_all
 
 MIN_LINES = 3
 MIN_WORDS = 30
@@ -87,7 +88,8 @@ def remove_repeated_runs(
         removed = F.sort_array(F.array_distinct(covered)).alias("removed")
         removals = materialize(windows.select(*_ROW, removed), "removals", keep=True)
 
-    marked = rows.join(removals, _ROW, "left").withColumns(
+    touched, untouched = split_by_id(rows, "doc_id", removals)
+    marked = union_all([touched.join(removals.hint("merge"), _ROW, "left"), untouched]).withColumns(
         {"lines": F.split("text", "\n"), "removed": F.coalesce("removed", F.array().cast("array<int>"))}
     )
     lines, removed = F.col("lines"), F.col("removed")
