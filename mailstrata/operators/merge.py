@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -39,8 +39,10 @@ def missing_rows(incoming: DataFrame, n_incoming: int, stored: DataFrame, key: s
     return _timed(incoming, time).dropDuplicates(identity).join(held, identity, "left_anti").select(incoming.columns)
 
 
-def missing_wide_rows(incoming: DataFrame, stored: Callable[[DataFrame], DataFrame], key: str, time: str) -> DataFrame:
-    """:func:`missing_rows` for rows that are costly to compute or to move.
+def missing_wide_rows(
+    incoming: DataFrame, columns: Sequence[Column], stored: Callable[[DataFrame], DataFrame], key: str, time: str
+) -> DataFrame:
+    """The ``columns``, which are costly to compute and to move, of the :func:`missing_rows`.
 
     It is first settled from ``key`` and ``time`` alone which rows are new; ``stored`` is given those two columns
     and returns the stored rows that could match. Only the new rows are then computed in full and shuffled,
@@ -60,7 +62,7 @@ def missing_wide_rows(incoming: DataFrame, stored: Callable[[DataFrame], DataFra
         rows = rows.join(F.broadcast(new), identity, "left_semi")
     elif n_held:
         rows = rows.join(F.broadcast(old), identity, "left_anti")
-    return rows.dropDuplicates(identity).select(incoming.columns)
+    return rows.select(*columns, "_time").dropDuplicates(identity).drop("_time")
 
 
 def _timed(rows: DataFrame, time: str | None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from enum import Enum
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -168,10 +169,8 @@ class SilverStore:
             time = model.time.name if model.time and spec == model.fact else None
             if batch is None:
                 # The stored key and time of a raw record stand in for the typed ones, so its JSON need not be read.
-                own = {spec.key: F.col("content_key"), time: F.col("record_time")}
-                named = zip(spec.schema.names, model.columns(spec))
-                incoming = raw.select([own.get(name, column).alias(name) for name, column in named])
-                rows = missing_wide_rows(incoming, lambda keys: stored_beside(spec, keys), spec.key, time)
+                records = raw.withColumns({spec.key: F.col("content_key"), time: F.col("record_time")})
+                rows = missing_wide_rows(records, model.columns(spec), partial(stored_beside, spec), spec.key, time)
             else:
                 incoming = batch.select(f"{spec.name}.*")
                 rows = missing_rows(incoming, n_rows, stored_beside(spec, incoming), spec.key, time)
