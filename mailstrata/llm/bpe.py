@@ -8,6 +8,7 @@ does not hold, so the ids never depend on the lexicon, and a lexicon can be reus
 from __future__ import annotations
 
 from functools import lru_cache, partial
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -24,10 +25,12 @@ from mailstrata.llm.corpus import texts
 from mailstrata.llm.tasks import Batches, map_batches, share_file, text_batches
 from mailstrata.llm.tokenizing import share_tokenizer
 from mailstrata.llm.transducer import Lexicon, compile_lexicon
+from mailstrata.scratch import materialize, scratch_scope
 
 LEXICON_WORDS = 100_000
 LONGEST_LEXICON_WORD = 32
 
+_BANDS_PER_DOUBLING = 16
 _BATCH_BYTES = 2 << 20
 _COUNTS_HELD = 1 << 19
 _IDS_AT_ONCE = 1 << 20
@@ -43,10 +46,16 @@ def count_words(
 
 
 def build_lexicon(counts: DataFrame, tokenizer_path: str | Path, max_words: int = LEXICON_WORDS) -> bytes:
-    """The lexicon file of the ``max_words`` most frequent words that occur more than once."""
-    rules = ByteLevelBpe(Path(tokenizer_path).read_bytes())
-    frequent = counts.where(F.col("n") > 1).orderBy(F.desc("n"), "word").limit(max_words)
-    words = frequent.select("word").toArrow()["word"].combine_chunks()
+    """The lexicon file of at most ``max_words`` of the most frequent words that occur more than once.
+
+    Words are taken by whole bands of like frequency, so no task has to gather every partition's best.
+    """
+    rules, band = ByteLevelBpe(Path(tokenizer_path).read_bytes()), F.floor(_BANDS_PER_DOUBLING * F.log2("n"))
+    with scratch_scope(counts.sparkSession):
+        repeated = materialize(counts.where(F.col("n") > 1).select("word", band.alias("band")), "words")
+        sizes = dict(sorted(repeated.groupBy("band").count().collect(), reverse=True))
+        taken = [band for band, n_words in zip(sizes, accumulate(sizes.values())) if n_words <= max_words]
+        words = repeated.where(F.col("band").isin(taken)).select("word").toArrow()["word"].combine_chunks()
     return compile_lexicon(dict(zip(words.to_pylist(), map(tuple, rules.merge(words).to_pylist()))))
 
 
