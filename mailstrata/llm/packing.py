@@ -25,6 +25,8 @@ from mailstrata.llm.tasks import Batches, map_batches, text_batches, with_task_b
 from mailstrata.llm.tokenizing import share_tokenizer, shared_tokenizer, with_end_id
 from mailstrata.scratch import materialize
 
+# The text of one pool of examples.
+_POOL_BYTES = 2 << 20
 _PIECE_COLUMNS = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "loss_tokens bigint, token_ids binary"
@@ -138,7 +140,7 @@ def _longest_heads(left: np.ndarray, prompt_left: np.ndarray, room: np.ndarray)
 
 def _pack_batches(batches: Batches, tokenizer: str, end_id: int, limits: Limits) -> Batches:
     packer = Packer(limits)
-    for batch in text_batches(batches):
+    for batch in text_batches(batches, _POOL_BYTES):
         ids, offsets = with_end_id(*shared_tokenizer(tokenizer).encode(batch["text"]), end_id)
         n_prompt_tokens = np.zeros(len(batch), np.int64)
         if "prompt" in batch.schema.names:
