@@ -29,6 +29,12 @@ def run_offsets(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def places_in_runs(keys: np.ndarray) -> np.ndarray:
+    """For each of ``keys``, how many equal ones stand directly before it."""
+    offsets = run_offsets(keys)
+    return np.arange(len(keys)) - np.repeat(offsets[:-1], np.diff(offsets))
+
+
 def portions(offsets: np.ndarray, max_size: int, max_items: int | None = None) -> Iterator[slice]:
     """Consecutive items in portions of at most ``max_size`` in all; a larger item is a portion by itself."""
     first, n_items = 0, len(offsets) - 1

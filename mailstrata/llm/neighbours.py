@@ -5,7 +5,8 @@ correction scalars, these bits give an unbiased estimate of any cosine and a bou
 estimates every candidate and computes exact cosines only where the upper bound reaches the best found so far.
 
 Queries and index are dealt into blocks by id, and each pair of blocks is one unit of work. A vector with any
-number of copies is thus spread evenly, and only ``k`` rows per query leave a unit.
+number of copies is thus spread evenly, a unit compares only the few copies that can win a tie, and only ``k`` rows
+per query leave it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailstrata.llm.arrays import bytes_of, run_offsets, strings_of, values_of
+from mailstrata.llm.arrays import bytes_of, places_in_runs, strings_of, values_of
 from mailstrata.llm.tasks import Batches, map_batches, share_library
 from mailstrata.operators.ranking import top_per_group
 from mailstrata.scratch import materialize
@@ -134,6 +135,8 @@ def search_block(
     """The ``k`` nearest of each query among these rows of an index, and how many exact cosines that took."""
     if not len(queries) or not len(block):
         return _FOUND.empty_table(), 0
+    # Ties go to the least ids, and one of those may be the query's own.
+    block = _first_copies(block, k + 1)
     asked = _matrix(queries["vector"].combine_chunks(), len(quantizer.centre))
     stored = _matrix(block["vector"].combine_chunks(), asked.shape[1])
     asked_norms, stored_norms = _norms(asked), _norms(stored)
@@ -165,13 +168,20 @@ def search_block(
         scores = cosines(some[rows], columns)
         n_exact += len(scores)
         order = np.lexsort((ids[columns], -scores, rows))
-        offsets = run_offsets(rows)
-        ranks = np.arange(len(rows)) - np.repeat(offsets[:-1], np.diff(offsets))
-        best = order[(ranks < k) & (scores[order] > -np.inf)]
+        best = order[(places_in_runs(rows) < k) & (scores[order] > -np.inf)]
         found.append(pa.record_batch([query_ids[some[rows[best]]], ids[columns[best]], scores[best]], _FOUND))
     return pa.Table.from_batches(found), n_exact
 
 
+def _first_copies(block: pa.Table, n_copies: int) -> pa.Table:
+    """Of the rows with the same vector, the ``n_copies`` with the least ids."""
+    matrix = _matrix(block["vector"].combine_chunks(), 1)
+    as_bytes = strings_of(matrix.ravel(), np.arange(len(block) + 1) * matrix[0].nbytes)
+    kinds = as_bytes.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((block["vec_id"].to_numpy(), kinds))
+    return block.take(order[places_in_runs(kinds[order]) < n_copies])
+
+
 def _matrix(vectors: pa.ListArray, min_width: int) -> np.ndarray:
     values, offsets = values_of(vectors)
     lengths = np.diff(offsets)

@@ -46,6 +46,16 @@ def test_error_bounds_spare_most_exact_cosines(spark):
     assert np.mean(found["vec_id"].to_numpy() == exhaustive["vec_id"].to_numpy()) >= 0.97
 
 
+def test_the_copies_of_a_common_vector_are_not_compared_in_pairs(spark):
+    common = np.random.default_rng(2).normal(size=16).tolist()
+    index = build_index(vectors(spark, [(vec_id, common) for vec_id in range(1000)]))
+    block = index.rows.toArrow()
+    found, n_exact = search_block(block, block, index.quantizer, 5, True, CONFIDENCE)
+    expected = {(query, other) for query in range(1000) for other in sorted(set(range(6)) - {query})[:5]}
+    assert set(zip(found["query_id"].to_pylist(), found["vec_id"].to_pylist())) == expected
+    assert n_exact == 1000 * 6
+
+
 def test_odd_vectors_and_ties_across_blocks(spark):
     points = np.random.default_rng(1).integers(-9, 10, size=(40, 6)).astype(float)
     usable = dict(enumerate(points)) | {100 + copy: points[0] for copy in range(20)}
