@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailstrata.llm.arrays import id_strings, offsets_of
@@ -132,6 +132,31 @@ def pack_examples(
     return numbered.withColumn("sequence_id", F.col("base") + F.col("sequence_id")).drop("task", "base")
 
 
+def padded_sequences(pieces: DataFrame, pad_id: int, limits: Limits = Limits()) -> DataFrame:
+    """The pieces of :func:`pack_examples`, put together as a trainer loads them: a row per ``sequence_id``.
+
+    ``token_ids`` holds the sequence's ``n_tokens`` ids and then ``pad_id`` up to ``limits.tokens``. Its ``segments``
+    give each piece's ``doc_id``, ``start``, ``loss_start`` and ``end``, from which attention and loss masks follow.
+    A group is one sequence, so the limits bound it. No pieces give no rows, and pieces that were packed under a
+    greater token limit fail the job.
+    """
+    end = F.col("offset") + F.col("length")
+    bounds = {"start": F.col("offset"), "loss_start": end - F.col("loss_tokens"), "end": end}
+    segment = F.struct("doc_id", *(bound.alias(name) for name, bound in bounds.items())).alias("segment")
+    gathered = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"),
+        F.sort_array(F.collect_list(F.struct("offset", segment, "token_ids"))).alias("pieces"),
+    )
+
+    def padded(ids: Column) -> Column:
+        filled = F.rpad(ids, 4 * limits.tokens, F.lit(pad_id.to_bytes(4, "little")))
+        too_long = F.raise_error(f"A sequence holds more than {limits.tokens} tokens.")
+        return F.when(F.col("n_tokens") <= limits.tokens, filled).otherwise(too_long)
+
+    token_ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, ids: F.concat(head, ids), padded)
+    return gathered.withColumns({"token_ids": token_ids, "segments": F.col("pieces.segment")}).drop("pieces")
+
+
 def _longest_heads(left: np.ndarray, prompt_left: np.ndarray, room: np.ndarray) -> np.ndarray:
     """The demand for tokens, segments and loss of the longest head of each example that ``room`` can take."""
     tokens = np.minimum(np.minimum(left, room[0]), prompt_left + room[2])

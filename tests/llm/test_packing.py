@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from mailstrata.llm import queries
-from mailstrata.llm.packing import Limits, Packer, pack_examples
+from mailstrata.llm.packing import Limits, Packer, pack_examples, padded_sequences
 from mailstrata.llm.queries import WORD_TOKENIZER
 from mailstrata.llm.tokenizing import tokenizer_file
 from tests.llm.support import documents, library_ids, named, odd_documents
@@ -94,8 +95,30 @@ def test_prompts_come_first_and_bear_no_loss(spark):
         assert (ids_of([piece]), piece.loss_tokens) == ([*prompt, *reply, 1], len(reply) + 1)
 
 
+def test_padded_sequences_hold_every_prompt_and_reply_where_their_segments_say(spark):
+    # Instructions that are made up for the test.
+    rows = [(number, "Count the sheep. " * (number % 4), "One more. " * (number % 7)) for number in range(30)]
+    limits, pad_id = Limits(tokens=48, segments=3, loss_tokens=32), 49407
+    examples = spark.createDataFrame(rows, "doc_id long, question string, text string").coalesce(2)
+    pieces = pack_examples(examples, tokenizer_file(WORD_TOKENIZER), 1, limits, prompt_col="question")
+    found = []
+    for sequence in padded_sequences(pieces, pad_id, limits).collect():
+        ids = ids_of([sequence])
+        assert len(ids) == 48 and ids[sequence.n_tokens :] == [pad_id] * (48 - sequence.n_tokens)
+        _, starts, _, ends = zip(*sequence.segments)
+        assert (*starts, sequence.n_tokens) == (0, *ends)
+        found += [(doc_id, ids[start:loss], ids[loss:end]) for doc_id, start, loss, end in sequence.segments]
+    assert sorted(found) == [
+        (doc_id, library_ids(WORD_TOKENIZER, prompt), [*library_ids(WORD_TOKENIZER, reply), 1])
+        for doc_id, prompt, reply in rows
+    ]
+    with pytest.raises(SparkRuntimeException, match="more than 8 tokens"):
+        padded_sequences(pieces, pad_id, Limits(tokens=8)).collect()
+
+
 def test_an_empty_table_gives_no_rows_and_no_room_is_refused(spark):
-    assert pack_examples(documents(spark, []), tokenizer_file(WORD_TOKENIZER), 1).collect() == []
+    pieces = pack_examples(documents(spark, []), tokenizer_file(WORD_TOKENIZER), 1)
+    assert pieces.collect() == padded_sequences(pieces, pad_id=0).collect() == []
     with pytest.raises(ValueError, match="room"):
         Limits(segments=0)
 
