@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mailstrata.llm.arrays import id_strings, offsets_of
 from mailstrata.llm.corpus import texts, whole_text
-from mailstrata.llm.tasks import Batches, map_batches, text_batches, with_task_base
+from mailstrata.llm.tasks import Batches, map_batches, small_transfers, text_batches, with_task_base
 from mailstrata.llm.tokenizing import share_tokenizer, shared_tokenizer, with_end_id
 from mailstrata.scratch import materialize
 
@@ -127,7 +127,8 @@ def pack_examples(
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     work = partial(_pack_batches, tokenizer=tokenizer, end_id=end_id, limits=limits)
     packed = map_batches(texts(docs, id_col, text_col, **prompts), work, _PIECE_COLUMNS)
-    pieces = materialize(packed.withColumn("task", F.spark_partition_id()), "pieces")
+    with small_transfers(docs.sparkSession):
+        pieces = materialize(packed.withColumn("task", F.spark_partition_id()), "pieces")
     numbered = with_task_base(pieces, F.max("sequence_id") + 1)
     return numbered.withColumn("sequence_id", F.col("base") + F.col("sequence_id")).drop("task", "base")
 

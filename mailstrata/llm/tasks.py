@@ -7,6 +7,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -26,6 +27,7 @@ BATCH_BYTES = 4 << 20
 BATCH_ROWS = 4096
 GROUPED_ROWS = 1 << 18
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The application ids and file names of what has been sent to executors.
 _sent: set[tuple[str, str]] = set()
 _sending = threading.Lock()
@@ -50,6 +52,22 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], columns: St
     return rows.mapInArrow(work, columns)
 
 
+@contextmanager
+def small_transfers(spark: SparkSession, max_bytes: int = BATCH_BYTES) -> Iterator[None]:
+    """Have the jobs that run inside the block hand their workers about ``max_bytes`` at a time.
+
+    A batch is held several times over, outside the JVM's heap and in the worker, so Spark's default of tens of
+    megabytes costs each core hundreds. A session that has its own bound keeps it.
+    """
+    if is_unset := spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, max_bytes)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_TRANSFER_SETTING)
+
+
 def text_batches(batches: Batches, max_bytes: int = BATCH_BYTES) -> Batches:
     """The same rows in batches of bounded ``text``. A text is never cut, so memory follows the longest one."""
     for batch in batches:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from mailstrata.llm.tasks import text_batches, whole_groups
+from mailstrata.llm.tasks import small_transfers, text_batches, whole_groups
 from mailstrata.llm.tokenizing import CachingTokenizer, tokenizer_file
 from tests.llm.support import TOKENIZERS, library_ids, library_tokenizer, tricky_texts
 
@@ -54,6 +54,20 @@ def test_batches_are_bounded_and_lose_no_text():
     assert parts == [["ab", "", "cd"], ["x" * 9], ["e"]]
 
 
+def test_transfers_are_small_only_inside_the_block_and_unless_the_session_says_otherwise(spark, configure):
+    def batch_lengths():
+        rows = spark.range(100, numPartitions=1).selectExpr("repeat('x', 1000) AS text")
+        lengths = rows.mapInArrow(lambda batches: (pa.record_batch({"n": [len(each)]}) for each in batches), "n long")
+        return [row.n for row in lengths.collect()]
+
+    with small_transfers(spark, max_bytes=10_000):
+        small = batch_lengths()
+    assert sum(small) == 100 and max(small) <= 11 and batch_lengths() == [100]
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": 1 << 20})
+    with small_transfers(spark, max_bytes=10_000):
+        assert batch_lengths() == [100]
+
+
 def test_groups_are_never_cut():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1, 1], [1, 2], [2, 3], [3, 3])]
     tables = [table["key"].to_pylist() for table in whole_groups(iter(batches), "key", min_rows=1)]
