@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailstrata.llm.corpus import unused_name, whole_text
+from mailstrata.llm.corpus import split_by_id, unused_name, whole_text
 
 TURNS_PER_PART = 512
 
@@ -157,13 +157,29 @@ def gather_turns(
     over tasks. Turns without a number come last, and ties go by role, then text; repeated rows all stay. Null roles
     and texts are empty. Rows without an id and other columns are ignored, and an empty table gives no rows.
     """
-    number = F.coalesce(F.col(turn_col).cast("long"), F.lit(2**63 - 1))
+    number = _turn_number(turn_col)
     entry = F.struct(number.alias("number"), _turn(F.col(role_col), whole_text(text_col)).alias("turn"))
     keys = [F.col(id_col).alias("conv_id"), F.floor(number / turns_per_part).alias("part")]
     parts = rows.where(F.col(id_col).isNotNull()).select(*keys, entry.alias("entry")).groupBy("conv_id", "part")
     return parts.agg(F.sort_array(F.collect_list("entry"))["turn"].alias("turns"))
 
 
+def split_by_length(
+    rows: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", turns_per_part: int = TURNS_PER_PART
+) -> tuple[DataFrame, DataFrame]:
+    """The turn rows of the conversations that :func:`gather_turns` may cut into parts, and of those it leaves whole.
+
+    Work on whole conversations then has to put only the former together again. They are told apart by their integer
+    ids and turn numbers alone, so no text is shuffled. Rows without an id are in neither result.
+    """
+    beyond_first_part = ~_turn_number(turn_col).between(0, turns_per_part - 1)
+    return split_by_id(rows, id_col, rows.where(beyond_first_part).select(F.col(id_col).alias("doc_id")))
+
+
+def _turn_number(turn_col: str) -> Column:
+    return F.coalesce(F.col(turn_col).cast("long"), F.lit(2**63 - 1))
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 

@@ -9,9 +9,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from mailstrata.llm.chat_layouts import LAYOUTS, Exchange, canonical_turns, gather_turns
+from mailstrata.llm.chat_layouts import LAYOUTS, Exchange, canonical_turns, gather_turns, split_by_length
 from mailstrata.llm.chat_template import ChatTemplate, format_chats
-from tests.llm.support import plan_of
+from tests.llm.support import plan_of, same_rows
 
 TURNS = "turns array<struct<role: string, text: string>>"
 # These turns are made up for the test.
@@ -103,3 +103,11 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_markers_that_could_be_confused_are_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(*markers)
+
+
+def test_conversations_of_several_parts_are_set_apart_with_all_their_turns(spark):
+    long = [(1, 0), (1, 4), (2, 0), (2, None), (3, -1), (3, 0)]
+    short = [(4, 0), (4, 3), (4, 3), (5, 1)]
+    rows = spark.createDataFrame([*long, *short, (None, 9)], "conv_id long, turn int")
+    in_parts, in_one_part = split_by_length(rows, turns_per_part=4)
+    assert same_rows(in_parts, long) and same_rows(in_one_part, short)
