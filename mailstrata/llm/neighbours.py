@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailstrata.llm.arrays import bytes_of, places_in_runs, strings_of, values_of
-from mailstrata.llm.tasks import Batches, map_batches, share_library
+from mailstrata.llm.tasks import Batches, map_batches, prepare_workers
 from mailstrata.operators.ranking import top_per_group
 from mailstrata.scratch import materialize
 
@@ -120,7 +120,7 @@ def search(
     def search_unit(query_block: pa.Table, index_block: pa.Table) -> pa.Table:
         return search_block(query_block, index_block, quantizer, k, exclude_self, confidence)[0]
 
-    share_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     units = in_units(asked, "query_block", n_query_blocks, "index_block", n_index_blocks).cogroup(
         in_units(index.rows, "index_block", n_index_blocks, "query_block", n_query_blocks)
     )

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from mailstrata.llm.corpus import texts, unused_name, whole_text
-from mailstrata.llm.tasks import share_library
+from mailstrata.llm.tasks import prepare_workers
 
 PLACEHOLDER = "[REDACTED]"
 
@@ -143,7 +143,7 @@ def find_secrets(
     ordered assign, access, hex, then by class. A repeated row is returned each time. Rows without an id and other
     columns are ignored, and an empty table gives no rows.
     """
-    share_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     span_list = "array<struct<kind: string, start: int, end: int, value_start: int>>"
     spans = _on_suspects(F.col("text"), scanner, scanner.spans, span_list)
     return texts(docs, id_col, text_col).select("doc_id", F.coalesce(spans, F.array().cast(span_list)).alias("spans"))
@@ -160,7 +160,7 @@ def redact_secrets(
 
     Where a text changes, ``length_col`` is set to its new length. Other rows, null texts included, are untouched.
     """
-    share_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def if_changed(text: str) -> str | None:
         redacted = scanner.redacted(text, placeholder)

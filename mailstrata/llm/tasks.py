@@ -7,7 +7,6 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -26,8 +25,8 @@ Batches = Iterator[pa.RecordBatch]
 BATCH_BYTES = 4 << 20
 BATCH_ROWS = 4096
 GROUPED_ROWS = 1 << 18
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The application ids and file names of what has been sent to executors.
 _sent: set[tuple[str, str]] = set()
 _sending = threading.Lock()
@@ -41,33 +40,25 @@ def share_file(spark: SparkSession, content: bytes, ending: str) -> str:
     return _send(spark, content, ending, spark.sparkContext.addFile)
 
 
-def share_library(spark: SparkSession) -> None:
-    """Make this library importable in tasks, so that it has to be installed only where the job is submitted."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in tasks, and have Spark hand them about ``BATCH_BYTES`` at a time.
+
+    The library then has to be installed only where the job is submitted. A batch is held several times over, outside
+    the JVM's heap and in the worker, and a reused worker keeps that memory, so Spark's default of tens of megabytes
+    costs each core hundreds. Spark reads the bound when a result is computed, which is why it stays set in the
+    session. A session that has its own bound keeps it.
+    """
     _send(spark, _library_archive(), ".zip", spark.sparkContext.addPyFile)
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, BATCH_BYTES)
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], columns: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    share_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, columns)
 
 
-@contextmanager
-def small_transfers(spark: SparkSession, max_bytes: int = BATCH_BYTES) -> Iterator[None]:
-    """Have the jobs that run inside the block hand their workers about ``max_bytes`` at a time.
-
-    A batch is held several times over, outside the JVM's heap and in the worker, so Spark's default of tens of
-    megabytes costs each core hundreds. A session that has its own bound keeps it.
-    """
-    if is_unset := spark.conf.get(_TRANSFER_SETTING, None) is None:
-        spark.conf.set(_TRANSFER_SETTING, max_bytes)
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(_TRANSFER_SETTING)
-
-
 def text_batches(batches: Batches, max_bytes: int = BATCH_BYTES) -> Batches:
     """The same rows in batches of bounded ``text``. A text is never cut, so memory follows the longest one."""
     for batch in batches:
