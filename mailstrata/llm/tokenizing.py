@@ -10,11 +10,11 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -22,10 +22,12 @@ from tokenizers import Tokenizer
 from mailstrata.llm.arrays import bytes_of, strings_of
 from mailstrata.llm.tasks import share_file
 
-# About 100 MB in a worker.
+# About 30 MB in a worker, as flat arrays rather than Python objects.
 REMEMBERED_CHUNKS = 650_000
 
-_LONGEST_REMEMBERED = 32
+_REMEMBERED = pa.schema([("chunk", pa.large_binary()), ("ids", pa.large_binary())])
+_LONGEST_REMEMBERED = 64
+_MOST_FRAGMENTS = 256
 _END_OF_LATIN = 0x100
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _TRIAL = "It's 3.14, so;  they'll say:\n\n CaféAu lait!\nÉté.\nSo (Ἀθῆναι?) 日本語 e\u0301 \u0301x   a.b..  Z. "
@@ -68,8 +70,8 @@ class CachingTokenizer:
     def __init__(self, tokenizer: Tokenizer, capacity: int = REMEMBERED_CHUNKS) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer, self._capacity = tokenizer, capacity
-        self._remembered: dict[bytes, bytes] = {}
+        self._tokenizer, self._model, self._capacity = tokenizer, tokenizer.model, capacity
+        self._remembered = _REMEMBERED.empty_table()
         self._spelling = [self._spelled(chr(point)) for point in range(_END_OF_LATIN)]
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         trial = _TRIAL + "".join(f"a {token} b{token}. c" for token in added)
@@ -91,21 +93,26 @@ class CachingTokenizer:
         return ids.view(np.uint32), offsets[firsts] // 4
 
     def _encode_chunks(self, distinct: pa.Array) -> pa.Array:
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._remembered.get, chunks))
-        tokenize, remembered = self._tokenizer.model.tokenize, self._remembered
-        for place in [place for place, ids in enumerate(encoded) if ids is None]:
-            text = chunks[place].decode()
-            if _LATIN_WORD.fullmatch(text):
-                encoded[place] = array("I", [token.id for token in tokenize(text.translate(self._spelling))]).tobytes()
-            else:
-                encoded[place] = self._encode_text(text)
-            if len(text) <= _LONGEST_REMEMBERED:
-                remembered[chunks[place]] = encoded[place]
-        if len(remembered) > self._capacity:
-            # Frequent chunks are met early, so the older half is the one worth keeping.
-            self._remembered = dict(islice(remembered.items(), self._capacity // 2))
-        return pa.array(encoded, pa.large_binary())
+        places = pc.index_in(self._remembered["chunk"], distinct)
+        known, known_ids = places.drop_null().to_numpy(), self._remembered["ids"].filter(places.is_valid())
+        unseen = np.delete(np.arange(len(distinct)), known)
+        chunks = distinct.take(unseen)
+        ids = pa.array(map(self._encode_chunk, chunks.to_numpy(zero_copy_only=False)), pa.large_binary())
+        self._remember(pa.table([chunks, ids], schema=_REMEMBERED))
+        return pa.concat_arrays([*known_ids.chunks, ids]).take(np.argsort(np.concatenate([known, unseen])))
+
+    def _remember(self, encoded: pa.Table) -> None:
+        short = encoded.filter(pc.less_equal(pc.binary_length(encoded["chunk"]), _LONGEST_REMEMBERED))
+        held = pa.concat_tables([self._remembered, short])
+        # Frequent chunks are met early, so the older half is the one worth keeping.
+        held = held[: self._capacity // 2] if len(held) > self._capacity else held
+        self._remembered = held.combine_chunks() if held["chunk"].num_chunks > _MOST_FRAGMENTS else held
+
+    def _encode_chunk(self, chunk: bytes) -> bytes:
+        text = chunk.decode()
+        if not _LATIN_WORD.fullmatch(text):
+            return self._encode_text(text)
+        return array("I", [token.id for token in self._model.tokenize(text.translate(self._spelling))]).tobytes()
 
     def _encode_text(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
