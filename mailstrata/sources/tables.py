@@ -107,8 +107,14 @@ class Table:
         return reader.parquet(*(self.partition(value).path for value in stored))
 
     def added_since(self, snapshot: DataFrame) -> DataFrame:
-        """The rows appended after ``snapshot`` was taken with :meth:`read`. Only their files are opened."""
-        added = sorted(set(self.read().inputFiles()) - set(snapshot.inputFiles()))
+        """The rows appended after ``snapshot`` was taken with :meth:`read`. Only their files are opened.
+
+        The two listings are compared in the JVM, which holds them anyway, so only the new names reach Python.
+        """
+        as_sequence = self.spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
+        now, before = (as_sequence(rows._jdf.inputFiles()) for rows in (self.read(), snapshot))
+        # The names are URIs, so they hold no white space.
+        added = sorted(now.diff(before).mkString(" ").split())
         if not added:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*map(unquote, added))

@@ -38,10 +38,12 @@ def test_a_table_tells_new_rows_from_old_and_empties_listed_partitions(spark, tm
     table = Table(spark, str(tmp_path / "a table+"), StructType.fromDDL(columns), ("part",))
     assert not table.exists() and row_counts({"t": table}) == {"t": 0}
 
+    unwritten = table.read()
     table.append(frame(spark, [(1, 1), (2, 2), (3, 3)], columns))
     snapshot = table.read()
     table.append(frame(spark, [(1, 1)], columns))
     assert snapshot.count() == 3 and bag(table.added_since(snapshot)) == bag([(1, 1)])
+    assert table.added_since(unwritten).count() == 4 and table.added_since(table.read()).isEmpty()
 
     table.replace_listed_partitions(frame(spark, [(9, 1)], columns), [1, 2, 7])
     assert bag(table.read()) == bag([(9, 1), (3, 3)])
