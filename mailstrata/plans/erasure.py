@@ -61,24 +61,35 @@ def erase(recipients: DataFrame, warehouse: Warehouse, landing_root: str) -> Era
 def _erase_rows(table: Table, email_id: Column, ids: DataFrame) -> tuple[int, int, int]:
     table.finish_rewrite()
     (partition,) = table.partition_by
-    present = materialize(table.read().groupBy(partition, email_id.alias("_id")).count(), "present")
+    counted, marks = table.read().groupBy(partition, email_id.alias("_id")).count(), ids.withColumn("_goes", F.lit(1))
+    present = materialize(counted.join(marks.hint("merge"), "_id", "left"), "present")
     n_before = present.agg(F.sum("count")).first()[0] or 0
-    touched, n_ids = present.join(ids, "_id").agg(F.collect_set(partition), F.count_distinct("_id")).first()
+    found = present.where(F.col("_goes").isNotNull())
+    touched, n_ids = found.agg(F.collect_set(partition), F.count_distinct("_id")).first()
     if touched:
         rows = table.read_partitions(touched).withColumn("_id", email_id)
-        if n_ids <= merge.MAX_BROADCAST_KEYS:
-            # Digests give the counted ids a known size.
-            digest = F.unhex(F.sha2("_id", 224))
-            found = ids.join(present, "_id", "left_semi").select(digest.alias("_digest"))
-            kept = rows.join(F.broadcast(found), digest == F.col("_digest"), "left_anti")
+        if n_ids <= merge.MAX_BROADCAST_KEYS and _keys_tell_apart(present):
+            keys = found.select(_short_key().alias("_key")).distinct()
+            kept = rows.join(F.broadcast(keys), _short_key() == F.col("_key"), "left_anti")
         else:
-            placed, marks = rows.withColumn("_row", F.monotonically_increasing_id()), ids.withColumn("_goes", F.lit(1))
+            placed = rows.withColumn("_row", F.monotonically_increasing_id())
             marked = large_lookup(placed, marks, ["_id"], ["_row"], "left", counted_in=rows)
             kept = marked.where(F.col("_goes").isNull()).hint("rebalance", partition)
         table.rewrite_partitions(kept, touched)
     return n_before, table.read().count(), n_ids
 
 
+def _short_key() -> Column:
+    """Eight bytes for an ``_id`` of any length, which is the size that the limit on broadcast keys assumes."""
+    return F.xxhash64("_id")
+
+
+def _keys_tell_apart(present: DataFrame) -> bool:
+    """Whether no id that stays has the :func:`_short_key` of one that goes."""
+    by_key = present.groupBy(_short_key()).agg(F.count("_goes").alias("n_going"), F.count("*").alias("n"))
+    return by_key.where("n_going > 0 AND n_going < n").count() == 0
+
+
 def _erase_landed(root: str, ids: DataFrame) -> tuple[tuple[int, int, int], DataFrame]:
     files = parse_documents(read_files(ids.sparkSession, root, folder=EMAIL_FOLDER))
     contents = materialize(files.select("file_path", "modified_at", "status", _recipients().alias("ids")), "contents")
@@ -87,7 +98,7 @@ def _erase_landed(root: str, ids: DataFrame) -> tuple[tuple[int, int, int], Data
 
     # What is gathered here for a file is a part of that file.
     touched = found.groupBy("file_path", "modified_at").agg(F.collect_list("_id").alias("erased"))
-    documents = parse_documents(read_listed(touched, root).join(touched.drop("modified_at"), "file_path"))
+    documents = parse_documents(read_listed(touched, root, "erased"))
     write_files(documents.select("file_path", _without(F.col("erased")).alias("file_text")), root)
 
     reread = parse_documents(read_listed(touched, root)).select(_recipients().alias("ids"))

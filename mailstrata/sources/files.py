@@ -94,14 +94,19 @@ def for_each_file(files: DataFrame, root: str, visit: Callable[..., Iterable[tup
     return dealt.mapInArrow(visit_all, columns)
 
 
-def read_listed(listing: DataFrame, root: str) -> DataFrame:
-    """``file_path``, ``modified_at`` and ``file_text`` of the listed files."""
+def read_listed(listing: DataFrame, root: str, *carried: str) -> DataFrame:
+    """``file_path``, ``modified_at``, ``file_text`` and the ``carried`` columns of the listed files.
 
-    def read(folder: Folder, file_path: str, modified_at: object) -> list[tuple]:
-        return [(file_path, modified_at, b"".join(folder.read(file_path)))]
+    Carry columns rather than join them back on: Spark takes the texts to be as small as their listing, and would
+    broadcast them all.
+    """
+
+    def read(folder: Folder, file_path: str, modified_at: object, *others: object) -> list[tuple]:
+        return [(file_path, modified_at, b"".join(folder.read(file_path)), *others)]
 
     columns = "file_path string, modified_at timestamp_ntz, file_text binary"
-    files = for_each_file(listing.select("file_path", "modified_at"), root, read, columns)
+    columns += "".join(f", `{name}` {listing.schema[name].dataType.simpleString()}" for name in carried)
+    files = for_each_file(listing.select("file_path", "modified_at", *carried), root, read, columns)
     return files.withColumn("file_text", F.col("file_text").cast("string"))
 
 

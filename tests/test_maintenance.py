@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailstrata.audits.integrity import integrity_report
@@ -12,6 +14,7 @@ from mailstrata.model.envelope import PAYLOAD
 from mailstrata.model.silver import CAMPAIGN_MODEL, EMAIL_ACTIVITY, TABLES
 from mailstrata.operators import merge
 from mailstrata.operators.compaction import compact
+from mailstrata.plans import erasure
 from mailstrata.plans.backfill import backfill_activity, backfill_campaigns
 from mailstrata.plans.erasure import erase
 from mailstrata.plans.warehouse import Warehouse
@@ -102,3 +105,25 @@ def test_an_erasure_removes_a_recipient_everywhere_and_nothing_else(spark, tmp_p
     in_raw = warehouse.raw.records("email_activity").select(PAYLOAD["email_id"].string())
     assert bag(in_raw) == bag(warehouse.silver.read(EMAIL_ACTIVITY).select("email_id")) == bag([("Gone",), (None,)])
     assert rows_written(tmp_path, lambda: erase(recipients, warehouse, landing)) == 0
+
+
+def test_an_erasure_rewrites_more_text_than_a_broadcast_can_hold(spark, tmp_path, configure):
+    ids = [hashlib.sha256(str(number).encode()).hexdigest() for number in range(8000)]
+    entries, stays = [{"email_id": each, "note": "x" * 1000} for each in ids], {"email_id": "stays"}
+    documents = {f"data/email/{n}.json": json.dumps({"emails": [*entries[n::8], stays]}) for n in range(8)}
+    warehouse, landing = warehouse_of(spark, tmp_path, email_activity=[stays]), put(tmp_path / "landing", documents)
+    configure({"spark.sql.autoBroadcastJoinThreshold": 64 << 10, "spark.sql.maxBroadcastTableSize": 4 << 20})
+
+    report = erase(frame(spark, zip(ids), "email_id string"), warehouse, landing).report
+    assert bag(report.where("store = 'landed_emails'")) == bag([("landed_emails", 8008, 8, 8000, 8000)])
+    rewritten = {path: json.loads(text) for path, text in contents(tmp_path / "landing").items()}
+    assert rewritten == dict.fromkeys(documents, {"emails": [stays]})
+
+
+def test_an_erasure_keeps_a_recipient_whose_hash_equals_an_erased_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(erasure, "_short_key", lambda: F.length("_id"))
+    warehouse = warehouse_of(spark, tmp_path, email_activity=[{"email_id": "gone"}, {"email_id": "kept"}])
+
+    erase(frame(spark, [("gone",)], "email_id string"), warehouse, str(tmp_path / "landing"))
+    in_raw = warehouse.raw.records("email_activity").select(PAYLOAD["email_id"].string())
+    assert bag(in_raw) == bag(warehouse.silver.read(EMAIL_ACTIVITY).select("email_id")) == bag([("kept",)])
