@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -33,6 +34,8 @@ STREAM_SETTINGS = {"spark.mailstrata.maxBytesPerTrigger": str(64 << 30), "spark.
 
 _ROWS_AT_ONCE = 10_000
 _TEXT_AT_ONCE = 8 << 20
+_WRITTEN_AT_ONCE = 1 << 20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _NAMES_SHOWN = 20
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_COLUMNS = "file_path string, n_bytes bigint, modified_at timestamp_ntz"
@@ -133,18 +136,20 @@ def stream_files(spark: SparkSession, root: str, ending: str) -> DataFrame:
 def write_files(files: DataFrame, root: str) -> DataFrame:
     """Write each row's ``file_text`` to its ``file_path`` now, replacing a file of that name.
 
-    Returns ``file_path``, ``n_bytes`` and ``sha256`` of every file as read back.
+    Returns ``file_path``, ``n_bytes`` and ``sha256`` of every file as read back. A task is handed about a megabyte
+    of files at a time, so its memory follows the largest file and not their number.
     """
     uri = arrow_uri(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = Folder(uri)
         for batch in batches:
-            receipts = [target.write(file["file_path"], [file["content"]]) for file in batch.to_pylist()]
+            receipts = [target.write(path.as_py(), [content.as_buffer()]) for path, content in zip(*batch.columns)]
             yield pa.RecordBatch.from_pylist(receipts, RECEIPT)
 
     contents = files.select("file_path", F.col("file_text").cast("binary").alias("content"))
-    return materialize(contents.mapInArrow(write, _RECEIPT_COLUMNS), "receipts")
+    with _small_batches(files.sparkSession):
+        return materialize(contents.mapInArrow(write, _RECEIPT_COLUMNS), "receipts")
 
 
 def copy_files(pairs: DataFrame, source_root: str, target_root: str) -> DataFrame:
@@ -165,6 +170,22 @@ def copy_files(pairs: DataFrame, source_root: str, target_root: str) -> DataFram
     return materialize(copies, "receipts")
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs in the block hand Python ``_WRITTEN_AT_ONCE`` bytes at a time, unless the session has a bound.
+
+    A worker holds a batch several times over and keeps that memory, so Spark's default costs each core hundreds of
+    megabytes.
+    """
+    if is_unset := spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _WRITTEN_AT_ONCE)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_TRANSFER_SETTING)
+
+
 def _listing(spark: SparkSession, root: str, folders: Sequence[str], recursive: bool) -> DataFrame:
     uri = arrow_uri(spark, root)
 

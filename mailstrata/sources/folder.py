@@ -54,7 +54,7 @@ class Folder:
             while chunk := stream.read(_CHUNK_BYTES):
                 yield chunk
 
-    def write(self, file_path: str, chunks: Iterable[bytes]) -> dict[str, object]:
+    def write(self, file_path: str, chunks: Iterable[bytes | pa.Buffer]) -> dict[str, object]:
         """Put a file in place in one step, read it back and return its ``RECEIPT``.
 
         A retried or speculative task writes the same bytes again, and no reader ever sees half a file.

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from mailstrata.session import get_session
 from tests import odd_rows
-from tests.support import write_export
+from tests.support import TRANSFER_SETTING, write_export
 
 
 @pytest.fixture(scope="session")
@@ -76,3 +77,22 @@ def configure(spark):
 def many_partitions(configure):
     """Keep Spark from merging small partitions, so that a few rows already span several tasks."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
+@pytest.fixture
+def largest_batch(spark, configure, monkeypatch, tmp_path_factory):
+    """A function that gives the most bytes a task has been handed at once, in a session without a bound of its own."""
+    configure({TRANSFER_SETTING: 1})
+    spark.conf.unset(TRANSFER_SETTING)
+    notes, frames = tmp_path_factory.mktemp("batches"), type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def noted(batch):
+        (notes / uuid.uuid4().hex).write_text(str(batch.nbytes))
+        return batch
+
+    def watched(rows, work, columns):
+        return map_in_arrow(rows, lambda batches: work(map(noted, batches)), columns)
+
+    monkeypatch.setattr(frames, "mapInArrow", watched)
+    return lambda: max(int(note.read_text()) for note in notes.iterdir())

@@ -27,7 +27,7 @@ from mailstrata.sources.folder import Folder
 from mailstrata.sources.landing import responses
 from mailstrata.sources.stage import read_stage, stream_stage
 from mailstrata.sources.tables import Table, row_counts
-from tests.support import bag, contents, frame, put
+from tests.support import TRANSFER_SETTING, bag, contents, frame, put
 
 LOG_COLUMNS = "log_time timestamp_ntz, log_item string, log_description string"
 HEADER = "log_time,log_item,log_description"
@@ -94,6 +94,18 @@ def test_a_cluster_gets_scratch_space_only_from_its_own_setting():
         scratch_folder(cluster({}), "x")
 
 
+@pytest.mark.parametrize("own_bound", [None, "300000"], ids=["unset", "set"])
+def test_a_task_writes_many_files_a_few_at_a_time(spark, tmp_path, configure, largest_batch, own_bound):
+    if own_bound:
+        configure({TRANSFER_SETTING: own_bound})
+    files = spark.range(200, numPartitions=1).selectExpr("string(id) AS file_path", "repeat('x', 100000) AS file_text")
+
+    assert write_files(files, str(tmp_path)).count() == 200
+    assert contents(tmp_path) == {str(number): "x" * 100_000 for number in range(200)}
+    assert largest_batch() == pytest.approx(int(own_bound or 1 << 20), abs=101_000)
+    assert spark.conf.get(TRANSFER_SETTING, None) == own_bound
+
+
 def test_files_are_written_listed_and_read_byte_for_byte(spark, tmp_path):
     root = tmp_path / "root +%20é"
     files = {"a/b/c (copy)+%41 😀.json": "é\r\n", "a/empty.json": "", "a/plain.gz": "not compressed", "top.JSON": "x"}
