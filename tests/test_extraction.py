@@ -112,6 +112,13 @@ def test_a_resumed_run_writes_only_what_is_missing_and_then_nothing(spark, tmp_p
     assert contents(tmp_path) == files
 
 
+def test_a_resumed_run_hands_a_task_a_few_pages_at_a_time(tmp_path, extract, largest_batch):
+    activity = [click | {"url": "x" * 40_000} for click in clicks(600)]
+    assert extract(activity, overwrite=False, page_bytes=200_000)[BIG] == (600, "create")
+    assert landed_payloads(tmp_path / "landing/data/email") == activity
+    assert largest_batch() < 2 << 20
+
+
 def test_a_failure_is_logged_and_the_resumed_run_publishes_what_was_landed(spark, tmp_path, extract):
     put(tmp_path, {"store/python-import/email": "a file in the way of a folder"})
     with pytest.raises(PythonException):
