@@ -50,8 +50,11 @@ class Folder:
 
     def read(self, file_path: str) -> Iterator[bytes]:
         """A file's bytes, a chunk at a time."""
-        with self._filesystem.open_input_stream(self._resolve(file_path), compression=None) as stream:
-            while chunk := stream.read(_CHUNK_BYTES):
+        with self._filesystem.open_input_file(self._resolve(file_path)) as file:
+            n_bytes = file.size()
+            # Arrow allocates all that is asked for and trims it afterwards. Asking for more than is left would
+            # fragment the heap, so that a worker's memory grew with the number of files it has read.
+            while chunk := file.read(min(n_bytes - file.tell(), _CHUNK_BYTES)):
                 yield chunk
 
     def write(self, file_path: str, chunks: Iterable[bytes | pa.Buffer]) -> dict[str, object]:

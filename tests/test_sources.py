@@ -7,6 +7,7 @@ import hashlib
 import io
 import os
 import random
+import tracemalloc
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -106,6 +107,27 @@ def test_a_task_writes_many_files_a_few_at_a_time(spark, tmp_path, configure, la
     assert spark.conf.get(TRANSFER_SETTING, None) == own_bound
 
 
+def test_copying_a_small_file_takes_memory_in_proportion_to_it(tmp_path):
+    folder = Folder(put(tmp_path, {"source": "x" * 5000}))
+    assert folder.size("source") == 5000
+
+    tracemalloc.start()
+    try:
+        folder.write("copy", folder.read("source"))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert contents(tmp_path)["copy"] == "x" * 5000
+    assert peak < 50_000
+
+
+@pytest.mark.parametrize("chunk_sizes", [[], [1], [1 << 20], [1 << 20, 1 << 20, 1]])
+def test_a_file_is_read_whole_a_megabyte_at_a_time(tmp_path, chunk_sizes):
+    chunks = [random.Random(seed).randbytes(size) for seed, size in enumerate(chunk_sizes)]
+    (tmp_path / "file").write_bytes(b"".join(chunks))
+    assert list(Folder(str(tmp_path)).read("file")) == chunks
+
+
 def test_files_are_written_listed_and_read_byte_for_byte(spark, tmp_path):
     root = tmp_path / "root +%20é"
     files = {"a/b/c (copy)+%41 😀.json": "é\r\n", "a/empty.json": "", "a/plain.gz": "not compressed", "top.JSON": "x"}
